@@ -41,7 +41,7 @@ def _row_hash(rows: DataFrame) -> Column:
 
 
 def _bucket(rows: DataFrame, keys: Sequence[str]) -> Column:
-    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys))
     return F.pmod(key_hash, F.lit(shuffle_partitions(rows.sparkSession) * _BUCKETS_PER_TASK))
 
 
