@@ -1 +1,5 @@
-"""Column expressions. All are built from Spark functions and run inside the JVM."""
+"""Expressions built from Spark functions, so that they run inside the JVM.
+
+They take columns by name. The larger ones are written as SQL, which reaches the JVM in one call and not in
+one per operator.
+"""

@@ -2,7 +2,7 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EPOCH = datetime(1970, 1, 1)
@@ -10,12 +10,12 @@ EPOCH = datetime(1970, 1, 1)
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
-def strict_date(name: str) -> Column:
+def strict_date(text: str) -> Column:
     """The date in a text column, or null unless the text is exactly a real ``yyyy-MM-dd`` date.
 
     A plain cast would also accept ``2024``, ``2024-1-9`` and ``2024-01-09 or so``.
     """
-    return F.when(F.col(name).rlike(_ISO_DATE), F.try_to_date(name))
+    return F.expr(f"CASE WHEN {text} RLIKE r'{_ISO_DATE}' THEN try_to_date({text}) END")
 
 
 def month_start(day: Column | str) -> Column:
@@ -23,20 +23,21 @@ def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
-def days_from_to(first: Column | str, last: Column | str) -> Column:
-    """The array of dates from ``first`` to ``last``, both included. ``last`` must not be earlier."""
+def with_each_day(rows: DataFrame, name: str, first: Column | str, last: Column | str) -> DataFrame:
+    """Each row once for every date, ``name``, from ``first`` to ``last``. ``last`` must not be earlier."""
     # A sequence of dates is computed through timestamps in the session's zone; one of day numbers is not.
-    return F.transform(F.sequence(F.unix_date(first), F.unix_date(last)), F.date_from_unix_date)
+    numbered = rows.withColumn(name, F.explode(F.sequence(F.unix_date(first), F.unix_date(last))))
+    return numbered.withColumn(name, F.date_from_unix_date(name))
 
 
-def day_start(name: str) -> Column:
+def day_start(moment: str) -> Column:
     """The midnight that begins a timestamp's day."""
-    return F.col(name).cast("date").cast("timestamp_ntz")
+    return F.expr(f"CAST(CAST({moment} AS date) AS timestamp_ntz)")
 
 
-def hour_start(name: str) -> Column:
+def hour_start(moment: str) -> Column:
     """The beginning of a timestamp's clock hour."""
-    return day_start(name) + F.make_dt_interval(F.lit(0), F.hour(name))
+    return day_start(moment) + F.make_dt_interval(hours=F.hour(moment))
 
 
 def seconds_between(start: Column, end: Column) -> Column:
@@ -44,9 +45,9 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(18, 6)")
 
 
-def epoch_seconds(name: str) -> Column:
+def epoch_seconds(moment: str) -> Column:
     """A timestamp as a double, for dividing rows into periods."""
-    return seconds_between(timestamp_literal(EPOCH), F.col(name)).cast("double")
+    return seconds_between(timestamp_literal(EPOCH), F.col(moment)).cast("double")
 
 
 def as_utc(moment: datetime) -> datetime:
@@ -56,4 +57,4 @@ def as_utc(moment: datetime) -> datetime:
 
 def timestamp_literal(moment: datetime) -> Column:
     """A zone-free literal. ``F.lit`` would attach this machine's zone and keep filters out of the scan."""
-    return F.lit(as_utc(moment).isoformat(" ")).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{as_utc(moment).isoformat(' ')}'")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from staypipe.functions.numbers import is_finite
+from staypipe.functions.numbers import finite_sql
 
 # The standard geohash alphabet.
 GEOHASH_ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
@@ -17,17 +17,17 @@ EARTH_RADIUS_KM = 6371.0
 
 
 def _woven_alphabet() -> str:
-    """The alphabet reordered so that three bits of one axis, then two of the other, index their letter."""
+    """A lookup that interleaves: three bits of one axis, followed by two of the other, index their letter."""
     indexes = (format(index, "05b") for index in range(32))
     return "".join(GEOHASH_ALPHABET[int(a + d + b + e + c, 2)] for a, b, c, d, e in indexes)
 
 
-def _grid_index(degrees: Column, limit: float, bits: int) -> Column:
+def _grid_index_sql(degrees: str, limit: int, bits: int) -> str:
     """Which of the ``2 ** bits`` equal steps from ``-limit`` to ``limit`` holds ``degrees``."""
     half = 2 ** (bits - 1)
-    single = F.greatest(F.least(degrees, F.lit(limit)), F.lit(-limit)).cast("float")
+    single = f"CAST(greatest(least({degrees}, {limit}D), -{limit}D) AS float)"
     # Dividing before shifting keeps a tiny negative value on its own side of zero.
-    return F.least(F.floor(single.cast("double") / (limit / half)), F.lit(half - 1)) + half
+    return f"least(floor(CAST({single} AS double) / {limit / half}D), {half - 1}L) + {half}L"
 
 
 def geohash(lat: str, lng: str, length: int = GEOHASH_LENGTH) -> Column:
@@ -37,56 +37,54 @@ def geohash(lat: str, lng: str, length: int = GEOHASH_LENGTH) -> Column:
     outermost one. If either coordinate is null or not finite, the point counts as (0, 0), which is
     ``s0000``. That is also a real place, so use ``on_globe`` to tell whether a location is known.
     """
-    known = is_finite(lat) & is_finite(lng)
+    known = f"{finite_sql(lat)} AND {finite_sql(lng)}"
     bits_left = [(5 * length + 1) // 2, 5 * length // 2]
     grid = [
-        _grid_index(F.when(known, F.col(lng)).otherwise(0.0), 180.0, bits_left[0]),
-        _grid_index(F.when(known, F.col(lat)).otherwise(0.0), 90.0, bits_left[1]),
+        _grid_index_sql(f"if({known}, {lng}, 0D)", 180, bits_left[0]),
+        _grid_index_sql(f"if({known}, {lat}, 0D)", 90, bits_left[1]),
     ]
 
-    def next_bits(axis: int, count: int) -> Column:
+    def next_bits(axis: int, count: int) -> str:
         bits_left[axis] -= count
-        return F.shiftright(grid[axis], bits_left[axis]).bitwiseAND(2**count - 1)
+        return f"(shiftright({grid[axis]}, {bits_left[axis]}) & {2**count - 1}L)"
 
     # Each letter takes three bits of one axis and two of the other; longitude leads in the first.
-    indexes = [next_bits(place % 2, 3) * 4 + next_bits(1 - place % 2, 2) for place in range(length)]
-    letters = F.split(F.lit(_woven_alphabet()), "")
-    return F.concat_ws("", *(F.get(letters, index.cast("int")) for index in indexes))
+    indexes = [f"{next_bits(place % 2, 3)} * 4L + {next_bits(1 - place % 2, 2)}" for place in range(length)]
+    letters = (f"get(split('{_woven_alphabet()}', ''), CAST({index} AS int))" for index in indexes)
+    return F.expr(f"concat_ws('', {', '.join(letters)})")
 
 
-def area_of(cell: Column | str) -> Column:
+def area_of(cell: str) -> Column:
     """The area that a geohash lies in. There are only 32 ** 3 areas, so a set of them can be broadcast."""
     return F.substring(cell, 1, AREA_LENGTH)
 
 
-def enclosing_cells(cell: Column | str) -> Column:
+def enclosing_cells(cell: str) -> Column:
     """A geohash's prefixes at every match precision, coarsest first."""
     return F.array(*(F.substring(cell, 1, length) for length in PRECISIONS))
 
 
 def match_precision(first: str, second: str) -> Column:
     """The length of the prefix that two geohashes of one area share: 5, 4 or 3."""
-    precision = F.lit(AREA_LENGTH)
-    for length in PRECISIONS[1:]:
-        shared = F.substring(first, 1, length) == F.substring(second, 1, length)
-        precision = F.when(shared, length).otherwise(precision)
-    return precision
+    return F.expr(f"""
+        CASE WHEN NOT startswith({second}, substr({first}, 1, 4)) THEN 3
+             WHEN {first} = {second} THEN 5 ELSE 4 END""")
 
 
 def on_globe(lat: str, lng: str) -> Column:
     """Whether both coordinates are present and in range, ends included. Never null."""
-    return F.coalesce((F.abs(lat) <= 90) & (F.abs(lng) <= 180), F.lit(False))
+    return F.expr(f"coalesce(abs({lat}) <= 90 AND abs({lng}) <= 180, false)")
 
 
-def arc_km(chord_km: Column) -> Column:
+def arc_km(chord_km: str) -> Column:
     """The distance along the surface between two places that lie ``chord_km`` apart in a straight line."""
-    diameter = 2 * EARTH_RADIUS_KM
-    return F.asin(F.when(chord_km > diameter, 1.0).otherwise(chord_km / diameter)) * diameter
+    diameter = f"{2 * EARTH_RADIUS_KM}D"
+    return F.expr(f"asin(if({chord_km} > {diameter}, 1D, {chord_km} / {diameter})) * {diameter}")
 
 
 def distance_km(lat1: str, lng1: str, lat2: str, lng2: str) -> Column:
     """Great-circle distance by the haversine formula; null if a coordinate is."""
-    north = F.pow(F.sin(F.radians(F.col(lat2) - F.col(lat1)) / 2), 2)
-    east = F.pow(F.sin(F.radians(F.col(lng2) - F.col(lng1)) / 2), 2)
-    haversine = north + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * east
-    return arc_km(F.sqrt(haversine) * (2 * EARTH_RADIUS_KM))
+    north = f"pow(sin(radians({lat2} - {lat1}) / 2), 2)"
+    east = f"pow(sin(radians({lng2} - {lng1}) / 2), 2)"
+    haversine = f"{north} + cos(radians({lat1})) * cos(radians({lat2})) * {east}"
+    return arc_km(f"(sqrt({haversine}) * {2 * EARTH_RADIUS_KM}D)")

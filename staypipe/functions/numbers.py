@@ -7,13 +7,17 @@ _DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z
 _INTEGER = r"\A[+-]?[0-9]++\z"
 
 
-def is_finite(number: Column | str) -> Column:
-    """False for NaN and the infinities. Spark orders NaN above infinity, so one comparison covers both."""
-    return F.abs(number) < float("inf")
+def finite_sql(number: str) -> str:
+    """SQL that is false for NaN and the infinities. Spark orders NaN above infinity, so one test covers both."""
+    return f"abs({number}) < double('Infinity')"
 
 
-def finite_or_null(number: Column) -> Column:
-    return F.when(is_finite(number), number)
+def is_finite(number: str) -> Column:
+    return F.expr(finite_sql(number))
+
+
+def finite_or_null(number: str) -> Column:
+    return F.expr(f"CASE WHEN {finite_sql(number)} THEN {number} END")
 
 
 def sum_or_zero(number: Column | str) -> Column:
@@ -21,11 +25,12 @@ def sum_or_zero(number: Column | str) -> Column:
     return F.coalesce(F.sum(number), F.lit(0))
 
 
-def parse_decimal(text: Column) -> Column:
+def parse_decimal(text: str) -> Column:
     """The finite number in a text, outer spaces ignored; null for ``NaN``, ``5,1``, ``1d`` and the like."""
-    return F.when(text.rlike(_DECIMAL), finite_or_null(text.try_cast("double")))
+    number = f"try_cast({text} AS double)"
+    return F.expr(f"CASE WHEN {text} RLIKE r'{_DECIMAL}' AND {finite_sql(number)} THEN {number} END")
 
 
-def parse_bigint(text: Column) -> Column:
+def parse_bigint(text: str) -> Column:
     """The 64-bit integer in a text that is an optional sign and digits; otherwise null."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+    return F.expr(f"CASE WHEN {text} RLIKE r'{_INTEGER}' THEN try_cast({text} AS bigint) END")

@@ -15,6 +15,11 @@ class Band(NamedTuple):
     shortest: int
     longest: int
 
+    @property
+    def condition(self) -> str:
+        """SQL that is true for the rows whose ``stay_duration`` lies in this band."""
+        return f"stay_duration >= {self.shortest} AND stay_duration <= {self.longest}"
+
 
 # Stay bands, with the labels that reports show and their lengths in nights, ends included.
 STAY_BANDS = (
@@ -48,21 +53,21 @@ def stay_duration() -> Column:
     return F.datediff(strict_date("srch_co"), check_in())
 
 
-def is_plausible_stay(nights: Column) -> Column:
-    return nights.between(STAY_BANDS[0].shortest, MAX_NIGHTS)
+def is_plausible_stay(nights: str = "stay_duration") -> Column:
+    """Whether a stay's length lies in one of the bands."""
+    # When Spark moves this filter to the scan, IN reads the dates once where BETWEEN would do so twice.
+    return F.expr(f"{nights} IN {tuple(range(STAY_BANDS[0].shortest, MAX_NIGHTS + 1))}")
 
 
-def stay_band(nights: Column, bands: Sequence[Band] = STAY_BANDS) -> Column:
-    """The label of the band that holds ``nights``. Anything else, null included, is erroneous."""
-    label = F.lit(ERRONEOUS)
-    for band in reversed(bands):
-        label = F.when(nights.between(band.shortest, band.longest), band.label).otherwise(label)
-    return label
+def stay_band(bands: Sequence[Band] = STAY_BANDS) -> Column:
+    """The label of the band that holds ``stay_duration``. Anything else, null included, is erroneous."""
+    cases = " ".join(f"WHEN {band.condition} THEN '{band.label}'" for band in bands)
+    return F.expr(f"CASE {cases} ELSE '{ERRONEOUS}' END")
 
 
 def has_children() -> Column:
     """Whether a booking counts any child. A missing count is read as none."""
-    return F.coalesce(F.col("srch_children_cnt") > 0, F.lit(False))
+    return F.expr("coalesce(srch_children_cnt > 0, false)")
 
 
 def with_children() -> Column:
@@ -70,5 +75,6 @@ def with_children() -> Column:
     return F.when(has_children(), "Yes").otherwise("No")
 
 
-def is_valid_gap(idle_days: Column) -> Column:
-    return idle_days.between(MIN_IDLE_DAYS, MAX_IDLE_DAYS)
+def is_valid_gap(idle_days: str = "idle_days") -> Column:
+    """Whether this many idle days make the booking that ends them valid."""
+    return F.expr(f"{idle_days} BETWEEN {MIN_IDLE_DAYS} AND {MAX_IDLE_DAYS}")

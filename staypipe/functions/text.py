@@ -7,21 +7,24 @@ from pyspark.sql import functions as F
 _CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
 
-def comparable(name: str) -> Column:
+def comparable(text: str) -> Column:
     """A text as addresses are compared: lower case, outer and repeated spaces gone, null as empty."""
-    return F.coalesce(F.regexp_replace(F.trim(F.lower(name)), " {2,}", " "), F.lit(""))
+    return F.expr(f"coalesce(regexp_replace(trim(lower({text})), '  +', ' '), '')")
 
 
-def csv_fields(line: Column, count: int) -> Column:
+def csv_fields(line: str, count: int) -> Column:
     """The fields of a CSV line, still quoted; null if the quoting is broken or there are not ``count``.
 
     ``from_csv`` is of no use for this check, since it silently repairs stray and unclosed quotes.
     """
-    well_formed = line.rlike(rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD}){{{count - 1}}}\z")
-    return F.when(well_formed, F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CSV_FIELD})")))
+    whole_line = rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD}){{{count - 1}}}\z"
+    fields = f"regexp_extract_all(concat(',', {line}), r',({_CSV_FIELD})')"
+    return F.expr(f"CASE WHEN {line} RLIKE r'{whole_line}' THEN {fields} END")
 
 
-def csv_value(field: Column) -> Column:
+def csv_value(field: str) -> Column:
     """What one of ``csv_fields`` stands for. An empty field, quoted or not, is null."""
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    return F.expr(f"""
+        CASE WHEN {field} IN ('', '""') THEN NULL
+             WHEN startswith({field}, '"') THEN replace(substr({field}, 2, length({field}) - 2), '""', '"')
+             ELSE {field} END""")

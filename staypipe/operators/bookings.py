@@ -6,7 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staypipe.functions.dates import days_from_to, month_start, strict_date
+from staypipe.functions.dates import month_start, strict_date, with_each_day
 from staypipe.functions.numbers import sum_or_zero
 from staypipe.functions.stays import (
     BANDS_AS_WRITTEN,
@@ -24,29 +24,28 @@ from staypipe.schemas import BOOKING_KEY
 
 def label_stays(bookings: DataFrame) -> DataFrame:
     """Rename ``id`` to booking_id, and add the stay's length, its band under both bandings and children."""
-    nights = F.col("stay_duration")
     labels = {
-        "customer_preference": stay_band(nights),
-        "preference_as_written": stay_band(nights, BANDS_AS_WRITTEN),
+        "customer_preference": stay_band(),
+        "preference_as_written": stay_band(BANDS_AS_WRITTEN),
         "with_children": with_children(),
     }
     renamed = bookings.withColumnRenamed("id", "booking_id")
     return renamed.withColumn("stay_duration", stay_duration()).withColumns(labels)
 
 
+def with_stay(bookings: DataFrame) -> DataFrame:
+    """Add the check_in date and the stay_duration, each null if a date that it needs is unreadable."""
+    return bookings.withColumns({"check_in": check_in(), "stay_duration": stay_duration()})
+
+
 def plausible_stays(bookings: DataFrame) -> DataFrame:
     """The bookings with readable dates 1 to 29 days apart, with their check_in and stay_duration."""
-    dated = bookings.withColumns({"check_in": check_in(), "stay_duration": stay_duration()})
-    return dated.where(is_plausible_stay(F.col("stay_duration")))
+    return with_stay(bookings).where(is_plausible_stay())
 
 
 def band_counts() -> list[Column]:
     """Aggregates over ``stay_duration``: short_stays, standard_stays, extended_stays and long_stays."""
-    nights = F.col("stay_duration")
-    return [
-        F.count_if(nights.between(band.shortest, band.longest)).alias(f"{band.name}_stays")
-        for band in STAY_BANDS
-    ]
+    return [F.expr(f"count_if({band.condition}) AS {band.name}_stays") for band in STAY_BANDS]
 
 
 def preference_profile(bookings: DataFrame) -> DataFrame:
@@ -57,14 +56,13 @@ def preference_profile(bookings: DataFrame) -> DataFrame:
         .groupBy("hotel_id")
         .agg(*band_counts(), F.count("*").alias("bookings"))
     )
-    counts = [F.col(f"{band.name}_stays") for band in STAY_BANDS]
-    most = F.greatest(*counts)
-    commonest = F.coalesce(*(F.when(count == most, band.label) for count, band in zip(counts, STAY_BANDS)))
-    return counted.select(
+    counts = [f"{band.name}_stays" for band in STAY_BANDS]
+    labels = " ".join(f"WHEN {count} THEN '{band.label}'" for count, band in zip(counts, STAY_BANDS))
+    return counted.selectExpr(
         "hotel_id",
         *counts,
-        (F.col("bookings") - sum(counts)).alias("erroneous"),
-        F.when(most > 0, commonest).alias("top_preference"),
+        f"bookings - ({' + '.join(counts)}) AS erroneous",
+        f"CASE greatest({', '.join(counts)}) WHEN 0 THEN NULL {labels} END AS top_preference",
     )
 
 
@@ -81,18 +79,14 @@ def nightly_occupancy(bookings: DataFrame) -> DataFrame:
     """
     current = current_versions(bookings, ["date_time", "hotel_id", "srch_ci", "srch_co", "srch_children_cnt"])
     stays = plausible_stays(current.where(F.col("hotel_id").isNotNull()))
-
-    def event(day: Column, step: int) -> Column:
-        return F.struct(day.alias("day"), F.lit(step).alias("step"))
-
-    events = F.array(event(F.col("check_in"), 1), event(F.date_add("check_in", "stay_duration"), -1))
+    events = "stack(2, check_in, 1, date_add(check_in, stay_duration), -1) AS (day, step)"
     days = (
-        stays.select("hotel_id", has_children().cast("int").alias("family"), F.inline(events))
+        stays.select("hotel_id", has_children().alias("family"), F.expr(events))
         .groupBy("hotel_id", "day")
         .agg(
-            F.sum("step").alias("step"),
-            F.sum(F.col("step") * F.col("family")).alias("family_step"),
-            F.count_if(F.col("step") > 0).alias("arrivals"),
+            F.expr("sum(step) AS step"),
+            F.expr("sum(if(family, step, 0)) AS family_step"),
+            F.expr("count_if(step > 0) AS arrivals"),
         )
     )
     by_day = Window.partitionBy("hotel_id").orderBy("day")
@@ -103,17 +97,17 @@ def nightly_occupancy(bookings: DataFrame) -> DataFrame:
             "until": F.date_sub(F.lead("day").over(by_day), 1),
         }
     )
-    nights = spans.where(F.col("stays") > 0).withColumn("night", F.explode(days_from_to("day", "until")))
-    arrivals = F.when(F.col("night") == F.col("day"), F.col("arrivals")).otherwise(0)
-    return nights.select("hotel_id", "night", "stays", arrivals.alias("arrivals"), "family_stays")
+    nights = with_each_day(spans.where("stays > 0"), "night", "day", "until")
+    return nights.selectExpr("hotel_id", "night", "stays", "if(night = day, arrivals, 0) AS arrivals", "family_stays")
 
 
 def vacancy_spells(bookings: DataFrame) -> DataFrame:
     """The runs of nights that no stay occupies, between each hotel's first and last occupied night."""
     longest = (
-        plausible_stays(bookings.where(F.col("hotel_id").isNotNull()))
+        with_stay(bookings.where("hotel_id IS NOT NULL"))
         .groupBy("hotel_id", "check_in")
-        .agg(F.max(F.date_add("check_in", "stay_duration")).alias("check_out"))
+        .agg(F.max(F.when(is_plausible_stay(), F.date_add("check_in", "stay_duration"))).alias("check_out"))
+        .where("check_out IS NOT NULL")
     )
     earlier = Window.partitionBy("hotel_id").orderBy("check_in").rowsBetween(Window.unboundedPreceding, -1)
     return (
@@ -152,39 +146,38 @@ def quality_report(bookings: DataFrame, hotels: DataFrame) -> DataFrame:
 
     The bookings are read once and summed up step by step: by row, by key, by hotel and overall.
     """
-    keyless = F.col("id").isNull() | F.col("hotel_id").isNull()
     row_rules = {
-        "null_key": keyless,
-        "null_date_time": F.col("date_time").isNull(),
-        "bad_check_in": F.col("check_in").isNull(),
-        "bad_check_out": F.col("check_out").isNull(),
-        "bad_stay": ~is_plausible_stay(F.datediff("check_out", "check_in")),
-        "bad_children": F.col("srch_children_cnt").isNull() | (F.col("srch_children_cnt") < 0),
+        "null_key": "id IS NULL OR hotel_id IS NULL",
+        "null_date_time": "date_time IS NULL",
+        "bad_check_in": "check_in IS NULL",
+        "bad_check_out": "check_out IS NULL",
+        "bad_stay": "NOT plausible",
+        "bad_children": "srch_children_cnt IS NULL OR srch_children_cnt < 0",
     }
     rules = [*row_rules, "repeated_row", "conflicting_key"]
 
     def sums(*names: str) -> list[Column]:
-        return [sum_or_zero(name).alias(name) for name in (*names, "total_rows")]
+        return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in (*names, "total_rows")]
 
     by_key = (
         bookings.groupBy(*bookings.columns)
         .agg(F.count("*").alias("copies"))
         .withColumns({"check_in": check_in(), "check_out": strict_date("srch_co")})
+        .withColumn("plausible", is_plausible_stay("datediff(check_out, check_in)"))
         .groupBy(*BOOKING_KEY)
         .agg(
-            *(F.sum(F.when(broken, F.col("copies"))).alias(rule) for rule, broken in row_rules.items()),
-            F.sum(F.col("copies") - 1).alias("repeated_row"),
-            F.when(~keyless & (F.count("*") > 1), F.sum("copies")).alias("conflicting_key"),
-            F.sum("copies").alias("total_rows"),
+            *(F.expr(f"sum(if({broken}, copies, 0)) AS {rule}") for rule, broken in row_rules.items()),
+            F.expr("sum(copies - 1) AS repeated_row"),
+            F.expr(f"if({row_rules['null_key']} OR count(*) = 1, 0, sum(copies)) AS conflicting_key"),
+            F.expr("sum(copies) AS total_rows"),
         )
     )
-    listed = hotels.select(F.col("id").alias("hotel_id")).distinct().withColumn("listed", F.lit(True))
-    unknown = F.col("hotel_id").isNotNull() & F.col("listed").isNull()
+    listed = hotels.selectExpr("id AS hotel_id", "true AS listed").distinct()
     return (
         by_key.groupBy("hotel_id")
         .agg(*sums(*rules))
         .join(listed, "hotel_id", "left")
-        .withColumn("unknown_hotel", F.when(unknown, F.col("total_rows")))
+        .withColumn("unknown_hotel", F.expr("if(hotel_id IS NOT NULL AND listed IS NULL, total_rows, 0)"))
         .agg(*sums(*rules, "unknown_hotel"))
         .unpivot("total_rows", None, "rule", "failed_rows")
         .select("rule", "failed_rows", "total_rows")

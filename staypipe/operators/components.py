@@ -1,7 +1,8 @@
 """Connected components, by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
 In each pass every node merges into the neighbour, or itself, with the smallest hash. The graph shrinks
-geometrically, so a chain of any length takes logarithmically many passes, each cheaper than the last.
+geometrically, so a chain of any length takes logarithmically many passes, each cheaper than the last. The
+first pass goes by the ids themselves, which at once ends every group that is linked through its lowest id.
 """
 
 import itertools
@@ -13,12 +14,15 @@ from staypipe.operators.skew import lookup_join
 from staypipe.scratch import materialize
 
 
-def _merges(edges: DataFrame, seed: int) -> DataFrame:
-    """(node, component): the node that each node with an edge merges into."""
-    first, second = F.col("first"), F.col("second")
-    smaller = F.when(F.xxhash64(F.lit(seed), first) < F.xxhash64(F.lit(seed), second), first).otherwise(second)
-    ends = edges.select(F.explode(F.array(first, second)).alias("node"), smaller.alias("smaller"))
-    return ends.groupBy("node").agg(F.min_by("smaller", F.xxhash64(F.lit(seed), "smaller")).alias("component"))
+def _merges(edges: DataFrame, number: int) -> DataFrame:
+    """(node, component): the node that each node with an edge merges into in pass ``number``."""
+
+    def rank(node: str) -> str:
+        return f"xxhash64({number}, {node})" if number else node
+
+    winner = f"if({rank('low')} < {rank('high')}, low, high)"
+    ends = edges.selectExpr("explode(array(low, high)) AS node", f"{winner} AS winner")
+    return ends.groupBy("node").agg(F.expr(f"min_by(winner, {rank('winner')}) AS component"))
 
 
 def _renamed(rows: DataFrame, column: str, merges: DataFrame, skewed_like: DataFrame) -> DataFrame:
@@ -33,17 +37,16 @@ def with_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     ``edges`` has two columns of node ids; their order, repeats and loops do not matter. A component is named
     after an arbitrary one of its nodes.
     """
-    first, second = F.col("first"), F.col("second")
-    remaining = edges.toDF("first", "second")
+    remaining = edges.toDF("low", "high")
     passes = []
-    for seed in itertools.count():
-        ordered = remaining.where(first != second).select(F.least(first, second), F.greatest(first, second))
-        stored = materialize(ordered.toDF("first", "second").distinct())
+    for number in itertools.count():
+        ordered = remaining.where("low != high").selectExpr("least(low, high) AS low", "greatest(low, high) AS high")
+        stored = materialize(ordered.distinct())
         if stored.isEmpty():
             break
-        merges = _merges(stored, seed)
+        merges = _merges(stored, number)
         passes.append(merges)
-        remaining = _renamed(_renamed(stored, "first", merges, stored), "second", merges, stored)
+        remaining = _renamed(_renamed(stored, "low", merges, stored), "high", merges, stored)
 
     labelled = rows.withColumn("component", F.col(node))
     # Going back from the last and smallest pass, each pass learns where its nodes ended up.

@@ -19,7 +19,7 @@ def attach_hotels(valid: DataFrame, hotels: DataFrame) -> DataFrame:
     """Left join from rows that have few per ``hotel_id`` to all cleaned records of that id.
 
     An id with very many records would be a hot key on the side of an outer join that cannot be split. So the
-    join is made of an inner one, which can, and the rows that have no hotel.
+    join is made of an inner one, which can, and the rows that have no hotel. ``valid`` is read twice.
     """
     records = hotels.withColumnRenamed("id", "hotel_id")
     unknown = valid.join(records.select("hotel_id").distinct(), "hotel_id", "anti").select(*valid.columns)
@@ -27,12 +27,13 @@ def attach_hotels(valid: DataFrame, hotels: DataFrame) -> DataFrame:
 
 
 def count_by_place(hotel_counts: DataFrame, hotels: DataFrame, place: str) -> DataFrame:
-    """Sum (hotel_id, booking_count) by a column of the cleaned hotels, such as country or city.
+    """Sum (hotel_id, booking_count) by a column of the hotel records, such as country or city.
 
     A booking counts once for each record of its hotel, and once under null if there is none.
     """
-    attached = attach_hotels(hotel_counts, hotels.select("id", place))
-    return attached.groupBy(place).agg(F.sum("booking_count").alias("booking_count"))
+    records = hotels.groupBy(F.col("id").alias("hotel_id"), place).agg(F.count("*").alias("records"))
+    pairs = F.expr("sum(booking_count * coalesce(records, 1)) AS booking_count")
+    return hotel_counts.join(records, "hotel_id", "left").groupBy(place).agg(pairs)
 
 
 def _at_every_level(rows: DataFrame, detail: str, detail_level: str, figures: Sequence[str]) -> DataFrame:

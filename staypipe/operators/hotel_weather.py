@@ -8,7 +8,7 @@ pairs of a hotel and a reading, and an area has at most 1,024 geohashes however
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staypipe.functions.dates import days_from_to
+from staypipe.functions.dates import with_each_day
 from staypipe.functions.geo import AREA_LENGTH, PRECISIONS, area_of, enclosing_cells, geohash
 from staypipe.functions.numbers import sum_or_zero
 from staypipe.functions.stays import MAX_NIGHTS, check_in
@@ -103,13 +103,8 @@ def weather_at_check_in(
     """
     following = F.lead("reading_date").over(Window.partitionBy("geohash").orderBy("reading_date"))
     last_use = F.least(F.date_sub(following, 1), F.date_add("reading_date", max_age_days))
-    known = local.withColumn("last_use", last_use).select(
-        "geohash",
-        F.explode(days_from_to("reading_date", "last_use")).alias("check_in"),
-        "reading_date",
-        "precision",
-        "avg_tmpr_c",
-    )
+    carried = with_each_day(local.withColumn("last_use", last_use), "check_in", "reading_date", "last_use")
+    known = carried.select("geohash", "check_in", "reading_date", "precision", "avg_tmpr_c")
     dated = bookings.select(F.col("id").alias("booking_id"), "hotel_id", check_in().alias("check_in"))
     placed = lookup_join(dated, located_hotels(directory), ["hotel_id"])
     return lookup_join(placed, known, ["geohash", "check_in"]).drop("geohash")
@@ -118,33 +113,42 @@ def weather_at_check_in(
 def weather_during_stays(bookings: DataFrame, directory: DataFrame, local: DataFrame) -> DataFrame:
     """Each plausible stay with the number, mean and first-to-last trend of its nights' temperatures.
 
-    The calendar is cut into blocks. Each block lists the days that a stay starting in it can touch, at most
-    44, so a stay needs one lookup and is never expanded into its nights.
+    The calendar is cut into blocks. Each lists the temperatures of the days that a stay starting in it can
+    touch, at most 44, with a bit mask of the days that have one. So a stay needs one lookup, finds its part
+    of the list by counting bits, and is never expanded into its nights.
     """
 
-    def block(day: Column) -> Column:
-        return F.floor(F.unix_date(day) / _BLOCK_DAYS)
+    def block(day: str) -> str:
+        return f"CAST(floor(unix_date({day}) / {_BLOCK_DAYS}) AS int)"
+
+    def day_bit(day: str) -> str:
+        return f"shiftleft(1L, unix_date({day}) - block * {_BLOCK_DAYS})"
 
-    day = F.col("reading_date")
+    def listed_before(day: str) -> Column:
+        return F.expr(f"coalesce(bit_count(day_bits & ({day_bit(day)} - 1)), 0)")
+
+    earliest_check_in = f"date_sub(reading_date, {MAX_NIGHTS - 1})"
     blocks = (
-        local.withColumn("block", F.explode(F.sequence(block(F.date_sub(day, MAX_NIGHTS - 1)), block(day))))
+        local.withColumn("block", F.expr(f"explode(sequence({block(earliest_check_in)}, {block('reading_date')}))"))
         .groupBy("geohash", "block")
-        .agg(F.sort_array(F.collect_list(F.struct("reading_date", "avg_tmpr_c"))).alias("days"))
-    )
-    stays = plausible_stays(bookings).select(
-        F.col("id").alias("booking_id"), "hotel_id", "check_in", "stay_duration"
+        .agg(
+            F.expr("sort_array(collect_list(struct(reading_date, avg_tmpr_c))).avg_tmpr_c AS listed"),
+            F.expr(f"bit_or({day_bit('reading_date')}) AS day_bits"),
+        )
     )
+    stays = plausible_stays(bookings).selectExpr("id AS booking_id", "hotel_id", "check_in", "stay_duration")
     placed = lookup_join(stays, located_hotels(directory), ["hotel_id"])
-    matched = lookup_join(placed.withColumn("block", block(F.col("check_in"))), blocks, ["geohash", "block"])
-
-    last_night = F.date_add("check_in", F.col("stay_duration") - 1)
-    nights = F.filter("days", lambda listed: listed["reading_date"].between(F.col("check_in"), last_night))
-    count = F.coalesce(F.array_size("degrees"), F.lit(0))
-    return matched.withColumn("degrees", nights["avg_tmpr_c"]).select(
-        *stays.columns,
-        count.alias("nights_with_weather"),
-        F.try_divide(F.aggregate("degrees", F.lit(0.0), lambda total, one: total + one), count).alias("mean_c"),
-        (F.get("degrees", count - 1) - F.get("degrees", 0)).alias("trend_c"),
+    return (
+        lookup_join(placed.withColumn("block", F.expr(block("check_in"))), blocks, ["geohash", "block"])
+        .withColumn("skipped", listed_before("check_in"))
+        .withColumn("nights", listed_before("date_add(check_in, stay_duration)") - F.col("skipped"))
+        .withColumn("degrees", F.expr("slice(listed, skipped + 1, nights)"))
+        .selectExpr(
+            *stays.columns,
+            "nights AS nights_with_weather",
+            "try_divide(aggregate(degrees, 0D, (total, night) -> total + night), nights) AS mean_c",
+            "get(degrees, nights - 1) - get(degrees, 0) AS trend_c",
+        )
     )
 
 

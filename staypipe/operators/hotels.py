@@ -23,28 +23,23 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     fields, ``bad_id`` for an id that is no integer, and else ``ok``; only ``ok`` lines have values. Every
     line is parsed on its own, so an unclosed quote cannot swallow the lines after it.
     """
-    records = lines.where((F.col("line_no") != 1) & (F.col("line_text") != ""))
-    split = records.withColumn("_fields", csv_fields(F.col("line_text"), len(HOTELS)))
-    texts = split.select(
-        *lines.columns,
-        F.col("_fields").isNull().alias("_malformed"),
-        *(csv_value(F.col("_fields")[place]).alias(name) for place, name in enumerate(HOTELS.names)),
+    texts = (
+        lines.where("line_no != 1 AND line_text != ''")
+        .withColumn("_fields", csv_fields("line_text", len(HOTELS)))
+        .withColumns({name: csv_value(f"_fields[{place}]") for place, name in enumerate(HOTELS.names)})
     )
-    number = parse_bigint(F.col("id"))
+    number = parse_bigint("id")
     status = (
-        F.when(F.col("_malformed"), "malformed")
-        .when(F.col("id").isNotNull() & number.isNull(), "bad_id")
-        .otherwise("ok")
+        F.when(F.isnull("_fields"), "malformed").when(F.isnotnull("id") & F.isnull(number), "bad_id").otherwise("ok")
     )
     judged = texts.withColumns({"status": status, "id": number})
-    accepted = [F.when(F.col("status") == "ok", F.col(name)).alias(name) for name in HOTELS.names]
+    accepted = (F.expr(f"CASE status WHEN 'ok' THEN {name} END AS {name}") for name in HOTELS.names)
     return judged.select(*lines.columns, "status", *accepted)
 
 
 def lacks_coordinates() -> Column:
     """Whether a raw record's latitude or longitude is null or contains the missing mark. Never null."""
-    latitude, longitude = (F.col(name).isNull() | F.col(name).contains(MISSING_MARK) for name in _COORDINATES)
-    return latitude | longitude
+    return F.expr(" OR ".join(f"{name} IS NULL OR contains({name}, '{MISSING_MARK}')" for name in _COORDINATES))
 
 
 def split_by_coordinates(hotels: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -63,7 +58,7 @@ def with_first_hit(hotels: DataFrame, gazetteer: DataFrame) -> DataFrame:
     hits = (
         gazetteer.withColumns(lookup)
         .groupBy(*_LOOKUP)
-        .agg(F.min_by("lat", "place_id").alias("lat"), F.min_by("lng", "place_id").alias("lng"))
+        .agg(F.expr("min_by(lat, place_id) AS lat"), F.expr("min_by(lng, place_id) AS lng"))
     )
     return lookup_join(hotels.withColumns(lookup), hits, _LOOKUP).drop(*_LOOKUP)
 
@@ -74,10 +69,13 @@ def repair_coordinates(bad: DataFrame, gazetteer: DataFrame) -> DataFrame:
     return found.withColumns({"latitude": F.col("lat"), "longitude": F.col("lng")}).drop("lat", "lng")
 
 
+def _with_numbers(good: DataFrame) -> DataFrame:
+    return good.withColumns({name: parse_decimal(name) for name in _COORDINATES})
+
+
 def combine_records(good: DataFrame, repaired: DataFrame) -> DataFrame:
     """Good and repaired records as one table, with numeric coordinates and a ``geohash``."""
-    numeric = good.withColumns({name: parse_decimal(F.col(name)) for name in _COORDINATES})
-    return numeric.unionByName(repaired).withColumn("geohash", geohash(*_COORDINATES))
+    return _with_numbers(good).unionByName(repaired).withColumn("geohash", geohash(*_COORDINATES))
 
 
 def clean_hotels(hotels: DataFrame, gazetteer: DataFrame) -> DataFrame:
@@ -95,26 +93,22 @@ def build_directory(cleaned: DataFrame) -> DataFrame:
     A located record is preferred, then the smallest by coordinates and texts. The geohash is null unless the
     hotel is located, and ``listings`` counts the id's records.
     """
-    unlocated = ~on_globe(*_COORDINATES)
-    record = F.struct(unlocated.alias("unlocated"), *_COORDINATES, "name", "country", "city", "address")
+    preferred = "min(struct(unlocated, latitude, longitude, name, country, city, address))"
     chosen = (
-        cleaned.where(F.col("id").isNotNull())
-        .groupBy(F.col("id").alias("hotel_id"))
-        .agg(F.min(record).alias("record"), F.count("*").alias("listings"))
-        .select("hotel_id", "record.*", "listings")
-    )
-    located = ~F.col("unlocated")
-    return chosen.select(
-        "hotel_id",
-        "name",
-        "country",
-        "city",
-        "address",
-        *_COORDINATES,
-        located.alias("located"),
-        F.when(located, geohash(*_COORDINATES)).alias("geohash"),
-        "listings",
+        cleaned.where("id IS NOT NULL")
+        .withColumn("unlocated", ~on_globe(*_COORDINATES))
+        .groupBy("id")
+        .agg(F.expr(f"{preferred} AS record"), F.expr("count(*) AS listings"))
+        .selectExpr("id AS hotel_id", "record.*", "NOT record.unlocated AS located", "listings")
+        .withColumn("geohash", F.when(F.col("located"), geohash(*_COORDINATES)))
     )
+    return chosen.select("hotel_id", *HOTELS.names[1:], "located", "geohash", "listings")
+
+
+def hotel_places(hotels: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """The directory of raw records without ``listings``, which spares the shuffle that removes repeats."""
+    repaired = repair_coordinates(hotels.where(lacks_coordinates()), gazetteer)
+    return build_directory(_with_numbers(hotels.where(~lacks_coordinates())).unionByName(repaired)).drop("listings")
 
 
 def unresolved_addresses(hotels: DataFrame, gazetteer: DataFrame, bookings: DataFrame) -> DataFrame:
@@ -142,7 +136,7 @@ def check_coordinates(hotels: DataFrame, gazetteer: DataFrame, tolerance_km: flo
     longitude would bring it that close. ``distance_km`` is null unless the pair is in range and has a hit.
     """
     good, _ = split_by_coordinates(hotels)
-    numbers = {"north": parse_decimal(F.col("latitude")), "east": parse_decimal(F.col("longitude"))}
+    numbers = {"north": parse_decimal("latitude"), "east": parse_decimal("longitude")}
 
     def from_hit(lat: str, lng: str) -> Column:
         return F.when(on_globe(lat, lng), distance_km(lat, lng, "lat", "lng"))

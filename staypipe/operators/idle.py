@@ -44,12 +44,12 @@ def _day_openers(bookings: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def valid_bookings(bookings: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Bookings that follow 2 to 30 idle days, with idle_days. Naming fewer ``columns`` reads fewer."""
-    return _day_openers(bookings, columns or bookings.columns).where(is_valid_gap(F.col("idle_days")))
+    return _day_openers(bookings, columns or bookings.columns).where(is_valid_gap())
 
 
 def valid_booking_counts(bookings: DataFrame) -> DataFrame:
     """(hotel_id, booking_count) of the valid bookings. Counting needs the dates only, not the rows."""
-    valid = check_in_gaps(bookings).where(is_valid_gap(F.col("gap")))
+    valid = check_in_gaps(bookings).where(is_valid_gap("gap"))
     return valid.groupBy("hotel_id").agg(F.count("*").alias("booking_count"))
 
 
@@ -66,13 +66,9 @@ def validate_bookings(bookings: DataFrame) -> DataFrame:
         .groupBy(*columns)
         .agg(F.max("idle_days").alias("gap"), F.count_if(F.col("idle_days").isNull()).alias("copies"))
     )
-    idle_days = (
-        F.when(F.col("gap").isNull(), F.array(F.lit(0)))
-        .when(F.col("copies") == 1, F.array("gap"))
-        .otherwise(F.array("gap", F.lit(0)))
-    )
-    rows = grouped.select(*columns, F.explode(idle_days).alias("idle_days"))
-    return rows.withColumn("is_valid", is_valid_gap(F.col("idle_days")))
+    idle_days = "CASE WHEN gap IS NULL THEN array(0) WHEN copies = 1 THEN array(gap) ELSE array(gap, 0) END"
+    rows = grouped.withColumn("idle_days", F.explode(F.expr(idle_days))).drop("gap", "copies")
+    return rows.withColumn("is_valid", is_valid_gap())
 
 
 def split_validated(validated: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -88,7 +84,7 @@ def idle_summary(bookings: DataFrame) -> DataFrame:
         F.count("*").alias("check_in_days"),
         F.min("check_in").alias("first_check_in"),
         F.max("check_in").alias("last_check_in"),
-        F.count_if(is_valid_gap(F.col("gap"))).alias("valid_gaps"),
+        F.count_if(is_valid_gap("gap")).alias("valid_gaps"),
         F.count_if(F.col("gap") > MAX_IDLE_DAYS).alias("long_gaps"),
         F.max("gap").alias("max_gap"),
         F.median("gap").alias("median_gap"),

@@ -19,18 +19,19 @@ _STANDARD_JSON = {
 }
 
 # For each supported field type, the kinds of variant that may fill it.
-_ACCEPTED_KINDS = {DoubleType(): "BIGINT|DECIMAL|DOUBLE", IntegerType(): "BIGINT", StringType(): "STRING"}
+_ACCEPTED_KINDS = {
+    DoubleType(): ("BIGINT", "DECIMAL", "DOUBLE"),
+    IntegerType(): ("BIGINT",),
+    StringType(): ("STRING",),
+}
 
 
 def encode_bodies(rows: DataFrame) -> DataFrame:
     """One JSON object per row, as the text column ``body``. Null and non-finite fields are left out."""
-
-    def value(field: StructField) -> Column:
-        fractional = isinstance(field.dataType, (DoubleType, FloatType))
-        return (finite_or_null(F.col(field.name)) if fractional else F.col(field.name)).alias(field.name)
-
+    fractional = (field.name for field in rows.schema if isinstance(field.dataType, (DoubleType, FloatType)))
+    finite = rows.withColumns({name: finite_or_null(f"`{name}`") for name in fractional})
     options = {"ignoreNullFields": "true", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-    return rows.select(F.to_json(F.struct(*map(value, rows.schema)), options).alias("body"))
+    return finite.select(F.to_json(F.struct("*"), options).alias("body"))
 
 
 def _is_one_object(text: Column) -> Column:
@@ -45,10 +46,11 @@ def _is_one_object(text: Column) -> Column:
     return text.rlike(r"\A\s*+\{") & (F.slice(items["_seal"], 2, 2) == F.array(seal))
 
 
-def _from_variant(value: Column, field: StructField) -> Column:
-    """A parsed JSON value as the field's type; null if it is of another kind, such as a quoted number."""
-    fits = F.schema_of_variant(value).rlike(rf"\A(?:{_ACCEPTED_KINDS[field.dataType]})")
-    return F.when(fits, value.try_cast(field.dataType))
+def _from_variant_sql(parsed: str, field: StructField) -> str:
+    """A field of a struct of variants as its own type; null if it is of another kind, such as a quoted number."""
+    value, kinds = f"{parsed}.`{field.name}`", ", ".join(map(repr, _ACCEPTED_KINDS[field.dataType]))
+    kind = f"substring_index(schema_of_variant({value}), '(', 1)"
+    return f"CASE WHEN {kind} IN ({kinds}) THEN try_cast({value} AS {field.dataType.simpleString()}) END"
 
 
 def decode_bodies(messages: DataFrame, schema: StructType) -> DataFrame:
@@ -65,26 +67,21 @@ def decode_bodies(messages: DataFrame, schema: StructType) -> DataFrame:
     typed_fields = ", ".join(f"`{name}` {numbers.get(name, 'variant')}" for name in schema.names)
     loose_fields = ", ".join(f"`{name}` variant" for name in schema.names)
 
-    body, text, typed, loose = F.col("body").cast("string"), F.col("_text"), F.col("_typed"), F.col("_loose")
+    text, unsettled = F.col("_text"), F.expr("NOT _settled")
     # If the only closing brace is the last character, nothing can follow the object.
-    is_flat = F.instr(text, "}") == F.length(text)
-    settled = typed.isNotNull() & typed["_rejected"].isNull() & is_flat
+    is_flat = "endswith(_text, '}') AND octet_length(substring_index(_text, '}', 1)) = octet_length(_text) - 1"
     parsed = (
-        messages.withColumn("_text", F.when(F.is_valid_utf8(body), body))
+        messages.withColumn("_text", F.expr("try_validate_utf8(CAST(body AS string))"))
         .withColumn("_typed", F.from_json(text, f"{typed_fields}, _rejected string", _STANDARD_JSON))
-        .withColumn("_settled", settled)
-        .withColumn(
-            "_loose",
-            F.when(~F.col("_settled") & _is_one_object(text), F.from_json(text, loose_fields, _STANDARD_JSON)),
-        )
+        .withColumn("_settled", F.expr(f"_typed IS NOT NULL AND _typed._rejected IS NULL AND {is_flat}"))
+        .withColumn("_loose", F.when(unsettled & _is_one_object(text), F.from_json(text, loose_fields, _STANDARD_JSON)))
     )
 
-    def value(field: StructField) -> Column:
-        first_try = typed[field.name] if field.name in numbers else _from_variant(typed[field.name], field)
-        second_try = _from_variant(loose[field.name], field)
-        return F.when(F.col("_settled"), first_try).otherwise(second_try).alias(field.name)
+    def value(field: StructField) -> str:
+        first_try = f"_typed.`{field.name}`" if field.name in numbers else _from_variant_sql("_typed", field)
+        return f"if(_settled, {first_try}, {_from_variant_sql('_loose', field)}) AS `{field.name}`"
 
-    decoded = F.struct(*map(value, schema), (~F.col("_settled") & loose.isNull()).alias("malformed"))
+    decoded = f"struct({', '.join(map(value, schema))}, NOT _settled AND _loose IS NULL AS malformed)"
     # Unpacking by a generator stops later filters from being rewritten into further copies of the parsing.
-    packed = parsed.select(*messages.columns, F.array(decoded).alias("_decoded"))
+    packed = parsed.withColumn("_decoded", F.expr(f"array({decoded})"))
     return packed.select(*messages.columns, F.inline_outer("_decoded"))

@@ -2,6 +2,7 @@
 
 import logging
 from bisect import bisect_left
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -14,8 +15,9 @@ log = logging.getLogger(__name__)
 _BOUNDS = "slice_no int, lower_id bigint, upper_id bigint, row_count bigint"
 
 
-def _cuts_passed(value: Column, cuts: list) -> Column:
-    return sum((F.when(value >= cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+def _cuts_passed(value: str, cuts: Sequence[float]) -> Column:
+    """How many of the ascending ``cuts`` a value has reached; 0 for null."""
+    return F.expr(" + ".join(["0", *(f"if({value} >= {cut}, 1, 0)" for cut in cuts)]))
 
 
 def equal_width_slices(rows: DataFrame, slices: int = 10) -> DataFrame:
@@ -24,15 +26,16 @@ def equal_width_slices(rows: DataFrame, slices: int = 10) -> DataFrame:
     log.info("%d rows in %d ranges of the ids from %s to %s", count, slices, low, high)
     # Python's integers keep the cuts exact where the span of the ids would overflow 64 bits.
     cuts = [] if low is None else [low - (-number * (high - low + 1) // slices) for number in range(1, slices)]
-    return rows.withColumn("slice_no", _cuts_passed(F.col("id"), [cut for cut in cuts if cut <= high]))
+    return rows.withColumn("slice_no", _cuts_passed("id", [cut for cut in cuts if cut <= high]))
 
 
-def equal_count_bounds(rows: DataFrame, slices: int = 10, accuracy: int = 10_000) -> DataFrame:
+def equal_count_bounds(rows: DataFrame, slices: int = 10, accuracy: int = 1000) -> DataFrame:
     """Id bounds that give ``slices`` ranges of nearly equal size, with the exact row_count of each.
 
     A range holds the ids above lower_id up to and including upper_id; a null bound is no limit. A quantile
     sketch proposes the cuts. It works in doubles, which cannot tell very large ids apart, so the counting
     pass lists the ids that equal a cut as doubles (at most 2,048 each) and the bounds are chosen among them.
+    A bound is off by at most ``1 / accuracy`` of the rows.
     """
     spark, ids = rows.sparkSession, rows.select("id").dropna()
     rough = F.col("id").cast("double")
@@ -41,7 +44,7 @@ def equal_count_bounds(rows: DataFrame, slices: int = 10, accuracy: int = 10_000
     if cuts is None:
         return small_frame(spark, [], _BOUNDS)
 
-    grouped = ids.groupBy(_cuts_passed(rough, cuts), F.when(rough.isin(cuts), F.col("id")))
+    grouped = ids.groupBy(_cuts_passed("double(id)", cuts), F.when(rough.isin(cuts), F.col("id")))
     groups = grouped.agg(F.max("id").alias("last"), F.count("*").alias("size")).select("last", "size")
     last_ids, sizes = zip(*sorted(groups.collect()))
     rows_up_to = list(accumulate(sizes))

@@ -38,17 +38,17 @@ def sample_hotels(bookings: DataFrame, fraction: float, seed: int) -> DataFrame:
 def preview(rows: DataFrame, cap: int) -> DataFrame:
     """Any ``cap`` rows of a file scan, or all of them if there are fewer.
 
-    A bare ``limit`` inside a larger plan has every task send ``cap`` rows to a single one. So the files' row
-    counts, which Parquet keeps in its footers, first narrow the scan to as few files as will do.
+    A bare ``limit`` inside a larger plan has every task send ``cap`` rows to a single one. So the scan is
+    first narrowed to a few files, and takes in more only while those do not fill the cap.
     """
-    path = rows.metadataColumn("_metadata")["file_path"]
-    largest = rows.groupBy(path).count().orderBy(F.desc("count")).limit(cap).collect()
-    needed, covered = [], 0
-    for name, size in largest:
-        if covered < cap:
-            needed.append(name)
-            covered += size
-    return rows.where(path.isin(needed)).limit(cap)
+    names = sorted(path.rpartition("/")[2] for path in rows.inputFiles())
+    tried = 1
+    while tried < len(names):
+        some = rows.where(rows.metadataColumn("_metadata")["file_name"].isin(names[:tried])).limit(cap)
+        if some.count() == cap:
+            return some
+        tried *= 8
+    return rows.limit(cap)
 
 
 def busy_hotels(bookings: DataFrame, share: float = 0.001) -> DataFrame:

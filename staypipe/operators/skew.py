@@ -1,6 +1,6 @@
-"""Joins that stay balanced when one key holds a large share of the rows.
+"""Keeping work balanced, above all in joins where one key holds a large share of the rows.
 
-Adaptive execution does not cover the two cases here. It splits a skewed partition only when both sides come
+Adaptive execution does not cover the two joins here. It splits a skewed partition only when both sides come
 straight from a shuffle, which an aggregated lookup table does not, and it judges by input size, which says
 little about a many-to-many join.
 """
@@ -18,6 +18,10 @@ from staypipe.session import shuffle_partitions
 _BUCKETS_PER_TASK = 16
 _PIECES_PER_TASK = 4
 
+# The least input that is worth a task of costly work, and the size up to which a Parquet file may be one piece.
+_SMALLEST_PIECE_BYTES = 256 * 2**10
+_ROW_GROUP_BYTES = 128 * 2**20
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size by which Spark plans: that of the files for a scan, a generous guess for anything else."""
@@ -29,6 +33,18 @@ def _is_small(rows: DataFrame) -> bool:
     return not rows.isStreaming and estimated_bytes(rows) <= limit
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a scan of too few files out to all cores, before work that costs far more than a shuffle.
+
+    Input that is large, comes in many files or is a stream is left as it is.
+    """
+    if rows.isStreaming:
+        return rows
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    pieces = min(cores, size // _SMALLEST_PIECE_BYTES)
+    return rows.repartition(pieces) if size < cores * _ROW_GROUP_BYTES and len(rows.inputFiles()) < pieces else rows
+
+
 def _row_hash(rows: DataFrame) -> Column:
     """A number that scatters rows, and scatters exact copies by the partition that they come from.
 
@@ -41,16 +57,18 @@ def _row_hash(rows: DataFrame) -> Column:
 
 
 def _bucket(rows: DataFrame, keys: Sequence[str]) -> Column:
-    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys))
-    return F.pmod(key_hash, F.lit(shuffle_partitions(rows.sparkSession) * _BUCKETS_PER_TASK))
+    """A key's hash bucket. The casts give a narrower key on the other side of a join the same one."""
+    types = dict(rows.dtypes)
+    values = ", ".join(f"CAST(`{key}` AS {types[key]})" for key in keys)
+    return F.expr(f"pmod(xxhash64({values}), {shuffle_partitions(rows.sparkSession) * _BUCKETS_PER_TASK})")
 
 
-def _hot_buckets(rows: DataFrame, bucket: Column) -> DataFrame | None:
+def _hot_buckets(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """(_bucket, _pieces): the buckets with over half of a task's fair share, and how finely to cut each.
 
     The number of buckets depends on the cluster and not on the data, and so does the size of the result.
     """
-    sizes = rows.groupBy(bucket).count().collect()
+    sizes = rows.groupBy(_bucket(rows, keys)).count().collect()
     share = sum(size for _, size in sizes) / shuffle_partitions(rows.sparkSession)
     hot = [(key, math.ceil(_PIECES_PER_TASK * size / share)) for key, size in sizes if size > share / 2]
     return F.broadcast(small_frame(rows.sparkSession, hot, "_bucket bigint, _pieces bigint")) if hot else None
@@ -58,11 +76,10 @@ def _hot_buckets(rows: DataFrame, bucket: Column) -> DataFrame | None:
 
 def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """Split rows into keys that one task can take, and those that it may not (``None`` if there are none)."""
-    bucket = _bucket(rows, keys)
-    hot = None if _is_small(rows) else _hot_buckets(rows, bucket)
+    hot = None if _is_small(rows) else _hot_buckets(rows, keys)
     if hot is None:
         return rows, None
-    is_hot = bucket == F.col("_bucket")
+    is_hot = _bucket(rows, keys) == F.col("_bucket")
     return rows.join(hot, is_hot, "anti"), rows.join(hot, is_hot, "semi")
 
 
@@ -81,20 +98,19 @@ def lookup_join(
     Otherwise one pass over the key columns counts rows in a fixed number of hash buckets. Rows of overfull
     buckets are salted, and only those buckets' lookup rows are copied to each salt.
 
-    ``skewed_like`` has the same spread of keys as ``rows`` and is measured in its place. Give it when
+    ``skewed_like`` has the key columns of ``rows``, spread alike, and is measured in its place. Give it when
     ``rows`` is a stream or costly to compute.
     """
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"a lookup join cannot be of type {how!r}")
     added = [] if how in ("semi", "anti") else [name for name in lookup.columns if name not in keys]
     measured = rows if skewed_like is None else skewed_like
-    bucket = _bucket(rows, keys)
-    hot = None if _is_small(measured) or _is_small(lookup) else _hot_buckets(measured, bucket)
+    hot = None if _is_small(measured) or _is_small(lookup) else _hot_buckets(measured, keys)
     if hot is None:
         return rows.join(lookup, list(keys), how).select(*rows.columns, *added)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        bucketed = side.withColumn("_bucket", bucket).join(hot, "_bucket", "left")
+        bucketed = side.withColumn("_bucket", _bucket(rows, keys)).join(hot, "_bucket", "left")
         return bucketed.select(*side.columns, salt.alias("_salt"))
 
     pieces = F.coalesce("_pieces", F.lit(1))
@@ -106,20 +122,20 @@ def lookup_join(
 def plan_tiles(area_sizes: DataFrame, block_rows: int) -> DataFrame:
     """From (area, left_rows, right_rows), the number of blocks that each side of an area is cut into."""
     most = shuffle_partitions(area_sizes.sparkSession) * _PIECES_PER_TASK
-
-    def blocks(side: str) -> Column:
-        needed = F.greatest(F.ceil(F.col(f"{side}_rows") / block_rows), F.lit(1))
-        return F.least(needed, F.lit(most)).alias(f"_{side}_blocks")
-
-    return area_sizes.select("area", blocks("left"), blocks("right"))
+    blocks = (
+        f"least(greatest(ceil({side}_rows / {block_rows}), 1), {most}) AS _{side}_blocks" for side in ("left", "right")
+    )
+    return area_sizes.selectExpr("area", *blocks)
 
 
 def _shared_area_sizes(left: DataFrame, right: DataFrame) -> DataFrame:
-    sides = left.select("area", F.lit(True).alias("is_left")).union(right.select("area", F.lit(False)))
-    sizes = sides.groupBy("area").agg(
-        F.count_if("is_left").alias("left_rows"), F.count_if(~F.col("is_left")).alias("right_rows")
+    return (
+        left.selectExpr("area", "true AS is_left")
+        .union(right.selectExpr("area", "false"))
+        .groupBy("area")
+        .agg(F.expr("count_if(is_left) AS left_rows"), F.expr("count_if(NOT is_left) AS right_rows"))
+        .where("left_rows > 0 AND right_rows > 0")
     )
-    return sizes.where((F.col("left_rows") > 0) & (F.col("right_rows") > 0))
 
 
 def _in_tiles(rows: DataFrame, tiles: DataFrame, side: str, other: str) -> DataFrame:

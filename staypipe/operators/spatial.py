@@ -8,7 +8,7 @@ with few points into those points, a crowded one into its 64 smaller cubes.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,62 +29,60 @@ _SAME_PLACE_KM = 1e-11
 _SLACK_KM = 1e-9
 
 
-def _in_space(places: DataFrame) -> DataFrame:
-    lat, lng = F.radians("lat"), F.radians("lng")
-    directions = (F.cos(lat) * F.cos(lng), F.cos(lat) * F.sin(lng), F.sin(lat))
-    return places.withColumns({axis: part * EARTH_RADIUS_KM for axis, part in zip(_AXES, directions)})
+def _along_axes(template: str) -> str:
+    """A SQL list that has ``template`` once for each ``{axis}``."""
+    return ", ".join(template.format(axis=axis) for axis in _AXES)
 
 
-def _cube(side: float, prefix: str = "") -> Column:
-    return F.struct(*(F.floor(F.col(prefix + axis) / side).alias(axis) for axis in _AXES))
+def _in_space(places: DataFrame) -> DataFrame:
+    return places.selectExpr(
+        "*",
+        f"cos(radians(lat)) * cos(radians(lng)) * {EARTH_RADIUS_KM}D AS x",
+        f"cos(radians(lat)) * sin(radians(lng)) * {EARTH_RADIUS_KM}D AS y",
+        f"sin(radians(lat)) * {EARTH_RADIUS_KM}D AS z",
+    )
 
 
-def _node(cube: Column, sample: Column, lows: Sequence[Column], highs: Sequence[Column]) -> Column:
-    """A node. Its ``cube`` is null if it is a single place and so cannot be opened."""
-    return F.struct(
-        cube.alias("cube"),
-        sample["lat"].alias("lat"),
-        sample["lng"].alias("lng"),
-        *(low.alias(f"low_{axis}") for axis, low in zip(_AXES, lows)),
-        *(high.alias(f"high_{axis}") for axis, high in zip(_AXES, highs)),
-    )
+def _cube(side: float, prefix: str = "") -> Column:
+    return F.struct(*(F.expr(f"floor({prefix}{axis} / {side}D) AS {axis}") for axis in _AXES))
 
 
 def _point_node() -> Column:
-    position = [F.col(axis) for axis in _AXES]
-    no_cube = F.lit(None).cast("struct<x: bigint, y: bigint, z: bigint>")
-    return _node(no_cube, F.struct("lat", "lng"), position, position)
+    """The node of a single place. Its ``cube`` is null, which says that it cannot be opened."""
+    box = _along_axes("{axis} AS low_{axis}, {axis} AS high_{axis}")
+    return F.expr(f"struct(CAST(NULL AS struct<x: bigint, y: bigint, z: bigint>) AS cube, lat, lng, {box})")
 
 
 def _cube_node() -> Column:
     """An aggregate over points grouped by ``cube``. The sample is the one with the lowest lat, then lng."""
-    lows, highs = [F.min(axis) for axis in _AXES], [F.max(axis) for axis in _AXES]
-    extent = F.greatest(*(high - low for low, high in zip(lows, highs)))
-    return _node(F.when(extent > _SAME_PLACE_KM, F.col("cube")), F.min(F.struct("lat", "lng")), lows, highs)
+    box = _along_axes("min({axis}) AS low_{axis}, max({axis}) AS high_{axis}")
+    extents = _along_axes("max({axis}) - min({axis})")
+    cube, sample = f"if(greatest({extents}) > {_SAME_PLACE_KM}D, cube, NULL)", "min(struct(lat, lng))"
+    return F.expr(f"struct({cube} AS cube, {sample}.lat AS lat, {sample}.lng AS lng, {box})")
 
 
-def _lower_bound_km(first: str, second: str) -> Column:
+def _lower_bound_km(one: str, other: str) -> Column:
     """No point of one node is closer than this to a point of the other."""
-    one, other = F.col(first), F.col(second)
     gaps = (
-        F.greatest(one[f"low_{a}"] - other[f"high_{a}"], other[f"low_{a}"] - one[f"high_{a}"], F.lit(0.0))
-        for a in _AXES
+        f"greatest({one}.low_{axis} - {other}.high_{axis}, {other}.low_{axis} - {one}.high_{axis}, 0D)"
+        for axis in _AXES
     )
-    return arc_km(F.sqrt(sum(F.pow(gap, 2) for gap in gaps))) - _SLACK_KM
+    squares = " + ".join(f"pow({gap}, 2)" for gap in gaps)
+    return arc_km(f"sqrt({squares})") - _SLACK_KM
 
 
-def _sample_km(first: str, second: str) -> Column:
-    return distance_km(f"{first}.lat", f"{first}.lng", f"{second}.lat", f"{second}.lng")
+def _sample_km(one: str, other: str) -> Column:
+    return distance_km(f"{one}.lat", f"{one}.lng", f"{other}.lat", f"{other}.lng")
 
 
 def _in_cubes_around(rows: DataFrame, node: str, reach_km: float, side: float) -> DataFrame:
     """Each row once per ``cube`` that comes within ``reach_km`` of its node along every axis."""
-    spread = rows
+    copies = rows
     for axis in _AXES:
-        first = F.floor((F.col(f"{node}.low_{axis}") - reach_km) / side)
-        last = F.floor((F.col(f"{node}.high_{axis}") + reach_km) / side)
-        spread = spread.withColumn(axis, F.explode(F.sequence(first, last)))
-    return spread.select(*rows.columns, F.struct(*_AXES).alias("cube"))
+        first = f"floor(({node}.low_{axis} - {reach_km}D) / {side}D)"
+        last = f"floor(({node}.high_{axis} + {reach_km}D) / {side}D)"
+        copies = copies.withColumn(axis, F.expr(f"explode(sequence({first}, {last}))"))
+    return copies.select(*rows.columns, F.struct(*_AXES).alias("cube"))
 
 
 def _levels(points: DataFrame, side: float) -> Iterator[DataFrame]:

@@ -7,6 +7,7 @@ from staypipe.functions.dates import month_start, strict_date
 from staypipe.functions.geo import AREA_LENGTH, enclosing_cells, geohash, on_globe
 from staypipe.functions.numbers import finite_or_null, is_finite
 from staypipe.operators.messages import decode_bodies
+from staypipe.operators.skew import spread
 from staypipe.operators.upsert import copies_on_each_side, greatest_row
 from staypipe.schemas import WEATHER
 
@@ -16,10 +17,11 @@ POINT_DAY = (*POINT, "reading_date")
 
 def decode_weather(messages: DataFrame) -> DataFrame:
     """Add the eight weather fields of each message's body, and the flag ``malformed``."""
-    return decode_bodies(messages, WEATHER)
+    return decode_bodies(spread(messages), WEATHER)
 
 
 def with_geohash(readings: DataFrame) -> DataFrame:
+    """Add geohash_weather, the five-character cell of ``lat`` and ``lng``."""
     return readings.withColumn("geohash_weather", geohash("lat", "lng"))
 
 
@@ -34,7 +36,7 @@ def unusable_readings(readings: DataFrame) -> DataFrame:
     reason = (
         F.when(~on_globe("lat", "lng"), "bad_coordinates")
         .when(strict_date("wthr_date").isNull(), "bad_date")
-        .when(finite_or_null(F.col("avg_tmpr_c")).isNull(), "bad_temperature")
+        .when(finite_or_null("avg_tmpr_c").isNull(), "bad_temperature")
     )
     return readings.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
@@ -131,7 +133,7 @@ def reconcile_topic(archive: DataFrame, decoded: DataFrame) -> DataFrame:
     """Per date text: the distinct readings in both archive and topic or in one only, and the redeliveries."""
 
     def readings(rows: DataFrame) -> DataFrame:
-        numbers = (finite_or_null(F.col(name)).alias(name) for name in (*POINT, "avg_tmpr_c"))
+        numbers = (finite_or_null(name).alias(name) for name in (*POINT, "avg_tmpr_c"))
         return rows.select("wthr_date", *numbers)
 
     archived, sent = F.col("in_first") > 0, F.col("in_second") > 0
