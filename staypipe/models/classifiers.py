@@ -73,7 +73,8 @@ def _predict(
     Returns their id, hotel_id, date_time, true ``outcome`` and the array of the outcomes' ``chances``.
     """
     values = [category.value.alias(category.name) for category in (outcome, *categories)]
-    rows = materialize(bookings.dropna(subset="date_time").distinct().select("id", "hotel_id", "date_time", *values))
+    stays = bookings.dropna(subset="date_time").distinct().withColumn("stay_duration", stay_duration())
+    rows = materialize(stays.select("id", "hotel_id", "date_time", *values))
     label, is_past = F.col(outcome.name), F.col("date_time") < timestamp_literal(cutoff)
     training, scored = rows.where(is_past & label.isNotNull()), rows.where(~is_past)
     result = ["id", "hotel_id", "date_time", label.alias("outcome")]
@@ -108,7 +109,7 @@ def _predict(
 def _stay_length() -> Category:
     """The stay's band by number; null for an erroneous stay."""
     labels = F.lit([band.label for band in STAY_BANDS])
-    place = F.nullif(F.array_position(labels, stay_band(stay_duration())), F.lit(0))
+    place = F.nullif(F.array_position(labels, stay_band()), F.lit(0))
     return Category("band", len(STAY_BANDS), (place - 1).cast("int"))
 
 

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staypipe.functions.dates import days_from_to
+from staypipe.functions.dates import with_each_day
 from staypipe.functions.stays import STAY_BANDS, check_in, stay_duration
 from staypipe.operators.bookings import band_counts
 
@@ -43,10 +43,9 @@ def forecast_check_ins(
     weekday, total = F.weekday("check_in"), sum(map(F.col, _WEEKDAYS))
     blended = F.get(F.array(*_WEEKDAYS), weekday) + F.get("pattern", weekday) * prior_bookings
     # There are as many kinds as stay bands.
-    forecasts = (
-        hotels.join(F.broadcast(kinds), "kind")
-        .withColumn("check_in", F.explode(days_from_to(F.lit(start), F.lit(last))))
-        .select("hotel_id", "check_in", (total / weeks * blended / (total + prior_bookings)).alias("forecast"))
+    patterned = hotels.join(F.broadcast(kinds), "kind")
+    forecasts = with_each_day(patterned, "check_in", F.lit(start), F.lit(last)).select(
+        "hotel_id", "check_in", (total / weeks * blended / (total + prior_bookings)).alias("forecast")
     )
     actual = dated.where(F.col("check_in").between(start, last)).groupBy("hotel_id", "check_in").count()
     return forecasts.join(actual, ["hotel_id", "check_in"], "left").select(

@@ -12,7 +12,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staypipe.functions.dates import days_from_to
+from staypipe.functions.dates import with_each_day
 from staypipe.functions.numbers import finite_or_null
 from staypipe.operators.weather import POINT, POINT_DAY
 from staypipe.scratch import materialize
@@ -56,16 +56,15 @@ def fill_gaps(daily: DataFrame) -> DataFrame:
         reach = F.pow(persistence, days_away) - F.pow(persistence, 2 * span - days_away)
         return reach / (1 - F.pow(persistence, 2 * span))
 
-    missing = days_from_to(F.date_add("start", 1), F.date_sub("end", 1))
     estimate = (
         F.col("mean_c")
         + weight(F.datediff("reading_date", "start")) * F.col("before")
         + weight(F.datediff("end", "reading_date")) * F.col("after")
     )
     return (
-        steps.where(F.col("span") > 1)
-        .withColumn("reading_date", F.explode(missing))
-        .select(*POINT_DAY, F.coalesce(finite_or_null(estimate), "avg_tmpr_c").alias("predicted_c"))
+        with_each_day(steps.where(F.col("span") > 1), "reading_date", F.date_add("start", 1), F.date_sub("end", 1))
+        .withColumn("estimate", estimate)
+        .select(*POINT_DAY, F.coalesce(finite_or_null("estimate"), "avg_tmpr_c").alias("predicted_c"))
     )
 
 

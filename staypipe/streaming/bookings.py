@@ -63,8 +63,8 @@ def track_preferences(changes: DataFrame, counts: Table, versions: KeyedTable, c
     """
 
     def counted_as(version: str, step: int, rows: DataFrame) -> DataFrame:
-        known = rows.where(F.col(version).isNotNull()).select(f"{version}.*")
-        band = stay_band(stay_duration()).alias("customer_preference")
+        known = rows.where(F.col(version).isNotNull()).select(f"{version}.*").withColumn("stay_duration", stay_duration())
+        band = stay_band().alias("customer_preference")
         return known.select("hotel_id", band, F.lit(step).alias("booking_count"))
 
     def store(batch: DataFrame, label: str) -> None:
@@ -106,7 +106,7 @@ def track_idle_days(bookings: DataFrame, table: KeyedTable, checkpoint: str) ->
                 .withColumn("idle_days", F.coalesce(days_since_previous_check_in(), F.lit(0)))
             )
             changed = days.where(F.col("got_bookings") | (F.col("idle_days") != F.col("stored_idle_days")))
-            table.upsert(changed.withColumn("is_valid", is_valid_gap(F.col("idle_days"))), label)
+            table.upsert(changed.withColumn("is_valid", is_valid_gap()), label)
 
     dated = bookings.select("hotel_id", check_in().alias("check_in")).dropna()
     return each_batch_once(dated, table, checkpoint, store, "append")
