@@ -9,10 +9,11 @@ from pyspark.sql import SparkSession
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """The results of ``actions``, each run in a thread of its own with the caller's job group.
+    """The results of ``actions``: the first run in this thread, each other in its own with the same job group.
 
     A failure is raised only once all have ended, so nothing is still writing when the caller tries again.
     """
+    first, *others = actions
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [future.result() for future in running]
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in others]
+        return [first(), *(future.result() for future in running)]

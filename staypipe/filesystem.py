@@ -13,10 +13,11 @@ class FileSystem:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._store = self._path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
-    def glob_descending(self, pattern: str) -> Iterator[str]:
-        """Paths that match ``pattern``, last name first. Stopping early saves fetching the others."""
-        for status in reversed(self._store.globStatus(self._path(pattern)) or []):
-            yield status.getPath().toString()
+    def glob_descending(self, folder: str, pattern: str) -> Iterator[str]:
+        """The paths relative to ``folder`` that match ``pattern``, last name first."""
+        depth = pattern.count("/") + 1
+        for status in reversed(self._store.globStatus(self._path(f"{folder}/{pattern}")) or []):
+            yield "/".join(status.getPath().toString().split("/")[-depth:])
 
     def exists(self, path: str) -> bool:
         return self._store.exists(self._path(path))

@@ -18,6 +18,12 @@ def strict_date(text: str) -> Column:
     return F.expr(f"CASE WHEN {text} RLIKE r'{_ISO_DATE}' THEN try_to_date({text}) END")
 
 
+def with_date(rows: DataFrame, name: str, text: str) -> DataFrame:
+    """Add the ``strict_date`` of ``text`` as ``name``, parsing it once however often it is used."""
+    # Spark copies an ordinary column's expression into each filter on it, but not a generator's.
+    return rows.withColumn(name, F.explode(F.array(strict_date(text))))
+
+
 def month_start(day: Column | str) -> Column:
     """The first day of a date's month."""
     return F.trunc(day, "month")

@@ -53,10 +53,9 @@ def stay_duration() -> Column:
     return F.datediff(strict_date("srch_co"), check_in())
 
 
-def is_plausible_stay(nights: str = "stay_duration") -> Column:
-    """Whether a stay's length lies in one of the bands."""
-    # When Spark moves this filter to the scan, IN reads the dates once where BETWEEN would do so twice.
-    return F.expr(f"{nights} IN {tuple(range(STAY_BANDS[0].shortest, MAX_NIGHTS + 1))}")
+def is_plausible_stay() -> Column:
+    """Whether ``stay_duration`` lies in one of the bands."""
+    return F.expr(f"stay_duration BETWEEN {STAY_BANDS[0].shortest} AND {MAX_NIGHTS}")
 
 
 def stay_band(bands: Sequence[Band] = STAY_BANDS) -> Column:

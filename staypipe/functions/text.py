@@ -9,7 +9,8 @@ _CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
 def comparable(text: str) -> Column:
     """A text as addresses are compared: lower case, outer and repeated spaces gone, null as empty."""
-    return F.expr(f"coalesce(regexp_replace(trim(lower({text})), '  +', ' '), '')")
+    single_spaced = f"if(contains({text}, '  '), regexp_replace({text}, ' +', ' '), {text})"
+    return F.expr(f"coalesce(lower(trim({single_spaced})), '')")
 
 
 def csv_fields(line: str, count: int) -> Column:

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from staypipe.concurrency import side_by_side
 from staypipe.functions.dates import as_utc, timestamp_literal
 from staypipe.operators.bookings import monthly_count_changes, monthly_counts
+from staypipe.operators.idle import split_validated, validate_bookings
 from staypipe.operators.upsert import changed_since, newest_versions, replaced_rows, split_keyed, upsert_effects
 from staypipe.schemas import BOOKING_KEY, BOOKINGS
 from staypipe.scratch import materialize, small_frame
@@ -121,10 +123,7 @@ class IncrementalLoad:
         watermark = self.control.watermark(self.source_name)
         lower_bound = self.policy.lower_bound(watermark)
         rows = changed_since(source, lower_bound) if isinstance(source, DataFrame) else source.read(lower_bound)
-        if self.quarantine:
-            rows, keyless = split_keyed(rows, self.target.keys)
-            self.quarantine.upsert(keyless, label)
-        extract = self.target.upsert(rows, label)
+        extract = self._store(rows, label)
         new_watermark = self.policy.next_watermark(watermark, run_start, extract)
         self.control.advance(self.source_name, new_watermark, label)
         log.info("%s: loaded from %s; the watermark is now %s", self.source_name, lower_bound, new_watermark)
@@ -134,7 +133,8 @@ class IncrementalLoad:
         """Load once, and count the stored rows before and after."""
         before = self.target.count()
         run = self.run(source, run_start)
-        counts = RunCounts(run.extract.count(), before, self.target.count())
+        extracted, after = side_by_side(self.control.spark, run.extract.count, self.target.count)
+        counts = RunCounts(extracted, before, after)
         log.info("%s: %d rows extracted; the target had %d and has %d", self.source_name, *counts)
         return run, counts
 
@@ -152,6 +152,15 @@ class IncrementalLoad:
                 runs.append(self.run(arrived.drop("arrived_at"), run_start))
         return runs
 
+    def _store(self, rows: DataFrame, label: str) -> DataFrame:
+        if self.quarantine is None:
+            return self.target.upsert(rows, label)
+        keyed, keyless = split_keyed(rows, self.target.keys)
+        stored, _ = side_by_side(
+            rows.sparkSession, lambda: self.target.upsert(keyed, label), lambda: self.quarantine.upsert(keyless, label)
+        )
+        return stored
+
     def _label(self, run_start: datetime) -> str:
         return f"{self.source_name} at {run_start.isoformat()}"
 
@@ -187,6 +196,17 @@ def merge_newest(changes: DataFrame, target: Table, quarantine: Table, label: st
     target.replace(newest_versions(keyed).drop("arrived_at"), label)
 
 
+def validated_table(spark: SparkSession, path: str, bookings: StructType = BOOKINGS) -> Table:
+    """The table of ``store_validated``, with the folders ``is_valid=true`` and ``is_valid=false``."""
+    schema = StructType(list(bookings)).add("idle_days", "integer").add("is_valid", "boolean")
+    return Table(spark, path, schema, partition_by=["is_valid"])
+
+
+def store_validated(bookings: DataFrame, table: Table, label: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Store the valid and the invalid bookings as two outputs that are published together, and return both."""
+    return split_validated(table.replace(validate_bookings(bookings), label))
+
+
 def store_monthly_counts(warehouse: DataFrame, summary: Table) -> None:
     """Count the whole warehouse by hotel and check-in month, and store that as the summary."""
     summary.replace(monthly_counts(warehouse))

@@ -1,25 +1,27 @@
 """The whole warehouse run: bookings, hotels, weather and reports, in steps that are resumed after a stop."""
 
 import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staypipe.concurrency import side_by_side
 from staypipe.functions.dates import as_utc, timestamp_literal
 from staypipe.functions.numbers import sum_or_zero
-from staypipe.jobs.bookings import IncrementalLoad, stage_bookings
+from staypipe.jobs.bookings import IncrementalLoad, stage_bookings, store_validated, validated_table
 from staypipe.jobs.hotels import HOTEL_TABLE, load_hotels
 from staypipe.jobs.weather import ingest_weather, publish_weather
 from staypipe.operators.bookings import label_stays
 from staypipe.operators.geography import count_by_place
-from staypipe.operators.idle import split_validated, validate_bookings
+from staypipe.operators.idle import split_validated
 from staypipe.operators.matching import preference_counts, readings_per_hotel, top_preference
 from staypipe.operators.weather import is_warm
 from staypipe.schemas import BOOKING_KEY, BOOKINGS
-from staypipe.scratch import materialize, small_frame
+from staypipe.scratch import small_frame
 from staypipe.sources.control import ControlTable
 from staypipe.sources.dataset import BOOKING_SOURCE, Dataset
 from staypipe.sources.jdbc import Database, DatabaseTable, DatabaseTarget
@@ -28,7 +30,8 @@ from staypipe.sources.topic import FolderTopic, Topic
 
 log = logging.getLogger(__name__)
 
-STEPS = ("stage_bookings", "upsert_bookings", "load_hotels", "load_weather", "validate_bookings", "report")
+# A step stores its tables and returns the row counts of its stages.
+Step = Callable[[], dict[str, int]]
 
 _AUDIT = "run_start timestamp_ntz, stage string, row_count bigint"
 _READINGS = "message_id bigint, lat double, lng double, wthr_date string, avg_tmpr_c double, geohash_weather string"
@@ -52,25 +55,22 @@ class LakehouseRun:
     database: Database | None = None
     broker: Topic | None = None
 
-    def run(self, until: str = STEPS[-1]) -> DataFrame:
-        """Do the unfinished steps up to and including ``until``. Returns the audit: (stage, row_count)."""
-        audit, started = self.table("audit", _AUDIT), as_utc(self.run_start)
-        for step in STEPS[: STEPS.index(until) + 1]:
-            if not audit.has(f"{step} of {self._label}"):
-                counts = getattr(self, f"_{step}")()
-                log.info("%s: %s", step, counts)
-                rows = small_frame(self.inputs.spark, [(started, *count) for count in counts.items()], _AUDIT)
-                audit.append(rows.coalesce(1), f"{step} of {self._label}")
-        return audit.read().where(F.col("run_start") == timestamp_literal(started)).drop("run_start")
+    def load(self) -> None:
+        """Do the unfinished steps that store bookings, hotels and weather. The flows run side by side."""
+        side_by_side(self.inputs.spark, *(partial(self._do, flow) for flow in self._flows))
+
+    def run(self) -> DataFrame:
+        """Do all unfinished steps, the reports last. Returns the run's audit: (stage, row_count)."""
+        self.load()
+        self._do([self._report])
+        steps = [step for flow in self._flows for step in flow] + [self._report]
+        audit = reduce(DataFrame.union, (self._audit(step).read() for step in steps))
+        return audit.where(F.col("run_start") == timestamp_literal(self.run_start)).drop("run_start")
 
     def table(self, name: str, schema: str | None = None) -> Table:
         """One of the plain tables under ``root``, such as ``bookings_by_country`` or ``top_preference``."""
         return Table(self.inputs.spark, f"{self.root}/{name}", schema)
 
-    @property
-    def _label(self) -> str:
-        return f"run at {as_utc(self.run_start).isoformat()}"
-
     @cached_property
     def staging(self) -> Table | DatabaseTable:
         if self.database:
@@ -93,6 +93,32 @@ class LakehouseRun:
     def topic(self) -> Topic:
         return self.broker or FolderTopic(self.inputs.spark, f"{self.root}/weather_topic")
 
+    @cached_property
+    def validated(self) -> Table:
+        return validated_table(self.inputs.spark, f"{self.root}/validated_bookings", self.inputs.bookings.schema)
+
+    @property
+    def _label(self) -> str:
+        return f"run at {as_utc(self.run_start).isoformat()}"
+
+    @property
+    def _flows(self) -> list[list[Step]]:
+        bookings = [self._stage_bookings, self._upsert_bookings]
+        return [bookings, [self._load_hotels], [self._load_weather], [self._validate_bookings]]
+
+    def _audit(self, step: Step) -> Table:
+        return self.table(f"audit/{step.__name__.lstrip('_')}", _AUDIT)
+
+    def _do(self, steps: Sequence[Step]) -> None:
+        """Do ``steps`` in order. One whose counts are in the audit has finished and is skipped."""
+        for step in steps:
+            audit = self._audit(step)
+            if not audit.has(self._label):
+                counts = step()
+                log.info("%s: %s", self._label, counts)
+                rows = [(as_utc(self.run_start), *count) for count in counts.items()]
+                audit.append(small_frame(self.inputs.spark, rows, _AUDIT).coalesce(1), self._label)
+
     def _stage_bookings(self) -> dict[str, int]:
         # Counted here, because the next step may find its own merge already stored when it is resumed.
         before = self.warehouse.count()
@@ -117,23 +143,28 @@ class LakehouseRun:
         return {"weather_decoded": count}
 
     def _validate_bookings(self) -> dict[str, int]:
-        valid, invalid = split_validated(materialize(validate_bookings(self.inputs.bookings)))
-        return {
-            "bookings_valid": self.table("valid_bookings").replace(valid, self._label).count(),
-            "bookings_invalid": self.table("invalid_bookings").replace(invalid, self._label).count(),
-        }
+        valid, invalid = store_validated(self.inputs.bookings, self.validated, self._label)
+        return {"bookings_valid": valid.count(), "bookings_invalid": invalid.count()}
 
     def _report(self) -> dict[str, int]:
-        hotels, valid = self.table("hotels", HOTEL_TABLE).read(), self.table("valid_bookings").read()
-        readings = self.table("weather_readings", _READINGS).read()
+        hotels, readings = self.table("hotels", HOTEL_TABLE).read(), self.table("weather_readings", _READINGS).read()
+        valid, _ = split_validated(self.validated.read())
         booked = valid.groupBy("hotel_id").agg(F.count("*").alias("booking_count"))
-        for place in ("country", "city"):
-            self.table(f"bookings_by_{place}").replace(count_by_place(booked, hotels, place), self._label)
-
-        warm = readings_per_hotel(hotels, readings.where(is_warm()))
-        pairs = self.table("preference_counts").replace(preference_counts(label_stays(valid), warm), self._label)
-        self.table("top_preference").replace(top_preference(pairs), self._label)
-        return {
-            "hotel_weather": readings_per_hotel(hotels, readings).agg(sum_or_zero("readings")).first()[0],
-            "warm_stays": pairs.where(F.col("banding") == "intended").agg(sum_or_zero("pair_count")).first()[0],
-        }
+
+        def deliver(name: str, rows: DataFrame) -> DataFrame:
+            return self.table(name).replace(rows, self._label)
+
+        def deliver_preferences() -> int:
+            warm = readings_per_hotel(hotels, readings.where(is_warm()))
+            pairs = deliver("preference_counts", preference_counts(label_stays(valid), warm))
+            deliver("top_preference", top_preference(pairs))
+            return pairs.where("banding = 'intended'").agg(sum_or_zero("pair_count")).first()[0]
+
+        warm_stays, (matches,), *_ = side_by_side(
+            self.inputs.spark,
+            deliver_preferences,
+            readings_per_hotel(hotels, readings).agg(sum_or_zero("readings")).first,
+            lambda: deliver("bookings_by_country", count_by_place(booked, hotels, "country")),
+            lambda: deliver("bookings_by_city", count_by_place(booked, hotels, "city")),
+        )
+        return {"hotel_weather": matches, "warm_stays": warm_stays}

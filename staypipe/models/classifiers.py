@@ -15,13 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staypipe.functions.dates import timestamp_literal
-from staypipe.functions.stays import ERRONEOUS, STAY_BANDS, check_in, stay_band, stay_duration
+from staypipe.functions.stays import ERRONEOUS, STAY_BANDS, stay_duration
 from staypipe.operators.skew import lookup_join
 from staypipe.scratch import materialize
 
 # A hotel's mix is pulled towards the overall one as if it had this many more, average bookings.
 _PRIOR_BOOKINGS = 4
-_LEAD_DAY_CUTS = (0, 4, 8, 15, 31, 61, 91)
 
 
 class Category(NamedTuple):
@@ -32,37 +31,28 @@ class Category(NamedTuple):
     value: Column
 
 
-def _binned(name: str, number: Column, cuts: Sequence[int]) -> Category:
-    return Category(name, len(cuts) + 1, sum((number >= cut).cast("int") for cut in cuts))
-
-
 def _trip_features() -> list[Category]:
     """What is known of every trip, apart from its length and its children."""
     return [
-        _binned("package", F.col("is_package"), [1]),
-        _binned("adults", F.col("srch_adults_cnt"), [2]),
-        _binned("weekday", F.weekday(check_in()), [3, 4, 6]),
-        _binned("lead_days", F.datediff(check_in(), F.col("date_time").cast("date")), _LEAD_DAY_CUTS),
+        Category("package", 2, F.expr("int(is_package >= 1)")),
+        Category("adults", 3, F.expr("int(srch_adults_cnt >= 2) + int(srch_adults_cnt >= 3)")),
     ]
 
 
-def _hotel_mix(shares: Sequence[float], leave_out: Column) -> list[Column]:
+def _hotel_mix(shares: Sequence[float], leave_out: str = "NULL") -> Column:
     """For each outcome, how much commoner it is at the hotel than overall, in steps of a quarter log.
 
     A training booking's own outcome, ``leave_out``, is not counted, or the model would learn to read it.
     """
-    counts = [
-        F.coalesce(f"hotel_{outcome}", F.lit(0)) - F.when(leave_out == outcome, 1).otherwise(0)
-        for outcome in range(len(shares))
-    ]
-    total = sum(counts) + _PRIOR_BOOKINGS
-    steps = (F.log((count / share + _PRIOR_BOOKINGS) / total) * 4 for count, share in zip(counts, shares))
-    return [F.greatest(F.least(F.rint(step), F.lit(8)), F.lit(-8)).cast("int") for step in steps]
+    counts = [f"greatest(hotel_{outcome} - int({leave_out} <=> {outcome}), 0)" for outcome in range(len(shares))]
+    total = f"({' + '.join(counts)} + {_PRIOR_BOOKINGS})"
+    lifts = (f"({count} / {share}D + {_PRIOR_BOOKINGS}) / {total}" for count, share in zip(counts, shares))
+    return F.array(*(F.expr(f"int(greatest(least(rint(ln({lift}) * 4), 8), -8))") for lift in lifts))
 
 
 def _feature_vector(categories: Sequence[Category]) -> Column:
-    indicators = [F.col(name).eqNullSafe(level) for name, levels, _ in categories for level in range(levels)]
-    return array_to_vector(F.concat(F.array(*indicators).cast("array<int>"), "mix").cast("array<double>"))
+    indicators = ", ".join(f"int({name} <=> {level})" for name, levels, _ in categories for level in range(levels))
+    return array_to_vector(F.expr(f"CAST(concat(array({indicators}), mix) AS array<double>)"))
 
 
 def _predict(
@@ -86,11 +76,10 @@ def _predict(
         return scored.select(*result, F.lit(shares).alias("chances"))
 
     hotels = training.where(F.col("hotel_id").isNotNull()).groupBy("hotel_id").agg(*counts)
-    own_outcome = F.when(F.col("hotel_id").isNotNull(), label)
     cell = [outcome.name, *(category.name for category in categories), "mix"]
     cells = (
         lookup_join(training, hotels, ["hotel_id"])
-        .withColumn("mix", F.array(*_hotel_mix(shares, own_outcome)))
+        .withColumn("mix", _hotel_mix(shares, leave_out=outcome.name))
         .groupBy(*cell)
         .count()
     )
@@ -99,7 +88,7 @@ def _predict(
     learner = LogisticRegression(labelCol=outcome.name, weightCol="count", regParam=0.003, maxIter=25, tol=1e-4)
     unseen = (
         lookup_join(scored, hotels, ["hotel_id"])
-        .withColumn("mix", F.array(*_hotel_mix(shares, F.lit(None))))
+        .withColumn("mix", _hotel_mix(shares))
         .withColumn("features", _feature_vector(categories))
     )
     predicted = learner.fit(examples).transform(unseen)
@@ -108,9 +97,8 @@ def _predict(
 
 def _stay_length() -> Category:
     """The stay's band by number; null for an erroneous stay."""
-    labels = F.lit([band.label for band in STAY_BANDS])
-    place = F.nullif(F.array_position(labels, stay_band()), F.lit(0))
-    return Category("band", len(STAY_BANDS), (place - 1).cast("int"))
+    cases = " ".join(f"WHEN {band.condition} THEN {number}" for number, band in enumerate(STAY_BANDS))
+    return Category("band", len(STAY_BANDS), F.expr(f"CASE {cases} END"))
 
 
 def _children() -> Category:

@@ -5,9 +5,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staypipe.functions.dates import with_each_day
-from staypipe.functions.stays import STAY_BANDS, check_in, stay_duration
-from staypipe.operators.bookings import band_counts
+from staypipe.functions.dates import strict_date, with_each_day
+from staypipe.functions.stays import STAY_BANDS
+from staypipe.operators.bookings import band_counts, with_check_in
 
 _WEEKDAYS = [f"weekday_{number}" for number in range(7)]
 
@@ -18,7 +18,7 @@ def _hotel_weeks(past: DataFrame, start: date, weeks: int) -> DataFrame:
     by_weekday = (F.count_if(recent & (F.weekday("check_in") == n)).alias(name) for n, name in enumerate(_WEEKDAYS))
     stays = F.array(*(f"{band.name}_stays" for band in STAY_BANDS))
     return (
-        past.withColumn("stay_duration", stay_duration())
+        past.withColumn("stay_duration", F.datediff(strict_date("srch_co"), "check_in"))
         .groupBy("hotel_id")
         .agg(*by_weekday, *band_counts())
         .select("hotel_id", *_WEEKDAYS, F.array_position(stays, F.array_max(stays)).alias("kind"))
@@ -34,7 +34,7 @@ def forecast_check_ins(
     Most hotels have too few bookings to show their own weekly pattern, so theirs is blended with that of all
     hotels of the same kind, which weighs as much as ``prior_bookings`` of their own.
     """
-    dated = bookings.where(F.col("hotel_id").isNotNull()).withColumn("check_in", check_in())
+    dated = with_check_in(bookings.where(F.col("hotel_id").isNotNull()))
     hotels = _hotel_weeks(dated.where(F.col("check_in") < start), start, weeks)
     pooled = [F.sum(name) + 1 for name in _WEEKDAYS]
     kinds = hotels.groupBy("kind").agg(F.array(*(count / sum(pooled) for count in pooled)).alias("pattern"))

@@ -1,10 +1,13 @@
 """Hotel segments: k-means on each hotel's mix of stay bands and its share of families."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staypipe.concurrency import side_by_side
 from staypipe.functions.stays import STAY_BANDS, has_children
 from staypipe.operators.bookings import band_counts, plausible_stays
 from staypipe.scratch import materialize
@@ -31,5 +34,6 @@ def segment_hotels(bookings: DataFrame, segments: int = 4, attempts: int = 3, se
         return shares.withColumn("segment", F.lit(0))
     points = shares.withColumn("features", array_to_vector(F.array(*(f"{kind}_share" for kind in _KINDS))))
     learners = (KMeans(k=segments, seed=seed + attempt, predictionCol="segment") for attempt in range(attempts))
-    best = min((learner.fit(points) for learner in learners), key=lambda model: model.summary.trainingCost)
+    models = side_by_side(bookings.sparkSession, *(partial(learner.fit, points) for learner in learners))
+    best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")

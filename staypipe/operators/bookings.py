@@ -6,7 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staypipe.functions.dates import month_start, strict_date, with_each_day
+from staypipe.functions.dates import month_start, with_date, with_each_day
 from staypipe.functions.numbers import sum_or_zero
 from staypipe.functions.stays import (
     BANDS_AS_WRITTEN,
@@ -33,9 +33,15 @@ def label_stays(bookings: DataFrame) -> DataFrame:
     return renamed.withColumn("stay_duration", stay_duration()).withColumns(labels)
 
 
+def with_check_in(bookings: DataFrame) -> DataFrame:
+    """Add the check_in date, null if it is unreadable."""
+    return with_date(bookings, "check_in", "srch_ci")
+
+
 def with_stay(bookings: DataFrame) -> DataFrame:
-    """Add the check_in date and the stay_duration, each null if a date that it needs is unreadable."""
-    return bookings.withColumns({"check_in": check_in(), "stay_duration": stay_duration()})
+    """Add check_in, check_out and the stay_duration, each null if a date that it needs is unreadable."""
+    dated = with_date(with_check_in(bookings), "check_out", "srch_co")
+    return dated.withColumn("stay_duration", F.datediff("check_out", "check_in"))
 
 
 def plausible_stays(bookings: DataFrame) -> DataFrame:
@@ -79,7 +85,7 @@ def nightly_occupancy(bookings: DataFrame) -> DataFrame:
     """
     current = current_versions(bookings, ["date_time", "hotel_id", "srch_ci", "srch_co", "srch_children_cnt"])
     stays = plausible_stays(current.where(F.col("hotel_id").isNotNull()))
-    events = "stack(2, check_in, 1, date_add(check_in, stay_duration), -1) AS (day, step)"
+    events = "stack(2, check_in, 1, check_out, -1) AS (day, step)"
     days = (
         stays.select("hotel_id", has_children().alias("family"), F.expr(events))
         .groupBy("hotel_id", "day")
@@ -103,12 +109,8 @@ def nightly_occupancy(bookings: DataFrame) -> DataFrame:
 
 def vacancy_spells(bookings: DataFrame) -> DataFrame:
     """The runs of nights that no stay occupies, between each hotel's first and last occupied night."""
-    longest = (
-        with_stay(bookings.where("hotel_id IS NOT NULL"))
-        .groupBy("hotel_id", "check_in")
-        .agg(F.max(F.when(is_plausible_stay(), F.date_add("check_in", "stay_duration"))).alias("check_out"))
-        .where("check_out IS NOT NULL")
-    )
+    stays = plausible_stays(bookings.where("hotel_id IS NOT NULL"))
+    longest = stays.groupBy("hotel_id", "check_in").agg(F.max("check_out").alias("check_out"))
     earlier = Window.partitionBy("hotel_id").orderBy("check_in").rowsBetween(Window.unboundedPreceding, -1)
     return (
         longest.withColumn("first_night", F.max("check_out").over(earlier))
@@ -159,11 +161,10 @@ def quality_report(bookings: DataFrame, hotels: DataFrame) -> DataFrame:
     def sums(*names: str) -> list[Column]:
         return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in (*names, "total_rows")]
 
+    by_row = bookings.groupBy(*bookings.columns).agg(F.count("*").alias("copies"))
     by_key = (
-        bookings.groupBy(*bookings.columns)
-        .agg(F.count("*").alias("copies"))
-        .withColumns({"check_in": check_in(), "check_out": strict_date("srch_co")})
-        .withColumn("plausible", is_plausible_stay("datediff(check_out, check_in)"))
+        with_stay(by_row)
+        .withColumn("plausible", is_plausible_stay())
         .groupBy(*BOOKING_KEY)
         .agg(
             *(F.expr(f"sum(if({broken}, copies, 0)) AS {rule}") for rule, broken in row_rules.items()),

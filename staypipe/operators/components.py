@@ -1,12 +1,15 @@
-"""Connected components, by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components, by randomised contraction (after Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node merges into the neighbour, or itself, with the smallest hash. The graph shrinks
-geometrically, so a chain of any length takes logarithmically many passes, each cheaper than the last. The
-first pass goes by the ids themselves, which at once ends every group that is linked through its lowest id.
+In each pass every task joins up the edges that it holds, and every node merges into the node with the
+smallest hash that any task connected it to. The graph shrinks geometrically, so a chain of any length takes
+logarithmically many passes, each cheaper than the last.
 """
 
 import itertools
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,43 +17,56 @@ from staypipe.operators.skew import lookup_join
 from staypipe.scratch import materialize
 
 
-def _merges(edges: DataFrame, number: int) -> DataFrame:
-    """(node, component): the node that each node with an edge merges into in pass ``number``."""
+def _stars(edges: DataFrame, seed: int) -> DataFrame:
+    """(node, centre) from each task: its nodes, each with the lowest-ranked one that the task's edges lead to."""
 
-    def rank(node: str) -> str:
-        return f"xxhash64({number}, {node})" if number else node
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = list(batches)
+        if not held:
+            return
+        low, high, low_rank, high_rank = (column.to_numpy() for column in pa.Table.from_batches(held).columns)
+        _, firsts, ends = np.unique(np.concatenate([low_rank, high_rank]), return_index=True, return_inverse=True)
+        nodes, ends, root = np.concatenate([low, high])[firsts], ends.reshape(2, len(low)), np.arange(len(firsts))
+        while (root[ends[0]] != root[ends[1]]).any():
+            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+            while (root[root] != root).any():
+                root = root[root]
+        yield pa.record_batch({"node": nodes, "centre": nodes[root]})
 
-    winner = f"if({rank('low')} < {rank('high')}, low, high)"
-    ends = edges.selectExpr("explode(array(low, high)) AS node", f"{winner} AS winner")
-    return ends.groupBy("node").agg(F.expr(f"min_by(winner, {rank('winner')}) AS component"))
+    # The hash of one 64-bit number is one-to-one, so no two nodes share a rank.
+    ranked = edges.selectExpr("low", "high", f"xxhash64({seed}, low)", f"xxhash64({seed}, high)")
+    return ranked.mapInArrow(contract, "node bigint, centre bigint")
 
 
-def _renamed(rows: DataFrame, column: str, merges: DataFrame, skewed_like: DataFrame) -> DataFrame:
+def _renamed(rows: DataFrame, column: str, merges: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
     """``rows`` with each node in ``column`` replaced by the one that it merged into, if any."""
     joined = lookup_join(rows, merges.toDF(column, "_merged"), [column], skewed_like=skewed_like)
     return joined.withColumn(column, F.coalesce("_merged", column)).drop("_merged")
 
 
+def _passes(edges: DataFrame) -> Iterator[DataFrame]:
+    """For each pass, (node, component): the node that each of the remaining ones merges into."""
+    for number in itertools.count():
+        proper = edges.toDF("one", "other").where("one != other")
+        unique = proper.selectExpr("least(one, other) AS low", "greatest(one, other) AS high").distinct()
+        stars = materialize(_stars(unique, number))
+        # A single file means that the edges left fitted in one task, so its stars are whole components.
+        if len(stars.inputFiles()) <= 1:
+            yield stars.toDF("node", "component")
+            return
+        merges = stars.groupBy("node").agg(F.expr(f"min_by(centre, xxhash64({number}, centre)) AS component"))
+        yield merges
+        edges = _renamed(_renamed(stars, "node", merges), "centre", merges, skewed_like=stars)
+
+
 def with_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add ``component``, which is equal for rows whose ``node`` values are connected by ``edges``.
 
-    ``edges`` has two columns of node ids; their order, repeats and loops do not matter. A component is named
-    after an arbitrary one of its nodes.
+    ``edges`` has two bigint columns of node ids; their order, repeats and loops do not matter. A component
+    is named after an arbitrary one of its nodes.
     """
-    remaining = edges.toDF("low", "high")
-    passes = []
-    for number in itertools.count():
-        ordered = remaining.where("low != high").selectExpr("least(low, high) AS low", "greatest(low, high) AS high")
-        stored = materialize(ordered.distinct())
-        if stored.isEmpty():
-            break
-        merges = _merges(stored, number)
-        passes.append(merges)
-        remaining = _renamed(_renamed(stored, "low", merges, stored), "high", merges, stored)
-
-    labelled = rows.withColumn("component", F.col(node))
+    *earlier, final = _passes(edges)
     # Going back from the last and smallest pass, each pass learns where its nodes ended up.
-    final = None
-    for merges in (*reversed(passes), labelled):
-        final = merges if final is None else _renamed(merges, "component", final, merges)
-    return final
+    for merges in reversed(earlier):
+        final = _renamed(merges, "component", final)
+    return _renamed(rows.withColumn("component", F.col(node)), "component", final)

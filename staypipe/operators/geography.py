@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from staypipe.functions.dates import month_start
 from staypipe.functions.numbers import sum_or_zero
-from staypipe.functions.stays import check_in, has_children
+from staypipe.functions.stays import has_children
+from staypipe.operators.bookings import with_check_in
 from staypipe.operators.skew import lookup_join
 
 
@@ -73,8 +74,8 @@ def estimate_guests(bookings: DataFrame, directory: DataFrame, sketch_bits: int
     Each country and month gets one HyperLogLog sketch of ``2 ** sketch_bits`` registers (a standard error of
     0.6% by default). The totals are unions of these, so a guest counts once there and no ids are shuffled.
     """
-    visits = bookings.select("hotel_id", "user_id", month_start(check_in()).alias("check_in_month"))
-    known = visits.dropna(subset=["user_id", "check_in_month"])
+    visits = with_check_in(bookings).where("user_id IS NOT NULL AND check_in IS NOT NULL")
+    known = visits.select("hotel_id", "user_id", month_start("check_in").alias("check_in_month"))
     months = (
         lookup_join(known, directory.select("hotel_id", "country"), ["hotel_id"])
         .groupBy("country", "check_in_month")
@@ -104,11 +105,10 @@ def stay_mix(stays: DataFrame, directory: DataFrame) -> DataFrame:
 
 def top_hotels(bookings: DataFrame, directory: DataFrame, places: int = 3) -> DataFrame:
     """The hotels with the most distinct bookings per country and check-in month, and their monthly change."""
-    month = month_start(check_in()).alias("check_in_month")
     counts = (
-        bookings.select("id", "hotel_id", month)
-        .dropna()
-        .groupBy("hotel_id", "check_in_month")
+        with_check_in(bookings)
+        .where("id IS NOT NULL AND hotel_id IS NOT NULL AND check_in IS NOT NULL")
+        .groupBy("hotel_id", month_start("check_in").alias("check_in_month"))
         .agg(F.count_distinct("id").alias("booking_count"))
     )
     by_month = Window.partitionBy("hotel_id").orderBy("check_in_month")

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from staypipe.functions.dates import with_each_day
 from staypipe.functions.geo import AREA_LENGTH, PRECISIONS, area_of, enclosing_cells, geohash
 from staypipe.functions.numbers import sum_or_zero
-from staypipe.functions.stays import MAX_NIGHTS, check_in
-from staypipe.operators.bookings import plausible_stays
+from staypipe.functions.stays import MAX_NIGHTS
+from staypipe.operators.bookings import plausible_stays, with_check_in
 from staypipe.operators.skew import lookup_join
 from staypipe.operators.weather import POINT_DAY, daily_readings, usable_readings, with_geohash
 
@@ -105,7 +105,7 @@ def weather_at_check_in(
     last_use = F.least(F.date_sub(following, 1), F.date_add("reading_date", max_age_days))
     carried = with_each_day(local.withColumn("last_use", last_use), "check_in", "reading_date", "last_use")
     known = carried.select("geohash", "check_in", "reading_date", "precision", "avg_tmpr_c")
-    dated = bookings.select(F.col("id").alias("booking_id"), "hotel_id", check_in().alias("check_in"))
+    dated = with_check_in(bookings).selectExpr("id AS booking_id", "hotel_id", "check_in")
     placed = lookup_join(dated, located_hotels(directory), ["hotel_id"])
     return lookup_join(placed, known, ["geohash", "check_in"]).drop("geohash")
 
@@ -168,7 +168,8 @@ def demand_by_temperature(
     )
 
     arrivals = (
-        bookings.groupBy("hotel_id", check_in().alias("check_in"))
+        with_check_in(bookings)
+        .groupBy("hotel_id", "check_in")
         .count()
         .join(located, "hotel_id")
         .groupBy(*place, "check_in")

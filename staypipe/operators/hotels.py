@@ -111,19 +111,19 @@ def hotel_places(hotels: DataFrame, gazetteer: DataFrame) -> DataFrame:
     return build_directory(_with_numbers(hotels.where(~lacks_coordinates())).unionByName(repaired)).drop("listings")
 
 
+def unknown_addresses(hotels: DataFrame, places: DataFrame) -> DataFrame:
+    """The id and comparable address of each raw record that needs repair and equals none of ``places``."""
+    wanted = comparable_addresses(hotels.where(lacks_coordinates())).select("id", *ADDRESS_COLUMNS)
+    known = comparable_addresses(places).select(*ADDRESS_COLUMNS).distinct()
+    return lookup_join(wanted, known, ADDRESS_COLUMNS, "anti")
+
+
 def unresolved_addresses(hotels: DataFrame, gazetteer: DataFrame, bookings: DataFrame) -> DataFrame:
     """The addresses that repair needs and the gazetteer lacks, with the records and bookings affected."""
-    _, bad = split_by_coordinates(hotels)
-    wanted = comparable_addresses(bad).select("id", *ADDRESS_COLUMNS)
-    known = comparable_addresses(gazetteer).select(*ADDRESS_COLUMNS).distinct()
-    missing = (
-        lookup_join(wanted, known, ADDRESS_COLUMNS, "anti")
-        .groupBy("id", *ADDRESS_COLUMNS)
-        .agg(F.count("*").alias("records"))
-    )
+    missing = unknown_addresses(hotels, gazetteer).groupBy("id", *ADDRESS_COLUMNS).agg(F.count("*").alias("records"))
     booked = bookings.groupBy(F.col("hotel_id").alias("id")).agg(F.count("*").alias("bookings"))
     return (
-        lookup_join(missing, booked, ["id"], skewed_like=wanted)
+        lookup_join(missing, booked, ["id"], skewed_like=hotels.where(lacks_coordinates()))
         .groupBy(*ADDRESS_COLUMNS)
         .agg(F.sum("records").alias("hotel_rows"), sum_or_zero("bookings").alias("booking_count"))
     )

@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staypipe.functions.stays import MAX_IDLE_DAYS, check_in, is_valid_gap
+from staypipe.functions.stays import MAX_IDLE_DAYS, is_valid_gap
+from staypipe.operators.bookings import with_check_in
 
 
 def days_since_previous_check_in() -> Column:
@@ -20,13 +21,14 @@ def days_since_previous_check_in() -> Column:
 
 
 def _dated(bookings: DataFrame) -> DataFrame:
-    return bookings.withColumn("check_in", check_in())
+    """The bookings with a readable check-in. The others neither have a gap nor end one."""
+    return with_check_in(bookings).where("check_in IS NOT NULL")
 
 
 def check_in_gaps(bookings: DataFrame) -> DataFrame:
     """Each hotel's distinct check-in dates with the ``gap`` before them. Null hotels form one group."""
     days = _dated(bookings).select("hotel_id", "check_in").distinct()
-    return days.withColumn("gap", days_since_previous_check_in()).where(F.col("check_in").isNotNull())
+    return days.withColumn("gap", days_since_previous_check_in())
 
 
 def _day_openers(bookings: DataFrame, columns: Sequence[str]) -> DataFrame:

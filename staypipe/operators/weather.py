@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staypipe.functions.dates import month_start, strict_date
+from staypipe.functions.dates import month_start, strict_date, with_date
 from staypipe.functions.geo import AREA_LENGTH, enclosing_cells, geohash, on_globe
 from staypipe.functions.numbers import finite_or_null, is_finite
 from staypipe.operators.messages import decode_bodies
@@ -28,7 +28,7 @@ def with_geohash(readings: DataFrame) -> DataFrame:
 def usable_readings(readings: DataFrame) -> DataFrame:
     """Readings with a place on the globe, a real date and a finite temperature, with their reading_date."""
     measured = readings.where(on_globe("lat", "lng") & is_finite("avg_tmpr_c"))
-    return measured.withColumn("reading_date", strict_date("wthr_date")).dropna(subset="reading_date")
+    return with_date(measured, "reading_date", "wthr_date").where("reading_date IS NOT NULL")
 
 
 def unusable_readings(readings: DataFrame) -> DataFrame:

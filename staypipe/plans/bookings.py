@@ -2,18 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staypipe.jobs.bookings import store_validated, validated_table
 from staypipe.operators import bookings, geography, idle
 from staypipe.operators.history import version_history
-from staypipe.plans.hotels import cleaned_hotels, hotel_directory
+from staypipe.plans.hotels import cleaned_hotels, directory_of
+from staypipe.scratch import scratch_folder
 from staypipe.sources.dataset import Dataset
 
 
-def booking_idle_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def booking_idle_validation(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Bookings with the idle days before them at their hotel, and whether those make them valid.
 
-    ``valid_bookings`` and ``invalid_bookings`` deliver the two kinds separately.
+    The valid and the invalid ones are delivered in separate folders of the table at ``destination``.
     """
-    return idle.validate_bookings(Dataset(spark, data_dir).bookings)
+    delivered = Dataset(spark, data_dir).bookings
+    table = validated_table(spark, destination or scratch_folder(spark, "validated"), delivered.schema)
+    store_validated(delivered, table)
+    return table.read()
 
 
 def valid_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +28,7 @@ def valid_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invalid_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct bookings that are not valid."""
-    _, invalid = idle.split_validated(booking_idle_validation(spark, data_dir))
+    _, invalid = idle.split_validated(idle.validate_bookings(Dataset(spark, data_dir).bookings))
     return invalid
 
 
@@ -50,13 +55,15 @@ def bookings_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def booking_geo_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid bookings by city within country, with country and overall totals, each counting once."""
-    valid = idle.valid_bookings(Dataset(spark, data_dir).bookings, ["hotel_id", "srch_children_cnt"])
-    return geography.rollup_by_city(valid, hotel_directory(spark, data_dir))
+    data = Dataset(spark, data_dir)
+    valid = idle.valid_bookings(data.bookings, ["hotel_id", "srch_children_cnt"])
+    return geography.rollup_by_city(valid, directory_of(data))
 
 
 def top_hotels_per_country(spark: SparkSession, data_dir: str, places: int = 3) -> DataFrame:
     """The most booked hotels of each country and check-in month, with their change from the month before."""
-    return geography.top_hotels(Dataset(spark, data_dir).bookings, hotel_directory(spark, data_dir), places)
+    data = Dataset(spark, data_dir)
+    return geography.top_hotels(data.bookings, directory_of(data), places)
 
 
 def booking_stay_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +75,7 @@ def booking_stay_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def family_stay_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stay bands of guests with and without children in each country."""
-    return geography.stay_mix(booking_stay_bands(spark, data_dir), hotel_directory(spark, data_dir))
+    return geography.stay_mix(booking_stay_bands(spark, data_dir), directory_of(Dataset(spark, data_dir)))
 
 
 def hotel_preference_profile(spark: SparkSession, data_dir: str) -> DataFrame:

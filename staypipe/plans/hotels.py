@@ -1,11 +1,20 @@
 """Hotels: cleaning and loading their records, and finding what is wrong with them."""
 
 from pyspark.sql import DataFrame, SparkSession
-
-from staypipe.jobs.hotels import HOTEL_TABLE, REJECTED_LINES, load_deliveries, load_hotels, quarantine_rejected
+from pyspark.sql import functions as F
+
+from staypipe.jobs.hotels import (
+    HOTEL_TABLE,
+    REJECTED_LINES,
+    extend_gazetteer,
+    load_deliveries,
+    load_hotels,
+    quarantine_rejected,
+)
 from staypipe.operators import hotel_groups, hotels
 from staypipe.scratch import materialize, scratch_folder
 from staypipe.sources.dataset import Dataset
+from staypipe.sources.geocoder import ANSWERS, Geocoder
 from staypipe.sources.table import Table
 
 
@@ -14,9 +23,14 @@ def cleaned_hotels(data: Dataset) -> DataFrame:
     return hotels.clean_hotels(data.hotels, data.gazetteer)
 
 
+def directory_of(data: Dataset) -> DataFrame:
+    """One cleaned row per hotel id of the dataset."""
+    return hotels.hotel_places(data.hotels, data.gazetteer)
+
+
 def stored_directory(data: Dataset) -> DataFrame:
     """The dataset's hotel directory, computed once for queries that use it several times."""
-    return materialize(hotels.build_directory(cleaned_hotels(data)).drop("name", "address", "listings"))
+    return materialize(directory_of(data).drop("name", "address"))
 
 
 def loaded_hotel_table(data: Dataset) -> Table:
@@ -44,6 +58,21 @@ def hotel_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return hotels.repair_coordinates(hotel_invalid(spark, data_dir), Dataset(spark, data_dir).gazetteer)
 
 
+def hotel_remote_geocode(spark: SparkSession, data_dir: str, geocoder: Geocoder | None = None) -> DataFrame:
+    """The records that lack a coordinate, with those of their address's first hit and whether there was one.
+
+    ``geocoder`` is the outside service, which is asked for what the gazetteer does not know already. Without
+    one, nothing leaves the cluster and the gazetteer answers alone.
+    """
+    data = Dataset(spark, data_dir)
+    places = data.gazetteer
+    if geocoder is not None:
+        answers = Table(spark, scratch_folder(spark, "geocoded"), ANSWERS)
+        places = extend_gazetteer(data.hotels, places, answers, geocoder)
+    repaired = hotels.repair_coordinates(hotel_invalid(spark, data_dir), places)
+    return repaired.withColumn("found", F.col("latitude").isNotNull())
+
+
 def hotel_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hotel table after the raw records were cleaned, repaired, given a geohash and appended to it."""
     return loaded_hotel_table(Dataset(spark, data_dir)).read().drop("file_name")

@@ -37,6 +37,8 @@ HOTEL_INVALID = f"SELECT * FROM hotels WHERE {_BAD}"
 
 HOTEL_REPAIR = _repaired("hotels")
 
+HOTEL_REMOTE_GEOCODE = f"SELECT *, latitude IS NOT NULL AS found FROM ({HOTEL_REPAIR})"
+
 HOTEL_CLEAN_LOAD = _cleaned("hotels")
 
 _FIELD = '("(?:[^"]|"")*"|[^",]*)'

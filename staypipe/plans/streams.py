@@ -1,116 +1,88 @@
 """The streaming jobs, run over a dataset.
 
-Each query replays its input in three instalments, stops and restarts the job between them, and returns the
-table that the job has stored by the end.
+Each query replays its input in three instalments, with a stop and a restart on the way, and returns the table
+that the job has stored by the end.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staypipe.concurrency import side_by_side
 from staypipe.plans.hotels import stored_directory
-from staypipe.schemas import BOOKING_CHANGES
 from staypipe.sources.dataset import Dataset
-from staypipe.sources.table import Table
 from staypipe.streaming import bookings, check_ins, weather
 from staypipe.streaming.replay import Replay
 
 
-def _replayed_messages(spark: SparkSession, data_dir: str) -> tuple[Replay, DataFrame]:
-    replay = Replay(spark)
-    return replay, replay.stream(Dataset(spark, data_dir).weather_messages, "enqueued_time")
+def _messages(replay: Replay, data_dir: str) -> DataFrame:
+    return replay.stream("messages", Dataset(replay.spark, data_dir).weather_messages, "enqueued_time")
+
+
+def _changes(replay: Replay, data_dir: str) -> DataFrame:
+    return replay.stream("changes", Dataset(replay.spark, data_dir).booking_changes, "arrived_at")
 
 
 def stream_weather_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's distinct readings with their geohash. Malformed messages are quarantined."""
-    replay, messages = _replayed_messages(spark, data_dir)
-    table = weather.readings_table(spark, f"{replay.folder}/readings")
-    quarantine = Table(spark, f"{replay.folder}/quarantine", weather.MALFORMED_MESSAGES)
-    replay.run(weather.ingest_readings(messages, table, quarantine, replay.checkpoint))
-    return table.read()
+    replay = Replay(spark)
+    return replay.run(weather.ingest_readings(_messages(replay, data_dir), replay.folder))
 
 
 def stream_weather_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current temperature at each weather point."""
-    replay, messages = _replayed_messages(spark, data_dir)
-    table = weather.latest_table(spark, f"{replay.folder}/latest")
-    replay.run(weather.track_latest(messages, table, replay.checkpoint))
-    return table.read()
+    replay = Replay(spark)
+    return replay.run(weather.track_latest(_messages(replay, data_dir), replay.folder))
 
 
 def stream_cell_daily_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperature figures per three-character geohash cell and reading date."""
-    replay, messages = _replayed_messages(spark, data_dir)
-    table = weather.cell_days_table(spark, f"{replay.folder}/cell_days")
-    replay.run(weather.track_cell_days(messages, table, replay.checkpoint))
-    return table.read()
+    replay = Replay(spark)
+    return replay.run(weather.track_cell_days(_messages(replay, data_dir), replay.folder))
 
 
 def stream_hotel_weather_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message with the located hotels of its geohash area."""
-    directory = stored_directory(Dataset(spark, data_dir))
-    replay, messages = _replayed_messages(spark, data_dir)
-    table = weather.matches_table(spark, f"{replay.folder}/matches")
-    replay.run(weather.match_hotels(messages, directory, table, replay.checkpoint))
-    return table.read()
+    data, replay = Dataset(spark, data_dir), Replay(spark)
+    messages, directory = side_by_side(spark, lambda: _messages(replay, data_dir), lambda: stored_directory(data))
+    return replay.run(weather.match_hotels(messages, directory, replay.folder))
 
 
 def stream_topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's volume, malformed bodies and late readings by partition and hour."""
-    replay, messages = _replayed_messages(spark, data_dir)
-    table = weather.health_table(spark, f"{replay.folder}/health")
-    replay.run(weather.track_health(messages, table, replay.checkpoint))
-    return table.read()
+    replay = Replay(spark)
+    return replay.run(weather.track_health(_messages(replay, data_dir), replay.folder))
 
 
 def stream_point_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each weather point kept reporting. Outages are the breaks between them."""
-    replay, messages = _replayed_messages(spark, data_dir)
-    table = weather.sessions_table(spark, f"{replay.folder}/sessions")
-    replay.run(weather.track_sessions(messages, table, replay.checkpoint))
-    return table.read()
+    replay = Replay(spark)
+    return replay.run(weather.track_sessions(_messages(replay, data_dir), replay.folder))
 
 
 def stream_booking_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse after every delivery of booking changes was upserted as it arrived."""
     data, replay = Dataset(spark, data_dir), Replay(spark)
-    changes = replay.stream(data.booking_changes, "arrived_at")
-    table = bookings.warehouse_table(spark, f"{replay.folder}/warehouse", data.booking_warehouse)
-    quarantine = Table(spark, f"{replay.folder}/quarantine", BOOKING_CHANGES)
-    replay.run(bookings.upsert_deliveries(changes, table, quarantine, replay.checkpoint))
-    return table.read().drop("arrived_at")
+    job = bookings.upsert_deliveries(_changes(replay, data_dir), replay.folder, data.booking_warehouse)
+    return replay.run(job).drop("arrived_at")
 
 
 def stream_hotel_preference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The booking changes' current versions, counted per hotel and stay band."""
     replay = Replay(spark)
-    changes = replay.stream(Dataset(spark, data_dir).booking_changes.drop("guest_note"), "arrived_at")
-    counts = bookings.preference_table(spark, f"{replay.folder}/counts")
-    versions = bookings.versions_table(spark, f"{replay.folder}/versions")
-    replay.run(bookings.track_preferences(changes, counts, versions, replay.checkpoint))
-    return counts.read()
+    return replay.run(bookings.track_preferences(_changes(replay, data_dir), replay.folder))
 
 
 def stream_idle_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hotel's check-in dates and idle days, from bookings that arrive in the order they were made."""
-    replay = Replay(spark)
-    made = replay.stream(Dataset(spark, data_dir).bookings.select("hotel_id", "srch_ci", "date_time"), "date_time")
-    table = bookings.idle_days_table(spark, f"{replay.folder}/idle_days")
-    replay.run(bookings.track_idle_days(made, table, replay.checkpoint))
-    return table.read()
+    data, replay = Dataset(spark, data_dir), Replay(spark)
+    made = replay.stream("bookings", data.bookings.select("hotel_id", "srch_ci", "date_time"), "date_time")
+    return replay.run(bookings.track_idle_days(made, replay.folder))
 
 
 def stream_checkin_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each booking change with the messages from near its hotel about its check-in day."""
-    data = Dataset(spark, data_dir)
-    replay, messages = _replayed_messages(spark, data_dir)
-    table = check_ins.pairs_table(spark, f"{replay.folder}/pairs")
-    job = check_ins.pair_check_ins(
-        replay.stream(data.booking_changes.select("id", "hotel_id", "srch_ci", "arrived_at"), "arrived_at"),
-        messages,
-        stored_directory(data),
-        table,
-        replay.checkpoint,
-        past_changes=data.booking_changes,
-        past_messages=data.weather_messages,
+    data, replay = Dataset(spark, data_dir), Replay(spark)
+    inputs = side_by_side(
+        spark, lambda: _changes(replay, data_dir), lambda: _messages(replay, data_dir), lambda: stored_directory(data)
     )
-    replay.run(job)
-    return table.read()
+    past = {"past_changes": data.booking_changes, "past_messages": data.weather_messages}
+    return replay.run(check_ins.pair_check_ins(*inputs, replay.folder, **past))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staypipe.jobs.weather import DAILY_STORE, ingest_weather, load_daily_store, publish_weather, refresh_daily_store
+from staypipe.jobs.weather import daily_store, ingest_weather, load_daily_store, publish_weather, refresh_daily_store
 from staypipe.operators import weather
 from staypipe.operators.sampling import sample_rows
 from staypipe.schemas import WEATHER
@@ -20,7 +20,7 @@ def _retained_topic(data: Dataset) -> FolderTopic:
 
 def _loaded_daily_store(data: Dataset) -> DailyTable:
     folder = scratch_folder(data.spark, "daily-weather")
-    store = DailyTable(data.spark, f"{folder}/store", DAILY_STORE)
+    store = daily_store(data.spark, f"{folder}/store")
     load_daily_store(data.weather, store, Table(data.spark, f"{folder}/quarantine"))
     return store
 

@@ -2,11 +2,15 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording a Python call site for every Column operation triples the time spent building plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -15,20 +19,17 @@ DEFAULT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording a Python call site for every Column operation triples the time spent building plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session. ``settings`` win over ``spark-submit`` options, which win over the defaults."""
-    conf = SparkConf().setIfMissing("spark.app.name", "staypipe")
-    for name, value in DEFAULT_SETTINGS.items():
-        conf.setIfMissing(name, value)
-    if master:
-        conf.setMaster(master)
-    conf.setAll(list((settings or {}).items()))
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Return a session with ``settings``, and with the ``SQL_DEFAULTS`` that the cluster leaves unset."""
+    builder = SparkSession.builder.appName("staypipe").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in SQL_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def is_single_process(spark: SparkSession) -> bool:

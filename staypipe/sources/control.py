@@ -1,6 +1,6 @@
 """The control table: for each source, the time from which its next load starts."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -36,9 +36,15 @@ class ControlTable(Table):
     """One row per source. Each change stores the whole table anew, so none can be seen half done."""
 
     schema: StructType = LOAD_CONTROL
+    # A published version never changes, so each is read at most once.
+    _by_version: dict[int, dict[str, datetime]] = field(default_factory=dict, init=False, repr=False)
 
     def watermark(self, source: str) -> datetime:
-        return read_watermark(self.read(), source)
+        """The ``start_time`` of ``source``, whose name must match exactly."""
+        known = self._watermarks()
+        if source not in known:
+            raise UnregisteredSource(source)
+        return known[source]
 
     def register(self, *sources: str) -> None:
         """Add the sources that are absent, as never loaded, and leave the others alone."""
@@ -51,10 +57,15 @@ class ControlTable(Table):
         known = self._watermarks()
         if source not in known:
             raise UnregisteredSource(source)
-        self._save(known | {source: as_utc(watermark)}, label)
+        if label is None or not self.has(label):
+            self._save(known | {source: as_utc(watermark)}, label)
 
     def _watermarks(self) -> dict[str, datetime]:
-        return {row.tablename: row.start_time for row in self.read().collect()}
+        version = self.version()
+        if version not in self._by_version:
+            self._by_version[version] = {row.tablename: row.start_time for row in self.read().collect()}
+        return self._by_version[version]
 
     def _save(self, watermarks: dict[str, datetime], label: str | None = None) -> None:
         self.replace(small_frame(self.spark, sorted(watermarks.items()), LOAD_CONTROL).coalesce(1), label)
+        self._by_version[self.version()] = watermarks

@@ -29,12 +29,14 @@ def stream_records(
     return reader.parquet(folder)
 
 
-def read_hotel_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_hotel_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Hotel CSV files with a header, coordinates as text. A broken line or a wrong header fails the read.
 
+    ``multi_line`` allows line breaks inside quotes, at the price that a file cannot be split among tasks.
     For files that may have broken lines, use ``read_lines`` and set those lines aside.
     """
-    return spark.read.csv(path, HOTELS, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+    strict = {"enforceSchema": False, "mode": "FAILFAST"}
+    return spark.read.csv(path, HOTELS, header=True, escape='"', multiLine=multi_line, **strict)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -1,18 +1,17 @@
 """Parquet tables that change atomically, on a plain file system or object store.
 
-Every write goes to a new numbered folder and counts only once a marker file has been put in it. Readers
-therefore see the old table or the new one, never a part, and a job may read the table that it is replacing.
-A write with a ``label`` happens once: repeating it returns what the first one stored.
+Every write goes to a new numbered folder and counts only once an empty marker file for it has been put in
+``_published``. Readers therefore see the old table or the new one, never a part, and a job may read the table
+that it is replacing. A write with a ``label`` happens once: repeating it returns what the first one stored.
 
-A table has one writer at a time. Nothing is ever deleted here. Folders before the last ``_REPLACE`` marker,
-and folders without a marker, are no longer read and can be left to the store's retention rules.
+A table has one writer at a time. Nothing is ever deleted here. Folders before the last replacement, and
+folders without a marker, are no longer read and can be left to the store's retention rules.
 """
 
 import hashlib
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import KW_ONLY, dataclass
 from functools import cached_property
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,38 +21,25 @@ from staypipe.filesystem import FileSystem
 from staypipe.operators.upsert import latest_delivery, surviving_rows
 from staypipe.scratch import small_frame
 
-_VERSION = "table_version"
-_REPLACE, _ADD = "_REPLACE", "_ADD"
+VERSION = "table_version"
+_REPLACE, _ADD = "replace", "add"
 
 
-class _Content(NamedTuple):
-    """The folders that make up a table now: its last replacement, if any, and the writes since then."""
-
-    base: str | None
-    additions: list[str]
-
-
-def _digest(label: str) -> str:
-    return hashlib.sha256(label.encode()).hexdigest()[:20]
-
-
-def _parent(path: str) -> str:
-    return path.rpartition("/")[0]
-
-
-def _number(folder: str) -> int:
-    return int(folder.rpartition("=")[2])
+def _digest(label: str | None) -> str:
+    return "unlabelled" if label is None else hashlib.sha256(label.encode()).hexdigest()[:20]
 
 
 @dataclass(frozen=True, eq=False)
 class Table:
     """A table that can be replaced or appended to.
 
-    ``schema`` is what rows are cast to when stored; without one, the files' own is used. ``seed`` is the
-    content before the first replacement and is read in place, so that an existing dataset need not be
-    copied. ``combine`` folds appended rows when the table is read, for example by adding up partial counts.
-    With ``compact_after``, the table is rewritten whole once it has more additions than that. ``audit``
-    sees the rows of each write as stored and may raise to keep them from being published.
+    Args:
+        schema: What rows are cast to when stored. Without one, the files' own is used.
+        seed: The content before the first replacement. It is read in place and never changed.
+        partition_by: Columns that become folders. They come last in the schema.
+        combine: Folds appended rows when the table is read, for example by adding up partial counts.
+        compact_after: The table is rewritten whole once it has more additions than this.
+        audit: Sees the rows of each write as stored, and may raise to keep them from being published.
     """
 
     spark: SparkSession
@@ -61,17 +47,18 @@ class Table:
     schema: StructType | str | None = None
     _: KW_ONLY
     seed: DataFrame | None = None
+    partition_by: Sequence[str] = ()
     combine: Callable[[DataFrame], DataFrame] | None = None
     compact_after: int | None = None
     audit: Callable[[DataFrame], None] | None = None
 
     def read(self) -> DataFrame:
         """The current content. Later writes do not change a DataFrame returned earlier."""
-        content = self._content()
-        base = self.seed if content.base is None else self._scan(content.base)
-        if not content.additions:
+        replacement, additions = self._content()
+        base = self.seed if replacement is None else self._scan(replacement)
+        if not additions:
             return self._empty() if base is None else base
-        rows = self._merge(base, content.additions)
+        rows = self._merge(base, additions)
         return self.combine(rows) if self.combine else rows
 
     def count(self) -> int:
@@ -84,7 +71,7 @@ class Table:
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add ``rows``, and return them as stored."""
         stored = self._store(rows, _ADD, label)
-        if self.compact_after is not None and len(self._content().additions) > self.compact_after:
+        if self.compact_after is not None and len(self._content()[1]) > self.compact_after:
             self.compact()
         return stored
 
@@ -94,7 +81,11 @@ class Table:
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has been published."""
-        return self._folder_of(label) is not None
+        return self._version_of(label) is not None
+
+    def version(self) -> int:
+        """The number of the last published write, or 0 before the first."""
+        return next((version for version, _ in self._published()), 0)
 
     @cached_property
     def _files(self) -> FileSystem:
@@ -106,52 +97,62 @@ class Table:
             return StructType.fromDDL(self.schema)
         return self.seed.schema if self.schema is None and self.seed is not None else self.schema
 
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/{VERSION}={version:010d}"
+
+    def _published(self, digest: str = "*") -> Iterator[tuple[int, str]]:
+        """The version and kind of each published write, newest first."""
+        for marker in self._files.glob_descending(f"{self.path}/_published", f"*-*-{digest}"):
+            version, kind, _ = marker.split("-")
+            yield int(version), kind
+
+    def _version_of(self, label: str) -> int | None:
+        return next((version for version, _ in self._published(_digest(label))), None)
+
+    def _content(self) -> tuple[int | None, list[int]]:
+        """The versions that make up the table now: its last replacement, if any, and the additions since."""
+        additions: list[int] = []
+        for version, kind in self._published():
+            if kind == _REPLACE:
+                return version, additions
+            additions.append(version)
+        return None, additions
+
     def _empty(self) -> DataFrame:
         if self._struct is None:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
         return small_frame(self.spark, [], self._struct)
 
-    def _content(self) -> _Content:
-        additions: list[str] = []
-        for marker in self._files.glob_descending(f"{self.path}/{_VERSION}=*/{{{_REPLACE},{_ADD}}}*"):
-            if marker.rpartition("/")[2].startswith(_REPLACE):
-                return _Content(_parent(marker), additions)
-            additions.append(_parent(marker))
-        return _Content(None, additions)
-
-    def _folder_of(self, label: str) -> str | None:
-        markers = self._files.glob_descending(f"{self.path}/{_VERSION}=*/_*-{_digest(label)}")
-        return next(map(_parent, markers), None)
-
-    def _scan_versions(self, folders: Sequence[str]) -> DataFrame:
-        """The rows of several folders in one scan, each with its folder's number."""
+    def _scan_versions(self, versions: Sequence[int]) -> DataFrame:
+        """The rows of several writes in one scan, each with its version."""
         reader = self.spark.read.option("basePath", self.path)
         if self._struct is not None:
-            reader = reader.schema(StructType(list(self._struct)).add(_VERSION, "long"))
-        return reader.parquet(*folders)
+            reader = reader.schema(StructType(list(self._struct)).add(VERSION, "long"))
+        return reader.parquet(*map(self._folder, versions))
 
-    def _scan(self, *folders: str) -> DataFrame:
-        return self._scan_versions(folders).drop(_VERSION)
+    def _scan(self, *versions: int) -> DataFrame:
+        return self._scan_versions(versions).drop(VERSION)
 
-    def _merge(self, base: DataFrame | None, additions: Sequence[str]) -> DataFrame:
+    def _merge(self, base: DataFrame | None, additions: Sequence[int]) -> DataFrame:
         added = self._scan(*additions)
         return added if base is None else base.unionByName(added)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        rows.write.parquet(folder)
+        rows.write.parquet(folder, partitionBy=list(self.partition_by) or None)
 
     def _store(self, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
-        if label is not None and (earlier := self._folder_of(label)):
+        if label is not None and (earlier := self._version_of(label)):
             return self._scan(earlier)
         if self._struct is not None:
             rows = rows.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()})" for f in self._struct))
-        last = next(map(_number, self._files.glob_descending(f"{self.path}/{_VERSION}=*")), 0)
-        folder = f"{self.path}/{_VERSION}={last + 1:010d}"
-        self._write(rows, folder)
-        stored = self.spark.read.schema(rows.schema).parquet(folder)
+        # A write that was stopped leaves its folder behind, so the next number comes from the folders.
+        last = next(self._files.glob_descending(self.path, f"{VERSION}=*"), f"{VERSION}=0")
+        version = int(last.removeprefix(f"{VERSION}=")) + 1
+        self._write(rows, self._folder(version))
+        stored = self.spark.read.schema(rows.schema).parquet(self._folder(version))
         if self.audit:
             self.audit(stored)
-        self._files.touch(f"{folder}/{kind}" if label is None else f"{folder}/{kind}-{_digest(label)}")
+        self._files.touch(f"{self.path}/_published/{version:010d}-{kind}-{_digest(label)}")
         return stored
 
 
@@ -170,36 +171,39 @@ class KeyedTable(Table):
         """Store ``changes`` in place of the rows that share their keys, and return them as stored."""
         return self.append(changes, label)
 
-    def _merge(self, base: DataFrame | None, additions: Sequence[str]) -> DataFrame:
+    def _merge(self, base: DataFrame | None, additions: Sequence[int]) -> DataFrame:
         versions = self._scan_versions(additions)
-        latest = versions if len(additions) == 1 else latest_delivery(versions, self.keys, _VERSION)
-        changes = latest.drop(_VERSION)
-        if base is None:
-            return changes
-        return surviving_rows(base, versions, self.keys).unionByName(changes)
+        latest = versions if len(additions) == 1 else latest_delivery(versions, self.keys, VERSION)
+        changes = latest.drop(VERSION)
+        return changes if base is None else surviving_rows(base, versions, self.keys).unionByName(changes)
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)
 class DailyTable(Table):
     """A table in folders by year, month and day, in which added days replace the stored ones.
 
-    The three columns come last in its schema. Reads skip replaced and unwanted days by their folder names.
+    Reads skip replaced and unwanted days by their folder names.
     """
 
+    partition_by: Sequence[str] = ("year", "month", "day")
+
     def replace_days(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Store the days that occur in ``rows``, all at once, and leave the other days alone."""
         return self.append(rows, label)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         # Rebalancing gives a small day one file and spreads a large day over many tasks.
-        rows.hint("rebalance", "year", "month", "day").write.partitionBy("year", "month", "day").parquet(folder)
-
-    def _merge(self, base: DataFrame | None, additions: Sequence[str]) -> DataFrame:
-        newest: dict[str, int] = {}
-        for folder in sorted(additions):
-            for path in self._files.glob_descending(f"{folder}/year=*/month=*/day=*"):
-                newest[path.removeprefix(f"{folder}/")] = _number(folder)
-        day = F.format_string("year=%d/month=%d/day=%d", "year", "month", "day")
-        current = F.concat_ws("/", _VERSION, day).isin([f"{number}/{name}" for name, number in newest.items()])
-        added = self._scan_versions(additions).where(current).drop(_VERSION)
+        super()._write(rows.hint("rebalance", *self.partition_by), folder)
+
+    def _merge(self, base: DataFrame | None, additions: Sequence[int]) -> DataFrame:
+        if base is None and len(additions) == 1:
+            return self._scan(*additions)
+        newest = {
+            name: version
+            for version in sorted(additions)
+            for name in self._files.glob_descending(self._folder(version), "year=*/month=*/day=*")
+        }
+        day = F.format_string("year=%d/month=%d/day=%d", *self.partition_by)
+        current = F.concat_ws("/", VERSION, day).isin([f"{version}/{name}" for name, version in newest.items()])
+        added = self._scan_versions(additions).where(current).drop(VERSION)
         return added if base is None else base.where(~day.isin(list(newest))).unionByName(added)

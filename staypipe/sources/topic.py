@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from staypipe.functions.dates import EPOCH, as_utc, timestamp_literal
 from staypipe.schemas import MESSAGES
 from staypipe.sources.files import stream_records
-from staypipe.sources.table import Table
+from staypipe.sources.table import VERSION, Table
 
 # A Kafka message's id is its offset followed by this many bits for its partition.
 _PARTITION_BITS = 16
@@ -56,7 +56,7 @@ class FolderTopic:
         return _enqueued_since(self._log.read(), since)
 
     def stream(self) -> DataFrame:
-        return stream_records(self._log.spark, f"{self._log.path}/*", MESSAGES)
+        return stream_records(self._log.spark, f"{self._log.path}/{VERSION}=*", MESSAGES)
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Structured Streaming jobs.
 
-Each job takes streaming DataFrames, its output tables and a checkpoint folder, and returns a
-``DataStreamWriter`` on which the caller chooses a trigger and calls ``start()``. None of them sets an
-event-time watermark: bookings and readings can be weeks late and must still count.
+Each job takes streaming DataFrames and a folder for its checkpoint and tables, and returns a ``StreamJob`` on
+whose writer the caller chooses a trigger and calls ``start()``. None of them sets an event-time watermark:
+bookings and readings can be weeks late and must still count.
 """

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +11,18 @@ from pyspark.sql.streaming import DataStreamWriter
 from staypipe.sources.table import Table
 
 
+class StreamJob(NamedTuple):
+    """A job that is ready to start, the table that it keeps, and where it sets bad rows aside, if it does."""
+
+    writer: DataStreamWriter
+    table: Table
+    quarantine: Table | None = None
+
+
 def each_batch_once(
     rows: DataFrame,
+    folder: str,
     table: Table,
-    checkpoint: str,
     store: Callable[[DataFrame, str], object] | None = None,
     mode: str = "update",
 ) -> DataStreamWriter:
@@ -25,7 +34,7 @@ def each_batch_once(
 
     def handle(batch: DataFrame, number: int) -> None:
         # The query's id changes with its checkpoint, so a fresh start is not mistaken for a replay.
-        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or checkpoint
+        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or folder
         label = f"batch {number} of {query}"
         if table.has(label):
             # Stateful operators commit their state only when the batch has been computed.
@@ -33,7 +42,7 @@ def each_batch_once(
         else:
             (store or table.append)(batch, label)
 
-    return rows.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(handle)
+    return rows.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(handle)
 
 
 @contextmanager

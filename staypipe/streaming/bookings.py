@@ -1,48 +1,49 @@
-"""Streaming jobs on booking deliveries. Each comes with a function that opens the table it keeps."""
+"""Streaming jobs on booking deliveries. A ``*_table`` function opens the table in a job's folder."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from staypipe.functions.stays import check_in, is_valid_gap, stay_band, stay_duration
-from staypipe.operators.bookings import current_versions
+from staypipe.functions.stays import is_valid_gap, stay_band, stay_duration
+from staypipe.operators.bookings import current_versions, with_check_in
 from staypipe.operators.idle import days_since_previous_check_in
 from staypipe.operators.upsert import latest_delivery, split_keyed
 from staypipe.schemas import BOOKING_CHANGES, BOOKING_KEY
 from staypipe.sources.table import KeyedTable, Table
-from staypipe.streaming.batches import cached, each_batch_once
+from staypipe.streaming.batches import StreamJob, cached, each_batch_once
 
 _VERSION_ORDER = ("date_time", "arrived_at", "hotel_id", "srch_ci", "srch_co")
 
 
-def warehouse_table(spark: SparkSession, path: str, bookings: DataFrame | None = None) -> Table:
+def warehouse_table(spark: SparkSession, folder: str, bookings: DataFrame | None = None) -> Table:
     """The booking warehouse with each row's ``arrived_at``, which is null for the ``bookings`` it starts with."""
     seed = None if bookings is None else bookings.withColumn("arrived_at", F.lit(None).cast("timestamp_ntz"))
     latest = partial(latest_delivery, keys=BOOKING_KEY, delivery="arrived_at")
-    return Table(spark, path, BOOKING_CHANGES, seed=seed, combine=latest, compact_after=24)
+    return Table(spark, f"{folder}/warehouse", BOOKING_CHANGES, seed=seed, combine=latest, compact_after=24)
 
 
-def upsert_deliveries(changes: DataFrame, table: Table, quarantine: Table, checkpoint: str) -> DataStreamWriter:
+def upsert_deliveries(changes: DataFrame, folder: str, bookings: DataFrame | None = None) -> StreamJob:
     """Upsert deliveries as they arrive, so that each key has the rows of the latest delivery that holds it.
 
     Rows keep their arrival time, and that decides, so a delivery may be split over batches or be overtaken.
-    Rows with a null key go to ``quarantine``.
+    Rows with a null key go to the quarantine. The warehouse starts as ``bookings``.
     """
+    table = warehouse_table(changes.sparkSession, folder, bookings)
+    quarantine = Table(changes.sparkSession, f"{folder}/quarantine", BOOKING_CHANGES)
 
     def store(batch: DataFrame, label: str) -> None:
         keyed, keyless = split_keyed(batch)
         quarantine.append(keyless, label)
         table.append(keyed, label)
 
-    return each_batch_once(changes, table, checkpoint, store, "append")
+    return StreamJob(each_batch_once(changes, folder, table, store, "append"), table, quarantine)
 
 
-def versions_table(spark: SparkSession, path: str) -> KeyedTable:
+def _versions_table(spark: SparkSession, folder: str) -> KeyedTable:
     schema = StructType([BOOKING_CHANGES[name] for name in ("id", *_VERSION_ORDER)])
-    return KeyedTable(spark, path, schema, keys=["id"])
+    return KeyedTable(spark, f"{folder}/versions", schema, keys=["id"])
 
 
 def _add_up_counts(moves: DataFrame) -> DataFrame:
@@ -50,45 +51,50 @@ def _add_up_counts(moves: DataFrame) -> DataFrame:
     return counts.where(F.col("booking_count") != 0)
 
 
-def preference_table(spark: SparkSession, path: str) -> Table:
+def preference_table(spark: SparkSession, folder: str) -> Table:
     schema = "hotel_id bigint, customer_preference string, booking_count bigint"
-    return Table(spark, path, schema, combine=_add_up_counts, compact_after=24)
+    return Table(spark, f"{folder}/preferences", schema, combine=_add_up_counts, compact_after=24)
 
 
-def track_preferences(changes: DataFrame, counts: Table, versions: KeyedTable, checkpoint: str) -> DataStreamWriter:
+def _count_moves(replaced: DataFrame) -> DataFrame:
+    """What pairs of a ``new`` and an ``old`` version, the second null for a new booking, do to the counts."""
+    steps = replaced.selectExpr("stack(2, new, 1, old, -1) AS (version, booking_count)").where("version IS NOT NULL")
+    stays = steps.select("version.*", "booking_count").withColumn("stay_duration", stay_duration())
+    return _add_up_counts(stays.withColumn("customer_preference", stay_band()))
+
+
+def track_preferences(changes: DataFrame, folder: str) -> StreamJob:
     """Keep the number of bookings per hotel and stay band, by each booking's current version.
 
-    ``versions`` remembers what each booking is counted as. A newer version adds one to its own count and
+    A second table remembers what each booking is counted as. A newer version adds one to its own count and
     takes one from that of the version before it, so a batch never counts all bookings again.
     """
-
-    def counted_as(version: str, step: int, rows: DataFrame) -> DataFrame:
-        known = rows.where(F.col(version).isNotNull()).select(f"{version}.*").withColumn("stay_duration", stay_duration())
-        band = stay_band().alias("customer_preference")
-        return known.select("hotel_id", band, F.lit(step).alias("booking_count"))
+    counts, versions = preference_table(changes.sparkSession, folder), _versions_table(changes.sparkSession, folder)
 
     def store(batch: DataFrame, label: str) -> None:
         offered = current_versions(batch, _VERSION_ORDER).select("id", F.struct(*_VERSION_ORDER).alias("new"))
         stored = versions.read().select("id", F.struct(*_VERSION_ORDER).alias("old"))
         # The semi join lets a small batch filter the stored versions where they are read.
         compared = offered.join(stored.join(offered, "id", "semi"), "id", "left")
-        with cached(compared.where(F.col("old").isNull() | (F.col("new") > F.col("old")))) as newer:
-            counts.append(_add_up_counts(counted_as("new", 1, newer).union(counted_as("old", -1, newer))), label)
-            versions.upsert(newer.select("id", "new.*"), label)
+        with cached(compared.where("old IS NULL OR new > old")) as replaced:
+            counts.append(_count_moves(replaced), label)
+            versions.upsert(replaced.select("id", "new.*"), label)
 
-    return each_batch_once(changes.select("id", *_VERSION_ORDER), versions, checkpoint, store, "append")
+    versioned = changes.select("id", *_VERSION_ORDER)
+    return StreamJob(each_batch_once(versioned, folder, versions, store, "append"), counts)
 
 
-def idle_days_table(spark: SparkSession, path: str) -> KeyedTable:
+def idle_days_table(spark: SparkSession, folder: str) -> KeyedTable:
     schema = "hotel_id bigint, check_in date, booking_count bigint, idle_days int, is_valid boolean"
-    return KeyedTable(spark, path, schema, keys=["hotel_id", "check_in"])
+    return KeyedTable(spark, f"{folder}/idle_days", schema, keys=["hotel_id", "check_in"])
 
 
-def track_idle_days(bookings: DataFrame, table: KeyedTable, checkpoint: str) -> DataStreamWriter:
+def track_idle_days(bookings: DataFrame, folder: str) -> StreamJob:
     """Keep each hotel's check-in dates with their bookings and the idle days before them.
 
     A batch stores the dates that got bookings, and those whose gap a new date has shortened.
     """
+    table = idle_days_table(bookings.sparkSession, folder)
 
     def store(batch: DataFrame, label: str) -> None:
         with cached(batch.groupBy("hotel_id", "check_in").agg(F.count("*").alias("booking_count"))) as arrived:
@@ -108,5 +114,5 @@ def track_idle_days(bookings: DataFrame, table: KeyedTable, checkpoint: str) ->
             changed = days.where(F.col("got_bookings") | (F.col("idle_days") != F.col("stored_idle_days")))
             table.upsert(changed.withColumn("is_valid", is_valid_gap()), label)
 
-    dated = bookings.select("hotel_id", check_in().alias("check_in")).dropna()
-    return each_batch_once(dated, table, checkpoint, store, "append")
+    dated = with_check_in(bookings).select("hotel_id", "check_in").dropna()
+    return StreamJob(each_batch_once(dated, folder, table, store, "append"), table)

@@ -2,27 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from staypipe.functions.geo import area_of, match_precision
-from staypipe.functions.stays import check_in
+from staypipe.operators.bookings import with_check_in
 from staypipe.operators.hotel_weather import located_hotels
 from staypipe.operators.skew import area_join, lookup_join, plan_tiles
 from staypipe.operators.weather import decode_weather, usable_readings, with_geohash
 from staypipe.sources.table import Table
-from staypipe.streaming.batches import each_batch_once
+from staypipe.streaming.batches import StreamJob, each_batch_once
 
 
-def pairs_table(spark: SparkSession, path: str) -> Table:
+def pairs_table(spark: SparkSession, folder: str) -> Table:
     schema = (
         "booking_id bigint, hotel_id bigint, arrived_at timestamp_ntz, check_in date, "
         "message_id bigint, precision int, avg_tmpr_c double"
     )
-    return Table(spark, path, schema)
+    return Table(spark, f"{folder}/pairs", schema)
 
 
 def _arrivals(changes: DataFrame, directory: DataFrame, past_changes: DataFrame) -> DataFrame:
-    dated = changes.select(F.col("id").alias("booking_id"), "hotel_id", "arrived_at", check_in().alias("check_in"))
+    dated = with_check_in(changes).selectExpr("id AS booking_id", "hotel_id", "arrived_at", "check_in")
     placed = lookup_join(dated, located_hotels(directory), ["hotel_id"], "inner", skewed_like=past_changes)
     return placed.dropna(subset="check_in").withColumn("area", area_of("geohash"))
 
@@ -62,22 +61,21 @@ def pair_check_ins(
     changes: DataFrame,
     messages: DataFrame,
     directory: DataFrame,
-    table: Table,
-    checkpoint: str,
+    folder: str,
     *,
     past_changes: DataFrame,
     past_messages: DataFrame,
-) -> DataStreamWriter:
+) -> StreamJob:
     """Append a row for each booking and each usable message from its hotel's area about its check-in day.
 
     Both streams are kept in state, so it does not matter which side comes first or how late. ``past_changes``
     and ``past_messages`` are stored rows that show where the load is. They affect speed only. The plan made
     from them is kept with the checkpoint, and fixes the hotel areas that are joined.
     """
-    plan = Table(directory.sparkSession, f"{checkpoint}/tiles")
+    table, plan = pairs_table(changes.sparkSession, folder), Table(changes.sparkSession, f"{folder}/tiles")
     if not plan.has("plan"):
         plan.replace(plan_state(past_changes, past_messages, directory), "plan")
     arrivals = _arrivals(changes, directory, past_changes)
     pairs = area_join(arrivals, _readings(messages), also_on=["check_in"], tiles=plan.read())
     labelled = pairs.withColumn("precision", match_precision("geohash", "geohash_weather"))
-    return each_batch_once(labelled, table, checkpoint, mode="append")
+    return StreamJob(each_batch_once(labelled, folder, table, mode="append"), table)

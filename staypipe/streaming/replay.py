@@ -1,19 +1,19 @@
 """Replaying stored tables through a streaming job, to backfill its tables or to rehearse it."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from staypipe.filesystem import FileSystem
 from staypipe.functions.dates import epoch_seconds
 from staypipe.scratch import scratch_folder
 from staypipe.sources.files import stream_records
+from staypipe.streaming.batches import StreamJob
 
 
 class Replay:
-    """Feeds tables to a job in ``batches`` instalments, stopping and restarting it after each.
+    """Feeds tables to a job in ``batches`` instalments, stopping it after the first and restarting it.
 
     The rows are copied unchanged into files, which are then moved into the folder that the stream watches.
     """
@@ -22,13 +22,12 @@ class Replay:
         self.spark = spark
         self.batches = batches
         self.folder = scratch_folder(spark, "replay")
-        self.checkpoint = f"{self.folder}/checkpoint"
         self._files = FileSystem(spark, self.folder)
         self._sources: list[str] = []
 
-    def stream(self, rows: DataFrame, time_column: str) -> DataFrame:
+    def stream(self, name: str, rows: DataFrame, time_column: str) -> DataFrame:
         """``rows`` as a stream in order of ``time_column``. Equal times arrive together, and nulls first."""
-        source = f"{self.folder}/source-{len(self._sources)}"
+        source = f"{self.folder}/sources/{name}"
         self._sources.append(source)
         seconds = epoch_seconds(time_column)
         levels = [number / self.batches for number in range(1, self.batches + 1)]
@@ -44,8 +43,21 @@ class Replay:
             if self._files.exists(f"{source}/waiting/batch={batch}"):
                 self._files.move(f"{source}/waiting/batch={batch}", f"{source}/arrived/{batch}")
 
-    def run(self, job: DataStreamWriter, order: Iterable[int] | None = None) -> None:
-        """Deliver the instalments, in time order unless ``order`` is given, and let ``job`` work off each."""
-        for batch in range(self.batches) if order is None else order:
-            self.deliver(batch)
-            job.trigger(availableNow=True).start().awaitTermination()
+    def run(self, job: StreamJob, order: Sequence[int] | None = None) -> DataFrame:
+        """Let ``job`` work off the instalments, in time order unless ``order`` is given. Returns its table."""
+        first, *others = order or range(self.batches)
+        self.feed(job, [first])
+        self.feed(job, others)
+        return job.table.read()
+
+    def feed(self, job: StreamJob, batches: Sequence[int]) -> None:
+        """Start ``job`` from its checkpoint, deliver these instalments one by one, and stop it."""
+        self.deliver(batches[0])
+        query = job.writer.start()
+        try:
+            query.processAllAvailable()
+            for batch in batches[1:]:
+                self.deliver(batch)
+                query.processAllAvailable()
+        finally:
+            query.stop()

@@ -1,10 +1,9 @@
-"""Streaming jobs on the weather topic. Each comes with a function that opens the table it keeps."""
+"""Streaming jobs on the weather topic. A ``*_table`` function opens the table in a job's folder."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from staypipe.functions.dates import epoch_seconds, hour_start, strict_date
@@ -16,20 +15,20 @@ from staypipe.operators.upsert import greatest_row
 from staypipe.operators.weather import POINT, POINT_DAY, decode_weather, usable_readings, with_geohash
 from staypipe.schemas import WEATHER
 from staypipe.sources.table import KeyedTable, Table
-from staypipe.streaming.batches import cached, each_batch_once, first_sightings
+from staypipe.streaming.batches import StreamJob, cached, each_batch_once, first_sightings
 
-MALFORMED_MESSAGES = "message_id bigint, body binary"
 
+def readings_table(spark: SparkSession, folder: str) -> Table:
+    return Table(spark, f"{folder}/readings", StructType(list(WEATHER)).add("geohash_weather", "string"))
 
-def readings_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, StructType(list(WEATHER)).add("geohash_weather", "string"))
 
-
-def ingest_readings(messages: DataFrame, table: Table, quarantine: Table, checkpoint: str) -> DataStreamWriter:
+def ingest_readings(messages: DataFrame, folder: str) -> StreamJob:
     """Append each distinct reading once, however long after the first a redelivery comes.
 
-    Each malformed message goes once to ``quarantine``, a table with the ``MALFORMED_MESSAGES`` schema.
+    Each malformed message goes to the quarantine once, with its id and body.
     """
+    table = readings_table(messages.sparkSession, folder)
+    quarantine = Table(messages.sparkSession, f"{folder}/quarantine", "message_id bigint, body binary")
     if_malformed = [F.when(F.col("malformed"), F.col(name)).alias(name) for name in ("message_id", "body")]
     new_rows = first_sightings(decode_weather(messages).select(*WEATHER.names, *if_malformed))
 
@@ -38,22 +37,22 @@ def ingest_readings(messages: DataFrame, table: Table, quarantine: Table, checkp
             quarantine.append(batch.where(F.col("message_id").isNotNull()), label)
             table.append(with_geohash(batch.where(F.col("message_id").isNull())), label)
 
-    return each_batch_once(new_rows, table, checkpoint, store)
+    return StreamJob(each_batch_once(new_rows, folder, table, store), table, quarantine)
 
 
-def latest_table(spark: SparkSession, path: str) -> KeyedTable:
+def latest_table(spark: SparkSession, folder: str) -> KeyedTable:
     schema = (
-        "lat double, lng double, reading_date date, avg_tmpr_c double, message_id bigint, "
-        "enqueued_time timestamp_ntz"
+        "lat double, lng double, reading_date date, avg_tmpr_c double, message_id bigint, enqueued_time timestamp_ntz"
     )
-    return KeyedTable(spark, path, schema, keys=POINT)
+    return KeyedTable(spark, f"{folder}/latest", schema, keys=POINT)
 
 
-def track_latest(messages: DataFrame, table: KeyedTable, checkpoint: str) -> DataStreamWriter:
+def track_latest(messages: DataFrame, folder: str) -> StreamJob:
     """Keep each point's temperature on its newest day. Corrections apply; news of older days does not."""
+    table = latest_table(messages.sparkSession, folder)
     newest_first = ["reading_date", "enqueued_time", "message_id", "avg_tmpr_c"]
     latest = greatest_row(usable_readings(decode_weather(messages)), POINT, newest_first)
-    return each_batch_once(latest, table, checkpoint)
+    return StreamJob(each_batch_once(latest, folder, table), table)
 
 
 def _add_up_cell_days(parts: DataFrame) -> DataFrame:
@@ -66,20 +65,20 @@ def _add_up_cell_days(parts: DataFrame) -> DataFrame:
     )
 
 
-def cell_days_table(spark: SparkSession, path: str) -> Table:
+def cell_days_table(spark: SparkSession, folder: str) -> Table:
     schema = (
         "cell string, reading_date date, readings bigint, warm_readings bigint, "
         "min_c double, max_c double, mean_c double"
     )
-    return Table(spark, path, schema, combine=_add_up_cell_days, compact_after=24)
+    return Table(spark, f"{folder}/cell_days", schema, combine=_add_up_cell_days, compact_after=24)
 
 
-def track_cell_days(messages: DataFrame, table: Table, checkpoint: str) -> DataStreamWriter:
+def track_cell_days(messages: DataFrame, folder: str) -> StreamJob:
     """Keep temperature figures per area and reading date, counting each distinct reading once.
 
     A batch stores the figures of its new readings only, and the table adds them to the days that it has.
     """
-    degrees = F.col("avg_tmpr_c")
+    table, degrees = cell_days_table(messages.sparkSession, folder), F.col("avg_tmpr_c")
     new_readings = first_sightings(usable_readings(decode_weather(messages)).select(*POINT_DAY, degrees))
     singles = new_readings.select(
         geohash(*POINT, AREA_LENGTH).alias("cell"),
@@ -92,16 +91,17 @@ def track_cell_days(messages: DataFrame, table: Table, checkpoint: str) -> DataS
     def store(batch: DataFrame, label: str) -> None:
         table.append(_add_up_cell_days(batch), label)
 
-    return each_batch_once(singles, table, checkpoint, store)
+    return StreamJob(each_batch_once(singles, folder, table, store), table)
 
 
-def matches_table(spark: SparkSession, path: str) -> Table:
+def matches_table(spark: SparkSession, folder: str) -> Table:
     schema = "message_id bigint, hotel_id bigint, precision int, wthr_date string, avg_tmpr_c double"
-    return Table(spark, path, schema)
+    return Table(spark, f"{folder}/matches", schema)
 
 
-def match_hotels(messages: DataFrame, directory: DataFrame, table: Table, checkpoint: str) -> DataStreamWriter:
+def match_hotels(messages: DataFrame, directory: DataFrame, folder: str) -> StreamJob:
     """Append a row for each message and each located hotel of its area. ``directory`` should be stored."""
+    table = matches_table(messages.sparkSession, folder)
     placed = near_hotels(decode_weather(messages).where(on_globe(*POINT)), directory)
     readings = with_geohash(placed).select("message_id", "wthr_date", "avg_tmpr_c", "geohash_weather")
 
@@ -109,19 +109,20 @@ def match_hotels(messages: DataFrame, directory: DataFrame, table: Table, checkp
         with cached(batch):
             table.append(match_weather(located_hotels(directory), batch), label)
 
-    return each_batch_once(readings, table, checkpoint, store, "append")
+    return StreamJob(each_batch_once(readings, folder, table, store, "append"), table)
 
 
-def health_table(spark: SparkSession, path: str) -> KeyedTable:
+def health_table(spark: SparkSession, folder: str) -> KeyedTable:
     schema = (
         "partition_no int, hour_start timestamp_ntz, messages bigint, body_bytes bigint, "
         "malformed_messages bigint, late_messages bigint"
     )
-    return KeyedTable(spark, path, schema, keys=["partition_no", "hour_start"])
+    return KeyedTable(spark, f"{folder}/health", schema, keys=["partition_no", "hour_start"])
 
 
-def track_health(messages: DataFrame, table: KeyedTable, checkpoint: str, late_days: int = 2) -> DataStreamWriter:
+def track_health(messages: DataFrame, folder: str, late_days: int = 2) -> StreamJob:
     """Keep counts per topic partition and hour: messages, bytes, malformed bodies and late readings."""
+    table = health_table(messages.sparkSession, folder)
     delay = F.datediff(F.col("enqueued_time").cast("date"), strict_date("wthr_date"))
     hours = (
         decode_weather(messages)
@@ -133,12 +134,12 @@ def track_health(messages: DataFrame, table: KeyedTable, checkpoint: str, late_d
             F.count_if(delay >= late_days).alias("late_messages"),
         )
     )
-    return each_batch_once(hours, table, checkpoint)
+    return StreamJob(each_batch_once(hours, folder, table), table)
 
 
-def sessions_table(spark: SparkSession, path: str) -> KeyedTable:
+def sessions_table(spark: SparkSession, folder: str) -> KeyedTable:
     schema = "lat double, lng double, first_seen timestamp_ntz, last_seen timestamp_ntz, messages bigint"
-    return KeyedTable(spark, path, schema, keys=POINT)
+    return KeyedTable(spark, f"{folder}/sessions", schema, keys=POINT)
 
 
 def _joined_spans(spans: DataFrame, group: str) -> DataFrame:
@@ -150,15 +151,14 @@ def _joined_spans(spans: DataFrame, group: str) -> DataFrame:
     return joined.drop(group)
 
 
-def track_sessions(
-    messages: DataFrame, table: KeyedTable, checkpoint: str, max_silence: timedelta = timedelta(hours=48)
-) -> DataStreamWriter:
+def track_sessions(messages: DataFrame, folder: str, max_silence: timedelta = timedelta(hours=48)) -> StreamJob:
     """Keep the periods in which each point reported with no silence longer than ``max_silence``.
 
     Spark's session windows either drop late messages or emit all sessions with every batch. Here the stored
     sessions of the points in a batch are merged with its messages, so a late one can join two of them.
     Messages are first summed up per half of ``max_silence``, which bounds the rows of a chatty point.
     """
+    table = sessions_table(messages.sparkSession, folder)
     placed = decode_weather(messages).where(on_globe(*POINT))
     instants = placed.select(
         *POINT,
@@ -182,4 +182,4 @@ def track_sessions(
             )
             table.upsert(_joined_spans(numbered, "session"), label)
 
-    return each_batch_once(instants, table, checkpoint, store, "append")
+    return StreamJob(each_batch_once(instants, folder, table, store, "append"), table)
