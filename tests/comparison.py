@@ -1,23 +1,36 @@
 """Comparing results as bags of rows."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
 
+def _connect(data_dir: str) -> duckdb.DuckDBPyConnection:
+    connection = duckdb.connect()
+    for table in Path(data_dir).glob("*.parquet"):
+        files = table / "*.parquet" if table.is_dir() else table
+        connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{files}')")
+    return connection
+
+
 def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over the tables of a dataset folder."""
-    with duckdb.connect() as connection:
-        for table in Path(data_dir).glob("*.parquet"):
-            files = table / "*.parquet" if table.is_dir() else table
-            connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{files}')")
+    with _connect(data_dir) as connection:
         result = connection.sql(statement)
         return list(result.columns), result.fetchall()
 
 
+def write_sql(statement: str, data_dir: str, destination: Path) -> None:
+    """Write the result of a DuckDB statement as a Parquet file."""
+    with _connect(data_dir) as connection:
+        connection.execute(f"COPY ({statement}) TO '{destination}' (FORMAT parquet)")
+
+
 def _sort_key(row: tuple) -> tuple:
     """Exact values first and fractions last, so that rounding error cannot reorder rows."""
     exact = [repr(value) for value in row if not isinstance(value, float)]
@@ -48,3 +61,9 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None
     columns, expected = run_sql(statement, data_dir)
     assert actual.columns == columns, f"{actual.columns} are not {columns}"
     assert_same_rows(actual, expected)
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()

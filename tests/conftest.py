@@ -11,6 +11,16 @@ from staypipe.session import build_session
 from tests.datasets import awkward_tables, write_dataset
 
 
+def pytest_addoption(parser) -> None:
+    parser.addoption("--thorough", action="store_true", help="also run every query on three further datasets")
+
+
+def pytest_collection_modifyitems(config, items) -> None:
+    if not config.getoption("--thorough"):
+        config.hook.pytest_deselected(items=[item for item in items if item.get_closest_marker("thorough")])
+        items[:] = [item for item in items if not item.get_closest_marker("thorough")]
+
+
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     settings = {
