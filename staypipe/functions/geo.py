@@ -64,11 +64,14 @@ def enclosing_cells(cell: str) -> Column:
     return F.array(*(F.substring(cell, 1, length) for length in PRECISIONS))
 
 
+def place_in_area(cell: str) -> Column:
+    """A geohash's fourth and fifth character as one number, which is far cheaper to compare than text."""
+    return F.expr(f"ascii(substr({cell}, 4)) * 256 + ascii(substr({cell}, 5))")
+
+
 def match_precision(first: str, second: str) -> Column:
-    """The length of the prefix that two geohashes of one area share: 5, 4 or 3."""
-    return F.expr(f"""
-        CASE WHEN NOT startswith({second}, substr({first}, 1, 4)) THEN 3
-             WHEN {first} = {second} THEN 5 ELSE 4 END""")
+    """From the ``place_in_area`` of two geohashes of one area, the length of their shared prefix: 5, 4 or 3."""
+    return F.expr(f"CASE WHEN {first} = {second} THEN 5 WHEN {first} >> 8 = {second} >> 8 THEN 4 ELSE 3 END")
 
 
 def on_globe(lat: str, lng: str) -> Column:

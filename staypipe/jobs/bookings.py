@@ -74,10 +74,9 @@ class FollowNewestRow:
         return watermark - self.lookback
 
     def next_watermark(self, watermark: datetime, run_start: datetime, extract: DataFrame) -> datetime:
-        newest = extract.agg(F.max("date_time")).first()[0]
-        if newest is None:
-            return watermark
-        return max(watermark, min(newest.replace(microsecond=0) if self.whole_seconds else newest, run_start))
+        capped = F.least("date_time", timestamp_literal(run_start))
+        newest = changed_since(extract, watermark).agg(F.max(capped)).first()[0] or watermark
+        return max(watermark, newest.replace(microsecond=0) if self.whole_seconds else newest)
 
 
 class Run(NamedTuple):
@@ -104,10 +103,10 @@ class RunCounts(NamedTuple):
 class IncrementalLoad:
     """Pulls a source's rows from its stored watermark on and upserts them into a target.
 
-    The watermark is stored last, so a run that stops anywhere is simply started again. With the same
-    ``run_start`` it then skips what it had stored. With a later one it loads those rows a second time, which
-    changes nothing for rows with a complete key but doubles the others. Give a ``quarantine`` to keep such
-    rows out of the target.
+    The watermark is stored last, so a run that stops anywhere is simply started again and loads its rows a
+    second time. That changes nothing for rows with a complete key but would double the others, so give a
+    ``quarantine`` to keep those out of the target. Without one, restart with the same ``run_start`` and an
+    unchanged source: a merge that was already stored is then skipped.
     """
 
     source_name: str
@@ -116,18 +115,21 @@ class IncrementalLoad:
     policy: FollowRunStart | FollowNewestRow = FollowRunStart()
     quarantine: KeyedTable | None = None
 
+    def pending(self, source: DataFrame | DatabaseTable) -> DataFrame:
+        """The rows of ``source`` that the next run would pull."""
+        lower_bound = self.policy.lower_bound(self.control.watermark(self.source_name))
+        return changed_since(source, lower_bound) if isinstance(source, DataFrame) else source.read(lower_bound)
+
     def run(self, source: DataFrame | DatabaseTable, run_start: datetime) -> Run:
         """Load once. ``run_start`` must have been taken before the source was opened, or rows slip through."""
-        run_start = as_utc(run_start)
-        label = self._label(run_start)
-        watermark = self.control.watermark(self.source_name)
-        lower_bound = self.policy.lower_bound(watermark)
-        rows = changed_since(source, lower_bound) if isinstance(source, DataFrame) else source.read(lower_bound)
-        extract = self._store(rows, label)
+        run_start, watermark = as_utc(run_start), self.control.watermark(self.source_name)
+        label, rows = self._label(run_start), self.pending(source)
+        # Files stay as they are during the merge. A database may not, so it is read only once.
+        extract = self._store(rows if isinstance(source, DataFrame) else materialize(rows), label)
         new_watermark = self.policy.next_watermark(watermark, run_start, extract)
         self.control.advance(self.source_name, new_watermark, label)
-        log.info("%s: loaded from %s; the watermark is now %s", self.source_name, lower_bound, new_watermark)
-        return Run(run_start, watermark, lower_bound, new_watermark, extract)
+        log.info("%s: the watermark has moved from %s to %s", self.source_name, watermark, new_watermark)
+        return Run(run_start, watermark, self.policy.lower_bound(watermark), new_watermark, extract)
 
     def run_and_count(self, source: DataFrame | DatabaseTable, run_start: datetime) -> tuple[Run, RunCounts]:
         """Load once, and count the stored rows before and after."""
@@ -153,13 +155,13 @@ class IncrementalLoad:
         return runs
 
     def _store(self, rows: DataFrame, label: str) -> DataFrame:
+        """Store the extracted rows, and return those that went to the target."""
         if self.quarantine is None:
-            return self.target.upsert(rows, label)
+            self.target.upsert(rows, label)
+            return rows
         keyed, keyless = split_keyed(rows, self.target.keys)
-        stored, _ = side_by_side(
-            rows.sparkSession, lambda: self.target.upsert(keyed, label), lambda: self.quarantine.upsert(keyless, label)
-        )
-        return stored
+        side_by_side(rows.sparkSession, lambda: self.target.upsert(keyed), lambda: self.quarantine.upsert(keyless))
+        return keyed
 
     def _label(self, run_start: datetime) -> str:
         return f"{self.source_name} at {run_start.isoformat()}"

@@ -83,7 +83,7 @@ class LakehouseRun:
         if self.database:
             journal = Table(spark, f"{path}_journal", BOOKINGS)
             return DatabaseTarget(self.database.table("booking_warehouse"), BOOKING_KEY, journal)
-        return KeyedTable(spark, path, seed=self.inputs.booking_warehouse, keys=BOOKING_KEY, compact_after=0)
+        return KeyedTable(spark, path, seed=self.inputs.booking_warehouse, keys=BOOKING_KEY, rewrite=True)
 
     @cached_property
     def control(self) -> ControlTable:
@@ -119,15 +119,23 @@ class LakehouseRun:
                 rows = [(as_utc(self.run_start), *count) for count in counts.items()]
                 audit.append(small_frame(self.inputs.spark, rows, _AUDIT).coalesce(1), self._label)
 
+    @property
+    def _booking_load(self) -> IncrementalLoad:
+        return IncrementalLoad(BOOKING_SOURCE, self.warehouse, self.control)
+
+    def _staged(self) -> DataFrame | DatabaseTable:
+        return self.staging if self.database else self.staging.read()
+
     def _stage_bookings(self) -> dict[str, int]:
-        # Counted here, because the next step may find its own merge already stored when it is resumed.
-        before = self.warehouse.count()
-        return {"bookings_staged": stage_bookings(self.inputs.bookings, self.staging), "warehouse_before": before}
+        staged = stage_bookings(self.inputs.bookings, self.staging)
+        # Counted here, because a resumed upsert may find its own merge and watermark already stored.
+        pending = self._booking_load.pending(self._staged())
+        extracted, before = side_by_side(self.inputs.spark, pending.count, self.warehouse.count)
+        return {"bookings_staged": staged, "bookings_extracted": extracted, "warehouse_before": before}
 
     def _upsert_bookings(self) -> dict[str, int]:
-        load = IncrementalLoad(BOOKING_SOURCE, self.warehouse, self.control)
-        run = load.run(self.staging if self.database else self.staging.read(), self.run_start)
-        return {"bookings_extracted": run.extract.count(), "warehouse_after": self.warehouse.count()}
+        self._booking_load.run(self._staged(), self.run_start)
+        return {"warehouse_after": self.warehouse.count()}
 
     def _load_hotels(self) -> dict[str, int]:
         hotels, unresolved = self.table("hotels", HOTEL_TABLE), self.table("unresolved_hotels")

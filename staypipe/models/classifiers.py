@@ -9,12 +9,13 @@ from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staypipe.functions.dates import timestamp_literal
+from staypipe.functions.numbers import sum_or_zero
 from staypipe.functions.stays import ERRONEOUS, STAY_BANDS, stay_duration
 from staypipe.operators.skew import lookup_join
 from staypipe.scratch import materialize
@@ -24,94 +25,79 @@ _PRIOR_BOOKINGS = 4
 
 
 class Category(NamedTuple):
-    """A feature whose ``value`` is null or a whole number from 0 to ``levels - 1``."""
+    """A feature or outcome whose SQL ``value`` is null or a whole number from 0 to ``levels - 1``."""
 
     name: str
     levels: int
-    value: Column
+    value: str
 
 
-def _trip_features() -> list[Category]:
-    """What is known of every trip, apart from its length and its children."""
-    return [
-        Category("package", 2, F.expr("int(is_package >= 1)")),
-        Category("adults", 3, F.expr("int(srch_adults_cnt >= 2) + int(srch_adults_cnt >= 3)")),
-    ]
+_BAND_NUMBERS = " ".join(f"WHEN {band.condition} THEN {number}" for number, band in enumerate(STAY_BANDS))
+
+_PACKAGE = Category("package", 2, "int(is_package >= 1)")
+_ADULTS = Category("adults", 3, "int(srch_adults_cnt >= 2) + int(srch_adults_cnt >= 3)")
+_CHILDREN = Category("children", 2, "CASE WHEN srch_children_cnt >= 0 THEN int(srch_children_cnt > 0) END")
+_BAND = Category("band", len(STAY_BANDS), f"CASE {_BAND_NUMBERS} END")
 
 
 def _hotel_mix(shares: Sequence[float], leave_out: str = "NULL") -> Column:
     """For each outcome, how much commoner it is at the hotel than overall, in steps of a quarter log.
 
     A training booking's own outcome, ``leave_out``, is not counted, or the model would learn to read it.
+    A hotel without counts gets the overall mix.
     """
-    counts = [f"greatest(hotel_{outcome} - int({leave_out} <=> {outcome}), 0)" for outcome in range(len(shares))]
+    counts = [f"coalesce(hotel_{outcome} - int({leave_out} <=> {outcome}), 0)" for outcome in range(len(shares))]
     total = f"({' + '.join(counts)} + {_PRIOR_BOOKINGS})"
     lifts = (f"({count} / {share}D + {_PRIOR_BOOKINGS}) / {total}" for count, share in zip(counts, shares))
     return F.array(*(F.expr(f"int(greatest(least(rint(ln({lift}) * 4), 8), -8))") for lift in lifts))
 
 
-def _feature_vector(categories: Sequence[Category]) -> Column:
+def _with_features(rows: DataFrame, categories: Sequence[Category]) -> DataFrame:
     indicators = ", ".join(f"int({name} <=> {level})" for name, levels, _ in categories for level in range(levels))
-    return array_to_vector(F.expr(f"CAST(concat(array({indicators}), mix) AS array<double>)"))
+    numbers = F.expr(f"CAST(concat(array({indicators}), mix) AS array<double>)")
+    return rows.withColumn("features", array_to_vector(numbers))
+
+
+def _fit(tallies: DataFrame, categories: Sequence[Category]) -> LogisticRegressionModel:
+    """Learn ``outcome`` from rows that each stand for ``count`` bookings with the same categories and mix."""
+    cell = ["outcome", *(category.name for category in categories), "mix"]
+    cells = tallies.groupBy(*cell).agg(F.sum("count").alias("bookings"))
+    # Sorted, so that the optimiser adds its terms in the same order every time.
+    examples = _with_features(materialize(cells.sortWithinPartitions(*cell)), categories)
+    learner = LogisticRegression(labelCol="outcome", weightCol="bookings", regParam=0.003, maxIter=25, tol=1e-4)
+    return learner.fit(examples)
 
 
-def _predict(
-    bookings: DataFrame, cutoff: datetime, outcome: Category, categories: Sequence[Category]
-) -> DataFrame:
+def _predict(bookings: DataFrame, cutoff: datetime, outcome: Category, categories: Sequence[Category]) -> DataFrame:
     """Learn ``outcome`` from the distinct bookings before ``cutoff``, and score those from then on.
 
     Returns their id, hotel_id, date_time, true ``outcome`` and the array of the outcomes' ``chances``.
     """
-    values = [category.value.alias(category.name) for category in (outcome, *categories)]
+    booking, names = ["id", "hotel_id", "date_time"], [category.name for category in categories]
+    values = [f"{outcome.value} AS outcome", *(f"{value} AS {name}" for name, _, value in categories)]
     stays = bookings.dropna(subset="date_time").distinct().withColumn("stay_duration", stay_duration())
-    rows = materialize(stays.select("id", "hotel_id", "date_time", *values))
-    label, is_past = F.col(outcome.name), F.col("date_time") < timestamp_literal(cutoff)
-    training, scored = rows.where(is_past & label.isNotNull()), rows.where(~is_past)
-    result = ["id", "hotel_id", "date_time", label.alias("outcome")]
+    rows, is_past = materialize(stays.selectExpr(*booking, *values)), F.col("date_time") < timestamp_literal(cutoff)
+    training, scored = rows.where(is_past).dropna(subset="outcome"), rows.where(~is_past)
+    tallies = materialize(training.groupBy("hotel_id", "outcome", *names).count())
 
-    counts = [F.count_if(label == level).alias(f"hotel_{level}") for level in range(outcome.levels)]
-    totals = training.agg(*counts).first()
+    counts = [sum_or_zero(F.expr(f"if(outcome = {n}, count, 0)")).alias(f"hotel_{n}") for n in range(outcome.levels)]
+    totals = tallies.agg(*counts).first()
     shares = [(total + 1) / (sum(totals) + outcome.levels) for total in totals]
     if sum(total > 0 for total in totals) < 2:
-        return scored.select(*result, F.lit(shares).alias("chances"))
-
-    hotels = training.where(F.col("hotel_id").isNotNull()).groupBy("hotel_id").agg(*counts)
-    cell = [outcome.name, *(category.name for category in categories), "mix"]
-    cells = (
-        lookup_join(training, hotels, ["hotel_id"])
-        .withColumn("mix", _hotel_mix(shares, leave_out=outcome.name))
-        .groupBy(*cell)
-        .count()
-    )
-    # Sorted, so that the optimiser adds its terms in the same order every time.
-    examples = materialize(cells.sortWithinPartitions(*cell)).withColumn("features", _feature_vector(categories))
-    learner = LogisticRegression(labelCol=outcome.name, weightCol="count", regParam=0.003, maxIter=25, tol=1e-4)
-    unseen = (
-        lookup_join(scored, hotels, ["hotel_id"])
-        .withColumn("mix", _hotel_mix(shares))
-        .withColumn("features", _feature_vector(categories))
-    )
-    predicted = learner.fit(examples).transform(unseen)
-    return predicted.select(*result, vector_to_array("probability").alias("chances"))
+        return scored.select(*booking, "outcome", F.lit(shares).alias("chances"))
 
-
-def _stay_length() -> Category:
-    """The stay's band by number; null for an erroneous stay."""
-    cases = " ".join(f"WHEN {band.condition} THEN {number}" for number, band in enumerate(STAY_BANDS))
-    return Category("band", len(STAY_BANDS), F.expr(f"CASE {cases} END"))
-
-
-def _children() -> Category:
-    """1 with children and 0 without; null if the count is missing or negative."""
-    count = F.col("srch_children_cnt")
-    return Category("children", 2, F.when(count >= 0, (count > 0).cast("int")))
+    hotels = tallies.groupBy("hotel_id").agg(*counts)
+    model = _fit(tallies.join(hotels, "hotel_id", "left").withColumn("mix", _hotel_mix(shares, "outcome")), categories)
+    unseen = lookup_join(scored, hotels, ["hotel_id"]).withColumn("mix", _hotel_mix(shares))
+    predicted = model.transform(_with_features(unseen, categories))
+    return predicted.select(*booking, "outcome", vector_to_array("probability").alias("chances"))
 
 
 def predict_stay_bands(bookings: DataFrame, cutoff: datetime) -> DataFrame:
     """The actual and the predicted band of each distinct booking from ``cutoff`` on. Check-out is not used."""
     labels = F.lit([band.label for band in STAY_BANDS])
     likeliest = F.array_position("chances", F.array_max("chances")).cast("int")
-    return _predict(bookings, cutoff, _stay_length(), [*_trip_features(), _children()]).select(
+    return _predict(bookings, cutoff, _BAND, [_PACKAGE, _ADULTS, _CHILDREN]).select(
         "id",
         "hotel_id",
         "date_time",
@@ -122,10 +108,6 @@ def predict_stay_bands(bookings: DataFrame, cutoff: datetime) -> DataFrame:
 
 def predict_children(bookings: DataFrame, cutoff: datetime) -> DataFrame:
     """The chance of children for each distinct booking from ``cutoff`` on. Its child count is not used."""
-    return _predict(bookings, cutoff, _children(), [*_trip_features(), _stay_length()]).select(
-        "id",
-        "hotel_id",
-        "date_time",
-        (F.col("outcome") == 1).alias("has_children"),
-        F.col("chances")[1].alias("probability"),
+    return _predict(bookings, cutoff, _CHILDREN, [_PACKAGE, _ADULTS, _BAND]).selectExpr(
+        "id", "hotel_id", "date_time", "outcome = 1 AS has_children", "chances[1] AS probability"
     )

@@ -13,7 +13,7 @@ from staypipe.functions.dates import month_start
 from staypipe.functions.numbers import sum_or_zero
 from staypipe.functions.stays import has_children
 from staypipe.operators.bookings import with_check_in
-from staypipe.operators.skew import lookup_join
+from staypipe.operators.skew import lookup_join, merge_group
 
 
 def attach_hotels(valid: DataFrame, hotels: DataFrame) -> DataFrame:
@@ -71,14 +71,15 @@ def rollup_by_city(valid: DataFrame, directory: DataFrame) -> DataFrame:
 def estimate_guests(bookings: DataFrame, directory: DataFrame, sketch_bits: int = 15) -> DataFrame:
     """Bookings and estimated distinct guests by country and check-in month, by country and overall.
 
-    Each country and month gets one HyperLogLog sketch of ``2 ** sketch_bits`` registers (a standard error of
+    Each country and month gets HyperLogLog sketches of ``2 ** sketch_bits`` registers (a standard error of
     0.6% by default). The totals are unions of these, so a guest counts once there and no ids are shuffled.
     """
     visits = with_check_in(bookings).where("user_id IS NOT NULL AND check_in IS NOT NULL")
     known = visits.select("hotel_id", "user_id", month_start("check_in").alias("check_in_month"))
     months = (
         lookup_join(known, directory.select("hotel_id", "country"), ["hotel_id"])
-        .groupBy("country", "check_in_month")
+        .select("*", merge_group())
+        .groupBy("country", "check_in_month", "merge_group")
         .agg(F.count("*").alias("bookings"), F.hll_sketch_agg("user_id", sketch_bits).alias("sketch"))
     )
     return (

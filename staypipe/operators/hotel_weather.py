@@ -16,7 +16,8 @@ from staypipe.operators.bookings import plausible_stays, with_check_in
 from staypipe.operators.skew import lookup_join
 from staypipe.operators.weather import POINT_DAY, daily_readings, usable_readings, with_geohash
 
-_BLOCK_DAYS = 16
+# A block and the longest stay that starts in it must fit in the bits of one bigint.
+_BLOCK_DAYS = 32
 
 
 def located_hotels(directory: DataFrame) -> DataFrame:
@@ -114,7 +115,7 @@ def weather_during_stays(bookings: DataFrame, directory: DataFrame, local: DataF
     """Each plausible stay with the number, mean and first-to-last trend of its nights' temperatures.
 
     The calendar is cut into blocks. Each lists the temperatures of the days that a stay starting in it can
-    touch, at most 44, with a bit mask of the days that have one. So a stay needs one lookup, finds its part
+    touch, at most 60, with a bit mask of the days that have one. So a stay needs one lookup, finds its part
     of the list by counting bits, and is never expanded into its nights.
     """
 
@@ -156,7 +157,7 @@ def demand_by_temperature(
     bookings: DataFrame, directory: DataFrame, local: DataFrame, band_width_c: int = 5
 ) -> DataFrame:
     """Per country, city and temperature band: hotel days, those without guests included, and their check-ins."""
-    band = F.floor(F.round("avg_tmpr_c", 6) / band_width_c) * band_width_c
+    band = F.try_multiply(F.floor(F.round("avg_tmpr_c", 6) / band_width_c), F.lit(band_width_c))
     banded = local.select("geohash", F.col("reading_date").alias("check_in"), band.alias("band_low_c"))
     place = ["country", "city", "geohash"]
     located = directory.where("located").select("hotel_id", *place)

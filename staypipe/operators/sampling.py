@@ -6,6 +6,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staypipe.operators.skew import merge_group
+
 _DRAW_BITS = 53
 
 
@@ -58,11 +60,10 @@ def busy_hotels(bookings: DataFrame, share: float = 0.001) -> DataFrame:
     quarter of the threshold, so no busy hotel is missed and none with under half of the share is listed.
     """
     tracked, listed = math.ceil(16 / share), math.ceil(2 / share)
-    # The tasks' sketches are merged in groups first, so that no task has to merge all of them.
     sketches = (
         bookings.where(F.col("hotel_id").isNotNull())
-        .select("hotel_id", F.pmod(F.spark_partition_id(), F.lit(1024)).alias("group"))
-        .groupBy("group")
+        .select("hotel_id", merge_group())
+        .groupBy("merge_group")
         .agg(
             F.expr(f"approx_top_k_accumulate(hotel_id, {tracked})").alias("sketch"),
             F.count("*").alias("bookings"),

@@ -10,13 +10,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, NumericType, TimestampNTZType
 
 from staypipe.scratch import small_frame
 from staypipe.session import shuffle_partitions
 
 _BUCKETS_PER_TASK = 16
-_PIECES_PER_TASK = 4
+_PIECES_PER_TASK = 8
+_MERGE_GROUPS = 256
 
 # The least input that is worth a task of costly work, and the size up to which a Parquet file may be one piece.
 _SMALLEST_PIECE_BYTES = 256 * 2**10
@@ -45,15 +45,17 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(pieces) if size < cores * _ROW_GROUP_BYTES and len(rows.inputFiles()) < pieces else rows
 
 
-def _row_hash(rows: DataFrame) -> Column:
-    """A number that scatters rows, and scatters exact copies by the partition that they come from.
+def _dealt(rows: DataFrame, name: str, piles: Column) -> DataFrame:
+    """Add ``name``, a number below ``piles`` that scatters rows evenly, exact copies included.
 
-    Unlike a random number it does not depend on row order, so a task that is run again after its executor
-    was lost sends every row where it went before.
+    It comes from a row's place in its sorted partition. Unlike a random number, that does not depend on the
+    order in which rows arrive, so a task that is run again after a failure sends every row where it went
+    before. Streams cannot be sorted, so there the copies within one partition of one batch stay together.
     """
-    cheap_to_hash = (NumericType, DateType, TimestampNTZType)
-    columns = [field.name for field in rows.schema if isinstance(field.dataType, cheap_to_hash)]
-    return F.xxhash64(F.spark_partition_id(), *columns)
+    if rows.isStreaming:
+        return rows.withColumn(name, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), piles))
+    place = F.monotonically_increasing_id()
+    return rows.sortWithinPartitions(*rows.columns).withColumn(name, F.pmod(F.xxhash64(place), piles))
 
 
 def _bucket(rows: DataFrame, keys: Sequence[str]) -> Column:
@@ -109,13 +111,12 @@ def lookup_join(
     if hot is None:
         return rows.join(lookup, list(keys), how).select(*rows.columns, *added)
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        bucketed = side.withColumn("_bucket", _bucket(rows, keys)).join(hot, "_bucket", "left")
-        return bucketed.select(*side.columns, salt.alias("_salt"))
+    def with_pieces(side: DataFrame) -> DataFrame:
+        return side.join(hot, _bucket(rows, keys) == F.col("_bucket"), "left").drop("_bucket")
 
     pieces = F.coalesce("_pieces", F.lit(1))
-    scattered = salted(rows, F.pmod(_row_hash(rows), pieces))
-    copied = salted(lookup, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    scattered = _dealt(with_pieces(rows), "_salt", pieces).drop("_pieces")
+    copied = with_pieces(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1))).drop("_pieces")
     return scattered.join(copied, [*keys, "_salt"], how).select(*rows.columns, *added)
 
 
@@ -141,13 +142,7 @@ def _shared_area_sizes(left: DataFrame, right: DataFrame) -> DataFrame:
 def _in_tiles(rows: DataFrame, tiles: DataFrame, side: str, other: str) -> DataFrame:
     """Put each row in one block of its own side, and copy it for every block of the other side."""
     # One row per area, so at most 32 ** 3 of them.
-    planned = rows.join(F.broadcast(tiles), "area")
-    scatter = _row_hash(rows)
-    if not rows.isStreaming:
-        # Row positions part even adjacent copies. Sorting makes them the same when a task is run again.
-        planned = planned.sortWithinPartitions(*rows.columns)
-        scatter = F.xxhash64(F.monotonically_increasing_id())
-    placed = planned.withColumn(f"_{side}_block", F.pmod(scatter, F.col(f"_{side}_blocks")))
+    placed = _dealt(rows.join(F.broadcast(tiles), "area"), f"_{side}_block", F.col(f"_{side}_blocks"))
     others = F.explode(F.sequence(F.lit(0), F.col(f"_{other}_blocks") - 1))
     return placed.select(*rows.columns, f"_{side}_block", others.alias(f"_{other}_block"))
 
@@ -170,3 +165,8 @@ def area_join(
         tasks = shuffle_partitions(left.sparkSession)
         left, right = left.repartition(tasks, *keys), right.repartition(tasks, *keys).hint("merge")
     return left.join(right, keys).drop("_left_block", "_right_block")
+
+
+def merge_group() -> Column:
+    """An extra grouping key for sketches, so that they are merged in two steps and never all by one task."""
+    return F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)).alias("merge_group")

@@ -14,6 +14,7 @@ from staypipe.jobs.hotels import (
 from staypipe.operators import hotel_groups, hotels
 from staypipe.scratch import materialize, scratch_folder
 from staypipe.sources.dataset import Dataset
+from staypipe.sources.files import read_hotel_csv
 from staypipe.sources.geocoder import ANSWERS, Geocoder
 from staypipe.sources.table import Table
 
@@ -33,11 +34,12 @@ def stored_directory(data: Dataset) -> DataFrame:
     return materialize(directory_of(data).drop("name", "address"))
 
 
-def loaded_hotel_table(data: Dataset) -> Table:
-    """A new hotel table to which the dataset's hotel records have been appended."""
+def loaded_hotel_table(data: Dataset, csv_files: str | None = None) -> Table:
+    """A new hotel table to which the dataset's hotel records, or those of ``csv_files``, have been appended."""
+    raw = data.hotels if csv_files is None else read_hotel_csv(data.spark, csv_files)
     folder = scratch_folder(data.spark, "hotels")
     table = Table(data.spark, f"{folder}/hotels", HOTEL_TABLE)
-    load_hotels(data.hotels, data.gazetteer, table, Table(data.spark, f"{folder}/unresolved"))
+    load_hotels(raw, data.gazetteer, table, Table(data.spark, f"{folder}/unresolved"))
     return table
 
 
@@ -73,9 +75,9 @@ def hotel_remote_geocode(spark: SparkSession, data_dir: str, geocoder: Geocoder
     return repaired.withColumn("found", F.col("latitude").isNotNull())
 
 
-def hotel_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def hotel_clean_load(spark: SparkSession, data_dir: str, csv_files: str | None = None) -> DataFrame:
     """The hotel table after the raw records were cleaned, repaired, given a geohash and appended to it."""
-    return loaded_hotel_table(Dataset(spark, data_dir)).read().drop("file_name")
+    return loaded_hotel_table(Dataset(spark, data_dir), csv_files).read().drop("file_name")
 
 
 def hotel_csv_parse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from staypipe.jobs.bookings import (
 from staypipe.operators import upsert
 from staypipe.operators.history import lateness_by_day
 from staypipe.operators.ranges import equal_width_slices
+from staypipe.operators.skew import spread
 from staypipe.schemas import BOOKING_COLUMNS, BOOKING_KEY, BOOKINGS
 from staypipe.scratch import scratch_folder, small_frame
 from staypipe.sources.control import ControlTable, read_watermark
@@ -37,21 +38,26 @@ class PlannedStop(Exception):
     """Ends an attempt of a restart drill."""
 
 
-def _stop(stored: DataFrame) -> None:
-    """An audit that ends the run after a table's files are written and before they are published."""
-    raise PlannedStop
+def _stopping(table: Table) -> Table:
+    """``table``, but ending the run after the files of a write are there and before they are published."""
 
+    def stop(stored: DataFrame) -> None:
+        raise PlannedStop
 
-def _scratch_load(data: Dataset, *, quarantine: bool = False, rewrite: bool = True) -> IncrementalLoad:
-    """A load whose warehouse and control table start as the dataset's and are stored in a scratch folder.
+    return dataclasses.replace(table, audit=stop)
+
+
+def _open_load(
+    data: Dataset, folder: str | None = None, *, quarantine: bool = False, rewrite: bool = True
+) -> IncrementalLoad:
+    """A load whose warehouse and control table start as the dataset's, stored by default in a new folder.
 
     With ``rewrite`` every run stores the merged warehouse; without it, runs store only their changes.
     """
-    spark, folder = data.spark, scratch_folder(data.spark, "load")
-    target = KeyedTable(spark, f"{folder}/warehouse", seed=data.booking_warehouse, keys=BOOKING_KEY)
+    spark, folder = data.spark, folder or scratch_folder(data.spark, "load")
     return IncrementalLoad(
         BOOKING_SOURCE,
-        dataclasses.replace(target, compact_after=0) if rewrite else target,
+        KeyedTable(spark, f"{folder}/warehouse", seed=data.booking_warehouse, keys=BOOKING_KEY, rewrite=rewrite),
         ControlTable(spark, f"{folder}/control", seed=data.load_control),
         quarantine=keyless_quarantine(spark, f"{folder}/quarantine") if quarantine else None,
     )
@@ -88,7 +94,7 @@ def booking_first_load(spark: SparkSession, data_dir: str, run_start: datetime =
     control.register(BOOKING_SOURCE)
     staging = Table(spark, f"{folder}/staging", data.bookings.schema)
     staged = stage_bookings(data.bookings, staging)
-    run, counts = dataclasses.replace(_scratch_load(data), control=control).run_and_count(staging.read(), run_start)
+    run, counts = dataclasses.replace(_open_load(data), control=control).run_and_count(staging.read(), run_start)
     watermarks = (run.old_watermark, control.watermark(BOOKING_SOURCE))
     rows = (staged, counts.extracted, counts.target_before, counts.kept, counts.target_after)
     return small_frame(
@@ -102,7 +108,7 @@ def booking_first_load(spark: SparkSession, data_dir: str, run_start: datetime =
 def booking_incremental_upsert(spark: SparkSession, data_dir: str, run_start: datetime = RUN_START) -> DataFrame:
     """The warehouse after one run has upserted the bookings at or past the stored watermark."""
     data = Dataset(spark, data_dir)
-    load = _scratch_load(data)
+    load = _open_load(data)
     load.run_and_count(data.bookings, run_start)
     return load.target.read()
 
@@ -113,14 +119,14 @@ def booking_upsert_restart(spark: SparkSession, data_dir: str, run_start: dateti
     The first attempt stops while writing the warehouse, the second between the warehouse and the watermark.
     The attempts share nothing but what is stored. Extracted rows with a null key are quarantined.
     """
-    data = Dataset(spark, data_dir)
-    load = _scratch_load(data, quarantine=True)
-    stops_in_target = dataclasses.replace(load, target=dataclasses.replace(load.target, audit=_stop))
-    stops_before_watermark = dataclasses.replace(load, control=dataclasses.replace(load.control, audit=_stop))
-    for attempt in (stops_in_target, stops_before_watermark, load):
-        with suppress(PlannedStop):
-            attempt.run(data.bookings, run_start)
-    return load.target.read()
+    data, folder = Dataset(spark, data_dir), scratch_folder(spark, "load")
+    first, second, third = (_open_load(data, folder, quarantine=True) for _ in range(3))
+    with suppress(PlannedStop):
+        dataclasses.replace(first, target=_stopping(first.target)).run(data.bookings, run_start)
+    with suppress(PlannedStop):
+        dataclasses.replace(second, control=_stopping(second.control)).run(data.bookings, run_start)
+    third.run(data.bookings, run_start)
+    return third.target.read()
 
 
 def booking_database_upsert(
@@ -135,7 +141,7 @@ def booking_database_upsert(
     database = database or embedded_database(spark)
     staging, stored = database.table("trial_staging"), database.table("trial_target")
     stage_bookings(data.booking_changes.select(*BOOKING_COLUMNS), staging)
-    stored.append(data.booking_warehouse)
+    stored.append(spread(data.booking_warehouse))
     target = DatabaseTarget(stored, BOOKING_KEY, Table(spark, f"{folder}/journal", BOOKINGS))
     control = ControlTable(spark, f"{folder}/control", seed=data.load_control)
     IncrementalLoad(BOOKING_SOURCE, target, control).run(staging, run_start)
@@ -148,7 +154,7 @@ def booking_daily_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
     The watermark follows the clock, so a row that arrives after the night of its own day is never loaded.
     """
     data = Dataset(spark, data_dir)
-    load = _scratch_load(data, quarantine=True, rewrite=False)
+    load = _open_load(data, quarantine=True, rewrite=False)
     load.catch_up(data.booking_changes)
     return load.target.read()
 
@@ -158,7 +164,7 @@ def booking_lookback_catchup(
 ) -> DataFrame:
     """One row per nightly run of a load that follows the newest row and looks back for late ones."""
     data = Dataset(spark, data_dir)
-    load = dataclasses.replace(_scratch_load(data, quarantine=True, rewrite=False), policy=FollowNewestRow(lookback))
+    load = dataclasses.replace(_open_load(data, quarantine=True, rewrite=False), policy=FollowNewestRow(lookback))
     before = load.target.read()
     return describe_runs(before, load.catch_up(data.booking_changes))
 

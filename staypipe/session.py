@@ -8,6 +8,10 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site for every Column operation triples the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A run has more distinct stages than the default cache of 100 holds, and an application that serves one
+    # user can share their compiled code among its streams.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 SQL_DEFAULTS = {

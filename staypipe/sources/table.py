@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staypipe.filesystem import FileSystem
-from staypipe.operators.upsert import latest_delivery, surviving_rows
+from staypipe.operators.upsert import latest_delivery, surviving_rows, upsert
 from staypipe.scratch import small_frame
 
 VERSION = "table_version"
@@ -161,15 +161,19 @@ class KeyedTable(Table):
     """A table in which added rows replace all earlier rows with the same ``keys``.
 
     An upsert stores only the changes, which are merged in when the table is read, so a small batch does not
-    rewrite a large table. With ``compact_after=0`` every upsert also stores the merged table.
+    rewrite a large table. With ``rewrite``, every upsert stores the merged table instead.
     """
 
     keys: Sequence[str]
+    rewrite: bool = False
     compact_after: int | None = 24
 
-    def upsert(self, changes: DataFrame, label: str | None = None) -> DataFrame:
-        """Store ``changes`` in place of the rows that share their keys, and return them as stored."""
-        return self.append(changes, label)
+    def upsert(self, changes: DataFrame, label: str | None = None) -> None:
+        """Store ``changes`` in place of the rows that share their keys. A rewrite reads them twice."""
+        if self.rewrite:
+            self.replace(upsert(self.read(), changes, self.keys), label)
+        else:
+            self.append(changes, label)
 
     def _merge(self, base: DataFrame | None, additions: Sequence[int]) -> DataFrame:
         versions = self._scan_versions(additions)

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staypipe.functions.geo import area_of, match_precision
+from staypipe.functions.geo import area_of
 from staypipe.operators.bookings import with_check_in
 from staypipe.operators.hotel_weather import located_hotels
-from staypipe.operators.skew import area_join, lookup_join, plan_tiles
+from staypipe.operators.matching import match_weather
+from staypipe.operators.skew import lookup_join, plan_tiles
 from staypipe.operators.weather import decode_weather, usable_readings, with_geohash
 from staypipe.sources.table import Table
 from staypipe.streaming.batches import StreamJob, each_batch_once
@@ -23,17 +24,12 @@ def pairs_table(spark: SparkSession, folder: str) -> Table:
 def _arrivals(changes: DataFrame, directory: DataFrame, past_changes: DataFrame) -> DataFrame:
     dated = with_check_in(changes).selectExpr("id AS booking_id", "hotel_id", "arrived_at", "check_in")
     placed = lookup_join(dated, located_hotels(directory), ["hotel_id"], "inner", skewed_like=past_changes)
-    return placed.dropna(subset="check_in").withColumn("area", area_of("geohash"))
+    return placed.dropna(subset="check_in")
 
 
 def _readings(messages: DataFrame) -> DataFrame:
-    return with_geohash(usable_readings(decode_weather(messages))).select(
-        "message_id",
-        "avg_tmpr_c",
-        "geohash_weather",
-        area_of("geohash_weather").alias("area"),
-        F.col("reading_date").alias("check_in"),
-    )
+    usable = with_geohash(usable_readings(decode_weather(messages)))
+    return usable.selectExpr("message_id", "avg_tmpr_c", "geohash_weather", "reading_date AS check_in")
 
 
 def plan_state(
@@ -45,8 +41,8 @@ def plan_state(
     """
     days = (
         _arrivals(past_changes, directory, past_changes)
-        .select("area", "check_in", F.lit("left").alias("side"))
-        .union(_readings(past_messages).select("area", "check_in", F.lit("right")))
+        .select(area_of("geohash").alias("area"), "check_in", F.lit("left").alias("side"))
+        .union(_readings(past_messages).select(area_of("geohash_weather"), "check_in", F.lit("right")))
         .groupBy("area", "check_in", "side")
         .count()
     )
@@ -76,6 +72,5 @@ def pair_check_ins(
     if not plan.has("plan"):
         plan.replace(plan_state(past_changes, past_messages, directory), "plan")
     arrivals = _arrivals(changes, directory, past_changes)
-    pairs = area_join(arrivals, _readings(messages), also_on=["check_in"], tiles=plan.read())
-    labelled = pairs.withColumn("precision", match_precision("geohash", "geohash_weather"))
-    return StreamJob(each_batch_once(labelled, folder, table, mode="append"), table)
+    pairs = match_weather(arrivals, _readings(messages), also_on=["check_in"], tiles=plan.read())
+    return StreamJob(each_batch_once(pairs, folder, table, mode="append"), table)

@@ -41,7 +41,8 @@ def test_geohash_equals_bisection_anywhere_and_beside_cell_edges(frame):
 
 def test_match_precision_is_the_shared_prefix(frame):
     pairs = frame([("u4pru", other) for other in ("u4pru", "u4prv", "u4psu")], "a string, b string")
-    assert [row[0] for row in pairs.select(geo.match_precision("a", "b")).collect()] == [5, 4, 3]
+    places = pairs.withColumns({name: geo.place_in_area(name) for name in pairs.columns})
+    assert [row[0] for row in places.select(geo.match_precision("a", "b")).collect()] == [5, 4, 3]
 
 
 def test_distance_crosses_the_date_line_and_reaches_the_antipode(frame):

@@ -64,6 +64,13 @@ def test_a_stopped_load_ends_like_an_undisturbed_one(frame, open_load, stop_in,
     assert_same_rows(load.control.read(), [("bookings", restart), ("other", NEVER_LOADED)])
 
 
+def test_rows_that_arrive_between_a_stop_and_its_restart_are_loaded(frame, open_load):
+    with pytest.raises(InterruptedError):
+        open_load("control").run(frame([booking(2)], BOOKINGS), RUN_START)
+    open_load().run(frame([booking(2), booking(3)], BOOKINGS), RUN_START)
+    assert_same_rows(open_load().target.read(), [booking(1), booking(2), booking(3)])
+
+
 def test_an_unregistered_source_stores_nothing(frame, open_load):
     load = open_load(source_name="Bookings")
     with pytest.raises(UnregisteredSource):

@@ -14,7 +14,7 @@ from tests.comparison import assert_matches_sql, assert_same_rows
 def skewed(spark):
     """Half of the rows have key 7 and a tenth have none."""
     key = "CASE WHEN id % 2 = 0 THEN 7 WHEN id % 5 != 0 THEN id % 300 END AS key"
-    return spark.range(0, 6000, numPartitions=4).selectExpr("id", key)
+    return spark.range(0, 6000, numPartitions=2).selectExpr("id", key)
 
 
 @pytest.fixture
@@ -34,10 +34,21 @@ def test_a_salted_lookup_equals_the_plain_join(spark, as_if_large, skewed, how):
     assert_same_rows(joined, skewed.join(lookup, "key", how).select(*joined.columns))
 
 
-def test_a_hot_key_is_shared_among_tasks(spark, fixed_tasks, skewed):
-    lookup = spark.range(300).selectExpr("id AS key", "-id AS found")
-    assert largest_task_share(skewed.join(lookup, "key", "left")) >= 0.5
-    assert largest_task_share(lookup_join(skewed, lookup, ["key"])) < 0.3
+@pytest.mark.parametrize("columns", [["id", "key"], ["key"]], ids=["different rows", "exact copies"])
+def test_a_hot_key_is_shared_among_tasks(spark, fixed_tasks, skewed, columns):
+    rows, lookup = skewed.select(*columns), spark.range(300).selectExpr("id AS key", "-id AS found")
+    assert largest_task_share(rows.join(lookup, "key", "left")) >= 0.5
+    assert largest_task_share(lookup_join(rows, lookup, ["key"])) < 0.25
+
+
+def test_a_task_that_gets_its_rows_in_another_order_sends_them_the_same_way(spark, fixed_tasks):
+    """After an executor is lost, Spark keeps some of a shuffle's output and computes the rest again."""
+    area = spark.range(1).selectExpr("'u09' AS area")
+    orders = [spark.range(*span, 1).selectExpr("id", "'u09' AS area") for span in ((0, 900, 1), (899, -1, -1))]
+    for join in (lambda rows: lookup_join(rows, area, ["area"]), lambda rows: area_join(rows, area)):
+        forwards, backwards = (dict(join(rows).select("id", F.spark_partition_id()).collect()) for rows in orders)
+        assert forwards == backwards
+        assert len(set(forwards.values())) > 1
 
 
 def test_a_lookup_cannot_keep_its_own_unmatched_rows(skewed):

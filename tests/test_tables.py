@@ -45,10 +45,10 @@ def test_an_absent_table_without_a_schema_is_an_error(spark, tmp_path):
         Table(spark, str(tmp_path / "absent")).read()
 
 
-@pytest.mark.parametrize("compact_after", [0, 24])
-def test_upserts_replace_whole_keys_and_null_keys_match_nothing(spark, frame, tmp_path, compact_after):
+@pytest.mark.parametrize("storage", [{}, {"compact_after": 0}, {"rewrite": True}], ids=str)
+def test_upserts_replace_whole_keys_and_null_keys_match_nothing(spark, frame, tmp_path, storage):
     seed = frame([(1, "old"), (1, "old"), (2, "old"), (None, "old")], PAIRS)
-    table = KeyedTable(spark, str(tmp_path), seed=seed, keys=["k"], compact_after=compact_after)
+    table = KeyedTable(spark, str(tmp_path), seed=seed, keys=["k"], **storage)
     table.upsert(frame([(1, "first"), (3, "first"), (None, "first")], PAIRS))
     table.upsert(frame([(3, "second"), (3, "second")], PAIRS))
     kept = [(1, "first"), (2, "old"), (3, "second"), (3, "second"), (None, "old"), (None, "first")]
