@@ -46,7 +46,8 @@ class LakehouseRun:
     and the hotel table is copied to its table ``hotels``. Without a ``broker``, a folder is the topic.
 
     A run is known by its ``run_start``. Starting it again skips the finished steps, and every write within a
-    step is labelled with the run, so nothing is appended or published twice.
+    step is labelled with the run, so nothing is appended or published twice. The exception is a ``broker``,
+    which keeps what it got from a run that stopped in the middle of publishing.
     """
 
     inputs: Dataset
@@ -103,8 +104,12 @@ class LakehouseRun:
 
     @property
     def _flows(self) -> list[list[Step]]:
-        bookings = [self._stage_bookings, self._upsert_bookings]
-        return [bookings, [self._load_hotels], [self._load_weather], [self._validate_bookings]]
+        return [
+            [self._stage_bookings, self._upsert_bookings],
+            [self._load_hotels],
+            [self._publish_weather, self._ingest_weather],
+            [self._validate_bookings],
+        ]
 
     def _audit(self, step: Step) -> Table:
         return self.table(f"audit/{step.__name__.lstrip('_')}", _AUDIT)
@@ -144,8 +149,11 @@ class LakehouseRun:
             self.database.table("hotels").refill(hotels.read())
         return dict(zip(("hotels_raw", "hotels_bad", "hotels_good", "hotels_clean"), counts))
 
-    def _load_weather(self) -> dict[str, int]:
+    def _publish_weather(self) -> dict[str, int]:
         publish_weather(self.inputs.weather, self.topic, self._label)
+        return {}
+
+    def _ingest_weather(self) -> dict[str, int]:
         readings, count = ingest_weather(self.topic)
         self.table("weather_readings", _READINGS).replace(readings, self._label)
         return {"weather_decoded": count}

@@ -105,10 +105,11 @@ def build_directory(cleaned: DataFrame) -> DataFrame:
     return chosen.select("hotel_id", *HOTELS.names[1:], "located", "geohash", "listings")
 
 
-def hotel_places(hotels: DataFrame, gazetteer: DataFrame) -> DataFrame:
+def directory_from_raw(hotels: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """The directory of raw records without ``listings``, which spares the shuffle that removes repeats."""
     repaired = repair_coordinates(hotels.where(lacks_coordinates()), gazetteer)
-    return build_directory(_with_numbers(hotels.where(~lacks_coordinates())).unionByName(repaired)).drop("listings")
+    good = _with_numbers(hotels.where(~lacks_coordinates()))
+    return build_directory(good.unionByName(repaired)).drop("listings")
 
 
 def unknown_addresses(hotels: DataFrame, places: DataFrame) -> DataFrame:

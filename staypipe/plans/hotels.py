@@ -26,7 +26,7 @@ def cleaned_hotels(data: Dataset) -> DataFrame:
 
 def directory_of(data: Dataset) -> DataFrame:
     """One cleaned row per hotel id of the dataset."""
-    return hotels.hotel_places(data.hotels, data.gazetteer)
+    return hotels.directory_from_raw(data.hotels, data.gazetteer)
 
 
 def stored_directory(data: Dataset) -> DataFrame:

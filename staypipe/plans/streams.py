@@ -7,6 +7,7 @@ that the job has stored by the end.
 from pyspark.sql import DataFrame, SparkSession
 
 from staypipe.concurrency import side_by_side
+from staypipe.operators.skew import spread
 from staypipe.plans.hotels import stored_directory
 from staypipe.sources.dataset import Dataset
 from staypipe.streaming import bookings, check_ins, weather
@@ -14,7 +15,7 @@ from staypipe.streaming.replay import Replay
 
 
 def _messages(replay: Replay, data_dir: str) -> DataFrame:
-    return replay.stream("messages", Dataset(replay.spark, data_dir).weather_messages, "enqueued_time")
+    return replay.stream("messages", spread(Dataset(replay.spark, data_dir).weather_messages), "enqueued_time")
 
 
 def _changes(replay: Replay, data_dir: str) -> DataFrame:

@@ -28,6 +28,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return FileSystem(spark, shared).create_temporary_folder(shared, f"staypipe-{purpose}")
 
 
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a new folder. Its caller knows when it is complete, so no ``_SUCCESS`` file is spent on it."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.parquet(path, partitionBy=list(partition_by) or None)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into scratch Parquet, and return a scan of the result.
 
@@ -36,7 +42,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
+    write_parquet(rows, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

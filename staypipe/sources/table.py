@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from staypipe.filesystem import FileSystem
 from staypipe.operators.upsert import latest_delivery, surviving_rows, upsert
-from staypipe.scratch import small_frame
+from staypipe.scratch import small_frame, write_parquet
 
 VERSION = "table_version"
 _REPLACE, _ADD = "replace", "add"
@@ -138,7 +138,7 @@ class Table:
         return added if base is None else base.unionByName(added)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        rows.write.parquet(folder, partitionBy=list(self.partition_by) or None)
+        write_parquet(rows, folder, self.partition_by)
 
     def _store(self, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
         if label is not None and (earlier := self._version_of(label)):

@@ -2,6 +2,8 @@
 
 import importlib
 import importlib.util
+import re
+from pathlib import Path
 
 import pytest
 
@@ -63,3 +65,8 @@ def test_empty_tables(spark, empty_dir, name):
 def test_estimates_of_empty_tables_are_empty(spark, empty_dir, name):
     expected = [("all", None, None, 0, 0)] if name == "approx_guests_by_country" else []
     assert QUERIES[name](spark, empty_dir).collect() == expected
+
+
+def test_every_query_is_documented():
+    catalog = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)`", catalog, re.MULTILINE)) == QUERIES.keys()
