@@ -2,26 +2,44 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staypipe.functions.dates import strict_date, with_each_day
+from staypipe.functions.dates import with_each_day
 from staypipe.functions.stays import STAY_BANDS
-from staypipe.operators.bookings import band_counts, with_check_in
+from staypipe.operators.bookings import band_counts, with_check_in, with_stay
+from staypipe.scratch import materialize
 
 _WEEKDAYS = [f"weekday_{number}" for number in range(7)]
 
+# A day counts for at most this many times the usual check-ins of its weekday, plus this many.
+_SURGE_FACTOR = 5
 
-def _hotel_weeks(past: DataFrame, start: date, weeks: int) -> DataFrame:
+
+def _usual_check_ins(weekday: int, weeks: int) -> Column:
+    """An aggregate over a hotel's days: the recent check-ins on one weekday, less any one-off surge.
+
+    A group booking or a delivery full of repeats would otherwise be expected again every week.
+    """
+    count = f"if(is_recent AND weekday(check_in) = {weekday}, check_ins, 0)"
+    others = f"(sum({count}) - max({count}))"
+    return F.expr(f"{others} + least(max({count}), {_SURGE_FACTOR} * (try_divide({others}, {weeks - 1}) + 1))")
+
+
+def _hotel_weeks(bookings: DataFrame, start: date, weeks: int) -> DataFrame:
     """Per hotel: its recent check-ins by weekday, and its ``kind``, the number of its commonest stay band."""
-    recent = F.col("check_in") >= start - timedelta(weeks=weeks)
-    by_weekday = (F.count_if(recent & (F.weekday("check_in") == n)).alias(name) for n, name in enumerate(_WEEKDAYS))
-    stays = F.array(*(f"{band.name}_stays" for band in STAY_BANDS))
+    bands = F.array(*(F.sum(f"{band.name}_stays") for band in STAY_BANDS))
     return (
-        past.withColumn("stay_duration", F.datediff(strict_date("srch_co"), "check_in"))
+        with_stay(bookings)
+        .where(F.col("check_in") < start)
+        .groupBy("hotel_id", "check_in")
+        .agg(F.count("*").alias("check_ins"), *band_counts())
+        .withColumn("is_recent", F.col("check_in") >= start - timedelta(weeks=weeks))
         .groupBy("hotel_id")
-        .agg(*by_weekday, *band_counts())
-        .select("hotel_id", *_WEEKDAYS, F.array_position(stays, F.array_max(stays)).alias("kind"))
+        .agg(
+            *(_usual_check_ins(number, weeks).alias(name) for number, name in enumerate(_WEEKDAYS)),
+            F.array_position(bands, F.array_max(bands)).alias("kind"),
+        )
     )
 
 
@@ -34,8 +52,8 @@ def forecast_check_ins(
     Most hotels have too few bookings to show their own weekly pattern, so theirs is blended with that of all
     hotels of the same kind, which weighs as much as ``prior_bookings`` of their own.
     """
-    dated = with_check_in(bookings.where(F.col("hotel_id").isNotNull()))
-    hotels = _hotel_weeks(dated.where(F.col("check_in") < start), start, weeks)
+    placed = bookings.where("hotel_id IS NOT NULL")
+    hotels = materialize(_hotel_weeks(placed, start, weeks))
     pooled = [F.sum(name) + 1 for name in _WEEKDAYS]
     kinds = hotels.groupBy("kind").agg(F.array(*(count / sum(pooled) for count in pooled)).alias("pattern"))
 
@@ -47,7 +65,7 @@ def forecast_check_ins(
     forecasts = with_each_day(patterned, "check_in", F.lit(start), F.lit(last)).select(
         "hotel_id", "check_in", (total / weeks * blended / (total + prior_bookings)).alias("forecast")
     )
-    actual = dated.where(F.col("check_in").between(start, last)).groupBy("hotel_id", "check_in").count()
+    actual = with_check_in(placed).where(F.col("check_in").between(start, last)).groupBy("hotel_id", "check_in").count()
     return forecasts.join(actual, ["hotel_id", "check_in"], "left").select(
         "hotel_id", "check_in", F.coalesce("count", F.lit(0)).alias("actual"), "forecast"
     )

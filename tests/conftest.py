@@ -8,11 +8,11 @@ from pyspark.sql.types import StructType
 
 from staypipe.scratch import small_frame
 from staypipe.session import build_session
-from tests.datasets import awkward_tables, write_dataset
+from tests.datasets import awkward_tables, blank_tables, write_dataset
 
 
 def pytest_addoption(parser) -> None:
-    parser.addoption("--thorough", action="store_true", help="also run every query on three further datasets")
+    parser.addoption("--thorough", action="store_true", help="also run every query on further datasets")
 
 
 def pytest_collection_modifyitems(config, items) -> None:
@@ -74,3 +74,8 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_dataset(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def blank_dir(tmp_path_factory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("blank"), **blank_tables())

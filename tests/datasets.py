@@ -205,3 +205,17 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "weather": weather,
         "weather_messages": _messages(rng, weather),
     }
+
+
+def blank_tables() -> dict[str, list[tuple]]:
+    """Tables whose rows are null wherever a column may be."""
+    return {
+        "bookings": [(None,) * 10] * 2,
+        "booking_warehouse": [(None,) * 10] * 2,
+        "booking_changes": [(*[None] * 10, WATERMARK)] * 2,
+        "hotels": [(None,) * 7] * 2,
+        "hotel_lines": [("", 1, ""), ("", 2, ",,,,,,")],
+        "gazetteer": [(0, None, None, None, None, 0.0, 0.0)],
+        "weather": [(None,) * 8] * 2,
+        "weather_messages": [(0, 0, TOPIC_POSITION, None), (1, 0, TOPIC_POSITION, b"{}")],
+    }

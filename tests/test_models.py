@@ -2,15 +2,19 @@
 
 import math
 import shutil
+from datetime import date, timedelta
 
 import pandas as pd
 import pytest
 
 from staypipe.functions.stays import ERRONEOUS, STAY_BANDS
+from staypipe.models.forecast import forecast_check_ins
 from staypipe.plans import estimates
 from staypipe.plans.terms_sql import CHECK_IN, NIGHTS, stay_band
 from staypipe.plans.weather_sql import WEATHER_DAILY_STORE
+from staypipe.schemas import BOOKINGS
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql, write_sql
+from tests.datasets import booking
 
 HELD_OUT = "date_time >= '2024-01-20'"
 SCORED = f"(SELECT DISTINCT * FROM bookings WHERE {HELD_OUT})"
@@ -116,6 +120,13 @@ def test_the_forecast_beats_the_daily_mean_of_each_hotel(spark, sample_dir):
     assert root_mean_square([row.actual - row.forecast for row in rows]) < 0.9 * naive
 
 
+def test_a_one_off_surge_is_not_expected_again(frame):
+    start = date(2024, 2, 1)
+    one_a_day = [booking(srch_ci=str(start - timedelta(days=back))) for back in range(1, 57)]
+    forecast = forecast_check_ins(frame(one_a_day + one_a_day[:1] * 2000, BOOKINGS), start)
+    assert all(0.5 < row.forecast < 2.5 for row in forecast.collect())
+
+
 def test_the_forecast_ignores_the_days_that_it_predicts(spark, awkward_dir, altered):
     days = f"""
     SELECT hotel_id, check_in, count(booked) AS actual FROM (

@@ -61,6 +61,12 @@ def test_empty_tables(spark, empty_dir, name):
     check(spark, name, empty_dir)
 
 
+@pytest.mark.thorough
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_rows_of_nulls(spark, blank_dir, name):
+    check(spark, name, blank_dir)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])
 def test_estimates_of_empty_tables_are_empty(spark, empty_dir, name):
     expected = [("all", None, None, 0, 0)] if name == "approx_guests_by_country" else []
