@@ -1,4 +1,4 @@
-"""Replaying stored tables through a streaming job, to backfill its tables or to rehearse it."""
+"""Replaying stored tables through a streaming job, to rehearse it or to see what it would have stored."""
 
 from collections.abc import Sequence
 
@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from staypipe.filesystem import FileSystem
 from staypipe.functions.dates import epoch_seconds
-from staypipe.scratch import scratch_folder
+from staypipe.operators.skew import estimated_bytes, spread
+from staypipe.scratch import scratch_folder, write_parquet
+from staypipe.session import shuffle_partitions, temporary_settings
 from staypipe.sources.files import stream_records
 from staypipe.streaming.batches import StreamJob
 
+_INPUT_BYTES_PER_PARTITION = 16 * 2**20
+
 
 class Replay:
     """Feeds tables to a job in ``batches`` instalments, stopping it after the first and restarting it.
@@ -23,41 +27,52 @@ class Replay:
         self.batches = batches
         self.folder = scratch_folder(spark, "replay")
         self._files = FileSystem(spark, self.folder)
-        self._sources: list[str] = []
+        self._source_bytes: dict[str, int] = {}
 
     def stream(self, name: str, rows: DataFrame, time_column: str) -> DataFrame:
         """``rows`` as a stream in order of ``time_column``. Equal times arrive together, and nulls first."""
         source = f"{self.folder}/sources/{name}"
-        self._sources.append(source)
+        self._source_bytes[source] = estimated_bytes(rows)
         seconds = epoch_seconds(time_column)
-        levels = [number / self.batches for number in range(1, self.batches + 1)]
+        levels = [number / self.batches for number in range(1, self.batches)]
         cuts = rows.agg(F.percentile_approx(seconds, levels, 100)).first()[0] or []
-        batch = sum((F.when(seconds > cut, 1).otherwise(0) for cut in cuts[:-1]), F.lit(0))
-        rows.withColumn("batch", batch).write.partitionBy("batch").parquet(f"{source}/waiting")
+        batch = sum((F.when(seconds > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+        write_parquet(spread(rows).withColumn("batch", batch), f"{source}/waiting", ["batch"])
         self._files.create_folder(f"{source}/arrived")
         return stream_records(self.spark, f"{source}/arrived", rows.schema)
 
-    def deliver(self, batch: int) -> None:
-        """Let one instalment of every stream arrive."""
-        for source in self._sources:
-            if self._files.exists(f"{source}/waiting/batch={batch}"):
-                self._files.move(f"{source}/waiting/batch={batch}", f"{source}/arrived/{batch}")
-
-    def run(self, job: StreamJob, order: Sequence[int] | None = None) -> DataFrame:
-        """Let ``job`` work off the instalments, in time order unless ``order`` is given. Returns its table."""
-        first, *others = order or range(self.batches)
-        self.feed(job, [first])
-        self.feed(job, others)
+    def run(self, job: StreamJob) -> DataFrame:
+        """Let ``job`` work off all instalments, and return the table that it keeps."""
+        self.feed(job, [0])
+        self.feed(job, range(1, self.batches))
         return job.table.read()
 
     def feed(self, job: StreamJob, batches: Sequence[int]) -> None:
         """Start ``job`` from its checkpoint, deliver these instalments one by one, and stop it."""
-        self.deliver(batches[0])
-        query = job.writer.start()
-        try:
-            query.processAllAvailable()
-            for batch in batches[1:]:
-                self.deliver(batch)
+        self._deliver(batches[0])
+        with temporary_settings(self.spark, self._settings()):
+            query = job.writer.start()
+            try:
                 query.processAllAvailable()
-        finally:
-            query.stop()
+                for batch in batches[1:]:
+                    self._deliver(batch)
+                    query.processAllAvailable()
+            finally:
+                query.stop()
+
+    def _deliver(self, batch: int) -> None:
+        for source in self._source_bytes:
+            if self._files.exists(f"{source}/waiting/batch={batch}"):
+                self._files.move(f"{source}/waiting/batch={batch}", f"{source}/arrived/{batch}")
+
+    def _settings(self) -> dict[str, str]:
+        """Spark never merges partitions of stream state, and each writes files in every batch, even if empty.
+
+        So their number follows the size of the input. The checkpoint is short-lived and needs no checksums.
+        """
+        wanted = sum(self._source_bytes.values()) // _INPUT_BYTES_PER_PARTITION
+        partitions = min(max(wanted, self.spark.sparkContext.defaultParallelism), shuffle_partitions(self.spark))
+        return {
+            "spark.sql.shuffle.partitions": str(partitions),
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+        }

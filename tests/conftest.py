@@ -1,5 +1,6 @@
 import os
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack
 from functools import partial
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from staypipe.scratch import small_frame
-from staypipe.session import build_session
+from staypipe.session import build_session, temporary_settings
 from tests.datasets import awkward_tables, blank_tables, write_dataset
 
 
@@ -43,15 +44,8 @@ def frame(spark) -> Callable[[Sequence[tuple], StructType | str], DataFrame]:
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[str, str], None]]:
     """Changes a session setting for one test."""
-    earlier = {}
-
-    def change(name: str, value: str) -> None:
-        earlier.setdefault(name, spark.conf.get(name))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in earlier.items():
-        spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(temporary_settings(spark, {name: value}))
 
 
 @pytest.fixture

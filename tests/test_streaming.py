@@ -101,3 +101,11 @@ def test_check_ins_meet_their_weather_whichever_comes_first(
     past = {"past_changes": data.booking_changes, "past_messages": data.weather_messages}
     job = check_ins.pair_check_ins(changes, messages, stored_directory(data), replay.folder, **past)
     assert_matches_sql(run_with_crash(job, "pairs"), streams_sql.STREAM_CHECKIN_WEATHER, data.folder)
+
+
+def test_a_small_replay_keeps_few_state_partitions_and_leaves_the_session_alone(spark, configure, replay, messages):
+    configure("spark.sql.shuffle.partitions", "5000")
+    replay.feed(weather.track_health(messages, replay.folder), [0])
+    state = Path(replay.folder.removeprefix("file:"), "checkpoint", "state", "0")
+    assert len(list(state.glob("[0-9]*"))) == spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
