@@ -14,10 +14,12 @@ from staypipe.jobs.bookings import FollowNewestRow, FollowRunStart, IncrementalL
 from staypipe.jobs.hotels import HOTEL_TABLE, REJECTED_LINES, extend_gazetteer, load_deliveries, load_hotels
 from staypipe.jobs.lakehouse import LakehouseRun
 from staypipe.jobs.weather import daily_store, load_daily_store, publish_weather, refresh_daily_store
+from staypipe.operators.hotels import build_directory
 from staypipe.operators.sampling import sample_rows
 from staypipe.plans.catalog import named_queries
 from staypipe.plans.lakehouse import sql_over_named_views
 from staypipe.schemas import BOOKING_CHANGES, BOOKING_KEY
+from staypipe.scratch import materialize
 from staypipe.session import build_session
 from staypipe.sources.control import ControlTable, UnregisteredSource
 from staypipe.sources.dataset import Dataset
@@ -57,6 +59,10 @@ def _control(spark: SparkSession, args: Arguments) -> ControlTable:
     return ControlTable(spark, f"{args.root}/load_control")
 
 
+def _hotel_table(spark: SparkSession, args: Arguments) -> Table:
+    return Table(spark, f"{args.root}/hotels", HOTEL_TABLE)
+
+
 def _topic(spark: SparkSession, args: Arguments) -> Topic:
     return KafkaTopic(spark, **args.kafka) if args.kafka else FolderTopic(spark, f"{args.root}/weather_topic")
 
@@ -108,14 +114,13 @@ def hotels(spark: SparkSession, args: Arguments) -> None:
     if args.geocoder:
         answers = Table(spark, f"{args.root}/geocoder_answers", ANSWERS)
         places = extend_gazetteer(raw, places, answers, HttpGeocoder(**args.geocoder))
-    table, unresolved = Table(spark, f"{args.root}/hotels", HOTEL_TABLE), Table(spark, f"{args.root}/unresolved_hotels")
+    table, unresolved = _hotel_table(spark, args), Table(spark, f"{args.root}/unresolved_hotels")
     load_hotels(raw, places, table, unresolved, label=" ".join(sorted(raw.inputFiles())))
 
 
 def deliveries(spark: SparkSession, args: Arguments) -> None:
     """Append the hotel CSV files that are not loaded yet, setting broken lines aside."""
-    table = Table(spark, f"{args.root}/hotels", HOTEL_TABLE)
-    rejected = Table(spark, f"{args.root}/rejected_lines", REJECTED_LINES)
+    table, rejected = _hotel_table(spark, args), Table(spark, f"{args.root}/rejected_lines", REJECTED_LINES)
     load_deliveries(read_lines(spark, args.files), read_records(spark, args.gazetteer), table, rejected)
 
 
@@ -146,6 +151,13 @@ def stream_weather(spark: SparkSession, args: Arguments) -> None:
     _follow(WEATHER_STREAMS[args.job](_topic(spark, args).stream(), f"{args.root}/streams/{args.job}"), args)
 
 
+def stream_matches(spark: SparkSession, args: Arguments) -> None:
+    """Match the topic's messages to the hotels that the hotel table holds when the stream starts."""
+    directory = materialize(build_directory(_hotel_table(spark, args).read()))
+    messages = _topic(spark, args).stream()
+    _follow(weather_streams.match_hotels(messages, directory, f"{args.root}/streams/matches"), args)
+
+
 def stream_bookings(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job on the booking deliveries that land in a folder."""
     changes = stream_records(spark, args.files, BOOKING_CHANGES, args.batch_bytes)
@@ -210,6 +222,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(store_weather, "files", "--root")
     add(refresh_weather, "source", "--root", "--kafka")
     add(stream_weather, "--root", "--every", "--kafka").add_argument("job", choices=WEATHER_STREAMS)
+    add(stream_matches, "--root", "--every", "--kafka")
     add(stream_bookings, "files", "--root", "--every", "--batch-bytes").add_argument("job", choices=BOOKING_STREAMS)
     return parser
 

@@ -4,10 +4,14 @@ from staypipe.cli import main
 from staypipe.jobs.weather import daily_store
 from staypipe.plans.loads_sql import KEYED, LATE_BOOKING_AUDIT
 from staypipe.plans.weather_sql import WEATHER_DAILY_STORE
-from staypipe.schemas import BOOKING_KEY
+from staypipe.schemas import BOOKING_CHANGES, BOOKING_KEY
 from staypipe.sources.table import KeyedTable, Table
-from staypipe.streaming.weather import health_table
+from staypipe.streaming.bookings import warehouse_table
+from staypipe.streaming.weather import health_table, matches_table
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
+from tests.datasets import WATERMARK, booking, reading, write_dataset
+
+HEADER = "Id,Name,Country,City,Address,Latitude,Longitude"
 
 
 @pytest.fixture
@@ -47,10 +51,9 @@ def test_staged_bookings_are_upserted_once_registered(spark, command, awkward_di
 
 
 def test_hotel_files_are_loaded_once(spark, command, awkward_dir, tmp_path):
-    header = "Id,Name,Country,City,Address,Latitude,Longitude"
-    (tmp_path / "first.csv").write_text(f"{header}\n1,A,QQ,Bay,x,45,90\n")
+    (tmp_path / "first.csv").write_text(f"{HEADER}\n1,A,QQ,Bay,x,45,90\n")
     # The short line is made up for the test.
-    (tmp_path / "later.csv").write_text(f"{header}\n2,B,QQ,Bay,y,NA,NA\n3,short\n")
+    (tmp_path / "later.csv").write_text(f"{HEADER}\n2,B,QQ,Bay,y,NA,NA\n3,short\n")
     for job, file in (("hotels", "first.csv"), ("hotels", "first.csv"), ("deliveries", "later.csv")):
         command(job, f"{tmp_path}/{file}", "--gazetteer", f"{awkward_dir}/gazetteer.parquet")
     assert_same_rows(Table(spark, f"{tmp_path}/hotels").read().select("id", "geohash"), [(1, "y0000"), (2, "s0000")])
@@ -67,3 +70,21 @@ def test_published_weather_reaches_the_store_and_a_stream(spark, command, awkwar
     command("stream-weather", "health")
     hours = health_table(spark, f"{tmp_path}/streams/health").read()
     assert_same_rows(hours.selectExpr("sum(messages)"), run_sql("SELECT count(*) FROM weather", awkward_dir)[1])
+
+
+def test_each_start_of_a_stream_takes_only_the_new_messages(spark, command, tmp_path):
+    data_dir = write_dataset(tmp_path / "data", weather=[reading(45.0, 90.0, "2024-01-01", 3.0)])
+    (tmp_path / "hotels.csv").write_text(f"{HEADER}\n1,A,QQ,Bay,x,45,90\n")
+    command("hotels", f"{tmp_path}/hotels.csv", "--gazetteer", f"{data_dir}/gazetteer.parquet")
+    for _ in range(2):
+        command("publish", f"{data_dir}/weather.parquet")
+        command("stream-matches")
+    matches = matches_table(spark, f"{tmp_path}/streams/matches").read()
+    assert_same_rows(matches, [(message_id, 1, 5, "2024-01-01", 3.0) for message_id in (0, 1)])
+
+
+def test_deliveries_in_a_folder_are_streamed_into_a_warehouse(spark, frame, command, tmp_path):
+    delivery = [(*booking(), WATERMARK)]
+    frame(delivery, BOOKING_CHANGES).write.parquet(f"{tmp_path}/landing/first")
+    command("stream-bookings", f"{tmp_path}/landing", "upsert")
+    assert_same_rows(warehouse_table(spark, f"{tmp_path}/streams/upsert").read(), delivery)

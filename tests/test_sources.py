@@ -6,7 +6,7 @@ import pytest
 
 from staypipe.schemas import BOOKING_KEY, BOOKINGS
 from staypipe.sources.files import AVRO, read_hotel_csv, read_lines, read_records
-from staypipe.sources.jdbc import Database, DatabaseTable, DatabaseTarget, embedded_database
+from staypipe.sources.jdbc import Database, DatabaseTable, DatabaseTarget, RowCountMismatch, embedded_database
 from staypipe.sources.table import Table
 from staypipe.sources.topic import FolderTopic, KafkaTopic, from_kafka_records
 from tests.comparison import assert_same_rows, plan_of
@@ -89,6 +89,30 @@ def test_a_stop_after_emptying_the_database_table_loses_no_row(spark, frame, dat
     assert_same_rows(table.read(), [booking(1), booking(2, guest_note="new")])
 
 
+def test_rows_inserted_twice_are_put_right_or_reported(frame, database, monkeypatch):
+    table, rows, save = database.table("bookings"), frame([booking(1)], BOOKINGS), DatabaseTable._save
+
+    def append_twice(self, rows, mode, truncate=False):
+        save(self, rows.union(rows) if mode == "append" else rows, mode, truncate)
+
+    monkeypatch.setattr(DatabaseTable, "_save", append_twice)
+    table.append(rows)
+    assert table.count() == 1
+    with pytest.raises(RowCountMismatch):
+        table.append(rows)
+
+
+def test_a_database_is_refused_where_its_timestamps_would_shift(spark):
+    zones = spark._jvm.java.util.TimeZone
+    earlier = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/New_York"))
+    try:
+        with pytest.raises(RuntimeError, match="UTC"):
+            embedded_database(spark)
+    finally:
+        zones.setDefault(earlier)
+
+
 def test_secrets_stay_out_of_logs(spark):
     secret = {"password": "made-up"}
     assert "made-up" not in repr(Database(spark, "jdbc:db://db.invalid;password=made-up", secret).table("t"))

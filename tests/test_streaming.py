@@ -78,6 +78,11 @@ def test_each_reading_and_each_malformed_message_is_stored_once(data, replay, me
     assert_matches_sql(job.quarantine.read(), malformed, data.folder)
 
 
+def test_each_message_is_paired_with_each_hotel_of_its_area_once(data, replay, messages, run_with_crash):
+    job = weather.match_hotels(messages, stored_directory(data), replay.folder)
+    assert_matches_sql(run_with_crash(job, "matches"), streams_sql.STREAM_HOTEL_WEATHER_MATCH, data.folder)
+
+
 def test_split_and_overtaken_deliveries_are_upserted(data, replay, changes, run_with_crash):
     job = bookings.upsert_deliveries(changes, replay.folder, data.booking_warehouse)
     stored = run_with_crash(job, "quarantine").drop("arrived_at")
