@@ -20,11 +20,12 @@ from staypipe.scratch import materialize
 def _stars(edges: DataFrame, seed: int) -> DataFrame:
     """(node, centre) from each task: its nodes, each with the lowest-ranked one that the task's edges lead to."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = list(batches)
         if not held:
             return
         low, high, low_rank, high_rank = (column.to_numpy() for column in pa.Table.from_batches(held).columns)
+        # Nodes are numbered by rank. Each edge hangs its higher root under its lower one, until all agree.
         _, firsts, ends = np.unique(np.concatenate([low_rank, high_rank]), return_index=True, return_inverse=True)
         nodes, ends, root = np.concatenate([low, high])[firsts], ends.reshape(2, len(low)), np.arange(len(firsts))
         while (root[ends[0]] != root[ends[1]]).any():
@@ -35,7 +36,7 @@ def _stars(edges: DataFrame, seed: int) -> DataFrame:
 
     # The hash of one 64-bit number is one-to-one, so no two nodes share a rank.
     ranked = edges.selectExpr("low", "high", f"xxhash64({seed}, low)", f"xxhash64({seed}, high)")
-    return ranked.mapInArrow(contract, "node bigint, centre bigint")
+    return ranked.mapInArrow(join_up, "node bigint, centre bigint")
 
 
 def _renamed(rows: DataFrame, column: str, merges: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
