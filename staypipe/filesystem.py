@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,10 +23,22 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._store.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """``path`` with its scheme, so that it names the same place in every process."""
+        return self._store.makeQualified(self._path(path)).toString()
+
     def touch(self, path: str) -> None:
         """Create an empty file; fail if it is there already."""
         self._store.create(self._path(path), False).close()
 
+    def write(self, path: str, content: bytes) -> None:
+        """Create a small file; fail if it is there already."""
+        stream = self._store.create(self._path(path), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def move(self, source: str, destination: str) -> None:
         if not self._store.rename(self._path(source), self._path(destination)):
             raise OSError(f"cannot move {source} to {destination}")
@@ -43,3 +56,13 @@ class FileSystem:
         self.create_folder(path)
         self._store.deleteOnExit(self._path(path))
         return path
+
+    @contextmanager
+    def temporary_folder(self, parent: str, prefix: str) -> Iterator[str]:
+        """A folder with a new name, which is removed when the block ends."""
+        path = self.create_temporary_folder(parent, prefix)
+        try:
+            yield path
+        finally:
+            self._store.delete(self._path(path), True)
+            self._store.cancelDeleteOnExit(self._path(path))

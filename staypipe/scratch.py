@@ -1,14 +1,21 @@
 """Intermediate results, kept in the shared checkpoint folder so that they outlive any executor."""
 
+import itertools
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from staypipe.filesystem import FileSystem
-from staypipe.session import is_single_process
+from staypipe.session import is_single_process, temporary_settings
+
+Store = Callable[[DataFrame], DataFrame]
+
+# Without this, a finished step's shuffle files stay on the executors until the next garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -34,16 +41,32 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     writer.parquet(path, partitionBy=list(partition_by) or None)
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    write_parquet(rows, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into scratch Parquet, and return a scan of the result.
 
     This cuts the lineage like ``checkpoint()``. In addition, later steps read only the columns that they
     need, and Spark knows the true size when it chooses how to join.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    write_parquet(rows, path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, f"{scratch_folder(rows.sparkSession, 'step')}/rows")
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """A ``materialize`` for the steps of one operator, whose space is given back when the block ends.
+
+    What the operator returns must not read these steps, so it is itself materialized inside the block.
+    """
+    shared, numbers = _shared_folder(spark), itertools.count()
+    with (
+        FileSystem(spark, shared).temporary_folder(shared, "staypipe-work") as folder,
+        temporary_settings(spark, _RELEASE_SHUFFLES),
+    ):
+        yield lambda rows: _stored(rows, f"{folder}/{next(numbers)}")
 
 
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
