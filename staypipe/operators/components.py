@@ -6,6 +6,7 @@ logarithmically many passes, each cheaper than the last.
 """
 
 import itertools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,7 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staypipe.operators.skew import lookup_join
-from staypipe.scratch import materialize
+from staypipe.scratch import Store, materialize, workspace
+
+# A task holds its edges in memory, at about 150 bytes each.
+EDGES_PER_TASK = 1_000_000
 
 
 def _stars(edges: DataFrame, seed: int) -> DataFrame:
@@ -41,33 +45,42 @@ def _stars(edges: DataFrame, seed: int) -> DataFrame:
 
 def _renamed(rows: DataFrame, column: str, merges: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
     """``rows`` with each node in ``column`` replaced by the one that it merged into, if any."""
-    joined = lookup_join(rows, merges.toDF(column, "_merged"), [column], skewed_like=skewed_like)
+    merged = merges.toDF(column, "_merged")
+    joined = lookup_join(rows, merged, [column], skewed_like=skewed_like, scatter_by=rows.columns)
     return joined.withColumn(column, F.coalesce("_merged", column)).drop("_merged")
 
 
-def _passes(edges: DataFrame) -> Iterator[DataFrame]:
+def _passes(edges: DataFrame, edges_per_task: int, store: Store) -> Iterator[DataFrame]:
     """For each pass, (node, component): the node that each of the remaining ones merges into."""
     for number in itertools.count():
         proper = edges.toDF("one", "other").where("one != other")
-        unique = proper.selectExpr("least(one, other) AS low", "greatest(one, other) AS high").distinct()
-        stars = materialize(_stars(unique, number))
-        # A single file means that the edges left fitted in one task, so its stars are whole components.
-        if len(stars.inputFiles()) <= 1:
-            yield stars.toDF("node", "component")
+        unique = store(proper.selectExpr("least(one, other) AS low", "greatest(one, other) AS high").distinct())
+        tasks = math.ceil(unique.count() / edges_per_task)
+        if tasks <= 1:
+            # The edges left fit in one task, so its stars are whole components.
+            yield _stars(unique.coalesce(1), number).toDF("node", "component")
             return
-        merges = stars.groupBy("node").agg(F.expr(f"min_by(centre, xxhash64({number}, centre)) AS component"))
+        stars = store(_stars(unique.repartition(tasks, "low", "high"), number))
+        nearest = F.expr(f"min_by(centre, xxhash64({number}, centre)) AS component")
+        merges = store(stars.groupBy("node").agg(nearest))
         yield merges
         edges = _renamed(_renamed(stars, "node", merges), "centre", merges, skewed_like=stars)
 
 
-def with_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
-    """Add ``component``, which is equal for rows whose ``node`` values are connected by ``edges``.
+def components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """(node, component) for every node that ``edges`` connect to another one.
 
     ``edges`` has two bigint columns of node ids; their order, repeats and loops do not matter. A component
     is named after an arbitrary one of its nodes.
     """
-    *earlier, final = _passes(edges)
-    # Going back from the last and smallest pass, each pass learns where its nodes ended up.
-    for merges in reversed(earlier):
-        final = _renamed(merges, "component", final)
-    return _renamed(rows.withColumn("component", F.col(node)), "component", final)
+    with workspace(edges.sparkSession) as store:
+        *earlier, final = _passes(edges, edges_per_task, store)
+        # Going back from the last and smallest pass, each pass learns where its nodes ended up.
+        for merges in reversed(earlier):
+            final = _renamed(merges, "component", final)
+        return materialize(final)
+
+
+def with_components(rows: DataFrame, node: str, edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """Add ``component``, which is equal for rows whose ``node`` values are connected by ``edges``."""
+    return _renamed(rows.withColumn("component", F.col(node)), "component", components(edges, edges_per_task))

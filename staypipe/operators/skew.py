@@ -45,6 +45,11 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(pieces) if size < cores * _ROW_GROUP_BYTES and len(rows.inputFiles()) < pieces else rows
 
 
+def _scatter(columns: Sequence[str]) -> Column:
+    """A hash that parts all rows except those that agree in ``columns`` and also lie in one partition."""
+    return F.xxhash64(F.spark_partition_id(), *columns)
+
+
 def _dealt(rows: DataFrame, name: str, piles: Column) -> DataFrame:
     """Add ``name``, a number below ``piles`` that scatters rows evenly, exact copies included.
 
@@ -53,7 +58,7 @@ def _dealt(rows: DataFrame, name: str, piles: Column) -> DataFrame:
     before. Streams cannot be sorted, so there the copies within one partition of one batch stay together.
     """
     if rows.isStreaming:
-        return rows.withColumn(name, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), piles))
+        return rows.withColumn(name, F.pmod(_scatter(rows.columns), piles))
     place = F.monotonically_increasing_id()
     return rows.sortWithinPartitions(*rows.columns).withColumn(name, F.pmod(F.xxhash64(place), piles))
 
@@ -65,23 +70,24 @@ def _bucket(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.expr(f"pmod(xxhash64({values}), {shuffle_partitions(rows.sparkSession) * _BUCKETS_PER_TASK})")
 
 
-def _hot_buckets(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def _hot_buckets(rows: DataFrame, bucket: Column, weight: str | None = None) -> DataFrame | None:
     """(_bucket, _pieces): the buckets with over half of a task's fair share, and how finely to cut each.
 
     The number of buckets depends on the cluster and not on the data, and so does the size of the result.
     """
-    sizes = rows.groupBy(_bucket(rows, keys)).count().collect()
+    sizes = rows.groupBy(bucket).agg(F.sum(weight) if weight else F.count("*")).collect()
     share = sum(size for _, size in sizes) / shuffle_partitions(rows.sparkSession)
-    hot = [(key, math.ceil(_PIECES_PER_TASK * size / share)) for key, size in sizes if size > share / 2]
+    hot = [(key, min(size, math.ceil(_PIECES_PER_TASK * size / share))) for key, size in sizes if size > share / 2]
     return F.broadcast(small_frame(rows.sparkSession, hot, "_bucket bigint, _pieces bigint")) if hot else None
 
 
 def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """Split rows into keys that one task can take, and those that it may not (``None`` if there are none)."""
-    hot = None if _is_small(rows) else _hot_buckets(rows, keys)
+    bucket = _bucket(rows, keys)
+    hot = None if _is_small(rows) else _hot_buckets(rows, bucket)
     if hot is None:
         return rows, None
-    is_hot = _bucket(rows, keys) == F.col("_bucket")
+    is_hot = bucket == F.col("_bucket")
     return rows.join(hot, is_hot, "anti"), rows.join(hot, is_hot, "semi")
 
 
@@ -92,31 +98,47 @@ def lookup_join(
     how: str = "left",
     *,
     skewed_like: DataFrame | None = None,
+    weight: str | None = None,
+    scatter_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join ``rows``, whose keys may be heavily skewed, to a ``lookup`` that has few rows per key.
 
     ``how`` is ``left``, ``inner``, ``semi`` or ``anti``, and the result is that of the plain join, with the
     columns of ``rows`` first. If a side is under the session's broadcast limit, the plain join is used.
     Otherwise one pass over the key columns counts rows in a fixed number of hash buckets. Rows of overfull
-    buckets are salted, and only those buckets' lookup rows are copied to each salt.
+    buckets are salted, and only those buckets' lookup rows are copied to each salt. A key with a null matches
+    nothing, so its rows are not counted and go to any task.
 
     ``skewed_like`` has the key columns of ``rows``, spread alike, and is measured in its place. Give it when
-    ``rows`` is a stream or costly to compute.
+    ``rows`` is a stream or costly to compute. If it is already counted by key, ``weight`` names the count.
+
+    ``scatter_by`` names columns that tell the rows of one key apart, and makes the salt their hash. Without
+    it, exact copies must be expected: the hot rows alone are read once more, and sorted to be dealt out.
     """
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"a lookup join cannot be of type {how!r}")
     added = [] if how in ("semi", "anti") else [name for name in lookup.columns if name not in keys]
     measured = rows if skewed_like is None else skewed_like
-    hot = None if _is_small(measured) or _is_small(lookup) else _hot_buckets(measured, keys)
-    if hot is None:
+    if _is_small(measured) or _is_small(lookup):
         return rows.join(lookup, list(keys), how).select(*rows.columns, *added)
 
+    has_key = F.expr(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
+    bucket, scatter = _bucket(rows, keys), _scatter(scatter_by or rows.columns)
+    hot = _hot_buckets(measured.where(has_key), bucket, weight)
+    is_hot, pieces = bucket == F.col("_bucket"), F.coalesce("_pieces", F.lit(1))
+
     def with_pieces(side: DataFrame) -> DataFrame:
-        return side.join(hot, _bucket(rows, keys) == F.col("_bucket"), "left").drop("_bucket")
+        return side.withColumn("_pieces", F.lit(1)) if hot is None else side.join(hot, is_hot, "left")
+
+    def salted(part: DataFrame, salt: Column) -> DataFrame:
+        return part.select(*rows.columns, F.when(has_key, salt).otherwise(scatter).alias("_salt"))
 
-    pieces = F.coalesce("_pieces", F.lit(1))
-    scattered = _dealt(with_pieces(rows), "_salt", pieces).drop("_pieces")
-    copied = with_pieces(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1))).drop("_pieces")
+    if hot is None or scatter_by or rows.isStreaming:
+        scattered = salted(with_pieces(rows), F.when(pieces > 1, F.pmod(scatter, pieces)).otherwise(0))
+    else:
+        dealt = _dealt(rows.join(hot, is_hot), "_salt", pieces).select(*rows.columns, "_salt")
+        scattered = salted(rows.join(hot, is_hot, "anti"), F.lit(0)).union(dealt)
+    copied = with_pieces(lookup).select(*lookup.columns, F.explode(F.sequence(F.lit(0), pieces - 1)).alias("_salt"))
     return scattered.join(copied, [*keys, "_salt"], how).select(*rows.columns, *added)
 
 

@@ -19,15 +19,15 @@ def scattered(rng: random.Random, lat: float, lng: float, degrees: float, count:
     return [(min(lat + north, 90.0), (lng + east + 180) % 360 - 180) for north, east in offsets]
 
 
-@pytest.mark.parametrize("task_bytes", ["64m", "4k"], ids=["one task", "several passes"])
-def test_components_of_a_long_chain_a_star_and_strays(frame, configure, task_bytes):
-    configure("spark.sql.adaptive.coalescePartitions.minPartitionSize", task_bytes)
+@pytest.mark.parametrize("edges_per_task", [10_000, 300], ids=["one task", "several passes"])
+def test_components_of_a_long_chain_a_star_and_strays(frame, edges_per_task):
     rng = random.Random(5)
     chain = rng.sample(range(2000), 2000)
     edges = [*itertools.pairwise(chain), *((2999, leaf) for leaf in range(2000, 2999)), (LOWEST_ID, HIGHEST_ID)]
     edges += [(rng.randrange(3000, 4000), rng.randrange(3000, 4000)) for _ in range(400)] + [(4000, 4000)] + edges[:9]
     nodes = [*range(4002), LOWEST_ID, HIGHEST_ID]
-    found = with_components(frame([(node,) for node in nodes], "n bigint"), "n", frame(edges, "a bigint, b bigint"))
+    rows = frame([(node,) for node in nodes], "n bigint")
+    found = with_components(rows, "n", frame(edges, "a bigint, b bigint"), edges_per_task)
     labelled = found.collect()
     assert len(labelled) == len(nodes)
     assert plain.groups_by_label(labelled) == plain.connected_groups(nodes, edges)
