@@ -56,12 +56,15 @@ def size_boundary(sets: DataFrame, block_sets: int) -> int:
 def _postings(sets: DataFrame, boundary: int, min_percent: int) -> DataFrame:
     """(node, centrality, key, seeks): the lists that each set is on, and whether it looks for partners there."""
     is_large = F.col("size") >= boundary
-    pairs = """flatten(transform(prefix, (one, place) ->
-        transform(slice(prefix, place + 2, size(prefix)), other -> xxhash64(one, other))))"""
-    subsets = sets.where(~is_large).selectExpr("node", "centrality", f"{pairs} AS keys", "true AS seeks")
+    subsets = (
+        sets.where(~is_large)
+        .selectExpr("node", "centrality", "prefix", "posexplode(prefix) AS (place, one)")
+        .selectExpr("node", "centrality", "one", "explode(slice(prefix, place + 2, size(prefix))) AS later")
+        .selectExpr("node", "centrality", "xxhash64(one, later) AS key", "true AS seeks")
+    )
     # A small set must be found by the large ones that it is not too small for.
-    listed = sets.where(100 * F.col("size") >= min_percent * boundary).select("node", "centrality", "prefix", is_large)
-    return subsets.union(listed).select("node", "centrality", F.explode("keys").alias("key"), "seeks")
+    listed = sets.where(100 * F.col("size") >= min_percent * boundary)
+    return subsets.union(listed.select("node", "centrality", F.explode("prefix"), is_large))
 
 
 def _neighbourhoods(postings: DataFrame) -> DataFrame:
