@@ -20,6 +20,9 @@ from staypipe.scratch import Store, materialize, workspace
 _BRANCH = ["parent", "digit"]
 _WIDENING = 16
 
+# The size of the broadcast sieve, in words of 64 bits.
+_SIEVE_WORDS = 2**21
+
 
 def _with_digit(rows: DataFrame, depth: int, width: int) -> DataFrame:
     return rows.withColumn("digit", F.substring(utf8("row.text"), depth + 1, min(width, 2**31 - 1)))
@@ -52,6 +55,18 @@ def _settle(rows: DataFrame, depth: int, store: Store) -> DataFrame:
             return reduce(DataFrame.union, settled)
 
 
+def _sieve(rows: DataFrame, crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may be on one of the ``crowded`` branches, and those that surely are not, without a shuffle.
+
+    Each crowded branch sets one bit in a table of fixed size. The fuller that is, the fewer rows it can rule out.
+    """
+    position = F.pmod(F.xxhash64(*_BRANCH), F.lit(64 * _SIEVE_WORDS))
+    word, bit = F.shiftright(position, 6), F.call_function("shiftleft", F.lit(1).cast("bigint"), position.cast("int"))
+    words = F.broadcast(crowded.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+    is_set = (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0)
+    return rows.join(words, is_set, "semi"), rows.join(words, is_set, "anti")
+
+
 def _judged(docs: DataFrame, opening_bytes: int) -> DataFrame:
     if opening_bytes < 1:
         raise ValueError("opening_bytes must be positive")
@@ -60,15 +75,17 @@ def _judged(docs: DataFrame, opening_bytes: int) -> DataFrame:
     with workspace(docs.sparkSession) as store:
         crowded = rows.groupBy(_BRANCH).count().where("count > 1")
         crowded = materialize(crowded.withColumn("child", F.monotonically_increasing_id()))
+        doubtful, alone = _sieve(rows, crowded)
 
         def with_crowded(how: str) -> DataFrame:
             spreading = {"skewed_like": crowded, "weight": "count", "scatter_by": ["row.doc_id"]}
-            return lookup_join(rows, crowded, _BRANCH, how, **spreading)
+            # A hash join on the narrow side, since a merge join would sort the texts.
+            return lookup_join(doubtful, crowded.hint("shuffle_hash"), _BRANCH, how, **spreading)
 
         alike = with_crowded("inner").selectExpr("row", "parent AS length", "child AS parent")
         settled = materialize(_settle(alike, opening_bytes, store))
-    # Most documents are alone after the first level. They are not stored, and only the columns in use are shuffled.
-    return settled.union(with_crowded("anti").selectExpr("row", "row.doc_id", "bigint(1)", "true"))
+    # Most documents are alone after the first level, and those are not stored.
+    return settled.union(alone.union(with_crowded("anti")).selectExpr("row", "row.doc_id", "bigint(1)", "true"))
 
 
 def mark_exact_duplicates(docs: DataFrame, opening_bytes: int = 48) -> DataFrame:
