@@ -1,7 +1,8 @@
 """A small labelled URL table to start from, for teams that have none of their own yet.
 
 The URLs are made up, under the domains reserved for examples. Wanted and unwanted words are set into the same
-patterns, so that the words tell the labels apart and the subdomain, ending or layout does not.
+patterns, so that the words tell the labels apart and the subdomain, ending or layout does not. Most sites are named
+by no word of any list, so coined names are wanted too, which keeps a common syllable from counting against a URL.
 """
 
 import random
@@ -37,12 +38,24 @@ _SUBDOMAINS = ("", "www.", "m.", "blog.", "shop.")
 _ENDINGS = ("com", "net", "org")
 _FOLDERS = ("", "/en", "/de", "/fr", "/es")
 _PAGES = ("/", "/{number}", "/{number}/", "/{number}.html", "/index.html", "/{word}")
-_URLS_PER_WORD = 8
+_URLS_PER_WORD = 24
+
+# The starts, middles and ends of common syllables.
+_SYLLABLE_PARTS = (
+    ("", *"b c d f g h j k l m n p r s t v w br ch cl pr sh st th tr".split()),
+    tuple("a e i o u ai ea io ou".split()),
+    ("", "", "", *"b ck d l ll m n nd ng nt r s st t".split()),
+)
+_COINED_NAMES = 2000
+
+
+def _coined_name(pick: random.Random) -> str:
+    return "".join(pick.choice(parts) for parts in _SYLLABLE_PARTS * pick.randint(2, 3))
 
 
 def _url(word: str, in_host: bool, pick: random.Random) -> str:
-    other = pick.choice(_WANTED)
-    name = pick.choice([word, f"{word}-{other}", f"{other}-{word}"])
+    other = pick.choice([pick.choice(_WANTED), _coined_name(pick)])
+    name = pick.choice([word, f"{word}-{other}", f"{other}-{word}", f"{other}{word}", f"{word}{other}"])
     page = pick.choice(_PAGES).format(number=pick.randrange(10 ** pick.randint(1, 6)), word=pick.choice(_WANTED))
     site, section = (name, "") if in_host else (pick.choice(_WANTED), f"/{name}")
     host = f"{pick.choice(_SUBDOMAINS)}{site}.example.{pick.choice(_ENDINGS)}"
@@ -52,9 +65,7 @@ def _url(word: str, in_host: bool, pick: random.Random) -> str:
 def labelled_urls(spark: SparkSession, seed: int = 0) -> DataFrame:
     """(url, blocked): a few URLs for each word, most with the word in the host and some with it in the path."""
     pick = random.Random(seed)
-    examples = [
-        (_url(word, number % 4 != 0, pick), word in _UNWANTED)
-        for word in (*_UNWANTED, *_WANTED)
-        for number in range(_URLS_PER_WORD)
-    ]
+    listed = [word for word in (*_UNWANTED, *_WANTED) for _ in range(_URLS_PER_WORD)]
+    words = listed + [_coined_name(pick) for _ in range(_COINED_NAMES)]
+    examples = [(_url(word, number % 4 != 0, pick), word in _UNWANTED) for number, word in enumerate(words)]
     return small_frame(spark, examples, "url string, blocked boolean").coalesce(1)

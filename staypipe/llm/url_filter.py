@@ -21,7 +21,7 @@ ALLOW = "allow"
 BLOCK = "block"
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
-_GRAM_LENGTHS = (3, 4, 5)
+_GRAM_LENGTHS = (4, 5)
 
 
 class Rule(NamedTuple):
