@@ -102,8 +102,9 @@ def pack_pieces(
     lanes = max(1, math.ceil(n_documents / lane_documents))
     waves = max(1, round(n_documents / lanes / (2 * open_bins)))
     lane, wave = (F.pmod(F.xxhash64("doc_id", "piece", F.lit(n)), F.lit(of)) for n, of in enumerate((lanes, waves)))
-    arriving = pieces.select(packed_row(), lane.alias("lane"), wave.alias("wave")).repartition(4 * lanes, "lane")
-    in_order = arriving.sortWithinPartitions("lane", "wave", F.desc("row.length"), "row.doc_id", "row.piece")
+    arriving = pieces.select(packed_row(), lane.alias("lane"), wave.alias("wave"))
+    by_lane = arriving.repartitionById(lanes, F.col("lane").cast("int"))
+    in_order = by_lane.sortWithinPartitions("lane", "wave", F.desc("row.length"), "row.doc_id", "row.piece")
 
     def place(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         return _place_all(capacity, open_bins, batches)
