@@ -24,16 +24,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staypipe.llm.alignment import common_subsequence
-from staypipe.llm.batches import MIB, table_size, task_count, text_udf, utf8
+from staypipe.llm.batches import text_udf, utf8
 from staypipe.llm.html_lines import Role, text_lines
 from staypipe.llm.records import Record, map_records
 from staypipe.llm.url_filter import host_and_path
+from staypipe.session import shuffle_partitions
 
 _OUTLINES = """page_id bigint, url string, place binary, part int, visitor boolean,
     hashes array<bigint>, roles array<tinyint>, lines array<string>"""
 _RESULT = "page_id bigint, url string, text string, neighbour_id bigint, n_shared bigint"
 
-_SAMPLES_PER_RANGE = 20
+_SAMPLES_PER_RANGE = 32
 
 # A neighbour that shares this much of a page's text is a copy of the page, and says nothing about its template.
 _COPY_SHARE = 0.9
@@ -101,7 +102,7 @@ def _differences(outlines: Iterable[Record]) -> Iterator[Record]:
             before, page = page, after
 
 
-def extract_main_text(pages: DataFrame, range_bytes: int = 16 * MIB) -> DataFrame:
+def extract_main_text(pages: DataFrame, ranges: int | None = None) -> DataFrame:
     """(page_id, url, text, neighbour_id, n_shared) for every row of ``pages``.
 
     ``text`` is the remaining lines joined by blank lines, and empty for null or empty html. ``neighbour_id`` is
@@ -109,10 +110,11 @@ def extract_main_text(pages: DataFrame, range_bytes: int = 16 * MIB) -> DataFram
     adjacent pages is a copy, as a repeated row is, the other one is taken. A page without a host, alone on its
     host or between copies has no neighbour and loses only its declared furniture.
 
-    Each page is parsed once, and its text is shuffled once, to a range of about ``range_bytes`` of html.
+    Each page is parsed once and its text is shuffled once. There are as many ``ranges`` as shuffle partitions unless
+    said otherwise, and a few URLs for each are collected to choose them.
     """
-    ranges = task_count(pages.sparkSession, table_size(pages, "html")[1], range_bytes)
+    firsts, lasts = _range_ends(pages, ranges or shuffle_partitions(pages.sparkSession))
     placed = pages.select(F.col("page_id").cast("bigint"), "url", _place(), utf8("html").alias("html"))
-    outlines = map_records(placed, partial(_outlines, *_range_ends(pages, ranges)), _OUTLINES)
-    in_order = outlines.repartition(2 * ranges, "part").sortWithinPartitions("part", "place", "hashes")
+    outlines = map_records(placed, partial(_outlines, firsts, lasts), _OUTLINES)
+    in_order = outlines.repartitionById(len(firsts) + 1, "part").sortWithinPartitions("part", "place", "hashes")
     return map_records(in_order, _differences, _RESULT)
