@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staypipe.functions.dates import with_each_day
@@ -12,35 +12,14 @@ from staypipe.scratch import materialize
 
 _WEEKDAYS = [f"weekday_{number}" for number in range(7)]
 
-# A day counts for at most this many times the usual check-ins of its weekday, plus this many.
-_SURGE_FACTOR = 5
-
-
-def _usual_check_ins(weekday: int, weeks: int) -> Column:
-    """An aggregate over a hotel's days: the recent check-ins on one weekday, less any one-off surge.
-
-    A group booking or a delivery full of repeats would otherwise be expected again every week.
-    """
-    count = f"if(is_recent AND weekday(check_in) = {weekday}, check_ins, 0)"
-    others = f"(sum({count}) - max({count}))"
-    return F.expr(f"{others} + least(max({count}), {_SURGE_FACTOR} * (try_divide({others}, {weeks - 1}) + 1))")
-
 
 def _hotel_weeks(bookings: DataFrame, start: date, weeks: int) -> DataFrame:
     """Per hotel: its recent check-ins by weekday, and its ``kind``, the number of its commonest stay band."""
-    bands = F.array(*(F.sum(f"{band.name}_stays") for band in STAY_BANDS))
-    return (
-        with_stay(bookings)
-        .where(F.col("check_in") < start)
-        .groupBy("hotel_id", "check_in")
-        .agg(F.count("*").alias("check_ins"), *band_counts())
-        .withColumn("is_recent", F.col("check_in") >= start - timedelta(weeks=weeks))
-        .groupBy("hotel_id")
-        .agg(
-            *(_usual_check_ins(number, weeks).alias(name) for number, name in enumerate(_WEEKDAYS)),
-            F.array_position(bands, F.array_max(bands)).alias("kind"),
-        )
-    )
+    is_recent = F.col("check_in") >= start - timedelta(weeks=weeks)
+    by_weekday = (F.count_if(is_recent & (F.weekday("check_in") == n)).alias(name) for n, name in enumerate(_WEEKDAYS))
+    hotels = with_stay(bookings).where(F.col("check_in") < start).groupBy("hotel_id").agg(*by_weekday, *band_counts())
+    bands = F.array(*(f"{band.name}_stays" for band in STAY_BANDS))
+    return hotels.select("hotel_id", *_WEEKDAYS, F.array_position(bands, F.array_max(bands)).alias("kind"))
 
 
 def forecast_check_ins(
