@@ -1,8 +1,8 @@
 """Repeatable samples, capped previews and sketches of large tables."""
 
 import math
+import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,17 +19,24 @@ def _is_drawn(fraction: float, seed: int, *identity: Column | str) -> Column:
     return draw < int(fraction * 2**_DRAW_BITS)
 
 
-def sample_rows(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Keep each row with probability ``fraction``. Copies of a row are drawn separately.
+def _levels_below_table(files: list[str]) -> int:
+    """How many trailing parts of their paths tell ``files`` apart. Partition folders always count."""
+    shared = os.path.commonprefix([file.split("/")[:-1] for file in files])
+    while shared and "=" in shared[-1]:
+        shared = shared[:-1]
+    return max((file.count("/") + 1 - len(shared) for file in files), default=1)
 
-    Rows straight from Parquet files are drawn by their position in their file, so the sample is the same on
-    any cluster. Other input gets Spark's seeded sample, which repeats only while the partitioning does.
+
+def sample_rows(files: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Keep each row of a Parquet scan with probability ``fraction``. Copies of a row are drawn separately.
+
+    A row is drawn by its file's path below the table's folder and its position in that file, so the sample is the
+    same on any cluster and wherever the folder is moved. Rows that do not come from files have no such identity
+    and are refused; ``DataFrame.sample`` draws those, repeatably for as long as their partitioning stays.
     """
-    try:
-        origin = rows.metadataColumn("_metadata")
-        return rows.where(_is_drawn(fraction, seed, origin["file_name"], origin["file_size"], origin["row_index"]))
-    except AnalysisException:
-        return rows.sample(fraction=float(fraction), seed=seed)
+    origin = files.metadataColumn("_metadata")
+    path = F.substring_index(origin["file_path"], "/", -_levels_below_table(files.inputFiles()))
+    return files.where(_is_drawn(fraction, seed, path, origin["file_size"], origin["row_index"]))
 
 
 def sample_hotels(bookings: DataFrame, fraction: float, seed: int) -> DataFrame:

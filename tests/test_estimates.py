@@ -1,10 +1,12 @@
 """Samples and sketches against exact figures."""
 
 import math
+import shutil
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from staypipe.operators import sampling
 from staypipe.operators.ranges import equal_count_bounds
@@ -64,7 +66,26 @@ def test_a_sample_depends_on_its_seed_and_not_on_how_files_are_split(spark, conf
 def test_copies_of_a_row_are_drawn_separately(spark, tmp_path):
     copies = write_dataset(tmp_path, bookings=[booking()] * 4000)
     assert estimates.booking_sample(spark, copies).count() == about_a_quarter_of(4000)
-    assert sampling.sample_rows(spark.range(4000).selectExpr("1"), 0.25, 42).count() == about_a_quarter_of(4000)
+
+
+def test_like_files_in_partition_folders_are_drawn_independently(spark, tmp_path):
+    rows = spark.range(0, 400, numPartitions=1).selectExpr("id", "explode(sequence(1, 10)) AS day")
+    rows.write.parquet(f"{tmp_path}/table", partitionBy=["day"])
+
+    def sample(folder: str) -> list:
+        return sorted(sampling.sample_rows(spark.read.parquet(f"{tmp_path}/{folder}"), 0.25, 42).collect())
+
+    drawn = sample("table")
+    assert len(drawn) == about_a_quarter_of(4000)
+    assert len({row.id for row in drawn}) > 350
+    assert [row.id for row in sample("table/day=3")] == [row.id for row in drawn if row.day == 3]
+    shutil.copytree(tmp_path / "table", tmp_path / "elsewhere")
+    assert sample("elsewhere") == drawn
+
+
+def test_rows_that_come_from_no_file_are_refused(spark):
+    with pytest.raises(AnalysisException, match="_metadata"):
+        sampling.sample_rows(spark.range(10), 0.25, 42)
 
 
 def test_sampled_hotels_keep_all_their_rows_and_idle_days(spark, data_dir):
