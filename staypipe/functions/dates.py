@@ -56,6 +56,15 @@ def epoch_seconds(moment: str) -> Column:
     return seconds_between(timestamp_literal(EPOCH), F.col(moment)).cast("double")
 
 
+def epoch_micros(moment: str) -> Column:
+    """A timestamp as an exact number of microseconds."""
+    return (seconds_between(timestamp_literal(EPOCH), F.col(moment)) * 1_000_000).cast("bigint")
+
+
+def from_epoch_micros(micros: Column) -> Column:
+    return timestamp_literal(EPOCH) + F.make_dt_interval(secs=F.lit("0.000001")) * micros
+
+
 def as_utc(moment: datetime) -> datetime:
     """``moment`` as the tables keep time: in UTC, without a zone. One without a zone is taken to be UTC."""
     return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment

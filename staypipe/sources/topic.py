@@ -1,5 +1,7 @@
 """Message topics. Both kinds take text bodies and give (message_id, partition_no, enqueued_time, body)."""
 
+import hashlib
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
@@ -8,10 +10,11 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staypipe.functions.dates import EPOCH, as_utc, timestamp_literal
+from staypipe.filesystem import FileSystem
+from staypipe.functions.dates import EPOCH, as_utc, from_epoch_micros, timestamp_literal
 from staypipe.schemas import MESSAGES
+from staypipe.scratch import small_frame, write_parquet
 from staypipe.sources.files import stream_records
-from staypipe.sources.table import VERSION, Table
 
 # A Kafka message's id is its offset followed by this many bits for its partition.
 _PARTITION_BITS = 16
@@ -33,39 +36,50 @@ def _enqueued_since(messages: DataFrame, since: datetime | None) -> DataFrame:
 
 
 class FolderTopic:
-    """A topic kept as a table, for sites without a broker. ``retained`` are messages that it starts with.
+    """A topic kept in a folder, for sites without a broker. Batch reads begin with the ``retained`` messages.
 
-    Batch readers see a labelled publication exactly once and whole. Streams follow the folder, so they do
-    not see ``retained``, and see messages twice if a publisher stopped just before finishing and ran again.
+    A publication is written as a draft and then moved to where readers and streams look, so on a store that
+    moves a folder in one step they see it whole or not at all. One with a label is made only once.
     """
 
     def __init__(self, spark: SparkSession, path: str, retained: DataFrame | None = None):
-        self._log = Table(spark, path, MESSAGES, seed=retained)
+        self._spark, self._files, self._retained = spark, FileSystem(spark, path), retained
+        self._drafts, self._published = f"{path}/drafts", f"{path}/published"
 
     def publish(self, bodies: DataFrame, label: str | None = None) -> None:
-        last_id = self._log.read().agg(F.max("message_id")).first()[0]
+        attempt = uuid.uuid4().hex
+        folder = f"{self._published}/{hashlib.sha256((label or attempt).encode()).hexdigest()[:32]}"
+        if self._files.exists(folder):
+            return
+        last_id = self.read().agg(F.max("message_id")).first()[0]
         messages = bodies.select(
             (F.monotonically_increasing_id() + (0 if last_id is None else last_id + 1)).alias("message_id"),
             F.spark_partition_id().alias("partition_no"),
             timestamp_literal(datetime.now(UTC)).alias("enqueued_time"),
-            "body",
+            F.col("body").cast("binary"),
         )
-        self._log.append(messages, label)
+        write_parquet(messages, f"{self._drafts}/{attempt}")
+        if not self._files.exists(self._published):
+            self._files.create_folder(self._published)
+        self._files.move(f"{self._drafts}/{attempt}", folder)
 
     def read(self, since: datetime | None = None) -> DataFrame:
-        return _enqueued_since(self._log.read(), since)
+        messages = small_frame(self._spark, [], MESSAGES) if self._retained is None else self._retained
+        if self._files.exists(self._published):
+            published = self._spark.read.schema(MESSAGES).parquet(self._published, recursiveFileLookup=True)
+            messages = messages.union(published)
+        return _enqueued_since(messages, since)
 
     def stream(self) -> DataFrame:
-        return stream_records(self._log.spark, f"{self._log.path}/{VERSION}=*", MESSAGES)
+        return stream_records(self._spark, f"{self._published}/*", MESSAGES)
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source as messages. Ids are unique and rise within a partition."""
-    since_epoch = F.make_dt_interval(secs=F.lit("0.000001")) * F.unix_micros("timestamp")
     return records.select(
         (F.shiftleft("offset", _PARTITION_BITS) + F.col("partition")).alias("message_id"),
         F.col("partition").alias("partition_no"),
-        (timestamp_literal(EPOCH) + since_epoch).alias("enqueued_time"),
+        from_epoch_micros(F.unix_micros("timestamp")).alias("enqueued_time"),
         F.col("value").alias("body"),
     )
 

@@ -4,6 +4,7 @@ from datetime import UTC, datetime
 
 import pytest
 
+from staypipe.filesystem import FileSystem
 from staypipe.schemas import BOOKING_KEY, BOOKINGS
 from staypipe.sources.files import AVRO, read_hotel_csv, read_lines, read_records
 from staypipe.sources.jdbc import Database, DatabaseTable, DatabaseTarget, RowCountMismatch, embedded_database
@@ -131,6 +132,18 @@ def test_a_folder_topic_keeps_each_publication_once_with_rising_ids(spark, frame
     assert topic.read(position).collect() == messages[2:]
 
 
+def test_a_stream_never_sees_a_publication_that_was_stopped(spark, frame, tmp_path, monkeypatch):
+    topic, bodies, streamed = FolderTopic(spark, f"{tmp_path}/topic"), frame([("a",)], "body string"), []
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        for last_step in ("touch", "move"):
+            patch.setattr(FileSystem, last_step, lambda *arguments: 1 / 0)
+        topic.publish(bodies, "first")
+    topic.publish(bodies, "first")
+    writer = topic.stream().writeStream.foreachBatch(lambda batch, number: streamed.extend(batch.collect()))
+    writer.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/checkpoint").awaitTermination()
+    assert [message.body for message in streamed] == [b"a"]
+
+
 def test_kafka_is_read_from_the_earliest_offset_or_from_a_time(spark):
     topic = KafkaTopic(spark, "broker.invalid:9093", "weather")
     assert topic.read_options(datetime(1900, 1, 1))["startingOffsets"] == "earliest"
