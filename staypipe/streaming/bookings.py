@@ -1,20 +1,22 @@
 """Streaming jobs on booking deliveries. A ``*_table`` function opens the table in a job's folder."""
 
+from collections import Counter
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from staypipe.functions.dates import epoch_micros
 from staypipe.functions.stays import is_valid_gap, stay_band, stay_duration
-from staypipe.operators.bookings import current_versions, with_check_in
-from staypipe.operators.idle import days_since_previous_check_in
+from staypipe.operators.bookings import with_check_in
 from staypipe.operators.upsert import latest_delivery, split_keyed
 from staypipe.schemas import BOOKING_CHANGES, BOOKING_KEY
 from staypipe.sources.table import KeyedTable, Table
-from staypipe.streaming.batches import StreamJob, cached, each_batch_once
+from staypipe.streaming.batches import StreamJob, each_batch_once
+from staypipe.streaming.state import summary_changes
 
-_VERSION_ORDER = ("date_time", "arrived_at", "hotel_id", "srch_ci", "srch_co")
+# Booking ids that agree but for this many low bits share a state key. Ids rise with time, so a batch touches few.
+_ID_BITS_PER_KEY = 8
 
 
 def warehouse_table(spark: SparkSession, folder: str, bookings: DataFrame | None = None) -> Table:
@@ -41,11 +43,6 @@ def upsert_deliveries(changes: DataFrame, folder: str, bookings: DataFrame | Non
     return StreamJob(each_batch_once(changes, folder, table, store, "append"), table, quarantine)
 
 
-def _versions_table(spark: SparkSession, folder: str) -> KeyedTable:
-    schema = StructType([BOOKING_CHANGES[name] for name in ("id", *_VERSION_ORDER)])
-    return KeyedTable(spark, f"{folder}/versions", schema, keys=["id"])
-
-
 def _add_up_counts(moves: DataFrame) -> DataFrame:
     counts = moves.groupBy("hotel_id", "customer_preference").agg(F.sum("booking_count").alias("booking_count"))
     return counts.where(F.col("booking_count") != 0)
@@ -56,32 +53,40 @@ def preference_table(spark: SparkSession, folder: str) -> Table:
     return Table(spark, f"{folder}/preferences", schema, combine=_add_up_counts, compact_after=24)
 
 
-def _count_moves(replaced: DataFrame) -> DataFrame:
-    """What pairs of a ``new`` and an ``old`` version, the second null for a new booking, do to the counts."""
-    steps = replaced.selectExpr("stack(2, new, 1, old, -1) AS (version, booking_count)").where("version IS NOT NULL")
-    stays = steps.select("version.*", "booking_count").withColumn("stay_duration", stay_duration())
-    return _add_up_counts(stays.withColumn("customer_preference", stay_band()))
+def _nulls_first(value: Column, name: str, blank: int | str) -> list[Column]:
+    """Two columns without nulls that sort as ``value`` does."""
+    return [value.isNotNull().alias(f"has_{name}"), F.coalesce(value, F.lit(blank)).alias(name)]
+
+
+def _last_of_each_id(versions: list[tuple]) -> list[tuple]:
+    return list({version[0]: version for version in versions}.values())
 
 
 def track_preferences(changes: DataFrame, folder: str) -> StreamJob:
     """Keep the number of bookings per hotel and stay band, by each booking's current version.
 
-    A second table remembers what each booking is counted as. A newer version adds one to its own count and
-    takes one from that of the version before it, so a batch never counts all bookings again.
+    The state remembers what each booking is counted as. A newer version adds one to its own count and takes
+    one from that of the version before it, and a batch stores only those movements.
     """
-    counts, versions = preference_table(changes.sparkSession, folder), _versions_table(changes.sparkSession, folder)
+    table, identified = preference_table(changes.sparkSession, folder), changes.where("id IS NOT NULL")
+    versions = identified.withColumn("stay_duration", stay_duration()).select(
+        F.shiftright("id", _ID_BITS_PER_KEY).alias("id_range"),
+        "id",
+        *_nulls_first(epoch_micros("date_time"), "date_time", 0),
+        *_nulls_first(epoch_micros("arrived_at"), "arrived_at", 0),
+        *_nulls_first(F.col("hotel_id"), "hotel", 0),
+        *_nulls_first(F.col("srch_ci"), "srch_ci", ""),
+        *_nulls_first(F.col("srch_co"), "srch_co", ""),
+        stay_band().alias("customer_preference"),
+    )
+    moves = summary_changes(versions, ["id_range"], _last_of_each_id).selectExpr(
+        "if(has_hotel, hotel, NULL) AS hotel_id", "customer_preference", "step AS booking_count"
+    )
 
     def store(batch: DataFrame, label: str) -> None:
-        offered = current_versions(batch, _VERSION_ORDER).select("id", F.struct(*_VERSION_ORDER).alias("new"))
-        stored = versions.read().select("id", F.struct(*_VERSION_ORDER).alias("old"))
-        # The semi join lets a small batch filter the stored versions where they are read.
-        compared = offered.join(stored.join(offered, "id", "semi"), "id", "left")
-        with cached(compared.where("old IS NULL OR new > old")) as replaced:
-            counts.append(_count_moves(replaced), label)
-            versions.upsert(replaced.select("id", "new.*"), label)
+        table.append(_add_up_counts(batch), label)
 
-    versioned = changes.select("id", *_VERSION_ORDER)
-    return StreamJob(each_batch_once(versioned, folder, versions, store, "append"), counts)
+    return StreamJob(each_batch_once(moves, folder, table, store), table)
 
 
 def idle_days_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -89,30 +94,23 @@ def idle_days_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/idle_days", schema, keys=["hotel_id", "check_in"])
 
 
+def _days_with_gaps(entries: list[tuple]) -> list[tuple]:
+    """One (day, bookings, idle days) per day."""
+    bookings = Counter()
+    for day, count, _ in entries:
+        bookings[day] += count
+    days = list(bookings)
+    return [(day, bookings[day], day - previous) for previous, day in zip(days[:1] + days, days)]
+
+
 def track_idle_days(bookings: DataFrame, folder: str) -> StreamJob:
     """Keep each hotel's check-in dates with their bookings and the idle days before them.
 
-    A batch stores the dates that got bookings, and those whose gap a new date has shortened.
+    The state has a hotel's dates, which the calendar bounds. A batch stores the dates that got bookings, and
+    those whose gap a new date has shortened.
     """
-    table = idle_days_table(bookings.sparkSession, folder)
-
-    def store(batch: DataFrame, label: str) -> None:
-        with cached(batch.groupBy("hotel_id", "check_in").agg(F.count("*").alias("booking_count"))) as arrived:
-            days = (
-                table.read()
-                .join(arrived, "hotel_id", "semi")
-                .unionByName(arrived, allowMissingColumns=True)
-                .repartition("hotel_id")
-                .groupBy("hotel_id", "check_in")
-                .agg(
-                    F.sum("booking_count").alias("booking_count"),
-                    F.max("idle_days").alias("stored_idle_days"),
-                    F.bool_or(F.col("idle_days").isNull()).alias("got_bookings"),
-                )
-                .withColumn("idle_days", F.coalesce(days_since_previous_check_in(), F.lit(0)))
-            )
-            changed = days.where(F.col("got_bookings") | (F.col("idle_days") != F.col("stored_idle_days")))
-            table.upsert(changed.withColumn("is_valid", is_valid_gap()), label)
-
-    dated = with_check_in(bookings).select("hotel_id", "check_in").dropna()
-    return StreamJob(each_batch_once(dated, folder, table, store, "append"), table)
+    table, dated = idle_days_table(bookings.sparkSession, folder), with_check_in(bookings)
+    singles = dated.selectExpr("hotel_id", "unix_date(check_in) AS day", "1L AS booking_count", "0 AS idle_days")
+    changed = summary_changes(singles.dropna(), ["hotel_id"], _days_with_gaps).where("step > 0")
+    days = changed.withColumns({"check_in": F.date_from_unix_date("day"), "is_valid": is_valid_gap()})
+    return StreamJob(each_batch_once(days, folder, table), table)

@@ -1,14 +1,18 @@
 """Joining the booking stream with the weather stream: the readings near a hotel on the day of check-in."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import defaultdict
+from collections.abc import Iterator
+from itertools import count
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staypipe.functions.geo import area_of
+from staypipe.functions.geo import area_of, match_precision, place_in_area
 from staypipe.operators.bookings import with_check_in
 from staypipe.operators.hotel_weather import located_hotels
-from staypipe.operators.matching import match_weather
-from staypipe.operators.skew import lookup_join, plan_tiles
 from staypipe.operators.weather import decode_weather, usable_readings, with_geohash
+from staypipe.scratch import small_frame
 from staypipe.sources.table import Table
 from staypipe.streaming.batches import StreamJob, each_batch_once
 
@@ -21,36 +25,59 @@ def pairs_table(spark: SparkSession, folder: str) -> Table:
     return Table(spark, f"{folder}/pairs", schema)
 
 
-def _arrivals(changes: DataFrame, directory: DataFrame, past_changes: DataFrame) -> DataFrame:
+def _block_of(rows: DataFrame, blocks: int) -> Column:
+    """A row's block, by its hash. Its exact copies within a task take the following blocks in turn.
+
+    Copies cannot be told apart, so a task that runs again fills the blocks alike, in whatever order its rows come.
+    """
+
+    def in_turn(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        copies = defaultdict(count)
+        for hashes in batches:
+            yield pa.array([(value + next(copies[value])) % blocks for value in hashes.to_pylist()], pa.int32())
+
+    return F.arrow_udf(in_turn, "int").asNondeterministic()(F.xxhash64(*rows.columns))
+
+
+def _each_of(blocks: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+
+def _arrivals(changes: DataFrame, directory: DataFrame, booking_blocks: int, weather_blocks: int) -> DataFrame:
     dated = with_check_in(changes).selectExpr("id AS booking_id", "hotel_id", "arrived_at", "check_in")
-    placed = lookup_join(dated, located_hotels(directory), ["hotel_id"], "inner", skewed_like=past_changes)
-    return placed.dropna(subset="check_in")
+    dated = dated.dropna(subset=["hotel_id", "check_in"])
+    # The block also spreads a busy hotel's bookings in the join with the directory.
+    hotels = located_hotels(directory).withColumn("booking_block", _each_of(booking_blocks))
+    dealt = dated.withColumn("booking_block", _block_of(dated, booking_blocks))
+    placed = dealt.join(hotels, ["hotel_id", "booking_block"])
+    located = placed.withColumns({"area": area_of("geohash"), "place": place_in_area("geohash")}).drop("geohash")
+    return located.withColumn("weather_block", _each_of(weather_blocks))
 
 
-def _readings(messages: DataFrame) -> DataFrame:
-    usable = with_geohash(usable_readings(decode_weather(messages)))
-    return usable.selectExpr("message_id", "avg_tmpr_c", "geohash_weather", "reading_date AS check_in")
+def _readings(messages: DataFrame, booking_blocks: int, weather_blocks: int) -> DataFrame:
+    return with_geohash(usable_readings(decode_weather(messages))).select(
+        "message_id",
+        "avg_tmpr_c",
+        F.col("reading_date").alias("check_in"),
+        area_of("geohash_weather").alias("area"),
+        place_in_area("geohash_weather").alias("point"),
+        F.pmod(F.hash("message_id"), F.lit(weather_blocks)).alias("weather_block"),
+        _each_of(booking_blocks).alias("booking_block"),
+    )
 
 
-def plan_state(
-    past_changes: DataFrame, past_messages: DataFrame, directory: DataFrame, rows_per_key: int = 1000
+def check_in_pairs(
+    changes: DataFrame, messages: DataFrame, directory: DataFrame, booking_blocks: int, weather_blocks: int
 ) -> DataFrame:
-    """How finely to cut each hotel area's join state, judging by the busiest day that it has had.
+    """Each booking with each usable message from its hotel's area about its check-in day.
 
-    The plan decides where rows are kept, so it must stay the same for as long as the checkpoint does.
+    Nobody knows which area will be busy, so every area's day is cut into tiles: a booking goes to one block and
+    meets every block of the weather, and the other way round.
     """
-    days = (
-        _arrivals(past_changes, directory, past_changes)
-        .select(area_of("geohash").alias("area"), "check_in", F.lit("left").alias("side"))
-        .union(_readings(past_messages).select(area_of("geohash_weather"), "check_in", F.lit("right")))
-        .groupBy("area", "check_in", "side")
-        .count()
-    )
-    busiest = days.groupBy("area").agg(
-        *(F.max(F.when(F.col("side") == side, F.col("count"))).alias(f"{side}_rows") for side in ("left", "right"))
-    )
-    areas = located_hotels(directory).select(area_of("geohash").alias("area")).distinct()
-    return plan_tiles(areas.join(busiest, "area", "left"), rows_per_key)
+    arrivals = _arrivals(changes, directory, booking_blocks, weather_blocks)
+    readings = _readings(messages, booking_blocks, weather_blocks)
+    pairs = arrivals.join(readings, ["area", "check_in", "booking_block", "weather_block"])
+    return pairs.withColumn("precision", match_precision("place", "point"))
 
 
 def pair_check_ins(
@@ -58,19 +85,17 @@ def pair_check_ins(
     messages: DataFrame,
     directory: DataFrame,
     folder: str,
-    *,
-    past_changes: DataFrame,
-    past_messages: DataFrame,
+    booking_blocks: int = 4,
+    weather_blocks: int = 2,
 ) -> StreamJob:
-    """Append a row for each booking and each usable message from its hotel's area about its check-in day.
+    """Append the ``check_in_pairs`` of two streams as they form.
 
-    Both streams are kept in state, so it does not matter which side comes first or how late. ``past_changes``
-    and ``past_messages`` are stored rows that show where the load is. They affect speed only. The plan made
-    from them is kept with the checkpoint, and fixes the hotel areas that are joined.
+    Both streams are kept in state, so it does not matter which side comes first or how late. That includes the
+    weather of areas without a hotel, for the hotels that a newer ``directory`` brings at a restart. The numbers
+    of blocks decide where rows are kept, so those of the first start hold for as long as the checkpoint does.
     """
-    table, plan = pairs_table(changes.sparkSession, folder), Table(changes.sparkSession, f"{folder}/tiles")
-    if not plan.has("plan"):
-        plan.replace(plan_state(past_changes, past_messages, directory), "plan")
-    arrivals = _arrivals(changes, directory, past_changes)
-    pairs = match_weather(arrivals, _readings(messages), also_on=["check_in"], tiles=plan.read())
+    spark = changes.sparkSession
+    table, tiling = pairs_table(spark, folder), Table(spark, f"{folder}/tiling", "bookings int, weather int")
+    wanted = small_frame(spark, [(booking_blocks, weather_blocks)], tiling.schema)
+    pairs = check_in_pairs(changes, messages, directory, *tiling.replace(wanted, "first start").first())
     return StreamJob(each_batch_once(pairs, folder, table, mode="append"), table)

@@ -1,12 +1,13 @@
 """Streaming jobs on the weather topic. A ``*_table`` function opens the table in a job's folder."""
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from staypipe.functions.dates import epoch_seconds, hour_start, strict_date
+from staypipe.functions.dates import epoch_micros, from_epoch_micros, hour_start, strict_date
 from staypipe.functions.geo import AREA_LENGTH, geohash, on_globe
 from staypipe.functions.numbers import sum_or_zero
 from staypipe.operators.hotel_weather import located_hotels, near_hotels
@@ -16,6 +17,7 @@ from staypipe.operators.weather import POINT, POINT_DAY, decode_weather, usable_
 from staypipe.schemas import WEATHER
 from staypipe.sources.table import KeyedTable, Table
 from staypipe.streaming.batches import StreamJob, cached, each_batch_once, first_sightings
+from staypipe.streaming.state import summary_changes
 
 
 def readings_table(spark: SparkSession, folder: str) -> Table:
@@ -137,49 +139,44 @@ def track_health(messages: DataFrame, folder: str, late_days: int = 2) -> Stream
     return StreamJob(each_batch_once(hours, folder, table), table)
 
 
-def sessions_table(spark: SparkSession, folder: str) -> KeyedTable:
+def _standing_sessions(movements: DataFrame) -> DataFrame:
+    totals = movements.groupBy(*POINT, "first_seen", "last_seen").agg(F.sum("messages").alias("messages"))
+    return totals.where("messages > 0")
+
+
+def sessions_table(spark: SparkSession, folder: str) -> Table:
     schema = "lat double, lng double, first_seen timestamp_ntz, last_seen timestamp_ntz, messages bigint"
-    return KeyedTable(spark, f"{folder}/sessions", schema, keys=POINT)
+    return Table(spark, f"{folder}/sessions", schema, combine=_standing_sessions, compact_after=24)
 
 
-def _joined_spans(spans: DataFrame, group: str) -> DataFrame:
-    joined = spans.groupBy(*POINT, group).agg(
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-        F.sum("messages").alias("messages"),
-    )
-    return joined.drop(group)
+def _joined_spans(longest_silence: int, spans: list[tuple]) -> list[tuple]:
+    """(first, last, messages) spans, joined wherever no longer silence lies between them."""
+    sessions = []
+    for first, last, count in spans:
+        if sessions and first - sessions[-1][1] <= longest_silence:
+            first, heard_until, earlier = sessions.pop()
+            last, count = max(last, heard_until), count + earlier
+        sessions.append((first, last, count))
+    return sessions
 
 
 def track_sessions(messages: DataFrame, folder: str, max_silence: timedelta = timedelta(hours=48)) -> StreamJob:
     """Keep the periods in which each point reported with no silence longer than ``max_silence``.
 
-    Spark's session windows either drop late messages or emit all sessions with every batch. Here the stored
-    sessions of the points in a batch are merged with its messages, so a late one can join two of them.
-    Messages are first summed up per half of ``max_silence``, which bounds the rows of a chatty point.
+    Spark's session windows either drop late messages or emit all sessions with every batch. Here the state has
+    each point's sessions, so a late message can join two of them. A batch stores the sessions that it has made,
+    and cancels those that they supersede by a negative count.
     """
-    table = sessions_table(messages.sparkSession, folder)
-    placed = decode_weather(messages).where(on_globe(*POINT))
-    instants = placed.select(
+    table, micros = sessions_table(messages.sparkSession, folder), epoch_micros("enqueued_time")
+    # Adding zero makes -0.0 and 0.0 one key.
+    point = ((F.col(name) + 0.0).alias(name) for name in POINT)
+    placed = decode_weather(messages).where(on_globe(*POINT) & micros.isNotNull())
+    instants = placed.select(*point, micros.alias("first"), micros.alias("last"), F.expr("1L AS messages"))
+    joining = partial(_joined_spans, max_silence // timedelta(microseconds=1))
+    movements = summary_changes(instants, POINT, joining).select(
         *POINT,
-        F.floor(epoch_seconds("enqueued_time") / (max_silence.total_seconds() / 2)).alias("period"),
-        F.col("enqueued_time").alias("first_seen"),
-        F.col("enqueued_time").alias("last_seen"),
-        F.lit(1).alias("messages"),
+        from_epoch_micros(F.col("first")).alias("first_seen"),
+        from_epoch_micros(F.col("last")).alias("last_seen"),
+        F.expr("step * messages AS messages"),
     )
-    longest_silence = F.make_dt_interval(secs=F.lit(max_silence.total_seconds()))
-    in_order = Window.partitionBy(*POINT).orderBy("first_seen")
-    heard_until = F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-
-    def store(batch: DataFrame, label: str) -> None:
-        with cached(_joined_spans(batch, "period")) as spans:
-            numbered = (
-                table.read()
-                .join(spans, list(POINT), "semi")
-                .unionByName(spans)
-                .withColumn("after_silence", F.col("first_seen") - heard_until > longest_silence)
-                .withColumn("session", F.count_if("after_silence").over(in_order))
-            )
-            table.upsert(_joined_spans(numbered, "session"), label)
-
-    return StreamJob(each_batch_once(instants, folder, table, store, "append"), table)
+    return StreamJob(each_batch_once(movements, folder, table), table)
