@@ -17,7 +17,8 @@ def _with_group_figures(members: DataFrame, *figures: Column) -> DataFrame:
     """Each hotel_id with aggregates over its ``component``. Not a window, since one group may be huge."""
     stored = materialize(members)
     groups = stored.groupBy("component").agg(*figures)
-    return lookup_join(stored.select("hotel_id", "component"), groups, ["component"]).drop("component")
+    joined = lookup_join(stored.select("hotel_id", "component"), groups, ["component"], scatter_by=["hotel_id"])
+    return joined.drop("component")
 
 
 def duplicate_groups(hotels: DataFrame) -> DataFrame:

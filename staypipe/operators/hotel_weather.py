@@ -49,7 +49,11 @@ def local_weather(directory: DataFrame, weather: DataFrame) -> DataFrame:
 
     Columns: geohash, reading_date, precision, points (the readings averaged) and avg_tmpr_c.
     """
-    daily = daily_readings(near_hotels(weather, directory))
+    return closest_weather(directory, daily_readings(near_hotels(weather, directory)))
+
+
+def closest_weather(directory: DataFrame, daily: DataFrame) -> DataFrame:
+    """``local_weather`` from readings that are already one per point and day, with their geohash_weather."""
     precision = F.length("cell")
     return (
         _by_cell_and_day(daily, F.avg("avg_tmpr_c").alias("avg_tmpr_c"))
@@ -65,7 +69,7 @@ def local_weather(directory: DataFrame, weather: DataFrame) -> DataFrame:
 
 def hotel_days(directory: DataFrame, local: DataFrame) -> DataFrame:
     """``local_weather`` for each located hotel."""
-    return lookup_join(located_hotels(directory), local, ["geohash"], "inner").drop("geohash")
+    return lookup_join(located_hotels(directory), local, ["geohash"], "inner", scatter_by=["hotel_id"]).drop("geohash")
 
 
 def weather_coverage(directory: DataFrame, weather: DataFrame) -> DataFrame:
@@ -88,13 +92,24 @@ def weather_coverage(directory: DataFrame, weather: DataFrame) -> DataFrame:
         .groupBy("geohash")
         .agg(*(count.alias(name) for name, count in counts.items()), F.max(F.length("cell")).alias("best"))
     )
-    return lookup_join(directory.select("hotel_id", "geohash"), covered, ["geohash"]).select(
+    return lookup_join(directory.select("hotel_id", "geohash"), covered, ["geohash"], scatter_by=["hotel_id"]).select(
         "hotel_id",
         *(F.coalesce(name, F.lit(0)).alias(name) for name in counts),
         F.col("best").alias("best_precision"),
     )
 
 
+def _with_local(bookings: DataFrame, directory: DataFrame, local: DataFrame, time: str) -> DataFrame:
+    """Each booking with the row of ``local`` for its hotel's geohash and its ``time``, if there is one.
+
+    The second join learns its hot keys from bookings counted per hotel and time, so the first runs only once.
+    """
+    hotels, spreading = located_hotels(directory), {"scatter_by": ["booking_id"]}
+    counted = bookings.groupBy("hotel_id", time).count().join(hotels, "hotel_id")
+    placed = lookup_join(bookings, hotels, ["hotel_id"], **spreading)
+    return lookup_join(placed, local, ["geohash", time], skewed_like=counted, weight="count", **spreading)
+
+
 def weather_at_check_in(
     bookings: DataFrame, directory: DataFrame, local: DataFrame, max_age_days: int = 7
 ) -> DataFrame:
@@ -107,8 +122,7 @@ def weather_at_check_in(
     carried = with_each_day(local.withColumn("last_use", last_use), "check_in", "reading_date", "last_use")
     known = carried.select("geohash", "check_in", "reading_date", "precision", "avg_tmpr_c")
     dated = with_check_in(bookings).selectExpr("id AS booking_id", "hotel_id", "check_in")
-    placed = lookup_join(dated, located_hotels(directory), ["hotel_id"])
-    return lookup_join(placed, known, ["geohash", "check_in"]).drop("geohash")
+    return _with_local(dated, directory, known, "check_in").drop("geohash")
 
 
 def weather_during_stays(bookings: DataFrame, directory: DataFrame, local: DataFrame) -> DataFrame:
@@ -138,9 +152,8 @@ def weather_during_stays(bookings: DataFrame, directory: DataFrame, local: DataF
         )
     )
     stays = plausible_stays(bookings).selectExpr("id AS booking_id", "hotel_id", "check_in", "stay_duration")
-    placed = lookup_join(stays, located_hotels(directory), ["hotel_id"])
     return (
-        lookup_join(placed.withColumn("block", F.expr(block("check_in"))), blocks, ["geohash", "block"])
+        _with_local(stays.withColumn("block", F.expr(block("check_in"))), directory, blocks, "block")
         .withColumn("skipped", listed_before("check_in"))
         .withColumn("nights", listed_before("date_add(check_in, stay_duration)") - F.col("skipped"))
         .withColumn("degrees", F.expr("slice(listed, skipped + 1, nights)"))
@@ -164,7 +177,7 @@ def demand_by_temperature(
 
     hotels = located.groupBy(*place).agg(F.count("*").alias("hotels"))
     days = banded.groupBy("geohash", "band_low_c").agg(F.count("*").alias("days"))
-    supply = lookup_join(hotels, days, ["geohash"], "inner", skewed_like=located).withColumn(
+    supply = lookup_join(hotels, days, ["geohash"], "inner", skewed_like=located, scatter_by=place).withColumn(
         "hotel_days", F.col("hotels") * F.col("days")
     )
 

@@ -124,7 +124,7 @@ def unresolved_addresses(hotels: DataFrame, gazetteer: DataFrame, bookings: Data
     missing = unknown_addresses(hotels, gazetteer).groupBy("id", *ADDRESS_COLUMNS).agg(F.count("*").alias("records"))
     booked = bookings.groupBy(F.col("hotel_id").alias("id")).agg(F.count("*").alias("bookings"))
     return (
-        lookup_join(missing, booked, ["id"], skewed_like=hotels.where(lacks_coordinates()))
+        lookup_join(missing, booked, ["id"], skewed_like=hotels.where(lacks_coordinates()), scatter_by=ADDRESS_COLUMNS)
         .groupBy(*ADDRESS_COLUMNS)
         .agg(F.sum("records").alias("hotel_rows"), sum_or_zero("bookings").alias("booking_count"))
     )

@@ -17,6 +17,7 @@ from staypipe.session import shuffle_partitions
 _BUCKETS_PER_TASK = 16
 _PIECES_PER_TASK = 8
 _MERGE_GROUPS = 256
+_SMALLEST_BLOCK_ROWS = 128
 
 # The least input that is worth a task of costly work, and the size up to which a Parquet file may be one piece.
 _SMALLEST_PIECE_BYTES = 256 * 2**10
@@ -30,7 +31,7 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def _is_small(rows: DataFrame) -> bool:
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return not rows.isStreaming and estimated_bytes(rows) <= limit
+    return estimated_bytes(rows) <= limit
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -45,20 +46,13 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(pieces) if size < cores * _ROW_GROUP_BYTES and len(rows.inputFiles()) < pieces else rows
 
 
-def _scatter(columns: Sequence[str]) -> Column:
-    """A hash that parts all rows except those that agree in ``columns`` and also lie in one partition."""
-    return F.xxhash64(F.spark_partition_id(), *columns)
-
-
 def _dealt(rows: DataFrame, name: str, piles: Column) -> DataFrame:
     """Add ``name``, a number below ``piles`` that scatters rows evenly, exact copies included.
 
     It comes from a row's place in its sorted partition. Unlike a random number, that does not depend on the
     order in which rows arrive, so a task that is run again after a failure sends every row where it went
-    before. Streams cannot be sorted, so there the copies within one partition of one batch stay together.
+    before.
     """
-    if rows.isStreaming:
-        return rows.withColumn(name, F.pmod(_scatter(rows.columns), piles))
     place = F.monotonically_increasing_id()
     return rows.sortWithinPartitions(*rows.columns).withColumn(name, F.pmod(F.xxhash64(place), piles))
 
@@ -110,7 +104,7 @@ def lookup_join(
     nothing, so its rows are not counted and go to any task.
 
     ``skewed_like`` has the key columns of ``rows``, spread alike, and is measured in its place. Give it when
-    ``rows`` is a stream or costly to compute. If it is already counted by key, ``weight`` names the count.
+    ``rows`` is costly to compute. If it is already counted by key, ``weight`` names the count.
 
     ``scatter_by`` names columns that tell the rows of one key apart, and makes the salt their hash. Without
     it, exact copies must be expected: the hot rows alone are read once more, and sorted to be dealt out.
@@ -123,7 +117,7 @@ def lookup_join(
         return rows.join(lookup, list(keys), how).select(*rows.columns, *added)
 
     has_key = F.expr(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
-    bucket, scatter = _bucket(rows, keys), _scatter(scatter_by or rows.columns)
+    bucket, scatter = _bucket(rows, keys), F.xxhash64(F.spark_partition_id(), *(scatter_by or rows.columns))
     hot = _hot_buckets(measured.where(has_key), bucket, weight)
     is_hot, pieces = bucket == F.col("_bucket"), F.coalesce("_pieces", F.lit(1))
 
@@ -133,7 +127,7 @@ def lookup_join(
     def salted(part: DataFrame, salt: Column) -> DataFrame:
         return part.select(*rows.columns, F.when(has_key, salt).otherwise(scatter).alias("_salt"))
 
-    if hot is None or scatter_by or rows.isStreaming:
+    if hot is None or scatter_by:
         scattered = salted(with_pieces(rows), F.when(pieces > 1, F.pmod(scatter, pieces)).otherwise(0))
     else:
         dealt = _dealt(rows.join(hot, is_hot), "_salt", pieces).select(*rows.columns, "_salt")
@@ -142,51 +136,41 @@ def lookup_join(
     return scattered.join(copied, [*keys, "_salt"], how).select(*rows.columns, *added)
 
 
-def plan_tiles(area_sizes: DataFrame, block_rows: int) -> DataFrame:
-    """From (area, left_rows, right_rows), the number of blocks that each side of an area is cut into."""
-    most = shuffle_partitions(area_sizes.sparkSession) * _PIECES_PER_TASK
-    blocks = (
-        f"least(greatest(ceil({side}_rows / {block_rows}), 1), {most}) AS _{side}_blocks" for side in ("left", "right")
-    )
-    return area_sizes.selectExpr("area", *blocks)
-
+def _plan_tiles(left: DataFrame, right: DataFrame) -> DataFrame:
+    """For each area that both sides have, the number of blocks that each side of it is cut into.
 
-def _shared_area_sizes(left: DataFrame, right: DataFrame) -> DataFrame:
-    return (
-        left.selectExpr("area", "true AS is_left")
-        .union(right.selectExpr("area", "false"))
-        .groupBy("area")
-        .agg(F.expr("count_if(is_left) AS left_rows"), F.expr("count_if(NOT is_left) AS right_rows"))
-        .where("left_rows > 0 AND right_rows > 0")
-    )
+    Blocks are as large as still gives every task several tiles, so rows are copied no more than balance needs.
+    """
+    sides = left.selectExpr("area", "true AS is_left").union(right.selectExpr("area", "false"))
+    counts = sides.groupBy("area").agg(F.expr("count_if(is_left) AS lefts"), F.expr("count_if(NOT is_left) AS rights"))
+    # One row per area, so at most 32 ** 3 of them.
+    areas = counts.where("lefts > 0 AND rights > 0").collect()
+    wanted = shuffle_partitions(left.sparkSession) * _PIECES_PER_TASK
+    block_rows = max(_SMALLEST_BLOCK_ROWS, math.isqrt(sum(lefts * rights for _, lefts, rights in areas) // wanted))
+    tiles = [(area, *(min(wanted, math.ceil(size / block_rows)) for size in sizes)) for area, *sizes in areas]
+    return F.broadcast(small_frame(left.sparkSession, tiles, "area string, _left_blocks bigint, _right_blocks bigint"))
 
 
 def _in_tiles(rows: DataFrame, tiles: DataFrame, side: str, other: str) -> DataFrame:
     """Put each row in one block of its own side, and copy it for every block of the other side."""
-    # One row per area, so at most 32 ** 3 of them.
-    placed = _dealt(rows.join(F.broadcast(tiles), "area"), f"_{side}_block", F.col(f"_{side}_blocks"))
+    placed = _dealt(rows.join(tiles, "area"), f"_{side}_block", F.col(f"_{side}_blocks"))
     others = F.explode(F.sequence(F.lit(0), F.col(f"_{other}_blocks") - 1))
     return placed.select(*rows.columns, f"_{side}_block", others.alias(f"_{other}_block"))
 
 
-def area_join(
-    left: DataFrame, right: DataFrame, *, also_on: Sequence[str] = (), tiles: DataFrame | None = None
-) -> DataFrame:
-    """Inner many-to-many join on the geohash ``area`` column, and on the columns ``also_on``.
+def area_join(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Inner many-to-many join on the geohash ``area`` column. Both inputs are read twice, first to size the areas.
 
     Both sides of a crowded area are cut into blocks, and each pair of blocks, a tile, is a join key of its
     own, so the area's output is spread over the cluster. Rows of areas that the other side lacks are dropped
-    before the shuffle. Streams cannot be counted, so they bring their ``tiles`` from ``plan_tiles``.
+    before the shuffle.
     """
-    if tiles is None:
-        tiles = plan_tiles(_shared_area_sizes(left, right), block_rows=128)
-    keys = ["area", *also_on, "_left_block", "_right_block"]
-    left, right = _in_tiles(left, tiles, "left", "right"), _in_tiles(right, tiles, "right", "left")
-    if not left.isStreaming:
-        # A fixed task count, or Spark would merge partitions whose input is small and whose output is not.
-        tasks = shuffle_partitions(left.sparkSession)
-        left, right = left.repartition(tasks, *keys), right.repartition(tasks, *keys).hint("merge")
-    return left.join(right, keys).drop("_left_block", "_right_block")
+    tiles, keys = _plan_tiles(left, right), ["area", "_left_block", "_right_block"]
+    # A fixed task count, or Spark would merge partitions whose input is small and whose output is not.
+    tasks = shuffle_partitions(left.sparkSession)
+    lefts = _in_tiles(left, tiles, "left", "right").repartition(tasks, *keys)
+    rights = _in_tiles(right, tiles, "right", "left").repartition(tasks, *keys)
+    return lefts.join(rights.hint("merge"), keys).drop("_left_block", "_right_block")
 
 
 def merge_group() -> Column:

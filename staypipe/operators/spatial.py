@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from staypipe.functions.geo import EARTH_RADIUS_KM, arc_km, distance_km
 from staypipe.operators.components import with_components
 from staypipe.operators.skew import lookup_join
-from staypipe.scratch import materialize
+from staypipe.scratch import Store, materialize, workspace
 
 _AXES = ("x", "y", "z")
 _SPLIT = 4
@@ -85,7 +85,7 @@ def _in_cubes_around(rows: DataFrame, node: str, reach_km: float, side: float) -
     return copies.select(*rows.columns, F.struct(*_AXES).alias("cube"))
 
 
-def _levels(points: DataFrame, side: float) -> Iterator[DataFrame]:
+def _levels(points: DataFrame, side: float, store: Store) -> Iterator[DataFrame]:
     """For cubes of ``side``, and then of each smaller size: (cube, child), the nodes that a cube opens into."""
     while True:
         placed = points.withColumn("cube", _cube(side))
@@ -99,7 +99,7 @@ def _levels(points: DataFrame, side: float) -> Iterator[DataFrame]:
             .drop("cube")
         )
         yield sized.where(F.col("count") <= _FEW_POINTS).select("cube", _point_node().alias("child")).union(parts)
-        points = materialize(crowded.select(*points.columns))
+        points = store(crowded.select(*points.columns))
 
 
 def nearest_points(places: DataFrame, points: DataFrame, within_km: float, tie_km: float = 1e-6) -> DataFrame:
@@ -108,15 +108,20 @@ def nearest_points(places: DataFrame, points: DataFrame, within_km: float, tie_k
     Returns place_id with the point's lat, lng and distance_km; a place without such a point has no row.
     Points less than ``tie_km`` farther than the nearest are tied, and the lowest lat, then lng, wins.
     """
+    with workspace(places.sparkSession) as store:
+        return materialize(_search(places, points, within_km, tie_km, store))
+
+
+def _search(places: DataFrame, points: DataFrame, within_km: float, tie_km: float, store: Store) -> DataFrame:
     side = 2 * within_km
     per_place = Window.partitionBy("place_id")
     sites = _in_space(places).select("place_id", _point_node().alias("site"), F.lit(within_km).alias("reach"))
     to_open = _in_cubes_around(sites, "site", within_km, side)
     found = []
-    for children in _levels(materialize(_in_space(points)), side):
+    for children in _levels(store(_in_space(points)), side, store):
         in_reach = _lower_bound_km("site", "child") <= F.col("reach")
-        candidates = materialize(
-            lookup_join(to_open, children, ["cube"], "inner")
+        candidates = store(
+            lookup_join(to_open, children, ["cube"], "inner", scatter_by=["place_id"])
             .where(in_reach)
             .withColumn("distance_km", _sample_km("site", "child"))
             .withColumn("reach", F.least("reach", F.min("distance_km").over(per_place) + tie_km))
@@ -139,12 +144,13 @@ def nearest_points(places: DataFrame, points: DataFrame, within_km: float, tie_k
 
 def _opened(pairs: DataFrame, node: str, children: DataFrame, within_km: float) -> DataFrame:
     """``pairs`` with one side's cubes replaced by their children, less the pairs that are too far apart."""
-    joined = lookup_join(pairs.withColumn("cube", F.col(f"{node}.cube")), children, ["cube"])
+    placed = pairs.withColumn("cube", F.col(f"{node}.cube"))
+    joined = lookup_join(placed, children, ["cube"], scatter_by=pairs.columns)
     opened = joined.withColumn(node, F.coalesce("child", node)).select(*pairs.columns)
     return opened.where(_lower_bound_km("one", "other") <= within_km)
 
 
-def _linked_cubes(cubes: DataFrame, points: DataFrame, side: float, within_km: float) -> DataFrame:
+def _linked_cubes(cubes: DataFrame, points: DataFrame, side: float, within_km: float, store: Store) -> DataFrame:
     """The pairs of (label, node) ``cubes`` that hold two points at most ``within_km`` apart."""
     # Cubes meet their neighbours in blocks of 64, so the number of candidates per cube has a fixed bound.
     block = side * _SPLIT
@@ -155,9 +161,9 @@ def _linked_cubes(cubes: DataFrame, points: DataFrame, side: float, within_km: f
 
     linked = F.bool_or(_sample_km("one", "other") <= within_km).over(Window.partitionBy("first", "second"))
     can_open = F.col("one.cube").isNotNull() | F.col("other.cube").isNotNull()
-    levels, links = _levels(points, side), []
+    levels, links = _levels(points, side, store), []
     while True:
-        judged = materialize(pairs.withColumn("linked", linked))
+        judged = store(pairs.withColumn("linked", linked))
         links.append(judged.where("linked").select("first", "second"))
         undecided = judged.where(~F.col("linked") & can_open).drop("linked")
         if undecided.isEmpty():
@@ -177,6 +183,7 @@ def with_clusters(places: DataFrame, within_km: float) -> DataFrame:
     points = _in_space(places)
     placed = points.withColumn("cube", _cube(side))
     cubes = materialize(placed.groupBy("cube").agg(F.min("place_id").alias("label"), _cube_node().alias("node")))
-    links = _linked_cubes(cubes.select("label", "node"), points.drop("place_id"), side, within_km)
-    connected = with_components(cubes.select("cube", "label"), "label", links)
-    return lookup_join(placed, connected, ["cube"], "inner").select("place_id", "component")
+    with workspace(places.sparkSession) as store:
+        links = _linked_cubes(cubes.select("label", "node"), points.drop("place_id"), side, within_km, store)
+        connected = with_components(cubes.select("cube", "label"), "label", links)
+    return lookup_join(placed, connected, ["cube"], "inner", scatter_by=["place_id"]).select("place_id", "component")

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from staypipe.operators.skew import lookup_join
 from staypipe.plans import bookings, loads, stays, weather
 from tests.comparison import plan_of
 
@@ -38,3 +39,37 @@ def test_shuffles(spark, awkward_dir, query, expected):
 @pytest.mark.parametrize("query", [stays.warm_stay_report, stays.stay_weather, stays.checkin_latest_weather])
 def test_weather_is_matched_by_equi_joins_inside_the_jvm(spark, as_if_large, awkward_dir, query):
     assert not re.search("CartesianProduct|NestedLoop|EvalPython", plan_of(query(spark, awkward_dir)))
+
+
+@pytest.fixture
+def collected_plans(spark, monkeypatch) -> list[str]:
+    """The plans of all that is collected while a query is being built."""
+    kind, plans = type(spark.range(0)), []
+    collect = kind.collect
+    monkeypatch.setattr(kind, "collect", lambda rows: plans.append(plan_of(rows)) or collect(rows))
+    return plans
+
+
+@pytest.mark.parametrize("query", [stays.stay_weather, stays.checkin_latest_weather])
+def test_bookings_are_joined_to_their_hotels_once(spark, as_if_large, awkward_dir, collected_plans, query):
+    assert "_salt" in plan_of(query(spark, awkward_dir))
+    assert not [plan for plan in collected_plans if "bookings.parquet" in plan and "_salt" in plan]
+
+
+@pytest.mark.parametrize("query", [stays.hotel_weather_match, stays.warm_stay_report])
+def test_the_archive_is_read_only_to_store_what_is_near_a_hotel(spark, awkward_dir, collected_plans, query):
+    final = plan_of(query(spark, awkward_dir))
+    assert not [plan for plan in (*collected_plans, final) if "weather.parquet" in plan]
+
+
+def test_a_lookup_sorts_only_the_rows_of_hot_keys(spark, as_if_large, configure):
+    configure("spark.sql.shuffle.partitions", "8")
+    lookup = spark.range(3000).selectExpr("id AS key")
+
+    def wide_sorts(crowded_key: str) -> list[str]:
+        rows = spark.range(6000).selectExpr(f"if(id % 2 = 0, {crowded_key}, id) AS key", "string(id) AS note")
+        plan = lookup_join(rows, lookup, ["key"])._jdf.queryExecution().optimizedPlan().toString()
+        return re.findall(r"Sort \[[^\]]*note.*?Join (\w+)", plan, re.DOTALL)
+
+    assert wide_sorts("NULL") == []
+    assert wide_sorts("7") == ["Inner"]

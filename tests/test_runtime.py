@@ -2,11 +2,13 @@
 
 import threading
 import time
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from staypipe.concurrency import side_by_side
-from staypipe.scratch import materialize
+from staypipe.scratch import materialize, workspace
 
 
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):
@@ -16,6 +18,15 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert all(shared.removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_a_workspace_gives_its_steps_back_and_leaves_the_result(spark):
+    with workspace(spark) as store:
+        step = store(spark.range(3))
+        files, result = step.inputFiles(), materialize(step)
+    assert files
+    assert not any(Path(urlparse(file).path).exists() for file in files)
+    assert result.count() == 3
+
+
 def test_actions_overlap_and_keep_their_order(spark):
     both_running = threading.Barrier(2, timeout=30)
 
