@@ -10,24 +10,27 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staypipe.jobs import bookings as booking_jobs
 from staypipe.jobs.bookings import FollowNewestRow, FollowRunStart, IncrementalLoad, keyless_quarantine, stage_bookings
-from staypipe.jobs.hotels import HOTEL_TABLE, REJECTED_LINES, extend_gazetteer, load_deliveries, load_hotels
+from staypipe.jobs.hotels import take_in_deliveries, take_in_hotels
 from staypipe.jobs.lakehouse import LakehouseRun
+from staypipe.jobs.refresh import refresh_lakehouse
 from staypipe.jobs.weather import daily_store, load_daily_store, publish_weather, refresh_daily_store
 from staypipe.operators.hotels import build_directory
 from staypipe.operators.sampling import sample_rows
 from staypipe.plans.catalog import named_queries
-from staypipe.plans.lakehouse import sql_over_named_views
+from staypipe.plans.lakehouse import everything_in, sql_over_named_views
 from staypipe.schemas import BOOKING_CHANGES, BOOKING_KEY
 from staypipe.scratch import materialize
 from staypipe.session import build_session
 from staypipe.sources.control import ControlTable, UnregisteredSource
 from staypipe.sources.dataset import Dataset
-from staypipe.sources.files import RECORD_FORMATS, read_hotel_csv, read_lines, read_records, stream_records
-from staypipe.sources.geocoder import ANSWERS, HttpGeocoder
+from staypipe.sources.files import RECORD_FORMATS, Files, read_hotel_csv, read_lines, read_records, stream_records
+from staypipe.sources.geocoder import Geocoder, HttpGeocoder
 from staypipe.sources.jdbc import Database
-from staypipe.sources.table import KeyedTable, Table
-from staypipe.sources.topic import FolderTopic, KafkaTopic, Topic
+from staypipe.sources.lakehouse import Lakehouse
+from staypipe.sources.table import KeyedTable, Quarantine, Table
+from staypipe.sources.topic import KafkaTopic, Topic
 from staypipe.streaming import bookings as booking_streams
 from staypipe.streaming import weather as weather_streams
 from staypipe.streaming.batches import StreamJob
@@ -56,31 +59,50 @@ def _deliver(rows: DataFrame, args: Arguments) -> None:
 
 
 def _control(spark: SparkSession, args: Arguments) -> ControlTable:
-    return ControlTable(spark, f"{args.root}/load_control")
+    return Lakehouse(spark, args.root).control
 
 
-def _hotel_table(spark: SparkSession, args: Arguments) -> Table:
-    return Table(spark, f"{args.root}/hotels", HOTEL_TABLE)
+def _topic(spark: SparkSession, args: Arguments) -> Topic:
+    return KafkaTopic(spark, **args.kafka) if args.kafka else Lakehouse(spark, args.root).topic
 
 
-def _topic(spark: SparkSession, args: Arguments) -> Topic:
-    return KafkaTopic(spark, **args.kafka) if args.kafka else FolderTopic(spark, f"{args.root}/weather_topic")
+def _geocoder(args: Arguments) -> Geocoder | None:
+    return HttpGeocoder(**args.geocoder) if args.geocoder else None
+
+
+def _inputs(spark: SparkSession, args: Arguments) -> Dataset:
+    return Dataset(
+        spark,
+        args.data,
+        booking_files=args.bookings and Files(args.bookings, args.bookings_format),
+        hotel_files=args.hotels and Files(args.hotels, args.hotels_format),
+        weather_files=args.weather and Files(args.weather, args.weather_format),
+    )
 
 
 def query(spark: SparkSession, args: Arguments) -> None:
-    """Run a named query on a dataset."""
-    _deliver(named_queries()[args.name](spark, args.data), args)
+    """Run a named query on a dataset, or a report on the stored tables under a root."""
+    _deliver(named_queries()[args.name](spark, args.data or args.root), args)
 
 
 def sql(spark: SparkSession, args: Arguments) -> None:
-    """Run SQL on the views raw_hotels, clean_hotels, booking_extract, warehouse and watermarks."""
-    _deliver(sql_over_named_views(spark, args.data, args.statement), args)
+    """Run SQL on the views of a dataset, or on those of the stored tables under a root. SHOW VIEWS lists them."""
+    _deliver(sql_over_named_views(spark, args.data or args.root, args.statement), args)
 
 
 def run(spark: SparkSession, args: Arguments) -> None:
     """Run all loads and reports. To resume after a stop, give the same run start again."""
     database = Database(spark, **args.database) if args.database else None
-    LakehouseRun(Dataset(spark, args.data), args.root, args.run_start, database, _topic(spark, args)).run().show()
+    connections = {"database": database, "broker": _topic(spark, args), "geocoder": _geocoder(args)}
+    whole = LakehouseRun(_inputs(spark, args), args.root, args.run_start, keep_pairs=args.keep_pairs, **connections)
+    whole.run().show()
+
+
+def refresh(spark: SparkSession, args: Arguments) -> None:
+    """Take in what is new, and keep the stored matches and the warehouse's stay rows current."""
+    store, data = Lakehouse(spark, args.root), _inputs(spark, args)
+    store.start_from(data.booking_warehouse, data.load_control)
+    print(refresh_lakehouse(store, everything_in(data), args.run_start, _geocoder(args)))
 
 
 def register(spark: SparkSession, args: Arguments) -> None:
@@ -108,20 +130,25 @@ def upsert(spark: SparkSession, args: Arguments) -> None:
     load.run_and_count(staged, args.run_start)
 
 
+def resync(spark: SparkSession, args: Arguments) -> None:
+    """Make the warehouse agree, below a source's watermark, with staged files that hold the whole of that source."""
+    staged = Table(spark, f"{args.root}/booking_staging").read()
+    target = KeyedTable(spark, f"{args.root}/booking_warehouse", staged.schema, keys=BOOKING_KEY)
+    pending_from = FollowRunStart().lower_bound(_control(spark, args).watermark(args.source))
+    removed = Quarantine(spark, f"{args.root}/removed_bookings")
+    booking_jobs.resync(staged, target, removed, pending_from).groupBy("action").count().show()
+
+
 def hotels(spark: SparkSession, args: Arguments) -> None:
-    """Clean well-formed hotel CSV files and append them to the hotel table."""
-    raw, places = read_hotel_csv(spark, args.files), read_records(spark, args.gazetteer)
-    if args.geocoder:
-        answers = Table(spark, f"{args.root}/geocoder_answers", ANSWERS)
-        places = extend_gazetteer(raw, places, answers, HttpGeocoder(**args.geocoder))
-    table, unresolved = _hotel_table(spark, args), Table(spark, f"{args.root}/unresolved_hotels")
-    load_hotels(raw, places, table, unresolved, label=" ".join(sorted(raw.inputFiles())))
+    """Clean the well-formed hotel CSV files that are not loaded yet, and append them to the hotel table."""
+    files, places = read_hotel_csv(spark, args.files), read_records(spark, args.gazetteer)
+    take_in_hotels(Lakehouse(spark, args.root), files, places, _geocoder(args))
 
 
 def deliveries(spark: SparkSession, args: Arguments) -> None:
     """Append the hotel CSV files that are not loaded yet, setting broken lines aside."""
-    table, rejected = _hotel_table(spark, args), Table(spark, f"{args.root}/rejected_lines", REJECTED_LINES)
-    load_deliveries(read_lines(spark, args.files), read_records(spark, args.gazetteer), table, rejected)
+    lines, places = read_lines(spark, args.files), read_records(spark, args.gazetteer)
+    take_in_deliveries(Lakehouse(spark, args.root), lines, places, _geocoder(args))
 
 
 def publish(spark: SparkSession, args: Arguments) -> None:
@@ -153,7 +180,7 @@ def stream_weather(spark: SparkSession, args: Arguments) -> None:
 
 def stream_matches(spark: SparkSession, args: Arguments) -> None:
     """Match the topic's messages to the hotels that the hotel table holds when the stream starts."""
-    directory = materialize(build_directory(_hotel_table(spark, args).read()))
+    directory = materialize(build_directory(Lakehouse(spark, args.root).hotels.read()))
     messages = _topic(spark, args).stream()
     _follow(weather_streams.match_hotels(messages, directory, f"{args.root}/streams/matches"), args)
 
@@ -185,6 +212,13 @@ def _options() -> dict[str, dict]:
         "--gazetteer": {"required": True, "help": "Parquet files of known places"},
         "--output": {"help": "a new folder for the result as Parquet; without it, rows are printed"},
         "--rows": {"type": int, "default": 20, "help": "how many rows to print"},
+        "--bookings": {"help": "booking files to take in place of the dataset's"},
+        "--bookings-format": {"choices": RECORD_FORMATS, "default": "avro"},
+        "--hotels": {"help": "hotel files to take in place of the dataset's"},
+        "--hotels-format": {"choices": ["csv", *RECORD_FORMATS], "default": "csv"},
+        "--weather": {"help": "weather files or folders to take in place of the dataset's"},
+        "--weather-format": {"choices": RECORD_FORMATS, "default": "parquet"},
+        "--keep-pairs": {"action": "store_true", "help": "store the matches and stay rows, and not just count them"},
         "--format": {"choices": RECORD_FORMATS, "default": "parquet"},
         "--run-start": {"type": datetime.fromisoformat, "default": datetime.now(UTC), "help": "UTC; by default now"},
         "--lookback-days": {"type": float, "help": "follow the newest row, and read this far back for late ones"},
@@ -210,14 +244,19 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     commands.add_parser("list", help="Show the named queries.").set_defaults(action=None)
-    add(query, "name", "--data", "--output", "--rows")
-    add(sql, "statement", "--data", "--output", "--rows")
-    add(run, "--data", "--root", "--run-start", "--database", "--kafka")
+    for command in (add(query, "name", "--output", "--rows"), add(sql, "statement", "--output", "--rows")):
+        location = command.add_mutually_exclusive_group(required=True)
+        for argument in ("--data", "--root"):
+            location.add_argument(argument, help=options[argument]["help"])
+    delivered = [f"--{name}{end}" for name in ("bookings", "hotels", "weather") for end in ("", "-format")]
+    add(run, "--data", "--root", "--run-start", *delivered, "--geocoder", "--keep-pairs", "--database", "--kafka")
+    add(refresh, "--data", "--root", "--run-start", *delivered, "--geocoder")
     add(register, "sources", "--root")
     add(stage, "files", "--root", "--format")
     add(upsert, "source", "--root", "--run-start", "--lookback-days")
+    add(resync, "source", "--root")
     add(hotels, "files", "--root", "--gazetteer", "--geocoder")
-    add(deliveries, "files", "--root", "--gazetteer")
+    add(deliveries, "files", "--root", "--gazetteer", "--geocoder")
     add(publish, "files", "--root", "--fraction", "--seed", "--kafka")
     add(store_weather, "files", "--root")
     add(refresh_weather, "source", "--root", "--kafka")

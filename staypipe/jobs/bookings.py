@@ -15,12 +15,20 @@ from staypipe.concurrency import side_by_side
 from staypipe.functions.dates import as_utc, timestamp_literal
 from staypipe.operators.bookings import monthly_count_changes, monthly_counts
 from staypipe.operators.idle import split_validated, validate_bookings
-from staypipe.operators.upsert import changed_since, newest_versions, replaced_rows, split_keyed, upsert_effects
+from staypipe.operators.skew import lookup_join
+from staypipe.operators.upsert import (
+    changed_since,
+    drifted_keys,
+    newest_versions,
+    replaced_rows,
+    split_keyed,
+    upsert_effects,
+)
 from staypipe.schemas import BOOKING_KEY, BOOKINGS
 from staypipe.scratch import materialize, small_frame
 from staypipe.sources.control import ControlTable
 from staypipe.sources.jdbc import DatabaseTable, DatabaseTarget, RowCountMismatch
-from staypipe.sources.table import KeyedTable, Table
+from staypipe.sources.table import KeyedTable, Quarantine, Table
 
 log = logging.getLogger(__name__)
 
@@ -113,7 +121,7 @@ class IncrementalLoad:
     target: KeyedTable | DatabaseTarget
     control: ControlTable
     policy: FollowRunStart | FollowNewestRow = FollowRunStart()
-    quarantine: KeyedTable | None = None
+    quarantine: Quarantine | None = None
 
     def pending(self, source: DataFrame | DatabaseTable) -> DataFrame:
         """The rows of ``source`` that the next run would pull."""
@@ -143,8 +151,12 @@ class IncrementalLoad:
     def catch_up(self, changes: DataFrame) -> list[Run]:
         """Make the nightly runs for a backlog: one at the midnight after each day that has an ``arrived_at``.
 
-        Each run sees only what had arrived by its start. Runs that finished before a stop are skipped.
+        Each run sees only what had arrived by its start. Runs that finished before a stop are skipped. The
+        quarantine gets every arrival with a null key, also one that is undated or too late for any run to extract.
         """
+        if self.quarantine is not None:
+            _, keyless = split_keyed(changes.drop("arrived_at"), self.target.keys)
+            self.quarantine.admit(keyless)
         days = changes.select(F.col("arrived_at").cast("date")).distinct().collect()
         midnights = sorted(datetime.combine(day + timedelta(days=1), time()) for (day,) in days)
         runs = []
@@ -160,7 +172,7 @@ class IncrementalLoad:
             self.target.upsert(rows, label)
             return rows
         keyed, keyless = split_keyed(rows, self.target.keys)
-        side_by_side(rows.sparkSession, lambda: self.target.upsert(keyed), lambda: self.quarantine.upsert(keyless))
+        side_by_side(rows.sparkSession, lambda: self.target.upsert(keyed), lambda: self.quarantine.admit(keyless))
         return keyed
 
     def _label(self, run_start: datetime) -> str:
@@ -179,12 +191,9 @@ def describe_runs(target_before: DataFrame, runs: Sequence[Run]) -> DataFrame:
     return small_frame(target_before.sparkSession, rows, _RUN_REPORT)
 
 
-def keyless_quarantine(spark: SparkSession, path: str, schema: StructType = BOOKINGS) -> KeyedTable:
-    """A table for extracted rows with a null key, in which replays and overlapping runs double nothing.
-
-    A run extracts all source rows of a ``date_time`` or none of them, so that time serves as their key.
-    """
-    return KeyedTable(spark, path, schema, keys=["date_time"])
+def keyless_quarantine(spark: SparkSession, path: str, schema: StructType = BOOKINGS) -> Quarantine:
+    """A table for bookings with a null key, in which replays and overlapping runs double nothing."""
+    return Quarantine(spark, path, schema, compact_after=24)
 
 
 def merge_newest(changes: DataFrame, target: Table, quarantine: Table, label: str) -> None:
@@ -198,6 +207,24 @@ def merge_newest(changes: DataFrame, target: Table, quarantine: Table, label: st
     target.replace(newest_versions(keyed).drop("arrived_at"), label)
 
 
+def resync(source: DataFrame, target: Table, removed: Quarantine, pending_from: datetime) -> DataFrame:
+    """Give each key of the target exactly its source rows, except keys that the next incremental run will load.
+
+    Rows that are deleted or overwritten are first kept in ``removed``. Returns the target's rows afterwards and the
+    deleted ones, each with its ``action``: inserted, corrected, deleted or kept. Without drift nothing is written.
+    """
+    before = target.read()
+    drifted = materialize(drifted_keys(source, before, pending_from))
+    if drifted.isEmpty():
+        return before.withColumn("action", F.lit("kept"))
+    outgoing = materialize(lookup_join(before, drifted, BOOKING_KEY, "inner"))
+    removed.admit(outgoing)
+    kept = lookup_join(before, drifted, BOOKING_KEY, "anti")
+    incoming = lookup_join(source, drifted, BOOKING_KEY, "semi")
+    after = lookup_join(target.replace(kept.unionByName(incoming)), drifted, BOOKING_KEY).fillna({"action": "kept"})
+    return after.unionByName(outgoing.where("action = 'deleted'"))
+
+
 def validated_table(spark: SparkSession, path: str, bookings: StructType = BOOKINGS) -> Table:
     """The table of ``store_validated``, with the folders ``is_valid=true`` and ``is_valid=false``."""
     schema = StructType(list(bookings)).add("idle_days", "integer").add("is_valid", "boolean")

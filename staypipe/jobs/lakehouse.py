@@ -13,20 +13,23 @@ from staypipe.concurrency import side_by_side
 from staypipe.functions.dates import as_utc, timestamp_literal
 from staypipe.functions.numbers import sum_or_zero
 from staypipe.jobs.bookings import IncrementalLoad, stage_bookings, store_validated, validated_table
-from staypipe.jobs.hotels import HOTEL_TABLE, load_hotels
-from staypipe.jobs.weather import ingest_weather, publish_weather
+from staypipe.jobs.hotels import hotels_taken_in, take_in_hotels
+from staypipe.jobs.pairs import refresh_pairs
+from staypipe.jobs.weather import publish_new_files, store_new_readings
 from staypipe.operators.bookings import label_stays
 from staypipe.operators.geography import count_by_place
 from staypipe.operators.idle import split_validated
 from staypipe.operators.matching import preference_counts, readings_per_hotel, top_preference
 from staypipe.operators.weather import is_warm
 from staypipe.schemas import BOOKING_KEY, BOOKINGS
-from staypipe.scratch import small_frame
+from staypipe.scratch import materialize, small_frame
 from staypipe.sources.control import ControlTable
 from staypipe.sources.dataset import BOOKING_SOURCE, Dataset
+from staypipe.sources.geocoder import Geocoder
 from staypipe.sources.jdbc import Database, DatabaseTable, DatabaseTarget
+from staypipe.sources.lakehouse import Lakehouse
 from staypipe.sources.table import KeyedTable, Table
-from staypipe.sources.topic import FolderTopic, Topic
+from staypipe.sources.topic import Topic
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +37,6 @@ log = logging.getLogger(__name__)
 Step = Callable[[], dict[str, int]]
 
 _AUDIT = "run_start timestamp_ntz, stage string, row_count bigint"
-_READINGS = "message_id bigint, lat double, lng double, wthr_date string, avg_tmpr_c double, geohash_weather string"
 
 
 @dataclass(frozen=True)
@@ -43,11 +45,13 @@ class LakehouseRun:
 
     The warehouse and the control table start as those of ``inputs``. With a ``database``, staging and
     warehouse are its tables ``booking_staging`` and ``booking_warehouse``, of which the second must exist,
-    and the hotel table is copied to its table ``hotels``. Without a ``broker``, a folder is the topic.
+    and the hotel table is copied to its table ``hotels``, from which the reports read it. Without a ``broker``, a
+    folder is the topic. A ``geocoder`` is asked for the addresses that the gazetteer lacks. With ``keep_pairs`` the
+    matches and stay rows are stored; without it they are only counted.
 
-    A run is known by its ``run_start``. Starting it again skips the finished steps, and every write within a
-    step is labelled with the run, so nothing is appended or published twice. The exception is a ``broker``,
-    which keeps what it got from a run that stopped in the middle of publishing.
+    A run is known by its ``run_start``, and starting it again skips the finished steps. Hotel and weather files
+    are remembered one by one, so no run, stopped or later, appends or publishes any twice. The exception is a
+    ``broker``, which keeps what it got from a run that stopped in the middle of publishing.
     """
 
     inputs: Dataset
@@ -55,6 +59,8 @@ class LakehouseRun:
     run_start: datetime
     database: Database | None = None
     broker: Topic | None = None
+    geocoder: Geocoder | None = None
+    keep_pairs: bool = False
 
     def load(self) -> None:
         """Do the unfinished steps that store bookings, hotels and weather. The flows run side by side."""
@@ -68,9 +74,9 @@ class LakehouseRun:
         audit = reduce(DataFrame.union, (self._audit(step).read() for step in steps))
         return audit.where(F.col("run_start") == timestamp_literal(self.run_start)).drop("run_start")
 
-    def table(self, name: str, schema: str | None = None) -> Table:
-        """One of the plain tables under ``root``, such as ``bookings_by_country`` or ``top_preference``."""
-        return Table(self.inputs.spark, f"{self.root}/{name}", schema)
+    @cached_property
+    def store(self) -> Lakehouse:
+        return Lakehouse(self.inputs.spark, self.root)
 
     @cached_property
     def staging(self) -> Table | DatabaseTable:
@@ -92,7 +98,7 @@ class LakehouseRun:
 
     @cached_property
     def topic(self) -> Topic:
-        return self.broker or FolderTopic(self.inputs.spark, f"{self.root}/weather_topic")
+        return self.broker or self.store.topic
 
     @cached_property
     def validated(self) -> Table:
@@ -107,12 +113,12 @@ class LakehouseRun:
         return [
             [self._stage_bookings, self._upsert_bookings],
             [self._load_hotels],
-            [self._publish_weather, self._ingest_weather],
+            [self._load_weather],
             [self._validate_bookings],
         ]
 
     def _audit(self, step: Step) -> Table:
-        return self.table(f"audit/{step.__name__.lstrip('_')}", _AUDIT)
+        return self.store.table(f"audit/{step.__name__.lstrip('_')}", _AUDIT)
 
     def _do(self, steps: Sequence[Step]) -> None:
         """Do ``steps`` in order. One whose counts are in the audit has finished and is skipped."""
@@ -143,32 +149,29 @@ class LakehouseRun:
         return {"warehouse_after": self.warehouse.count()}
 
     def _load_hotels(self) -> dict[str, int]:
-        hotels, unresolved = self.table("hotels", HOTEL_TABLE), self.table("unresolved_hotels")
-        counts = load_hotels(self.inputs.hotels, self.inputs.gazetteer, hotels, unresolved, self._label)
+        take_in_hotels(self.store, self.inputs.hotels, self.inputs.gazetteer, self.geocoder)
         if self.database:
-            self.database.table("hotels").refill(hotels.read())
-        return dict(zip(("hotels_raw", "hotels_bad", "hotels_good", "hotels_clean"), counts))
-
-    def _publish_weather(self) -> dict[str, int]:
-        publish_weather(self.inputs.weather, self.topic, self._label)
-        return {}
+            self.database.table("hotels").refill(self.store.hotels.read())
+        return dict(zip(("hotels_raw", "hotels_bad", "hotels_good", "hotels_clean"), hotels_taken_in(self.store)))
 
-    def _ingest_weather(self) -> dict[str, int]:
-        readings, count = ingest_weather(self.topic)
-        self.table("weather_readings", _READINGS).replace(readings, self._label)
-        return {"weather_decoded": count}
+    def _load_weather(self) -> dict[str, int]:
+        publish_new_files(self.store, self.inputs.weather, self.topic)
+        store_new_readings(self.topic, self.store.readings)
+        return {"weather_decoded": self.store.readings.count()}
 
     def _validate_bookings(self) -> dict[str, int]:
         valid, invalid = store_validated(self.inputs.bookings, self.validated, self._label)
         return {"bookings_valid": valid.count(), "bookings_invalid": invalid.count()}
 
     def _report(self) -> dict[str, int]:
-        hotels, readings = self.table("hotels", HOTEL_TABLE).read(), self.table("weather_readings", _READINGS).read()
-        valid, _ = split_validated(self.validated.read())
+        hotels = materialize(self.database.table("hotels").read()) if self.database else self.store.hotels.read()
+        readings, (valid, _) = self.store.readings.read(), split_validated(self.validated.read())
+        if self.keep_pairs:
+            refresh_pairs(self.store, valid)
         booked = valid.groupBy("hotel_id").agg(F.count("*").alias("booking_count"))
 
         def deliver(name: str, rows: DataFrame) -> DataFrame:
-            return self.table(name).replace(rows, self._label)
+            return self.store.table(name).replace(rows, self._label)
 
         def deliver_preferences() -> int:
             warm = readings_per_hotel(hotels, readings.where(is_warm()))

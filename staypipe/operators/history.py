@@ -6,7 +6,8 @@ from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staypipe.functions.dates import day_start, epoch_seconds, seconds_between
+from staypipe.functions.dates import day_start, epoch_seconds, month_start, seconds_between
+from staypipe.operators.bookings import plausible_stays
 from staypipe.operators.skew import split_hot_keys
 from staypipe.scratch import materialize
 from staypipe.session import shuffle_partitions
@@ -92,6 +93,30 @@ def version_history(bookings: DataFrame) -> DataFrame:
     return history.union(_versions(_with_periods(materialize(_one_state_per_time(hot))), _in_sequence_by_period))
 
 
+def booking_pace(versions: DataFrame) -> DataFrame:
+    """From a ``version_history``, the nights on the books per hotel and stay month, on each day that changed them.
+
+    A version adds its nights on the day it starts and takes them back on the day it ends. A stay of at most 29
+    nights touches at most two months. The running total is over days, so the calendar bounds its window.
+    """
+    later_months = F.explode(F.array(F.lit(0), F.lit(1)))
+    nights = F.datediff(F.least("check_out", F.add_months("stay_month", 1)), F.greatest("check_in", "stay_month"))
+    movements = "stack(2, date(valid_from), nights, date(valid_to), -nights) AS (as_of, pickup)"
+    so_far = Window.partitionBy("hotel_id", "stay_month").orderBy("as_of")
+    return (
+        plausible_stays(versions.where("hotel_id IS NOT NULL"))
+        .withColumn("later", later_months)
+        .withColumn("stay_month", F.add_months(month_start("check_in"), "later"))
+        .withColumn("nights", nights)
+        .where("nights > 0")
+        .selectExpr("hotel_id", "stay_month", movements)
+        .groupBy("hotel_id", "stay_month", "as_of")
+        .agg(F.sum("pickup").alias("pickup"))
+        .where("as_of IS NOT NULL AND pickup != 0")
+        .withColumn("nights_on_books", F.sum("pickup").over(so_far))
+    )
+
+
 def lateness_by_day(changes: DataFrame, lookback_days: int = 3) -> DataFrame:
     """Per arrival day, the rows that a nightly watermark misses (late), and a lookback too (very late)."""
     made, arrived, midnight = F.col("date_time"), F.col("arrived_at"), day_start("arrived_at")

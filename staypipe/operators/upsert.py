@@ -105,6 +105,25 @@ def one_sided_rows(source: DataFrame, warehouse: DataFrame) -> DataFrame:
     return compared.select(side.alias("side"), *source.columns).where(F.col("side").isNotNull())
 
 
+def drifted_keys(source: DataFrame, target: DataFrame, pending_from: datetime) -> DataFrame:
+    """The complete keys whose rows differ in any value or count, with the ``action`` that would mend the target.
+
+    A key with a source row at or after ``pending_from`` is left out, since an incremental run will load it.
+    """
+    is_pending = (F.col("in_first") > 0) & (F.col("date_time") >= timestamp_literal(pending_from))
+    action = "CASE WHEN sum(in_second) = 0 THEN 'inserted' WHEN sum(in_first) = 0 THEN 'deleted' ELSE 'corrected' END"
+    return (
+        copies_on_each_side(split_keyed(source)[0], split_keyed(target)[0])
+        .groupBy(*BOOKING_KEY)
+        .agg(
+            F.expr(f"{action} AS action"),
+            (F.expr("any(in_first != in_second)") & (F.count_if(is_pending) == 0)).alias("has_drifted"),
+        )
+        .where("has_drifted")
+        .drop("has_drifted")
+    )
+
+
 def describe_changes(target: DataFrame, changes: DataFrame) -> DataFrame:
     """For each complete key among ``changes``, what an upsert would do: its action, new_rows and old_rows.
 
@@ -130,5 +149,5 @@ def describe_changes(target: DataFrame, changes: DataFrame) -> DataFrame:
         .when(F.col("stored"), "moved")
         .otherwise("insert")
     )
-    described = lookup_join(per_key, stored_ids, ["id"], skewed_like=new)
+    described = lookup_join(per_key, stored_ids, ["id"], skewed_like=new, scatter_by=["hotel_id"])
     return described.select(*BOOKING_KEY, action.alias("action"), "new_rows", "old_rows")

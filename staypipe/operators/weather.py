@@ -7,9 +7,10 @@ from staypipe.functions.dates import month_start, strict_date, with_date
 from staypipe.functions.geo import AREA_LENGTH, enclosing_cells, geohash, on_globe
 from staypipe.functions.numbers import finite_or_null, is_finite
 from staypipe.operators.messages import decode_bodies
-from staypipe.operators.skew import spread
+from staypipe.operators.skew import lookup_join, spread
 from staypipe.operators.upsert import copies_on_each_side, greatest_row
 from staypipe.schemas import WEATHER
+from staypipe.scratch import materialize
 
 POINT = ("lat", "lng")
 POINT_DAY = (*POINT, "reading_date")
@@ -117,6 +118,40 @@ def warm_spells(readings: DataFrame) -> DataFrame:
     )
 
 
+def suspect_readings(readings: DataFrame, unit_tolerance_c: float = 0.5, area_tolerance_c: float = 3.0) -> DataFrame:
+    """The ``daily_readings`` that are usable but doubtful, with their area's size and median on that day.
+
+    ``unit_conflict``: a source row's Fahrenheit disagrees with its Celsius. ``misfiled``: a source row was not filed
+    under its own day. ``outlier``: the area has at least three points, and this one is far from their median.
+    """
+
+    def differs(one: Column, tolerance: float) -> Column:
+        return F.round(F.abs(one - F.col("avg_tmpr_c")), 6) > tolerance
+
+    own_day = "year <=> year(reading_date) AND month <=> month(reading_date) AND day <=> day(reading_date)"
+    flags = {
+        "unit_conflict": F.count_if(differs((finite_or_null("avg_tmpr_f") - 32) * 5 / 9, unit_tolerance_c)) > 0,
+        "misfiled": ~F.every(F.expr(own_day)),
+    }
+    daily = materialize(
+        usable_readings(readings)
+        .groupBy(*POINT_DAY, "avg_tmpr_c")
+        .agg(*(flag.alias(name) for name, flag in flags.items()))
+        .groupBy(*POINT_DAY)
+        .agg(F.avg("avg_tmpr_c").alias("avg_tmpr_c"), *(F.bool_or(name).alias(name) for name in flags))
+        .withColumn("area", geohash(*POINT, AREA_LENGTH))
+    )
+    # Spark's median counts each distinct temperature before the shuffle, and thermometers have few.
+    area_day, figures = ["area", "reading_date"], {"area_points": F.count("*"), "area_median_c": F.median("avg_tmpr_c")}
+    areas = daily.groupBy(area_day).agg(*(figure.alias(name) for name, figure in figures.items()))
+    outlier = (F.col("area_points") >= 3) & differs(F.col("area_median_c"), area_tolerance_c)
+    return (
+        lookup_join(daily, areas, area_day, "inner", scatter_by=POINT)
+        .select(*POINT_DAY, "avg_tmpr_c", *figures, *flags, outlier.alias("outlier"))
+        .where("unit_conflict OR misfiled OR outlier")
+    )
+
+
 def temperature_quantiles(readings: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Per area: its readings and their 5th, 50th and 95th percentile, off by ``1 / accuracy`` in rank."""
     measured = readings.where(on_globe("lat", "lng") & is_finite("avg_tmpr_c"))

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from staypipe.jobs.bookings import store_validated, validated_table
-from staypipe.operators import bookings, geography, idle
-from staypipe.operators.history import version_history
+from staypipe.operators import bookings, geography, history, idle
 from staypipe.plans.hotels import cleaned_hotels, directory_of
 from staypipe.scratch import scratch_folder
 from staypipe.sources.dataset import Dataset
@@ -101,7 +100,12 @@ def hotel_vacancy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 def booking_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each booking's versions over the delivered files and the later changes, with their time spans."""
     data = Dataset(spark, data_dir)
-    return version_history(data.bookings.unionByName(data.booking_changes.drop("arrived_at")))
+    return history.version_history(data.bookings.unionByName(data.booking_changes.drop("arrived_at")))
+
+
+def booking_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each hotel's booked nights for a month built up day by day, as known at the time."""
+    return history.booking_pace(booking_version_history(spark, data_dir))
 
 
 def booking_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

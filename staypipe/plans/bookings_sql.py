@@ -155,3 +155,23 @@ WITH marked AS MATERIALIZED (
     FROM bookings
 )
 {_RULE_COUNTS}"""
+
+BOOKING_PACE = f"""
+WITH nights AS (
+    SELECT hotel_id, CAST(valid_from AS DATE) AS first_day, CAST(valid_to AS DATE) AS end_day,
+           {CHECK_IN} + CAST(unnest(range({NIGHTS})) AS INTEGER) AS night
+    FROM ({BOOKING_VERSION_HISTORY}) WHERE hotel_id IS NOT NULL AND {NIGHTS} BETWEEN 1 AND 29
+), held AS MATERIALIZED (
+    SELECT hotel_id, CAST(date_trunc('month', night) AS DATE) AS stay_month, first_day, end_day, count(*) AS n
+    FROM nights GROUP BY ALL
+), days AS (
+    SELECT DISTINCT hotel_id, stay_month, unnest([first_day, end_day]) AS as_of FROM held
+), totals AS (
+    SELECT hotel_id, stay_month, as_of,
+           CAST(sum(if(first_day <= as_of AND (end_day IS NULL OR as_of < end_day), n, 0)) AS BIGINT) AS total
+    FROM days JOIN held USING (hotel_id, stay_month) WHERE as_of IS NOT NULL GROUP BY hotel_id, stay_month, as_of
+)
+SELECT hotel_id, stay_month, as_of,
+       total - lag(total, 1, 0) OVER (PARTITION BY hotel_id, stay_month ORDER BY as_of) AS pickup,
+       total AS nights_on_books
+FROM totals QUALIFY pickup != 0"""

@@ -3,15 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staypipe.jobs.hotels import (
-    HOTEL_TABLE,
-    REJECTED_LINES,
-    extend_gazetteer,
-    load_deliveries,
-    load_hotels,
-    quarantine_rejected,
-)
+from staypipe.jobs.hotels import extend_gazetteer, load_deliveries, load_hotels, quarantine_rejected
 from staypipe.operators import hotel_groups, hotels
+from staypipe.schemas import HOTEL_TABLE, REJECTED_LINES
 from staypipe.scratch import materialize, scratch_folder
 from staypipe.sources.dataset import Dataset
 from staypipe.sources.files import read_hotel_csv
@@ -21,11 +15,15 @@ from staypipe.sources.table import Table
 
 def cleaned_hotels(data: Dataset) -> DataFrame:
     """The dataset's hotel records, cleaned."""
+    if data.lakehouse:
+        return data.lakehouse.hotels.read().drop("file_name")
     return hotels.clean_hotels(data.hotels, data.gazetteer)
 
 
 def directory_of(data: Dataset) -> DataFrame:
     """One cleaned row per hotel id of the dataset."""
+    if data.lakehouse:
+        return hotels.build_directory(cleaned_hotels(data)).drop("listings")
     return hotels.directory_from_raw(data.hotels, data.gazetteer)
 
 

@@ -1,10 +1,18 @@
 """What the queries of ``staypipe.plans.lakehouse`` return, in DuckDB SQL."""
 
 from staypipe.plans.bookings_sql import INVALID_BOOKINGS, VALID_BOOKINGS
-from staypipe.plans.hotels_sql import HOTEL_CLEAN_LOAD, HOTEL_INVALID, HOTEL_VALID
+from staypipe.plans.hotels_sql import HOTEL_CLEAN_LOAD, HOTEL_DELIVERY_APPEND, HOTEL_INVALID, HOTEL_VALID
 from staypipe.plans.lakehouse import LOAD_OVERVIEW
-from staypipe.plans.loads_sql import BOOKING_INCREMENTAL_UPSERT, PENDING_EXTRACT
+from staypipe.plans.loads_sql import (
+    BOOKING_INCREMENTAL_UPSERT,
+    BOOKING_UPSERT_RESTART,
+    KEYED,
+    PENDING_EXTRACT,
+    upserted,
+)
 from staypipe.plans.stays_sql import HOTEL_WEATHER_MATCH, WARM_STAY_REPORT
+from staypipe.plans.terms_sql import BOOKING, SAME_AREA, on_tables
+from staypipe.plans.weather_sql import DECODED_MESSAGES, GEOHASH_WEATHER
 
 _STAGES = {
     "bookings_staged": "FROM bookings",
@@ -30,3 +38,50 @@ SQL_OVER_NAMED_VIEWS = f"""
 WITH raw_hotels AS (FROM hotels), clean_hotels AS ({HOTEL_CLEAN_LOAD}), booking_extract AS ({PENDING_EXTRACT}),
      warehouse AS (FROM booking_warehouse), watermarks AS (FROM load_control)
 SELECT country, CAST(COLUMNS('_(hotels|bookings)$') AS BIGINT), pending_since FROM ({LOAD_OVERVIEW})"""
+
+
+def _place_report(state: str, warehouse: str, hotels: str, loaded_until: str) -> str:
+    return f"""
+    SELECT '{state}' AS state, level, place, count(*) AS booking_count, ({loaded_until}) AS loaded_until
+    FROM (
+        SELECT unnest(['country', 'city']) AS level, unnest([country, city]) AS place
+        FROM ({on_tables(VALID_BOOKINGS, bookings=warehouse)}) v LEFT JOIN ({hotels}) h ON h.id = v.hotel_id
+    ) GROUP BY level, place"""
+
+
+_STORED_WATERMARK = "SELECT start_time FROM load_control WHERE tablename = 'bookings'"
+
+STORED_TABLE_REPORTS = f"""
+{_place_report("before", "FROM booking_warehouse", HOTEL_CLEAN_LOAD, _STORED_WATERMARK)}
+UNION ALL
+{_place_report("after", BOOKING_INCREMENTAL_UPSERT, HOTEL_DELIVERY_APPEND, "TIMESTAMP '2024-02-15'")}"""
+
+
+def _stored_counts(run_start: str, warehouse: str, hotels: str, readings: str) -> str:
+    return f"""(
+    WITH records AS MATERIALIZED ({hotels}),
+         readings AS MATERIALIZED (SELECT avg_tmpr_c, {GEOHASH_WEATHER} FROM ({readings})),
+         valid AS MATERIALIZED ({on_tables(VALID_BOOKINGS, bookings=warehouse)}),
+         matches AS MATERIALIZED (SELECT id AS hotel_id, avg_tmpr_c FROM records JOIN readings ON {SAME_AREA}),
+         stays AS (FROM valid JOIN matches USING (hotel_id) WHERE avg_tmpr_c > 0 AND isfinite(avg_tmpr_c))
+    SELECT TIMESTAMP '{run_start}' AS run_start, (SELECT count(*) FROM ({warehouse})) AS warehouse_rows,
+           (SELECT count(*) FROM records) AS hotel_rows, (SELECT count(*) FROM readings) AS weather_rows,
+           (SELECT count(*) FROM matches) AS match_rows, (SELECT count(*) FROM valid) AS valid_bookings,
+           (SELECT count(*) FROM stays) AS stay_rows)"""
+
+
+def _refreshed(warehouse: str, watermark: str) -> str:
+    offered = f"SELECT {BOOKING} FROM bookings UNION ALL SELECT {BOOKING} FROM booking_changes"
+    return upserted(f"FROM ({offered}) WHERE date_time >= TIMESTAMP '{watermark}' AND {KEYED}", warehouse)
+
+
+_SECOND_WAREHOUSE = _refreshed(BOOKING_UPSERT_RESTART, "2024-02-15")
+_ALL_READINGS = f"FROM weather UNION ALL BY NAME FROM ({DECODED_MESSAGES}) WHERE NOT malformed"
+
+LAKEHOUSE_REFRESH = " UNION ALL ".join(
+    [
+        _stored_counts("2024-02-15", BOOKING_UPSERT_RESTART, HOTEL_CLEAN_LOAD, "FROM weather"),
+        _stored_counts("2024-03-15", _SECOND_WAREHOUSE, HOTEL_DELIVERY_APPEND, _ALL_READINGS),
+        _stored_counts("2024-03-16", _refreshed(_SECOND_WAREHOUSE, "2024-03-15"), HOTEL_DELIVERY_APPEND, _ALL_READINGS),
+    ]
+)

@@ -15,6 +15,7 @@ from staypipe.jobs.bookings import (
     keyless_quarantine,
     merge_newest,
     refresh_monthly_counts,
+    resync,
     stage_bookings,
     store_monthly_counts,
 )
@@ -28,7 +29,7 @@ from staypipe.sources.control import ControlTable, read_watermark
 from staypipe.sources.dataset import BOOKING_SOURCE, Dataset
 from staypipe.sources.files import read_records
 from staypipe.sources.jdbc import Database, DatabaseTarget, embedded_database
-from staypipe.sources.table import KeyedTable, Table
+from staypipe.sources.table import KeyedTable, Quarantine, Table
 
 # When the loads start unless told otherwise. A fixed time makes their results repeatable.
 RUN_START = datetime(2024, 2, 15)
@@ -220,6 +221,13 @@ def source_warehouse_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert.one_sided_rows(source, warehouse)
 
 
+def warehouse_resync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse after repairing what incremental loads never catch, and the rows deleted, each with its action."""
+    data, folder = Dataset(spark, data_dir), scratch_folder(spark, "resync")
+    target = Table(spark, f"{folder}/warehouse", seed=data.booking_warehouse)
+    return resync(data.bookings, target, Quarantine(spark, f"{folder}/removed"), _lower_bound(data))
+
+
 def late_booking_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late the booking changes of each day arrived, which shows how long a lookback must be."""
     return lateness_by_day(Dataset(spark, data_dir).booking_changes)

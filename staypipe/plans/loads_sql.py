@@ -13,13 +13,13 @@ KEYED = "id IS NOT NULL AND hotel_id IS NOT NULL"
 PENDING_EXTRACT = f"SELECT * FROM bookings WHERE date_time >= {_WATERMARK}"
 
 
-def _survivors(extract: str) -> str:
-    return f"SELECT * FROM booking_warehouse ANTI JOIN ({extract}) USING (id, hotel_id)"
+def _survivors(extract: str, warehouse: str = "FROM booking_warehouse") -> str:
+    return f"SELECT * FROM ({warehouse}) ANTI JOIN ({extract}) USING (id, hotel_id)"
 
 
-def upserted(extract: str) -> str:
+def upserted(extract: str, warehouse: str = "FROM booking_warehouse") -> str:
     """The warehouse after the rows of ``extract`` have replaced those with their keys."""
-    return f"SELECT {BOOKING} FROM ({extract}) UNION ALL {_survivors(extract)}"
+    return f"SELECT {BOOKING} FROM ({extract}) UNION ALL {_survivors(extract, warehouse)}"
 
 
 BOOKING_STAGING_LOAD = f"SELECT {BOOKING} FROM bookings"
@@ -143,3 +143,18 @@ SELECT arrival_date, count(*) AS arrived_rows, {count_where("date_time IS NULL")
        {count_where("date_time > arrived_at")} AS future_rows,
        CAST(floor(max(epoch_us(arrived_at) - epoch_us(date_time)) / 1000000) AS BIGINT) AS max_delay_seconds
 FROM (SELECT *, CAST(arrived_at AS DATE) AS arrival_date FROM booking_changes) GROUP BY arrival_date"""
+
+WAREHOUSE_RESYNC = f"""
+WITH differing AS (
+    (FROM bookings EXCEPT ALL FROM booking_warehouse) UNION ALL (FROM booking_warehouse EXCEPT ALL FROM bookings)
+), drifted AS MATERIALIZED (
+    SELECT DISTINCT id, hotel_id FROM differing ANTI JOIN ({PENDING_EXTRACT}) USING (id, hotel_id) WHERE {KEYED}
+), incoming AS (
+    FROM bookings SEMI JOIN drifted USING (id, hotel_id)
+), outgoing AS (
+    FROM booking_warehouse SEMI JOIN drifted USING (id, hotel_id)
+)
+SELECT *, 'kept' AS action FROM booking_warehouse ANTI JOIN drifted USING (id, hotel_id)
+UNION ALL SELECT *, 'corrected' FROM incoming SEMI JOIN booking_warehouse USING (id, hotel_id)
+UNION ALL SELECT *, 'inserted' FROM incoming ANTI JOIN booking_warehouse USING (id, hotel_id)
+UNION ALL SELECT *, 'deleted' FROM outgoing ANTI JOIN bookings USING (id, hotel_id)"""

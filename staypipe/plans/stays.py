@@ -32,9 +32,10 @@ def hotel_weather_match(spark: SparkSession, data_dir: str) -> DataFrame:
     Records and readings without coordinates all count as (0, 0), so they match each other.
     """
     data = Dataset(spark, data_dir)
-    hotels = loaded_hotel_table(data).read().selectExpr("id AS hotel_id", "name", "geohash")
+    table = data.lakehouse.hotels if data.lakehouse else loaded_hotel_table(data)
+    hotels = table.read().selectExpr("id AS hotel_id", "name", "geohash")
     readings = with_geohash(data.weather).select("geohash_weather", "lat", "lng", "wthr_date", "avg_tmpr_c")
-    return matching.match_weather(hotels, readings)
+    return matching.match_archive(hotels, readings)
 
 
 def warm_stay_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staypipe.concurrency import side_by_side
 from staypipe.plans.hotels import stored_directory
 from staypipe.sources.dataset import Dataset
-from staypipe.streaming import bookings, check_ins, weather
+from staypipe.streaming import bookings, check_ins, warm_stays, weather
 from staypipe.streaming.replay import Replay
 
 
@@ -84,5 +84,14 @@ def stream_checkin_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = side_by_side(
         spark, lambda: _changes(replay, data_dir), lambda: _messages(replay, data_dir), lambda: stored_directory(data)
     )
-    past = {"past_changes": data.booking_changes, "past_messages": data.weather_messages}
-    return replay.run(check_ins.pair_check_ins(*inputs, replay.folder, **past))
+    return replay.run(check_ins.pair_check_ins(*inputs, replay.folder))
+
+
+def stream_lakehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warm check-ins per hotel, children flag and stay band, carried on from the warehouse by both live feeds."""
+    data, replay = Dataset(spark, data_dir), Replay(spark)
+    inputs = side_by_side(
+        spark, lambda: _changes(replay, data_dir), lambda: _messages(replay, data_dir), lambda: stored_directory(data)
+    )
+    job = warm_stays.track_warm_stays(*inputs, replay.folder, warehouse=data.booking_warehouse, archive=data.weather)
+    return warm_stays.add_up_days(replay.run(job))

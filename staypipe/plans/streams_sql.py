@@ -2,18 +2,21 @@
 
 from staypipe.plans.bookings_sql import CHECK_IN_DAYS
 from staypipe.plans.hotels_sql import HOTEL_DIRECTORY
-from staypipe.plans.loads_sql import KEYED, upserted
+from staypipe.plans.loads_sql import BOOKING_LATEST_MERGE, KEYED, upserted
+from staypipe.plans.stays_sql import HOTEL_DAILY_WEATHER
 from staypipe.plans.terms_sql import (
     CHECK_IN,
     NIGHTS,
     PRECISION,
     SAME_AREA,
+    WITH_CHILDREN,
     count_where,
     on_globe,
+    on_tables,
     stay_band,
     strict_date,
 )
-from staypipe.plans.weather_sql import DECODED_MESSAGES, USABLE_MESSAGES, WEATHER_TOPIC_INGEST
+from staypipe.plans.weather_sql import DECODED_MESSAGES, USABLE_MESSAGES, WEATHER_TOPIC_INGEST, WEATHER_STORE_REFRESH
 
 STREAM_WEATHER_INGEST = f"""
 SELECT DISTINCT * EXCLUDE (message_id, malformed) FROM ({WEATHER_TOPIC_INGEST}) WHERE NOT malformed"""
@@ -71,3 +74,16 @@ SELECT id AS booking_id, hotel_id, arrived_at, reading_date AS check_in, message
        avg_tmpr_c
 FROM booking_changes JOIN ({HOTEL_DIRECTORY}) USING (hotel_id)
 JOIN ({USABLE_MESSAGES}) ON {SAME_AREA} AND reading_date = {CHECK_IN}"""
+
+_ALL_MESSAGES_APPLIED = on_tables(
+    WEATHER_STORE_REFRESH, load_control="SELECT 'weather' AS tablename, TIMESTAMP '-infinity' AS start_time"
+)
+_CURRENT_WEATHER = f"SELECT *, CAST(reading_date AS VARCHAR) AS wthr_date FROM ({_ALL_MESSAGES_APPLIED})"
+_HOTEL_DAYS = on_tables(HOTEL_DAILY_WEATHER, weather=f"SELECT * EXCLUDE (reading_date) FROM ({_CURRENT_WEATHER})")
+
+STREAM_LAKEHOUSE_RUN = f"""
+SELECT hotel_id, {WITH_CHILDREN} AS with_children, {stay_band("nights")} AS customer_preference,
+       count(*) AS booking_count, avg(avg_tmpr_c) AS mean_c
+FROM (SELECT *, {CHECK_IN} AS reading_date, {NIGHTS} AS nights FROM ({BOOKING_LATEST_MERGE}))
+JOIN ({_HOTEL_DAYS}) USING (hotel_id, reading_date)
+WHERE round(avg_tmpr_c, 6) > 0 GROUP BY ALL"""

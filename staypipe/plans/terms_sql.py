@@ -86,3 +86,10 @@ def lowest_connected_id(nodes: str, links: str) -> str:
         SELECT b, origin FROM reached JOIN {links} ON a = id WHERE b > origin
     )
     SELECT id, min(origin) AS lowest FROM reached GROUP BY id"""
+
+
+def on_tables(statement: str, **tables: str) -> str:
+    """``statement`` with the results of other statements in the place of some of the tables that it reads."""
+    computed = ", ".join(f"other_{name} AS MATERIALIZED ({rows})" for name, rows in tables.items())
+    renamed = ", ".join(f"{name} AS (FROM other_{name})" for name in tables)
+    return f"WITH {computed} FROM (WITH {renamed} FROM ({statement}))"

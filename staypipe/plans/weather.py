@@ -74,3 +74,8 @@ def weather_cell_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_warm_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unbroken runs of above-zero days in each five-character geohash cell."""
     return weather.warm_spells(Dataset(spark, data_dir).weather)
+
+
+def weather_reading_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily readings that pass validation but are suspect: by their two units, their filing day or their area."""
+    return weather.suspect_readings(Dataset(spark, data_dir).weather)

@@ -89,3 +89,17 @@ FROM (
     SELECT *, max(CASE WHEN starts THEN reading_date END) OVER cell AS first_day
     FROM marked WINDOW cell AS (PARTITION BY geohash_weather ORDER BY reading_date)
 ) GROUP BY geohash_weather, first_day"""
+
+WEATHER_READING_CHECK = f"""
+WITH daily AS (
+    SELECT lat, lng, reading_date, left(geohash_weather, 3) AS area, avg(DISTINCT avg_tmpr_c) AS degrees,
+           count(*) FILTER (isfinite(avg_tmpr_f) AND round(abs((avg_tmpr_f - 32) * 5 / 9 - avg_tmpr_c), 6) > 0.5) > 0
+               AS unit_conflict,
+           bool_or([year, month, day] IS DISTINCT FROM [year(reading_date), month(reading_date), day(reading_date)])
+               AS misfiled
+    FROM ({usable("weather")}) GROUP BY lat, lng, reading_date, area
+)
+SELECT lat, lng, reading_date, degrees AS avg_tmpr_c, count(*) OVER around AS area_points,
+       median(degrees) OVER around AS area_median_c, unit_conflict, misfiled,
+       area_points >= 3 AND round(abs(degrees - area_median_c), 6) > 3 AS outlier
+FROM daily WINDOW around AS (PARTITION BY area, reading_date) QUALIFY unit_conflict OR misfiled OR outlier"""

@@ -17,6 +17,10 @@ def _schema(**columns: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in columns.items()])
 
 
+def _columns(schema: StructType) -> str:
+    return ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema)
+
+
 BOOKINGS = _schema(
     id=LongType(),
     hotel_id=LongType(),
@@ -75,3 +79,20 @@ MESSAGES = _schema(
 )
 
 LOAD_CONTROL = _schema(tablename=StringType(), start_time=TimestampNTZType())
+
+# The tables that the loads derive. A hotel record has a file name if it came with a delivery of raw lines.
+_HOTEL_RECORD = (
+    "name string, country string, city string, address string, latitude double, longitude double, geohash string"
+)
+_READING = f"{_columns(WEATHER)}, geohash_weather string"
+_MATCH = f"file_name string, {_HOTEL_RECORD}, {_READING}, precision int"
+
+HOTEL_TABLE = f"file_name string, id bigint, {_HOTEL_RECORD}"
+REJECTED_LINES = "file_name string, line_no bigint, status string, line_text string"
+READINGS = f"message_id bigint, partition_no int, {_READING}"
+MATCHES = f"hotel_id bigint, {_MATCH}"
+PAIRED_BOOKINGS = (
+    f"booking_id bigint, {_columns(BOOKINGS[1:])}, idle_days int, stay_duration int, customer_preference string, "
+    "with_children string, paired_since bigint"
+)
+STAYS = f"{PAIRED_BOOKINGS}, {_MATCH}"

@@ -1,13 +1,15 @@
-"""A dataset: a folder that holds the warehouse's input tables, each as ``NAME.parquet``."""
+"""A dataset: the warehouse's input tables in a folder, each as ``NAME.parquet``, or what a lakehouse has stored."""
 
-from dataclasses import dataclass
+from dataclasses import KW_ONLY, dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from staypipe import schemas
-from staypipe.sources.files import read_records
+from staypipe.filesystem import FileSystem
+from staypipe.sources.files import Files, read_hotel_csv, read_records
+from staypipe.sources.lakehouse import Lakehouse
 
 # The names under which the control table keeps the two watermarks.
 BOOKING_SOURCE = "bookings"
@@ -19,26 +21,49 @@ class Dataset:
     """Opens the tables of ``folder`` on first use. A table may be one file or a folder of files.
 
     Bookings and the weather archive come from other systems and are read with the schema that they carry.
-    The other tables have the layout of ``staypipe.schemas``.
+    The other tables have the layout of ``staypipe.schemas``. Bookings, hotels and weather may be given as
+    ``Files`` elsewhere, in the formats in which they are delivered.
+
+    If ``folder`` is the root of a lakehouse, its stored warehouse, watermarks and readings take the place of the
+    bookings, control table and weather, so that reports can be run on what was loaded.
     """
 
     spark: SparkSession
     folder: str
+    _: KW_ONLY
+    booking_files: Files | None = None
+    hotel_files: Files | None = None
+    weather_files: Files | None = None
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
+    def has(self, table: str) -> bool:
+        return FileSystem(self.spark, self.folder).exists(self.path(table))
+
     def _declared(self, table: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(table))
 
+    @cached_property
+    def lakehouse(self) -> Lakehouse | None:
+        """The lakehouse in ``folder``, if that holds stored tables and no input tables."""
+        files = FileSystem(self.spark, self.folder)
+        has_inputs = any(files.glob_descending(self.folder, "*.parquet"))
+        is_root = not has_inputs and any(files.glob_descending(self.folder, "*/_published"))
+        return Lakehouse(self.spark, self.folder) if is_root else None
+
     @cached_property
     def bookings(self) -> DataFrame:
         """The delivered booking files, which are also the content of the source table."""
-        return read_records(self.spark, self.path("bookings"))
+        if self.booking_files:
+            return read_records(self.spark, *self.booking_files)
+        return self.booking_warehouse if self.lakehouse else read_records(self.spark, self.path("bookings"))
 
     @cached_property
     def booking_warehouse(self) -> DataFrame:
         """The merge target as earlier loads left it."""
+        if self.lakehouse:
+            return self.lakehouse.warehouse.read()
         return self._declared("booking_warehouse", schemas.BOOKINGS)
 
     @cached_property
@@ -49,12 +74,15 @@ class Dataset:
     @cached_property
     def load_control(self) -> DataFrame:
         """The stored watermark of each source."""
-        return self._declared("load_control", schemas.LOAD_CONTROL)
+        return self.lakehouse.control.read() if self.lakehouse else self._declared("load_control", schemas.LOAD_CONTROL)
 
     @cached_property
     def hotels(self) -> DataFrame:
         """Raw hotel records, with coordinates as text."""
-        return self._declared("hotels", schemas.HOTELS)
+        path, file_format = self.hotel_files or Files(self.path("hotels"))
+        if file_format == "csv":
+            return read_hotel_csv(self.spark, path, multi_line=True)
+        return read_records(self.spark, path, file_format, schemas.HOTELS)
 
     @cached_property
     def hotel_lines(self) -> DataFrame:
@@ -69,6 +97,10 @@ class Dataset:
     @cached_property
     def weather(self) -> DataFrame:
         """The archive of daily readings."""
+        if self.weather_files:
+            return read_records(self.spark, *self.weather_files, schemas.WEATHER)
+        if self.lakehouse:
+            return self.lakehouse.readings.read().select(*schemas.WEATHER.names)
         return read_records(self.spark, self.path("weather"))
 
     @cached_property

@@ -1,5 +1,8 @@
 """Readers for delivered files. A path may be a file, a folder or a name pattern."""
 
+import re
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,11 +15,25 @@ AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 RECORD_FORMATS = {"parquet": "parquet", "avro": AVRO}
 
 
-def read_records(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """Avro or Parquet files, with the schema that they carry."""
+class Files(NamedTuple):
+    """Where an input is delivered, and as what: ``parquet``, ``avro`` or, for hotels, ``csv``."""
+
+    path: str
+    file_format: str = "parquet"
+
+
+def read_records(
+    spark: SparkSession, path: str, file_format: str = "parquet", schema: StructType | None = None
+) -> DataFrame:
+    """Avro or Parquet files, by default with the schema that they carry.
+
+    Folders named ``key=value`` give columns, also where ``path`` reaches into them.
+    """
     if file_format not in RECORD_FORMATS:
         raise ValueError(f"file format must be one of {sorted(RECORD_FORMATS)}, not {file_format!r}")
-    return spark.read.format(RECORD_FORMATS[file_format]).load(path)
+    above_keys = re.match(r"(.*?)(/[^/]*[=*][^/]*)+/?$", path)
+    base = {"basePath": above_keys[1]} if above_keys and "=" in path[above_keys.end(1) :] else {}
+    return spark.read.load(path, RECORD_FORMATS[file_format], schema, **base)
 
 
 def stream_records(

@@ -79,6 +79,11 @@ class Table:
         """Rewrite the content as one folder of plain Parquet files, which any tool can read."""
         self.replace(self.read())
 
+    def added(self, after: int, up_to: int) -> DataFrame:
+        """The rows that were appended after one ``version``, up to and including another."""
+        versions = [version for version, kind in self._published() if kind == _ADD and after < version <= up_to]
+        return self._scan(*versions) if versions else self._empty()
+
     def has(self, label: str) -> bool:
         """Whether a write with this label has been published."""
         return self._version_of(label) is not None
@@ -156,6 +161,14 @@ class Table:
         return stored
 
 
+class Quarantine(Table):
+    """Rows that were set aside and have no key, by which a second offer of one could be recognised."""
+
+    def admit(self, rows: DataFrame) -> None:
+        """Hold each row as often as any one offer had it, nulls being equal. So a replay doubles and erases nothing."""
+        self.append(rows.exceptAll(self.read().select(*rows.columns)) if self.version() else rows)
+
+
 @dataclass(frozen=True, eq=False, kw_only=True)
 class KeyedTable(Table):
     """A table in which added rows replace all earlier rows with the same ``keys``.

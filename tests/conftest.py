@@ -58,6 +58,8 @@ def as_if_large(configure) -> None:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A realistic dataset with 16,000 bookings."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of sample datasets")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -60,6 +60,13 @@ def test_hotel_files_are_loaded_once(spark, command, awkward_dir, tmp_path):
     assert Table(spark, f"{tmp_path}/rejected_lines").read().first()[1:] == (3, "malformed", "3,short")
 
 
+def test_a_new_hotel_file_under_the_pattern_adds_only_itself(spark, command, awkward_dir, tmp_path):
+    for number in (1, 2):
+        (tmp_path / f"{number}.csv").write_text(f"{HEADER}\n{number},A,QQ,Bay,x,45,90\n")
+        command("hotels", f"{tmp_path}/*.csv", "--gazetteer", f"{awkward_dir}/gazetteer.parquet")
+    assert_same_rows(Table(spark, f"{tmp_path}/hotels").read().select("id"), [(1,), (2,)])
+
+
 def test_published_weather_reaches_the_store_and_a_stream(spark, command, awkward_dir, tmp_path):
     command("register", "weather")
     command("publish", f"{awkward_dir}/weather.parquet")

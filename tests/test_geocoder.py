@@ -9,10 +9,12 @@ import pytest
 
 from staypipe.jobs.hotels import extend_gazetteer
 from staypipe.operators.hotels import repair_coordinates
+from staypipe.plans.hotels import hotel_remote_geocode
 from staypipe.schemas import GAZETTEER, HOTELS
 from staypipe.sources import geocoder
 from staypipe.sources.table import Table
 from tests.comparison import assert_same_rows
+from tests.datasets import write_dataset
 
 SERVICE = geocoder.HttpGeocoder("https://geocoder.invalid/search?q={query}", pauses_seconds=(0.0, 0.0))
 
@@ -84,6 +86,13 @@ def test_each_unknown_address_is_asked_once_across_runs(spark, frame, tmp_path):
     )
 
 
+def test_the_query_asks_the_geocoder_that_it_is_given(spark, tmp_path):
+    records = [(1, "Inn", "NA"), (2, "Lost", None), (3, "Placed", "1")]
+    data_dir = write_dataset(tmp_path, hotels=[(n, name, "QQ", "Bay", "x", lat, "1") for n, name, lat in records])
+    found = hotel_remote_geocode(spark, data_dir, {"inn, x, bay, qq": (5.0, 6.0)}.get)
+    assert_same_rows(found.select("id", "latitude", "longitude", "found"), [(1, 5.0, 6.0, True), (2, None, None, False)])
+
+
 def test_calls_keep_to_the_rate_limit(frame):
     addresses = frame([(number, f"inn {number}", "", "", "", None, None) for number in range(6)], HOTELS)
     answers = geocoder.ask_geocoder(addresses, lambda query: (time.monotonic(), 0.0), connections=1, per_second=20)

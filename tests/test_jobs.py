@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
+from staypipe import schemas
 from staypipe.jobs import bookings, hotels, lakehouse, weather
 from staypipe.plans.bookings_sql import BOOKINGS_BY_CITY
 from staypipe.plans.lakehouse_sql import LAKEHOUSE_FULL_RUN
@@ -13,7 +14,7 @@ from staypipe.schemas import BOOKING_CHANGES, BOOKING_KEY, BOOKINGS, GAZETTEER,
 from staypipe.sources.control import NEVER_LOADED, ControlTable, UnregisteredSource
 from staypipe.sources.dataset import Dataset
 from staypipe.sources.jdbc import RowCountMismatch, embedded_database
-from staypipe.sources.table import KeyedTable, Table
+from staypipe.sources.table import KeyedTable, Quarantine, Table
 from staypipe.sources.topic import FolderTopic
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.datasets import body, booking, reading
@@ -91,6 +92,35 @@ def test_a_resumed_catch_up_finds_late_rows_only_with_a_lookback(frame, open_loa
     assert sorted(row.id for row in open_load().target.read().collect()) == loaded_ids
 
 
+def test_a_catch_up_quarantines_keyless_rows_that_no_run_extracts(frame, open_load):
+    keyless = [booking(None, date_time=when) for when in (RUN_START + DAY, RUN_START - 9 * DAY, None, None)]
+    changes = frame([(*booking(2), RUN_START), *((*row, RUN_START + DAY) for row in keyless)], BOOKING_CHANGES)
+    for _ in range(2):
+        open_load().catch_up(changes)
+    assert_same_rows(open_load().quarantine.read(), keyless)
+
+
+def test_keyless_rows_of_one_time_from_two_deliveries_both_stay(frame, open_load):
+    deliveries = [booking(None, date_time=RUN_START, guest_note=note) for note in ("first", "second")]
+    for row in deliveries:
+        open_load().run(frame([row], BOOKINGS), RUN_START)
+    assert_same_rows(open_load().quarantine.read(), deliveries)
+
+
+def test_a_resync_keeps_what_it_removes_and_a_second_one_writes_nothing(spark, frame, tmp_path):
+    source = frame([booking(1), booking(3, date_time=RUN_START)], BOOKINGS)
+    stored = [booking(1, guest_note="drifted"), booking(2), booking(3)]
+    target, removed = Table(spark, f"{tmp_path}/target", seed=frame(stored, BOOKINGS)), Quarantine(spark, str(tmp_path))
+    with pytest.raises(InterruptedError):
+        bookings.resync(source, dataclasses.replace(target, audit=stop), removed, RUN_START)
+    bookings.resync(source, target, removed, RUN_START)
+    assert_same_rows(target.read(), [booking(1), booking(3)])
+    assert_same_rows(removed.read(), [(*stored[0], "corrected"), (*stored[1], "deleted")])
+    versions = target.version(), removed.version()
+    bookings.resync(source, target, removed, RUN_START)
+    assert (target.version(), removed.version()) == versions
+
+
 def test_a_row_dated_in_the_future_does_not_carry_the_watermark_away(frame):
     extract = frame([booking(date_time=datetime(2031, 1, 1))], BOOKINGS)
     assert bookings.FollowNewestRow().next_watermark(NEVER_LOADED, RUN_START, extract) == RUN_START
@@ -141,7 +171,7 @@ def test_hotels_without_a_hit_are_stored_and_listed(spark, frame, tmp_path):
     good, bad = (1, "A", "QQ", "Bay", "x", "57.64911", "10.40744"), (2, "B", "QQ", "Bay", "y", "NA", "1")
     raw = frame([good, good, bad, bad, (3, "C", "QQ", "Bay", "z", None, None)], HOTELS)
     gazetteer = frame([(9, "b", "Y", "bay", "qq", 0.0, 9.0), (4, " B", "y", "BAY", "qq", 45.0, 90.0)], GAZETTEER)
-    table, unresolved = Table(spark, f"{tmp_path}/hotels", hotels.HOTEL_TABLE), Table(spark, f"{tmp_path}/unresolved")
+    table, unresolved = Table(spark, f"{tmp_path}/hotels", schemas.HOTEL_TABLE), Table(spark, f"{tmp_path}/unresolved")
     assert hotels.load_hotels(raw, gazetteer, table, unresolved) == hotels.HotelCounts(raw=5, bad=3, good=1, stored=4)
     assert_same_rows(table.read().select("id", "geohash"), [(1, "u4pru"), (2, "y0000"), (2, "y0000"), (3, "s0000")])
     assert_same_rows(unresolved.read(), [(3, "C", "QQ", "Bay", "z")])
@@ -151,8 +181,8 @@ def test_a_delivery_stopped_midway_is_loaded_and_quarantined_once(spark, frame,
     # The unclosed quote is made up for the test.
     texts = ["header", '1,"open,QQ,Bay,x,1,2', "2,B,QQ,Bay,y,1,2"]
     lines = frame([("a.csv", number, text) for number, text in enumerate(texts, 1)], HOTEL_LINES)
-    table, gazetteer = Table(spark, f"{tmp_path}/hotels", hotels.HOTEL_TABLE), frame([], GAZETTEER)
-    rejected = Table(spark, f"{tmp_path}/rejected", hotels.REJECTED_LINES)
+    table, gazetteer = Table(spark, f"{tmp_path}/hotels", schemas.HOTEL_TABLE), frame([], GAZETTEER)
+    rejected = Table(spark, f"{tmp_path}/rejected", schemas.REJECTED_LINES)
     with pytest.raises(InterruptedError):
         hotels.load_deliveries(lines, gazetteer, dataclasses.replace(table, audit=stop), rejected)
     hotels.load_deliveries(lines, gazetteer, table, rejected)
@@ -184,17 +214,26 @@ def test_the_daily_store_takes_corrections_and_then_moves_its_position(spark, fr
     assert len(list(tmp_path.glob("store/*/year=2024/month=1/day=1"))) == 1
 
 
+def test_reloading_a_day_replaces_its_quarantined_rows_too(spark, frame, tmp_path):
+    first = [reading(1.0, 1.0, "2024-01-01", 2.0), reading(1.0, 1.0, "2024-01-01", None), reading(1.0, 1.0, "", 1.0)]
+    others = [reading(1.0, 1.0, "2024-01-02", 2.0), reading(91.0, 1.0, "2024-01-02", 2.0), *[(None,) * 8] * 2]
+    store, quarantine = weather.daily_store(spark, f"{tmp_path}/store"), Table(spark, f"{tmp_path}/quarantine")
+    for delivery, quarantined in ((first + others, 5), (first + others, 5), (first[:1], 3)):
+        weather.load_daily_store(frame(delivery, WEATHER), store, quarantine)
+        assert (store.count(), quarantine.count()) == (2, quarantined)
+
+
 @pytest.mark.parametrize("with_database", [False, True], ids=["folders", "database"])
 def test_a_full_run_stopped_after_publishing_doubles_nothing(spark, awkward_dir, tmp_path, monkeypatch, with_database):
     data, database = Dataset(spark, awkward_dir), embedded_database(spark) if with_database else None
     if database:
         database.table("booking_warehouse").append(data.booking_warehouse)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(lakehouse, "ingest_weather", stop)
+        patch.setattr(lakehouse, "store_new_readings", stop)
         patch.setattr(ControlTable, "advance", stop)
         lakehouse.LakehouseRun(data, str(tmp_path), RUN_START, database).run()
 
     resumed = lakehouse.LakehouseRun(data, str(tmp_path), RUN_START, database)
     assert_matches_sql(resumed.run(), LAKEHOUSE_FULL_RUN, awkward_dir)
-    assert_matches_sql(resumed.table("bookings_by_city").read(), BOOKINGS_BY_CITY, awkward_dir)
-    assert_matches_sql(resumed.table("top_preference").read(), TOP_HOTEL_PREFERENCE, awkward_dir)
+    assert_matches_sql(resumed.store.table("bookings_by_city").read(), BOOKINGS_BY_CITY, awkward_dir)
+    assert_matches_sql(resumed.store.table("top_preference").read(), TOP_HOTEL_PREFERENCE, awkward_dir)

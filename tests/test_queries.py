@@ -29,7 +29,9 @@ MAIN_FLOW = [
     "hotel_weather_match",
     "booking_idle_validation",
     "bookings_by_city",
+    "warm_stay_report",
     "top_hotel_preference",
+    "stay_weather",
 ]
 OTHERS = [pytest.param(name, marks=pytest.mark.thorough) for name in STATEMENTS if name not in MAIN_FLOW]
 
@@ -49,8 +51,7 @@ def test_realistic_rows(spark, sample_dir, name):
     check(spark, name, sample_dir)
 
 
-@pytest.mark.thorough
-@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize("name", MAIN_FLOW + OTHERS)
 def test_paths_for_large_tables(spark, as_if_large, awkward_dir, name):
     check(spark, name, awkward_dir)
 

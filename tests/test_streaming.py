@@ -1,18 +1,26 @@
 """The streaming jobs after a crash between storing a batch and committing it, with input in reverse order."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from staypipe.plans import streams_sql
 from staypipe.plans.hotels import stored_directory
 from staypipe.plans.weather_sql import DECODED_MESSAGES
+from staypipe.schemas import BOOKING_CHANGES, MESSAGES
 from staypipe.sources.dataset import Dataset
 from staypipe.sources.table import Table
-from staypipe.streaming import bookings, check_ins, weather
+from staypipe.streaming import bookings, check_ins, warm_stays, weather
 from staypipe.streaming.replay import Replay
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.datasets import body, booking, reading
+
+DIRECTORY = "hotel_id bigint, located boolean, geohash string"
+EARLY, LATE = datetime(2024, 1, 11), datetime(2024, 1, 12)
+MESSAGE = (1, 0, EARLY, body(reading(45.0, 90.0, "2024-01-10", 3.0)))
 
 
 @pytest.fixture
@@ -44,9 +52,10 @@ def run_with_crash(replay, monkeypatch):
         append = Table.append
 
         def append_and_crash(table, rows, label=None):
-            append(table, rows, label)
+            stored = append(table, rows, label)
             if Path(table.path).name == after:
                 raise InterruptedError
+            return stored
 
         replay.feed(job, [1])
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
@@ -103,11 +112,46 @@ def test_late_check_ins_shorten_stored_gaps(data, replay, run_with_crash):
 def test_check_ins_meet_their_weather_whichever_comes_first(
     data, replay, changes, messages, run_with_crash, as_if_large
 ):
-    past = {"past_changes": data.booking_changes, "past_messages": data.weather_messages}
-    job = check_ins.pair_check_ins(changes, messages, stored_directory(data), replay.folder, **past)
+    job = check_ins.pair_check_ins(changes, messages, stored_directory(data), replay.folder)
     assert_matches_sql(run_with_crash(job, "pairs"), streams_sql.STREAM_CHECKIN_WEATHER, data.folder)
 
 
+def test_a_hotel_in_a_new_area_gets_its_pairs_after_a_restart(frame, replay):
+    arrivals = frame([(*booking(1, 1), EARLY), (*booking(2, 2), LATE)], BOOKING_CHANGES)
+    changes = replay.stream("changes", arrivals, "arrived_at")
+    messages = replay.stream("messages", frame([MESSAGE], MESSAGES), "enqueued_time")
+    hotels = [(1, True, "u09tv"), (2, True, "y0000")]
+    for batch, blocks in enumerate((4, 1)):
+        job = check_ins.pair_check_ins(changes, messages, frame(hotels[: batch + 1], DIRECTORY), replay.folder, blocks)
+        replay.feed(job, [batch])
+    assert_same_rows(job.table.read().select("booking_id", "message_id", "precision"), [(2, 1, 5)])
+
+
+def test_exact_copies_in_one_area_and_day_are_paired_by_several_tasks(frame, as_if_large, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    copies = frame([(*booking(), EARLY)] * 400, BOOKING_CHANGES).coalesce(1)
+    messages = frame([(number, *MESSAGE[1:]) for number in range(20)], MESSAGES)
+    pairs = check_ins.check_in_pairs(copies, messages, frame([(1, True, "y0000")], DIRECTORY), 4, 2)
+    sizes = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 8000
+    assert max(sizes) <= 4000
+
+
+def test_a_batch_reads_nothing_of_what_earlier_ones_stored(replay, changes, messages, monkeypatch):
+    monkeypatch.setattr(Table, "read", lambda table: pytest.fail(f"{table.path} was read"))
+    replay.feed(bookings.track_preferences(changes, f"{replay.folder}/preferences"), [0, 1])
+    replay.feed(bookings.track_idle_days(changes, f"{replay.folder}/idle"), [0])
+    replay.feed(weather.track_sessions(messages, f"{replay.folder}/sessions"), [0])
+
+
+def test_warm_stays_follow_both_feeds_in_any_order(data, replay, changes, messages, run_with_crash):
+    start = {"warehouse": data.booking_warehouse, "archive": data.weather}
+    job = warm_stays.track_warm_stays(changes, messages, stored_directory(data), replay.folder, **start)
+    assert not warm_stays.add_up_days(job.table.read()).isEmpty()
+    report = warm_stays.add_up_days(run_with_crash(job, "versions"))
+    assert_matches_sql(report, streams_sql.STREAM_LAKEHOUSE_RUN, data.folder)
+
+
 def test_a_small_replay_keeps_few_state_partitions_and_leaves_the_session_alone(spark, configure, replay, messages):
     configure("spark.sql.shuffle.partitions", "5000")
     replay.feed(weather.track_health(messages, replay.folder), [0])
