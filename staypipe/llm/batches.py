@@ -19,6 +19,8 @@ _SLICE_BYTES = 2 * MIB
 # What a row counts for besides its text, so that a crowd of empty texts is divided up too.
 _ROW_BYTES = 512
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def utf8(column: str) -> Column:
     """The bytes of a text column; none for null."""
@@ -73,16 +75,28 @@ def slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, pa.LargeBin
         first = end
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship this package, and have texts sent to Python in small batches unless the session has its own limit.
+
+    With Spark's default of 64 MB, each task keeps buffers of several times that, in the JVM and in its worker.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, 3 * _SLICE_BYTES)
+
+
 def text_udf(
     spark: SparkSession, function: Callable[[pa.LargeBinaryArray], pa.Array], result_type: str
 ) -> Callable[[Column | str], Column]:
     """A column function that applies ``function`` to slices of texts. Only that column is sent to Python."""
-    ship_package(spark)
+    prepare_workers(spark)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for _, texts in slices(batch):
                 yield function(texts)
+        # The worker lives on, and its next task may need the memory for something other than Arrow.
+        pa.default_memory_pool().release_unused()
 
     # The mark keeps Spark from evaluating the function a second time for a filter on its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()

@@ -16,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staypipe.llm.batches import prepare_workers
 from staypipe.llm.rows import packed_row, unpack
 from staypipe.llm.tokens import ID_TYPE, token_ids
 from staypipe.operators.skew import spread
-from staypipe.shipping import ship_package
 
 _PLACES = pa.struct({"sequence_id": pa.int64(), "offset": pa.int64()})
 
@@ -98,7 +98,7 @@ def pack_pieces(
     """
     if min(capacity, open_bins, lane_documents) < 1:
         raise ValueError("capacity, open_bins and lane_documents must be positive")
-    ship_package(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     lanes = max(1, math.ceil(n_documents / lane_documents))
     waves = max(1, round(n_documents / lanes / (2 * open_bins)))
     lane, wave = (F.pmod(F.xxhash64("doc_id", "piece", F.lit(n)), F.lit(of)) for n, of in enumerate((lanes, waves)))
@@ -120,7 +120,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """(sequence_id, ids, doc_ids, offsets): each sequence's tokens, and whose piece starts where, for attention masks."""
+    """(sequence_id, ids, doc_ids, offsets): each sequence's tokens, and whose piece starts where."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, piece: F.concat(joined, piece)).alias("ids")
     sequences = packed.groupBy("sequence_id").agg(pieces)

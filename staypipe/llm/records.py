@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from staypipe.llm.batches import MIB
-from staypipe.shipping import ship_package
+from staypipe.llm.batches import MIB, prepare_workers
 
 Record = dict[str, Any]
 
@@ -43,6 +42,6 @@ def _batches(records: Iterable[Record], schema: pa.Schema) -> Iterator[pa.Record
 
 def map_records(rows: DataFrame, function: Callable[[Iterator[Record]], Iterable[Record]], schema: str) -> DataFrame:
     """Apply ``function`` to each partition. A field that its records lack is null, and one too many is dropped."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
     return rows.mapInArrow(lambda batches: _batches(function(_records(batches)), fields), schema)

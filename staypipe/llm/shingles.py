@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from staypipe.llm.batches import bounds_of, cut, slices, table_size, task_count, utf8
+from staypipe.llm.batches import bounds_of, cut, prepare_workers, slices, table_size, task_count, utf8
 from staypipe.llm.words import Words
-from staypipe.shipping import ship_package
 
 SUBSET_SIZE = 2
 
@@ -129,7 +128,7 @@ def ranked_sets(docs: DataFrame, length: int, min_percent: int, block_bytes: int
     - ``list_entries``, the total length of those shingles' inverted lists;
     - ``centrality``, which is higher the less of the set is rare.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     blocks = task_count(docs.sparkSession, table_size(docs, "text")[1], block_bytes)
     block = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(blocks)).cast("int").alias("block")
     dealt = docs.select(block, F.col("doc_id").cast("bigint"), utf8("text").alias("text")).groupBy("block")

@@ -30,13 +30,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staypipe.llm import perfect_hash
-from staypipe.llm.batches import MIB, slices, table_size, task_count, utf8
+from staypipe.llm.batches import MIB, prepare_workers, slices, table_size, task_count, utf8
 from staypipe.llm.files import create_file, new_folder, open_file, read_ranges
 from staypipe.llm.records import Record, map_records
 from staypipe.llm.tokens import ID_TYPE, encoder_for
 from staypipe.scratch import workspace, write_parquet
 from staypipe.session import shuffle_partitions
-from staypipe.shipping import ship_package
 
 # Offset and length count ids within the shard, and start counts those of all earlier documents.
 ENTRY = np.dtype([("fingerprint", "<u4"), ("shard", "<u4"), ("offset", "<u8"), ("n_tokens", "<u8"), ("start", "<u8")])
@@ -93,7 +92,7 @@ class TokenStore:
         return np.frombuffer(next(self._payloads([self._range(doc_id, entry[0].item())]))["ids"], ID_TYPE)
 
     def fetch(self, keys: DataFrame) -> DataFrame:
-        """(doc_id, start, n_tokens, ids) for each row of ``keys`` (doc_id, and optionally copy) that is in the store."""
+        """(doc_id, start, n_tokens, ids) for each row of ``keys`` (doc_id, and optionally copy) that is stored."""
         tasks, copy = shuffle_partitions(keys.sparkSession), F.col("copy") if "copy" in keys.columns else F.lit(0)
         asked = keys.select("doc_id", copy.alias("copy"), _part(self.parts)).repartition(tasks, "part")
         located = map_records(asked.sortWithinPartitions("part"), self._look_up, _LOCATED)
@@ -188,7 +187,7 @@ def write_token_store(
     are all stored, in order of their texts, and rows without an id come first.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     count, size = table_size(docs, "text")
     id_type = "<u2" if max(end_id, encoder_for(tokenizer).highest_id) < 2**16 else "<u4"
     store = TokenStore(new_folder(spark, folder), id_type, task_count(spark, count, keys_per_part))

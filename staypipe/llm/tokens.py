@@ -3,21 +3,24 @@
 A column of ids is binary, four little-endian bytes per id: ``numpy.frombuffer(ids, ID_TYPE)`` reads a value.
 """
 
-import json
 import os
 from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
-from staypipe.llm.batches import contents, cut, text_udf
+from staypipe.llm.batches import MIB, bounds_of, contents, cut, text_udf
 
 ID_TYPE = np.dtype("<u4")
 
-# Each takes about 150 bytes in a Python worker.
-_REMEMBERED_PIECES = 600_000
+# What a Python worker may spend on remembering pieces of text, at about 45 bytes each.
+_MEMORY_BYTES = 48 * MIB
+_PIECES_PER_CALL = 512
 
 _OTHER, _SPACE, _NEWLINE, _LETTER, _STOP = range(5)
 
@@ -56,21 +59,40 @@ def _sure_boundaries(data: bytes) -> np.ndarray:
     return sure
 
 
+def _may_be_cut(text: str) -> bool:
+    return bool(_sure_boundaries(f"a{text}".encode())[2:].any())
+
+
 def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
     """Whether a text's ids are those of its pieces between ``_sure_boundaries``."""
-    settings = json.loads(tokenizer.to_str())
-    splitter = settings["pre_tokenizer"] or {}
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+    if tokenizer.normalizer or not isinstance(splitter, ByteLevel) or not isinstance(model, BPE):
+        return False
+    added = tokenizer.get_added_tokens_decoder().values()
     return (
-        (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
-        and not settings["normalizer"]
-        and not settings["model"].get("dropout")
-        and not any(
-            added["lstrip"] or added["rstrip"] or added["single_word"] or any(_sure_boundaries(added["content"].encode()))
-            for added in settings["added_tokens"]
-        )
+        splitter.use_regex
+        and not (splitter.add_prefix_space or model.dropout)
+        and not (model.continuing_subword_prefix or model.end_of_word_suffix)
+        and all(tokenizer.token_to_id(byte) is not None for byte in ByteLevel.alphabet())
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+        and not any(_may_be_cut(token.content) for token in added)
     )
 
 
+def _token_sizes(tokenizer: Tokenizer) -> np.ndarray:
+    """By id, the bytes of text that a byte-level token stands for."""
+    vocabulary = tokenizer.get_vocab()
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+    for number, token in tokenizer.get_added_tokens_decoder().items():
+        sizes[number] = len(token.content.encode())
+    return sizes
+
+
+def _decoded(texts: pa.LargeBinaryArray) -> list[str]:
+    return [text.decode(errors="replace") for text in texts.to_numpy(zero_copy_only=False)]
+
+
 class Encoder:
     """Gives exactly the tokenizer's ids, but asks it about each distinct word only once where that is safe."""
 
@@ -81,41 +103,48 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_pieces = _is_plain_byte_level(self._tokenizer)
-        self._known: dict[bytes, bytes] = {}
+        self._sizes = _token_sizes(self._tokenizer)
+        self._known_pieces = self._known_ids = pa.array([], pa.large_binary())
 
     @property
     def highest_id(self) -> int:
-        return max(self._tokenizer.get_vocab().values())
-
-    def _ask(self, texts: list[bytes]) -> list[bytes]:
-        found = []
-        for first in range(0, len(texts), 4096):
-            decoded = [text.decode(errors="replace") for text in texts[first : first + 4096]]
-            encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-            found += [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
-        return found
-
-    def _recall(self, pieces: list[bytes]) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_PIECES:
-            self._known.clear()
-        found = list(map(self._known.get, pieces))
-        new = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(new, self._ask([pieces[place] for place in new])):
-            found[place] = ids
-            if len(pieces[place]) <= 64:
-                self._known[pieces[place]] = ids
-        return found
+        return len(self._sizes) - 1
+
+    def _ask(self, inputs: list, **options: bool) -> pa.LargeBinaryArray:
+        encodings = (self._tokenizer.encode_batch_fast([one], add_special_tokens=False, **options) for one in inputs)
+        return pa.array([np.array(encoding.ids, ID_TYPE).tobytes() for (encoding,) in encodings], pa.large_binary())
+
+    def _ids_of_pieces(self, pieces: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        """Many pieces are encoded in one call, and their ids are told apart by the bytes that they stand for."""
+        words = _decoded(pieces)
+        calls = [words[first : first + _PIECES_PER_CALL] for first in range(0, len(words), _PIECES_PER_CALL)]
+        ids, _ = contents(self._ask(calls, is_pretokenized=True))
+        _, word_bounds = contents(pa.array(words, pa.large_binary()))
+        token_bounds = bounds_of(self._sizes[np.frombuffer(ids, ID_TYPE)])
+        return cut(ids, np.searchsorted(token_bounds, word_bounds) * ID_TYPE.itemsize)
+
+    def _recall(self, pieces: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        """The ids of distinct pieces. A full memory keeps the half that came first, which has the common words."""
+        known, ids = self._known_pieces, self._known_ids
+        while known.nbytes + ids.nbytes > _MEMORY_BYTES:
+            known, ids = known[: len(known) // 2], ids[: len(ids) // 2]
+        places, wanted = np.full(len(pieces), -1), pc.index_in(known, value_set=pieces)
+        places[wanted.drop_null().to_numpy()] = pc.indices_nonzero(wanted.is_valid())
+        new = pieces.filter(places < 0)
+        places[places < 0] = np.arange(len(known), len(known) + len(new))
+        self._known_ids = pa.concat_arrays([ids, self._ids_of_pieces(new)])
+        self._known_pieces = pa.concat_arrays([known, new])
+        return self._known_ids.take(places)
 
     def _ids(self, texts: pa.LargeBinaryArray) -> tuple[bytes, np.ndarray]:
         if not self._by_pieces:
-            return contents(pa.array(self._ask(texts.to_pylist()), pa.large_binary()))
+            return contents(self._ask(_decoded(texts)))
         data, text_bounds = contents(texts)
         is_bound = _sure_boundaries(data)
         is_bound[text_bounds] = True
         piece_bounds = np.flatnonzero(is_bound)
         pieces = cut(data, piece_bounds).dictionary_encode()
-        distinct = pa.array(self._recall(pieces.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
-        ids, id_bounds = contents(distinct.take(pieces.indices))
+        ids, id_bounds = contents(self._recall(pieces.dictionary).take(pieces.indices))
         return ids, id_bounds[np.searchsorted(piece_bounds, text_bounds)]
 
     def encode(self, texts: pa.LargeBinaryArray, end_id: int) -> tuple[np.ndarray, np.ndarray]:

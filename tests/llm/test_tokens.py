@@ -7,8 +7,9 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from staypipe.llm import tokens
 from staypipe.llm.tokens import Encoder, tokenizer_file
-from tests.llm.corpus import odd_texts
+from tests.llm.corpus import odd_texts, prose
 
 FRAGMENTS = [
     *"a Z é ß 漢 😀 7 . , ! # * ' 's 'll | the <|endoftext|> <|".split(),
@@ -25,3 +26,11 @@ def test_ids_equal_those_of_whole_texts(name):
     expected = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
     for text, found, whole in zip(texts, np.split(ids, bounds[1:-1]), expected, strict=True):
         assert found.tolist() == [*whole.ids, 0], repr(text)
+
+
+def test_an_encoder_that_has_to_forget_stays_right(tokenizer, plain_ids, monkeypatch):
+    monkeypatch.setattr(tokens, "_MEMORY_BYTES", 10_000)
+    encoder = Encoder(tokenizer)
+    for text in ["", *(prose(150, number % 4) for number in range(12)), ""]:
+        ids, _ = encoder.encode(pa.array([text.encode()], pa.large_binary()), end_id=0)
+        assert ids.tolist() == plain_ids(text)
