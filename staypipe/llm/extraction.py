@@ -4,7 +4,7 @@ Pages of one host whose paths are close are nearly always made from one template
 longest common subsequence, and the shared lines, being the template, are deleted.
 
 Differencing alone errs in two ways, which the markup corrects where it speaks. Menus and adverts that change from
-page to page are not shared, so declared furniture is deleted too. Articles may quote one another, so the
+page to page are not shared, so what it marks as furniture is deleted too. Articles may quote one another, so the
 paragraphs of a declared ``article`` are never deleted.
 
 All pages are put in URL order and cut into ranges of similar size, so a large host spans many tasks. The first
@@ -108,7 +108,7 @@ def extract_main_text(pages: DataFrame, ranges: int | None = None) -> DataFrame:
     ``text`` is the remaining lines joined by blank lines, and empty for null or empty html. ``neighbour_id`` is
     the page that it was compared with and ``n_shared`` the number of lines aligned. If the nearer of the two
     adjacent pages is a copy, as a repeated row is, the other one is taken. A page without a host, alone on its
-    host or between copies has no neighbour and loses only its declared furniture.
+    host or between copies has no neighbour and loses only its furniture.
 
     Each page is parsed once and its text is shuffled once. There are as many ``ranges`` as shuffle partitions unless
     said otherwise, and a few URLs for each are collected to choose them.

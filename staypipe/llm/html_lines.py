@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 class Role(IntEnum):
     FURNITURE = 0
-    """In an element that is declared a menu, footer, advert, form or the like."""
+    """Declared a menu, footer, advert, form or the like; outside a declared article; or nothing but links."""
     UNDECLARED = 1
     PROSE = 2
     """A paragraph, heading or the like in an ``article`` element."""
@@ -52,28 +52,47 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _RAW_END = {name: re.compile(rf"</{name}[\s/>]|\Z", re.IGNORECASE) for name in _RAW}
+_WORD_CHARACTER = re.compile(r"\w")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
+# An ``article`` element is taken for the page's article, and not for a teaser, if it has this much of the text.
+_ARTICLE_SHARE = 0.2
+
 
 class _Element(NamedTuple):
     name: str = ""
     in_furniture: bool = False
     in_article: bool = False
     in_prose: bool = False
-
-    @property
-    def role(self) -> Role:
-        return Role.FURNITURE if self.in_furniture else Role.PROSE if self.in_prose else Role.UNDECLARED
+    in_title: bool = False
+    in_link: bool = False
 
     def child(self, name: str, attributes: str) -> "_Element":
-        furniture = self.in_furniture or _is_furniture(name, attributes, self.in_article)
-        prose = self.in_prose or (self.in_article and name in _PROSE)
-        return _Element(name, furniture, self.in_article or name == "article", prose)
+        # Some sites wrap the whole page in a form, or in a box that is named after its sidebar.
+        furniture = name not in ("html", "body", "main") and (
+            self.in_furniture or _is_furniture(name, attributes, self.in_article)
+        )
+        article, prose = self.in_article or name == "article", self.in_prose or (self.in_article and name in _PROSE)
+        link = self.in_link or (name == "a" and "name=" not in attributes)
+        return _Element(name, furniture, article, prose, self.in_title or name == "h1", link)
+
+    def role(self, has_article: bool) -> Role:
+        if self.in_furniture:
+            return Role.FURNITURE
+        if self.in_prose:
+            return Role.PROSE
+        is_beside = self.in_link or (has_article and not self.in_article)
+        return Role.FURNITURE if is_beside and not self.in_title else Role.UNDECLARED
+
+
+# A stretch of text, and the element that it lies in.
+_Piece = tuple[str, _Element]
 
 
 def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
-    if name in ("html", "body", "main"):
-        return False
+    # An article within an article is a reader's comment.
+    if name == "article" and in_article:
+        return True
     values = {key: "".join(value) for key, *value in _ATTRIBUTE.findall(attributes.lower())}
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
         return True
@@ -122,25 +141,43 @@ class _OpenElements:
             self._open[self._stack.pop().name] -= 1
 
 
-def text_lines(page: str) -> list[tuple[str, Role]]:
-    """The page's blocks that have text, in order: references decoded, white space as one space, trimmed.
-
-    A ``br`` is white space. Furniture within a block of other text, such as a button, is left out of it.
-    """
-    lines, pieces, elements = [], [], _OpenElements()
+def _blocks(page: str) -> Iterator[list[_Piece]]:
+    """The decoded text between one block boundary and the next."""
+    pieces, elements = [], _OpenElements()
     for text, markup in _tokens(page):
         name = (markup["name"] or "").lower() if markup else "html"
         if text or name == "br":
-            decoded = html.unescape(_OVERLONG_REFERENCE.sub("�", text))
-            pieces.append((decoded + " " * (name == "br"), elements.innermost.role))
+            decoded = html.unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
+            pieces.append((decoded + " " * (name == "br"), elements.innermost))
         if pieces and name in _BLOCKS:
-            role = max((role for piece, role in pieces if piece.strip()), default=None)
-            if role is not None:
-                shown = (piece for piece, own in pieces if own is not Role.FURNITURE or own is role)
-                lines.append((" ".join("".join(shown).split()), role))
+            yield pieces
             pieces = []
         if markup and markup["closes"]:
             elements.end(name)
         elif markup and name:
             elements.start(name, markup["attributes"])
+
+
+def _has_article(blocks: list[list[_Piece]]) -> bool:
+    shown = [(len(text.strip()), element) for block in blocks for text, element in block if not element.in_furniture]
+    inside = sum(size for size, element in shown if element.in_article)
+    has_title = any(size and element.in_article and element.in_title for size, element in shown)
+    return has_title or inside > _ARTICLE_SHARE * sum(size for size, _ in shown)
+
+
+def text_lines(page: str) -> list[tuple[str, Role]]:
+    """The page's blocks that have text, in order: references decoded, white space as one space, trimmed.
+
+    A ``br`` is white space. Declared furniture within a block of other text, such as a button, is left out of it.
+    """
+    lines, blocks = [], list(_blocks(page))
+    has_article = _has_article(blocks)
+    for block in blocks:
+        visible = [piece for piece in block if piece[0].strip()]
+        # The marks between the links of a menu do not make it text.
+        worded = [piece for piece in visible if _WORD_CHARACTER.search(piece[0])] or visible
+        if worded:
+            role = max(element.role(has_article) for _, element in worded)
+            shown = (text for text, element in block if role is Role.FURNITURE or not element.in_furniture)
+            lines.append((" ".join("".join(shown).split()), role))
     return lines

@@ -33,8 +33,12 @@ def unmarked_page(site: str, paragraphs: list[str]) -> str:
         ('<ul><li class="promo">no<li>yes</ul><form><p>no</form><script>never closed', ["yes"]),
         ("&#" + "9" * 5000 + ";", ["�"]),
         ("<div>" * 50_000 + "deep" + "<a " * 50_000, ["deep"]),
+        ("<div><a>no</a> | <a>no</a></div><h1><a>title</a></h1><p>see <a>this</a><p>***", ["title", "see this", "***"]),
+        ("<div>no</div><h1>title</h1><article><p><a>yes</a><article><p>no</article></article><p>no", ["title", "yes"]),
+        ("<article>tip</article><p>the story is told out here", ["tip", "the story is told out here"]),
+        ('<form><div class="layout-sidebar">no<main>yes</main></div></form>', ["yes"]),
     ],
-    ids=range(10),
+    ids=range(14),
 )
 def test_lines_outside_furniture(page, expected):
     assert [line for line, role in text_lines(page) if role is not Role.FURNITURE] == expected
