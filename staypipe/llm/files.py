@@ -8,7 +8,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-import pyarrow.fs
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 from staypipe.filesystem import FileSystem
@@ -27,10 +27,10 @@ def new_folder(spark: SparkSession, path: str) -> str:
     return store.qualified(path)
 
 
-def _locate(path: str) -> tuple[pa.fs.FileSystem, str]:
+def _locate(path: str) -> tuple[fs.FileSystem, str]:
     if path.startswith("file:") or "://" not in path:
-        return pa.fs.LocalFileSystem(), re.sub("^file:/*", "/", path)
-    return pa.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", path))
+        return fs.LocalFileSystem(), re.sub("^file:/*", "/", path)
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", path))
 
 
 def open_file(path: str) -> pa.NativeFile:

@@ -67,8 +67,8 @@ class WarcCollection:
 
         A payload that does not match its digest is an error. A revisit's payload is null.
         """
-        stretch = F.expr(f"offset div {MAX_READ_BYTES}")
-        ranges = selected.select("file", "offset", "length").repartition(shuffle_partitions(self.spark), "file", stretch)
+        tasks, stretch = shuffle_partitions(self.spark), F.expr(f"offset div {MAX_READ_BYTES}")
+        ranges = selected.select("file", "offset", "length").repartition(tasks, "file", stretch)
         read = partial(_read_records, FileSystem(self.spark, self.folder).qualified(self.folder))
         return map_records(ranges.sortWithinPartitions("file", "offset"), read, f"{_DESCRIPTION}, payload binary")
 

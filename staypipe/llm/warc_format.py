@@ -14,6 +14,7 @@ REVISIT = "revisit"
 
 _BLANK_LINE = b"\r\n\r\n"
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_HTML = "text/html; charset=utf-8"
 _COMPRESSION_LEVEL = 4
 
 
@@ -58,7 +59,7 @@ def page_record(page: Record, date: str) -> bytes:
         "Page-ID": page["page_id"],
         "Page-URL": None if _target(url) == url else json.dumps(url),
     }
-    http = _head("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(page["payload"])})
+    http = _head("HTTP/1.1 200 OK", {"Content-Type": _HTML, "Content-Length": len(page["payload"])})
     if page["record_type"] == RESPONSE:
         return _record(fields, http + page["payload"])
     original = {

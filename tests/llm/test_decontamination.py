@@ -79,7 +79,8 @@ def test_spans_are_cut_out(frame):
 
 
 def test_clean_rows_pass_unchanged_and_tables_may_be_empty(frame):
-    docs, benchmark = with_clashing_columns(frame([(1, "clean"), (2, None), (3, "short item")], DOCS)), frame(BENCHMARK, ITEMS)
+    docs = with_clashing_columns(frame([(1, "clean"), (2, None), (3, "short item")], DOCS))
+    benchmark = with_clashing_columns(frame(BENCHMARK, ITEMS))
     assert drop_contaminated(docs, benchmark).collect() == docs.collect()[:2]
     assert drop_contaminated(docs, benchmark.limit(0)).collect() == docs.collect()
     assert drop_contaminated(docs.limit(0), benchmark).collect() == []

@@ -33,11 +33,13 @@ def test_texts_that_differ_in_one_byte_at_any_depth(frame):
 @pytest.mark.parametrize("opening_bytes", [1, 48])
 def test_a_hot_group_with_repeated_and_null_ids(frame, as_if_large, opening_bytes):
     rows = [(number, prose(30, "hot") if number % 2 else prose(30, number % 90)) for number in range(400)]
-    rows += [(399, prose(30, "hot")), (None, prose(30, "hot")), (None, "x"), (None, "x"), (7, "ab"), (7, "ac"), (7, "ac")]
+    rows += [(399, prose(30, "hot")), (None, prose(30, "hot"))]
+    rows += [(None, "x"), (None, "x"), (7, "ab"), (7, "ac"), (7, "ac")]
     assert_same_rows(mark_exact_duplicates(frame(rows, DOCS), opening_bytes).drop("text"), plain_marks(rows))
 
 
 def test_kept_rows_pass_unchanged(frame):
-    docs = with_clashing_columns(frame([(1, "a", 0), (2, None, 0), (3, "a", 0), (4, "", 0), (5, "b", 0)], f"{DOCS}, kept int"))
+    rows = [(1, "a", 0), (2, None, 0), (3, "a", 0), (4, "", 0), (5, "b", 0)]
+    docs = with_clashing_columns(frame(rows, f"{DOCS}, kept int"))
     assert sorted(drop_exact_duplicates(docs).collect()) == docs.collect()[2:]
     assert drop_exact_duplicates(docs.limit(0)).collect() == []

@@ -50,7 +50,7 @@ def test_odd_documents_come_back_out_of_their_sequences(frame, tokenizer, plain_
     rows = [*enumerate(odd_texts() + exact), (3, "one"), (None, prose(50, 1))]
     packed = pack_documents(with_clashing_columns(frame(rows, DOCS)), tokenizer, capacity=64).cache()
     pieces = packed.collect()
-    sequences = {row.sequence_id: np.frombuffer(row.ids, ID_TYPE).tolist() for row in assemble_sequences(packed).collect()}
+    sequences = {row[0]: np.frombuffer(row.ids, ID_TYPE).tolist() for row in assemble_sequences(packed).collect()}
     packed.unpersist()
     found = [(*piece[:4], sequences[piece.sequence_id][piece.offset :][: piece.length]) for piece in pieces]
     assert_same_rows(found, [piece for doc_id, text in rows for piece in plain_pieces(doc_id, plain_ids(text), 64)])

@@ -54,7 +54,8 @@ def test_the_examples_are_bounded_and_odd_labels_are_left_out(frame):
 
 def test_without_labels_every_score_is_a_half(frame):
     docs = frame([(1, "some words"), (2, None)], DOCS)
-    assert [row.score for row in score_quality(docs, train_quality_model(docs, frame([], LABELS))).collect()] == [0.5] * 2
+    model = train_quality_model(docs, frame([], LABELS))
+    assert [row.score for row in score_quality(docs, model).collect()] == [0.5, 0.5]
 
 
 def test_held_out_labels_of_the_sample_are_predicted(spark, sample_dir):

@@ -53,7 +53,8 @@ def test_unknown_words_are_allowed_and_compounds_of_unwanted_ones_blocked(frame,
         ("https://bestonlinecasinos.example.com/", "block"),
         ("https://buy-viagra-now.example.net/de/4.html", "block"),
     ]
-    assert_same_rows(judge_urls(frame([case[:1] for case in cases], "url string"), model).select("url", "verdict"), cases)
+    judged = judge_urls(frame([case[:1] for case in cases], "url string"), model)
+    assert_same_rows(judged.select("url", "verdict"), cases)
 
 
 def test_a_very_long_url_clashing_columns_and_no_rows(frame, model):

@@ -27,7 +27,7 @@ CASES = [
     (5, "", "", None),
     (6, " http://ü.example/a b\r\nWARC-Type: x", "\r\n\r\nWARC/1.1\r\n\0\r\n\r\n", None),
     (7, "about:invalid", prose(200_000, "long"), None),
-    *((number, f"http://b.example/{number}", "hot " * 300, 199 if number < 199 else None) for number in range(100, 200)),
+    *((n, f"http://b.example/{n}", "hot " * 300, 199 if n < 199 else None) for n in range(100, 200)),
 ]
 
 
@@ -50,9 +50,9 @@ def test_all_pages_and_a_selection_come_back(pages, as_if_large, tmp_path):
 
 
 def test_archives_are_plain_warc_and_a_second_attempt_writes_the_same_bytes(pages, tmp_path):
-    for name in ("first", "second"):
+    for name in "ab":
         write_warc(pages, str(tmp_path / name), captured_at=datetime(2024, 2, 15, tzinfo=UTC))
-    first, second = ([path.read_bytes() for path in sorted(tmp_path.glob(f"{n}/*.warc.gz"))] for n in ("first", "second"))
+    first, second = ([path.read_bytes() for path in sorted(tmp_path.glob(f"{n}/*.warc.gz"))] for n in "ab")
     assert first == second
     rest, records = gzip.decompress(b"".join(first)), []
     while rest:
