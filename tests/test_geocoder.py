@@ -90,7 +90,8 @@ def test_the_query_asks_the_geocoder_that_it_is_given(spark, tmp_path):
     records = [(1, "Inn", "NA"), (2, "Lost", None), (3, "Placed", "1")]
     data_dir = write_dataset(tmp_path, hotels=[(n, name, "QQ", "Bay", "x", lat, "1") for n, name, lat in records])
     found = hotel_remote_geocode(spark, data_dir, {"inn, x, bay, qq": (5.0, 6.0)}.get)
-    assert_same_rows(found.select("id", "latitude", "longitude", "found"), [(1, 5.0, 6.0, True), (2, None, None, False)])
+    expected = [(1, 5.0, 6.0, True), (2, None, None, False)]
+    assert_same_rows(found.select("id", "latitude", "longitude", "found"), expected)
 
 
 def test_calls_keep_to_the_rate_limit(frame):
