@@ -3,6 +3,7 @@
 Every write goes to a new numbered folder and counts only once an empty marker file for it has been put in
 ``_published``. Readers therefore see the old table or the new one, never a part, and a job may read the table
 that it is replacing. A write with a ``label`` happens once: repeating it returns what the first one stored.
+Markers are filed by the thousand and noted under their label, so no write has to list the table's history.
 
 A table has one writer at a time. Nothing is ever deleted here. Folders before the last replacement, and
 folders without a marker, are no longer read and can be left to the store's retention rules.
@@ -12,6 +13,7 @@ import hashlib
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import KW_ONLY, dataclass
 from functools import cached_property
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +25,17 @@ from staypipe.scratch import small_frame, write_parquet
 
 VERSION = "table_version"
 _REPLACE, _ADD = "replace", "add"
+_MARKERS_PER_FOLDER = 1000
 
 
 def _digest(label: str | None) -> str:
     return "unlabelled" if label is None else hashlib.sha256(label.encode()).hexdigest()[:20]
 
 
+def _version_in(marker: str) -> int:
+    return int(marker.partition("-")[0])
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
     """A table that can be replaced or appended to.
@@ -81,7 +88,8 @@ class Table:
 
     def added(self, after: int, up_to: int) -> DataFrame:
         """The rows that were appended after one ``version``, up to and including another."""
-        versions = [version for version, kind in self._published() if kind == _ADD and after < version <= up_to]
+        later = takewhile(lambda write: write[0] > after, self._published())
+        versions = [version for version, kind in later if kind == _ADD and version <= up_to]
         return self._scan(*versions) if versions else self._empty()
 
     def has(self, label: str) -> bool:
@@ -105,14 +113,18 @@ class Table:
     def _folder(self, version: int) -> str:
         return f"{self.path}/{VERSION}={version:010d}"
 
-    def _published(self, digest: str = "*") -> Iterator[tuple[int, str]]:
+    def _marker(self, name: str) -> str:
+        return f"{self.path}/_published/{_version_in(name) // _MARKERS_PER_FOLDER:07d}/{name}"
+
+    def _published(self) -> Iterator[tuple[int, str]]:
         """The version and kind of each published write, newest first."""
-        for marker in self._files.glob_descending(f"{self.path}/_published", f"*-*-{digest}"):
-            version, kind, _ = marker.split("-")
-            yield int(version), kind
+        for folder in self._files.glob_descending(f"{self.path}/_published", "*"):
+            for name in self._files.glob_descending(f"{self.path}/_published/{folder}", "*"):
+                yield _version_in(name), name.split("-")[1]
 
     def _version_of(self, label: str) -> int | None:
-        return next((version for version, _ in self._published(_digest(label))), None)
+        attempts = self._files.glob_descending(f"{self.path}/_labels/{_digest(label)}", "*")
+        return next((_version_in(name) for name in attempts if self._files.exists(self._marker(name))), None)
 
     def _content(self) -> tuple[int | None, list[int]]:
         """The versions that make up the table now: its last replacement, if any, and the additions since."""
@@ -150,14 +162,16 @@ class Table:
             return self._scan(earlier)
         if self._struct is not None:
             rows = rows.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()})" for f in self._struct))
-        # A write that was stopped leaves its folder behind, so the next number comes from the folders.
-        last = next(self._files.glob_descending(self.path, f"{VERSION}=*"), f"{VERSION}=0")
-        version = int(last.removeprefix(f"{VERSION}=")) + 1
+        # A write that was stopped leaves its folder behind.
+        version = next(number for number in count(self.version() + 1) if not self._files.exists(self._folder(number)))
         self._write(rows, self._folder(version))
         stored = self.spark.read.schema(rows.schema).parquet(self._folder(version))
         if self.audit:
             self.audit(stored)
-        self._files.touch(f"{self.path}/_published/{version:010d}-{kind}-{_digest(label)}")
+        name = f"{version:010d}-{kind}-{_digest(label)}"
+        if label is not None:
+            self._files.touch(f"{self.path}/_labels/{_digest(label)}/{name}")
+        self._files.touch(self._marker(name))
         return stored
 
 

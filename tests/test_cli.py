@@ -5,6 +5,7 @@ from staypipe.jobs.weather import daily_store
 from staypipe.plans.loads_sql import KEYED, LATE_BOOKING_AUDIT
 from staypipe.plans.weather_sql import WEATHER_DAILY_STORE
 from staypipe.schemas import BOOKING_CHANGES, BOOKING_KEY
+from staypipe.sources.lakehouse import Lakehouse
 from staypipe.sources.table import KeyedTable, Table
 from staypipe.streaming.bookings import warehouse_table
 from staypipe.streaming.weather import health_table, matches_table
@@ -50,6 +51,18 @@ def test_staged_bookings_are_upserted_once_registered(spark, command, awkward_di
     assert_matches_sql(warehouse.read(), merged, awkward_dir)
 
 
+def test_a_refreshed_warehouse_is_resynced_and_reported_on(spark, command, tmp_path):
+    source = [booking(1, srch_ci="2024-01-01"), booking(2)]
+    hotel = (1, "A", "QQ", "Bay", "x", "45", "90")
+    data_dir = write_dataset(tmp_path / "data", bookings=source, booking_warehouse=[booking(9)], hotels=[hotel])
+    command("refresh", "--data", data_dir, "--run-start", "2024-02-15")
+    command("stage", f"{data_dir}/bookings.parquet")
+    command("resync", "bookings")
+    assert_same_rows(Lakehouse(spark, str(tmp_path)).warehouse.read(), source)
+    command("query", "bookings_by_city", "--output", f"{tmp_path}/cities")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/cities"), [("Bay", 1)])
+
+
 def test_hotel_files_are_loaded_once(spark, command, awkward_dir, tmp_path):
     (tmp_path / "first.csv").write_text(f"{HEADER}\n1,A,QQ,Bay,x,45,90\n")
     # The short line is made up for the test.

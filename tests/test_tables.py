@@ -3,6 +3,7 @@ from datetime import datetime
 
 import pytest
 
+from staypipe.filesystem import FileSystem
 from staypipe.sources.control import NEVER_LOADED, ControlTable, UnregisteredSource
 from staypipe.sources.table import DailyTable, KeyedTable, Table
 from tests.comparison import assert_same_rows
@@ -40,6 +41,21 @@ def test_a_labelled_write_happens_once_even_after_compaction(spark, frame, tmp_p
     assert_same_rows(Table(spark, str(tmp_path)).read(), [(1, "a")])
 
 
+def test_a_write_does_not_list_the_whole_history(spark, frame, tmp_path, monkeypatch):
+    table, glob, listed = Table(spark, str(tmp_path), PAIRS), FileSystem.glob_descending, []
+
+    def counting_glob(files, folder, pattern):
+        listed.append(list(glob(files, folder, pattern)))
+        return iter(listed[-1])
+
+    monkeypatch.setattr("staypipe.sources.table._MARKERS_PER_FOLDER", 3)
+    monkeypatch.setattr(FileSystem, "glob_descending", counting_glob)
+    for number in [*range(8), 0]:
+        table.append(frame([(number, "a")], PAIRS), f"batch {number}")
+    assert max(map(len, listed)) == 3
+    assert (table.count(), table.added(2, 7).count()) == (8, 5)
+
+
 def test_an_absent_table_without_a_schema_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Table(spark, str(tmp_path / "absent")).read()
