@@ -36,7 +36,7 @@ _RESULT = "page_id bigint, url string, text string, neighbour_id bigint, n_share
 
 _SAMPLES_PER_RANGE = 32
 
-# A neighbour that shares this much of a page's text is a copy of the page, and says nothing about its template.
+# A neighbour that shares a page's title and this much of its text is a copy, and says nothing about the template.
 _COPY_SHARE = 0.9
 
 
@@ -84,7 +84,8 @@ def _difference(page: Record, neighbours: Iterable[Record]) -> Record:
     neighbour_id, shared = None, set()
     for neighbour in neighbours:
         aligned = common_subsequence(page["hashes"], neighbour["hashes"])
-        if sum(len(lines[place]) for place in aligned) <= _COPY_SHARE * sum(map(len, lines)):
+        has_own_title = any(role == Role.TITLE and place not in aligned for place, role in enumerate(roles))
+        if has_own_title or sum(len(lines[place]) for place in aligned) <= _COPY_SHARE * sum(map(len, lines)):
             neighbour_id, shared = neighbour["page_id"], aligned
             break
     kept = (line for place, line in enumerate(lines) if line and (place not in shared or roles[place] == Role.PROSE))

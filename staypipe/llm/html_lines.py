@@ -3,16 +3,17 @@
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field
 from enum import IntEnum
-from typing import NamedTuple
 
 
 class Role(IntEnum):
     FURNITURE = 0
-    """Declared a menu, footer, advert, form or the like; outside a declared article; or nothing but links."""
+    """Declared a menu, footer, advert, form or the like; outside the article's element; or nothing but links."""
     UNDECLARED = 1
-    PROSE = 2
+    TITLE = 2
+    PROSE = 3
     """A paragraph, heading or the like in an ``article`` element."""
 
 
@@ -58,31 +59,44 @@ _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 # An ``article`` element is taken for the page's article, and not for a teaser, if it has this much of the text.
 _ARTICLE_SHARE = 0.2
 
+# Without one, the article lies in the innermost element that has the title and this much of the other text.
+_CORE_SHARE = 0.6
+
+
+@dataclass(eq=False, slots=True)
+class _Element:
+    """A place in the page. Elements with the same tag and attributes under one parent are one place."""
 
-class _Element(NamedTuple):
     name: str = ""
+    parent: "_Element | None" = None
     in_furniture: bool = False
     in_article: bool = False
     in_prose: bool = False
     in_title: bool = False
     in_link: bool = False
+    children: dict[tuple[str, str], "_Element"] = field(default_factory=dict)
 
     def child(self, name: str, attributes: str) -> "_Element":
-        # Some sites wrap the whole page in a form, or in a box that is named after its sidebar.
-        furniture = name not in ("html", "body", "main") and (
-            self.in_furniture or _is_furniture(name, attributes, self.in_article)
-        )
-        article, prose = self.in_article or name == "article", self.in_prose or (self.in_article and name in _PROSE)
-        link = self.in_link or (name == "a" and "name=" not in attributes)
-        return _Element(name, furniture, article, prose, self.in_title or name == "h1", link)
-
-    def role(self, has_article: bool) -> Role:
+        if (name, attributes) not in self.children:
+            self.children[name, attributes] = _Element(
+                name,
+                self,
+                # Some sites wrap the whole page in a form, or in a box that is named after its sidebar.
+                in_furniture=name not in ("html", "body", "main")
+                and (self.in_furniture or _is_furniture(name, attributes, self.in_article)),
+                in_article=self.in_article or name == "article",
+                in_prose=self.in_prose or (self.in_article and name in _PROSE),
+                in_title=self.in_title or name == "h1",
+                in_link=self.in_link or (name == "a" and "name=" not in attributes),
+            )
+        return self.children[name, attributes]
+
+    def role(self, near_article: bool) -> Role:
         if self.in_furniture:
             return Role.FURNITURE
-        if self.in_prose:
-            return Role.PROSE
-        is_beside = self.in_link or (has_article and not self.in_article)
-        return Role.FURNITURE if is_beside and not self.in_title else Role.UNDECLARED
+        if self.in_prose or self.in_title:
+            return Role.PROSE if self.in_prose else Role.TITLE
+        return Role.UNDECLARED if near_article and not self.in_link else Role.FURNITURE
 
 
 # A stretch of text, and the element that it lies in.
@@ -158,11 +172,29 @@ def _blocks(page: str) -> Iterator[list[_Piece]]:
             elements.start(name, markup["attributes"])
 
 
-def _has_article(blocks: list[list[_Piece]]) -> bool:
-    shown = [(len(text.strip()), element) for block in blocks for text, element in block if not element.in_furniture]
-    inside = sum(size for size, element in shown if element.in_article)
-    has_title = any(size and element.in_article and element.in_title for size, element in shown)
-    return has_title or inside > _ARTICLE_SHARE * sum(size for size, _ in shown)
+def _core(title: _Element, sizes: Counter[_Element]) -> set[_Element]:
+    """All places within the innermost element around ``title`` that has its share of the text in ``sizes``."""
+    inside, size, around, needed = set(), 0, title, _CORE_SHARE * sizes.total()
+    while around and size <= needed:
+        waiting = [around]
+        for element in waiting:
+            inside.add(element)
+            size += sizes[element]
+            waiting.extend(child for child in element.children.values() if child not in inside)
+        around = around.parent
+    return inside
+
+
+def _article_region(blocks: list[list[_Piece]]) -> Callable[[_Element], bool]:
+    """A test for whether an element may hold part of the article."""
+    shown = [(text.strip(), element) for block in blocks for text, element in block if not element.in_furniture]
+    titles, sizes = [element for text, element in shown if text and element.in_title], Counter()
+    for text, element in shown:
+        sizes[element] += 0 if element.in_title or element.role(near_article=True) is Role.FURNITURE else len(text)
+    declared = sum(size for element, size in sizes.items() if element.in_article)
+    if any(title.in_article for title in titles) or declared > _ARTICLE_SHARE * sizes.total():
+        return lambda element: element.in_article
+    return _core(titles[-1], sizes).__contains__ if titles else lambda element: True
 
 
 def text_lines(page: str) -> list[tuple[str, Role]]:
@@ -171,13 +203,13 @@ def text_lines(page: str) -> list[tuple[str, Role]]:
     A ``br`` is white space. Declared furniture within a block of other text, such as a button, is left out of it.
     """
     lines, blocks = [], list(_blocks(page))
-    has_article = _has_article(blocks)
+    in_region = _article_region(blocks)
     for block in blocks:
         visible = [piece for piece in block if piece[0].strip()]
         # The marks between the links of a menu do not make it text.
         worded = [piece for piece in visible if _WORD_CHARACTER.search(piece[0])] or visible
         if worded:
-            role = max(element.role(has_article) for _, element in worded)
+            role = max(element.role(in_region(element)) for _, element in worded)
             shown = (text for text, element in block if role is Role.FURNITURE or not element.in_furniture)
             lines.append((" ".join("".join(shown).split()), role))
     return lines

@@ -37,8 +37,11 @@ def unmarked_page(site: str, paragraphs: list[str]) -> str:
         ("<div>no</div><h1>title</h1><article><p><a>yes</a><article><p>no</article></article><p>no", ["title", "yes"]),
         ("<article>tip</article><p>the story is told out here", ["tip", "the story is told out here"]),
         ('<form><div class="layout-sidebar">no<main>yes</main></div></form>', ["yes"]),
+        ('<p>no<div class="a"><h1>T</h1><p>most of it</div><div class="a">on</div><div>no', ["T", "most of it", "on"]),
+        ('<div class="a"><h1>T</h1><p>lead</div><div>most of it</div>', ["T", "lead", "most of it"]),
+        ("<div>" * 50_000 + "<h1>T</h1>" + "</div>" * 50_000 + "far", ["T", "far"]),
     ],
-    ids=range(14),
+    ids=range(17),
 )
 def test_lines_outside_furniture(page, expected):
     assert [line for line, role in text_lines(page) if role is not Role.FURNITURE] == expected
@@ -84,6 +87,12 @@ def test_the_neighbour_is_the_nearest_of_the_host_that_is_no_copy(frame):
     assert prose(200, "third") in found[4].text
 
 
+def test_a_tiny_article_under_its_own_title_is_no_copy(frame):
+    rows = [(n, f"http://a.example/{n}", f"<p>{prose(100, 'template')}<h1>Title {n}</h1><p>Text {n}") for n in range(2)]
+    expected = [(n, f"Title {n}\n\nText {n}") for n in range(2)]
+    assert_same_rows(extract_main_text(frame(rows, PAGES)).select("page_id", "text"), expected)
+
+
 def test_an_article_keeps_shared_paragraphs_but_not_shared_boxes(frame):
     rows = [
         (n, f"http://a.example/{n}", f"<article><p>{prose(30, n)}<p>A quotation.</p><div>Tell a friend</div></article>")
