@@ -14,12 +14,13 @@ from staypipe.shipping import ship_package
 MIB = 2**20
 
 # Working arrays take some twenty times the bytes of their texts.
-_SLICE_BYTES = 2 * MIB
+_SLICE_BYTES = 3 * MIB // 2
 
 # What a row counts for besides its text, so that a crowd of empty texts is divided up too.
 _ROW_BYTES = 512
 
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4_000_000
 
 
 def utf8(column: str) -> Column:
@@ -82,7 +83,7 @@ def prepare_workers(spark: SparkSession) -> None:
     """
     ship_package(spark)
     if spark.conf.get(_BATCH_LIMIT, None) is None:
-        spark.conf.set(_BATCH_LIMIT, 3 * _SLICE_BYTES)
+        spark.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
 
 
 def text_udf(

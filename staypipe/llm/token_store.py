@@ -25,7 +25,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,7 +33,7 @@ from staypipe.llm import perfect_hash
 from staypipe.llm.batches import MIB, prepare_workers, slices, table_size, task_count, utf8
 from staypipe.llm.files import create_file, new_folder, open_file, read_ranges
 from staypipe.llm.records import Record, map_records
-from staypipe.llm.tokens import ID_TYPE, encoder_for
+from staypipe.llm.tokens import ID_TYPE, Encoder, shared_encoder
 from staypipe.scratch import workspace, write_parquet
 from staypipe.session import shuffle_partitions
 
@@ -132,7 +132,7 @@ def _part(parts: int) -> Column:
 
 
 def _write_shard(
-    store: TokenStore, tokenizer: str, end_id: int, batches: Iterator[pa.RecordBatch]
+    store: TokenStore, encoder: Broadcast[Encoder], end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Writes one task's documents as a shard, and tells where each lies. A second attempt writes the same file."""
     shard, written = TaskContext.get().partitionId(), 0
@@ -141,7 +141,7 @@ def _write_shard(
     with create_file(f"{store.folder}/{_shard_file(shard)}") as payload:
         for batch in chain([opening], batches):
             for first, texts in slices(batch["text"]):
-                ids, bounds = encoder_for(tokenizer).encode(texts, end_id)
+                ids, bounds = encoder.value.encode(texts, end_id)
                 payload.write(ids.astype(store.id_type))
                 places = {"shard": np.full(len(texts), shard), "offset": written + bounds[:-1]}
                 doc_ids = batch["doc_id"][first : first + len(texts)]
@@ -189,7 +189,8 @@ def write_token_store(
     spark = docs.sparkSession
     prepare_workers(spark)
     count, size = table_size(docs, "text")
-    id_type = "<u2" if max(end_id, encoder_for(tokenizer).highest_id) < 2**16 else "<u4"
+    encoder = shared_encoder(spark, tokenizer)
+    id_type = "<u2" if max(end_id, encoder.value.highest_id) < 2**16 else "<u4"
     store = TokenStore(new_folder(spark, folder), id_type, task_count(spark, count, keys_per_part))
 
     texts = docs.select(F.col("doc_id").cast("bigint"), utf8("text").alias("text"))
@@ -197,7 +198,7 @@ def write_token_store(
     with workspace(spark) as keep:
         places = keep(
             shards.sortWithinPartitions("doc_id", "text").mapInArrow(
-                partial(_write_shard, store, tokenizer, end_id),
+                partial(_write_shard, store, encoder, end_id),
                 "doc_id bigint, shard bigint, offset bigint, n_tokens bigint",
             )
         )

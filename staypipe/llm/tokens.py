@@ -4,11 +4,11 @@ A column of ids is binary, four little-endian bytes per id: ``numpy.frombuffer(i
 """
 
 import os
-from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
@@ -18,8 +18,9 @@ from staypipe.llm.batches import MIB, bounds_of, contents, cut, text_udf
 
 ID_TYPE = np.dtype("<u4")
 
-# What a Python worker may spend on remembering pieces of text, at about 45 bytes each.
-_MEMORY_BYTES = 48 * MIB
+# What a Python worker may spend on remembering pieces of text, at about 37 bytes each, and in how many chunks.
+_MEMORY_BYTES = 28 * MIB
+_MEMORY_CHUNKS = 256
 _PIECES_PER_CALL = 512
 
 _OTHER, _SPACE, _NEWLINE, _LETTER, _STOP = range(5)
@@ -29,7 +30,7 @@ _WITHIN_WHITE_SPACE = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
-    """The path of a tokenizer in the folder that ``TOKENIZER_DIR`` names. Executors need it at the same path."""
+    """The path of a tokenizer in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
@@ -97,20 +98,20 @@ class Encoder:
     """Gives exactly the tokenizer's ids, but asks it about each distinct word only once where that is safe."""
 
     def __init__(self, path: str):
-        # Spark runs a worker per core already.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_pieces = _is_plain_byte_level(self._tokenizer)
         self._sizes = _token_sizes(self._tokenizer)
-        self._known_pieces = self._known_ids = pa.array([], pa.large_binary())
+        self._known = pa.schema({"piece": pa.binary(), "ids": pa.binary()}).empty_table()
 
     @property
     def highest_id(self) -> int:
         return len(self._sizes) - 1
 
     def _ask(self, inputs: list, **options: bool) -> pa.LargeBinaryArray:
+        # Spark runs a worker per core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encodings = (self._tokenizer.encode_batch_fast([one], add_special_tokens=False, **options) for one in inputs)
         return pa.array([np.array(encoding.ids, ID_TYPE).tobytes() for (encoding,) in encodings], pa.large_binary())
 
@@ -124,17 +125,18 @@ class Encoder:
         return cut(ids, np.searchsorted(token_bounds, word_bounds) * ID_TYPE.itemsize)
 
     def _recall(self, pieces: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
-        """The ids of distinct pieces. A full memory keeps the half that came first, which has the common words."""
-        known, ids = self._known_pieces, self._known_ids
-        while known.nbytes + ids.nbytes > _MEMORY_BYTES:
-            known, ids = known[: len(known) // 2], ids[: len(ids) // 2]
-        places, wanted = np.full(len(pieces), -1), pc.index_in(known, value_set=pieces)
-        places[wanted.drop_null().to_numpy()] = pc.indices_nonzero(wanted.is_valid())
-        new = pieces.filter(places < 0)
-        places[places < 0] = np.arange(len(known), len(known) + len(new))
-        self._known_ids = pa.concat_arrays([ids, self._ids_of_pieces(new)])
-        self._known_pieces = pa.concat_arrays([known, new])
-        return self._known_ids.take(places)
+        """The ids of distinct pieces. A full memory forgets what came last, since the common words came first."""
+        wanted = pc.index_in(self._known["piece"], value_set=pieces.cast(pa.binary()))
+        old = wanted.drop_null().to_numpy()
+        new = np.delete(np.arange(len(pieces)), old)
+        learnt = pa.table([pieces.take(new), self._ids_of_pieces(pieces.take(new))], schema=self._known.schema)
+        ids = pa.concat_arrays(self._known["ids"].filter(wanted.is_valid()).chunks + learnt["ids"].chunks)
+
+        chunks = self._known.to_batches() + learnt.to_batches()
+        while len(chunks) > _MEMORY_CHUNKS or sum(chunk.nbytes for chunk in chunks) > _MEMORY_BYTES:
+            del chunks[len(chunks) * 3 // 4 :]
+        self._known = pa.Table.from_batches(chunks, learnt.schema)
+        return ids.take(np.argsort(np.append(old, new))).cast(pa.large_binary())
 
     def _ids(self, texts: pa.LargeBinaryArray) -> tuple[bytes, np.ndarray]:
         if not self._by_pieces:
@@ -154,17 +156,17 @@ class Encoder:
         return np.insert(np.frombuffer(data, ID_TYPE), bounds[1:], end_id), bounds + np.arange(len(bounds))
 
 
-@lru_cache(maxsize=1)
-def encoder_for(path: str) -> Encoder:
-    """The encoder of this process, which keeps what it has learnt from one task to the next."""
-    return Encoder(path)
-
-
-def _encode(path: str, end_id: int, texts: pa.LargeBinaryArray) -> pa.Array:
-    ids, bounds = encoder_for(path).encode(texts, end_id)
-    return cut(ids, bounds * ID_TYPE.itemsize).cast(pa.binary())
+def shared_encoder(spark: SparkSession, tokenizer: str) -> Broadcast[Encoder]:
+    """An encoder for every worker, which keeps it and what it has learnt until a task comes that does not use it."""
+    return spark.sparkContext.broadcast(Encoder(tokenizer))
 
 
 def token_ids(spark: SparkSession, text: Column | str, tokenizer: str, end_id: int = 0) -> Column:
     """The ids of ``text``, without the tokenizer's own start and end marks, then ``end_id``. Null counts as empty."""
-    return text_udf(spark, partial(_encode, tokenizer, end_id), "binary")(text)
+    encoder = shared_encoder(spark, tokenizer)
+
+    def encode(texts: pa.LargeBinaryArray) -> pa.Array:
+        ids, bounds = encoder.value.encode(texts, end_id)
+        return cut(ids, bounds * ID_TYPE.itemsize).cast(pa.binary())
+
+    return text_udf(spark, encode, "binary")(text)
