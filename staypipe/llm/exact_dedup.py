@@ -1,4 +1,4 @@
-"""Exact duplicates by most-significant-digit radix partitioning. No digest is involved, so none can collide.
+"""Exact duplicates by most-significant-digit radix partitioning. Bytes decide equality; hashes only route rows.
 
 Documents are first parted by their length and opening bytes. Each group of several is parted again by its next
 bytes, until a group is a single document or its texts have ended, and are therefore equal. The digit grows wider

@@ -13,7 +13,9 @@ from tests.llm.corpus import odd_texts, prose
 
 FRAGMENTS = [
     *"a Z é ß 漢 😀 7 . , ! # * ' 's 'll | the <|endoftext|> <|".split(),
-    *" \n\t\r\v\f\0\x1c\x85\xa0     　́",
+    *"      \n\t\r\v\f\0\x1c\x85\xa0",
+    # Further white space, characters that resemble it, and a combining accent.
+    *map(chr, (0x1680, 0x180E, 0x2003, 0x200B, 0x2028, 0x202F, 0x205F, 0x3000, 0xFEFF, 0x0301)),
     *["  ", "\n\n", " ", " ", "\n"],
 ]
 
