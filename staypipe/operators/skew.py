@@ -75,10 +75,15 @@ def _hot_buckets(rows: DataFrame, bucket: Column, weight: str | None = None) ->
     return F.broadcast(small_frame(rows.sparkSession, hot, "_bucket bigint, _pieces bigint")) if hot else None
 
 
-def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """Split rows into keys that one task can take, and those that it may not (``None`` if there are none)."""
-    bucket = _bucket(rows, keys)
-    hot = None if _is_small(rows) else _hot_buckets(rows, bucket)
+def split_hot_keys(
+    rows: DataFrame, keys: Sequence[str], skewed_like: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """Split rows into keys that one task can take, and those that it may not (``None`` if there are none).
+
+    ``skewed_like`` is measured in place of ``rows``, as in ``lookup_join``.
+    """
+    bucket, measured = _bucket(rows, keys), rows if skewed_like is None else skewed_like
+    hot = None if _is_small(measured) else _hot_buckets(measured, bucket)
     if hot is None:
         return rows, None
     is_hot = bucket == F.col("_bucket")
