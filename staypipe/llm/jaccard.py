@@ -103,22 +103,49 @@ def _spanning_links(linked: np.ndarray) -> Iterator[tuple[int, int]]:
             yield from ((one, other) for other in others)
 
 
-def _verify(min_percent: int, rows: Iterator[Record]) -> Iterator[Record]:
-    for _, members in groupby(rows, itemgetter(*_TILE)):
-        nodes, sets = zip(*((member["node"], np.frombuffer(member["shingles"], np.uint64)) for member in members))
+def _compared(min_percent: int, rows: Iterator[Record]) -> Iterator[tuple[list[Record], np.ndarray]]:
+    """The members of each tile, and the matrix of which of them are similar to which others."""
+    for _, tile in groupby(rows, itemgetter(*_TILE)):
+        members = list(tile)
+        sets = [np.frombuffer(member["shingles"], np.uint64) for member in members]
         sizes, overlaps = np.array([len(shingles) for shingles in sets]), _overlaps(sets)
         linked = 100 * overlaps >= min_percent * (sizes[:, None] + sizes - overlaps)
-        yield from ({"node": nodes[one], "other": nodes[other]} for one, other in _spanning_links(linked))
+        np.fill_diagonal(linked, False)
+        yield members, linked
 
 
-def _links(members: DataFrame, tiles: Column, sets: DataFrame, min_percent: int) -> DataFrame:
-    """(node, other): verified links that connect all that can be connected within each of the members' ``tiles``."""
-    wanted = members.select("centre", "node", tiles.alias("tiles")).where("size(tiles) > 0")
+def _verify(min_percent: int, rows: Iterator[Record]) -> Iterator[Record]:
+    for members, linked in _compared(min_percent, rows):
+        for one, other in _spanning_links(linked):
+            yield {"node": members[one]["node"], "other": members[other]["node"]}
+
+
+def _tally(min_percent: int, rows: Iterator[Record]) -> Iterator[Record]:
+    for members, linked in _compared(min_percent, rows):
+        blocks, copies = (np.array([member[name] for member in members]) for name in ("block", "copies"))
+        # Links within a block are counted in that block's own tile.
+        if members[0]["low"] != members[0]["high"]:
+            linked &= blocks[:, None] != blocks
+        for member, partners in zip(members, (linked @ copies).tolist()):
+            yield {"digest": member["digest"], "partners": partners}
+
+
+def _tiled(members: DataFrame, tiles: Column, sets: DataFrame, *carried: str) -> DataFrame:
+    """Each member with its set and its ``carried`` columns in each of its ``tiles``, one tile after the other."""
+    wanted = members.select("centre", "node", *carried, tiles.alias("tiles")).where("size(tiles) > 0")
     filled = wanted.join(sets.select("node", "shingles"), "node")
-    filled = filled.select("centre", F.inline("tiles").alias("low", "high"), "node", "shingles")
+    filled = filled.select("centre", F.inline("tiles").alias("low", "high"), "node", *carried, "shingles")
     # A fixed task count, or Spark would merge partitions that are few bytes but much work.
-    together = filled.repartition(shuffle_partitions(sets.sparkSession), *_TILE).sortWithinPartitions(*_TILE, "node")
-    return map_records(together, partial(_verify, min_percent), "node bigint, other bigint")
+    return filled.repartition(shuffle_partitions(sets.sparkSession), *_TILE).sortWithinPartitions(*_TILE, "node")
+
+
+def _links(members: DataFrame, tiles: Column, sets: DataFrame, min_percent: int) -> DataFrame:
+    """(node, other): verified links that connect all that can be connected within each of the members' ``tiles``."""
+    return map_records(_tiled(members, tiles, sets), partial(_verify, min_percent), "node bigint, other bigint")
+
+
+def _weight(block_sets: int) -> Column:
+    return F.least(F.ceil(F.col("size") / _PLAIN_SET), F.lit(block_sets))
 
 
 def _blocks_for(weight: Column, block_sets: int) -> Column:
@@ -131,6 +158,11 @@ def _own_block() -> Column:
     return F.expr(f"transform({own}, block -> struct(block, block))")
 
 
+def _tiles_with(others: str) -> Column:
+    """The tiles that pair a member's block with each of the blocks in the array ``others``."""
+    return F.expr(f"transform({others}, other -> struct(least(block, other), greatest(block, other)))")
+
+
 def _outsiders_against_all(members: DataFrame, block_sets: int) -> tuple[DataFrame, Column]:
     """The members of divided neighbourhoods, and tiles that pair each block of outsiders with every other block."""
     parts = members.groupBy("centre", "component").agg(F.sum("weight").alias("weight"))
@@ -142,8 +174,7 @@ def _outsiders_against_all(members: DataFrame, block_sets: int) -> tuple[DataFra
     placed = lookup_join(members, divided.where("outer > 0"), ["centre"], "inner", scatter_by=["node"])
     block = "if(component = largest, outer + pmod(xxhash64(node), inner), pmod(xxhash64(node), outer))"
     others = "array_remove(sequence(0L, outer + if(block < outer, inner, 0) - 1), block)"
-    tiles = f"transform({others}, other -> struct(least(block, other), greatest(block, other)))"
-    return placed.withColumn("block", F.expr(block)), F.expr(tiles)
+    return placed.withColumn("block", F.expr(block)), _tiles_with(others)
 
 
 def _similar(sets: DataFrame, min_percent: int, boundary: int | None, block_sets: int, store: Store) -> DataFrame:
@@ -154,9 +185,8 @@ def _similar(sets: DataFrame, min_percent: int, boundary: int | None, block_sets
     distinct = outlines.where("node = other")
     boundary = size_boundary(distinct, block_sets) if boundary is None else boundary
 
-    weight = F.least(F.ceil(F.col("size") / _PLAIN_SET), F.lit(block_sets)).alias("weight")
     members = _neighbourhoods(_postings(distinct, boundary, min_percent))
-    members = store(members.join(distinct.select("node", weight), "node"))
+    members = store(members.join(distinct.select("node", _weight(block_sets).alias("weight")), "node"))
     blocks = members.groupBy("centre").agg(_blocks_for(F.sum("weight"), block_sets).alias("blocks"))
     members = store(lookup_join(members, blocks, ["centre"], "inner", scatter_by=["node"]))
     links = store(_links(members, _own_block(), sets, min_percent))
@@ -169,11 +199,26 @@ def _similar(sets: DataFrame, min_percent: int, boundary: int | None, block_sets
     return links.union(outlines.select("node", "other"))
 
 
+def _with_link_counts(nodes: DataFrame, sets: DataFrame, min_percent: int, block_sets: int, store: Store) -> DataFrame:
+    """Add ``n_links``. All links lie within components, whose different sets are compared block against block."""
+    kinds = nodes.dropna(subset="component").groupBy(F.col("component").alias("centre"), "digest")
+    kinds = store(kinds.agg(F.min("node").alias("node"), F.max("size").alias("size"), F.count("*").alias("copies")))
+    blocks = kinds.groupBy("centre").agg(_blocks_for(F.sum(_weight(block_sets)), block_sets).alias("blocks"))
+    members = lookup_join(kinds, blocks, ["centre"], "inner", scatter_by=["node"])
+    members = members.withColumn("block", F.expr("pmod(xxhash64(node), blocks)"))
+    tiled = _tiled(members, _tiles_with("sequence(0L, blocks - 1)"), sets, "block", "digest", "copies")
+    similar = map_records(tiled, partial(_tally, min_percent), "digest binary, partners bigint")
+    partners = similar.union(kinds.selectExpr("digest", "copies - 1"))
+    counts = store(partners.groupBy("digest").agg(F.sum("partners").alias("n_links")))
+    return lookup_join(nodes, counts, ["digest"], scatter_by=["node"]).fillna(0, "n_links")
+
+
 def jaccard_components(
     docs: DataFrame,
     shingle_words: int = 5,
     min_percent: int = 80,
     *,
+    count_links: bool = False,
     boundary: int | None = None,
     block_sets: int = 256,
     block_bytes: int = 4 * MIB,
@@ -185,6 +230,9 @@ def jaccard_components(
     links lead to. A text with fewer than ``shingle_words`` words is one shingle. One without words has none and
     is linked with nothing. Every row is a document of its own, also if repeated; a null id is never the least.
 
+    ``count_links`` adds ``n_links``, the number of other rows that a row is linked with directly. No pairs are
+    listed and equal sets cost nothing, but the work grows with the square of the different sets in a component.
+
     ``boundary`` overrides the size from which a set is large, ``block_sets`` is the number of sets in a block of
     a crowded neighbourhood, and ``block_bytes`` the text that is shingled at once. None of them changes the result.
     """
@@ -193,7 +241,10 @@ def jaccard_components(
     with workspace(docs.sparkSession) as store:
         sets = store(ranked_sets(docs, shingle_words, min_percent, block_bytes))
         links = _similar(sets.where("digest IS NOT NULL"), min_percent, boundary, block_sets, store)
-        nodes = materialize(sets.select("node", "doc_id", "size").join(components(links), "node", "left"))
+        nodes = sets.select("node", "doc_id", "size", "digest").join(components(links), "node", "left")
+        if count_links:
+            nodes = _with_link_counts(store(nodes), sets, min_percent, block_sets, store)
+        nodes = materialize(nodes.drop("digest"))
     named = nodes.dropna(subset="component").groupBy("component").agg(F.min("doc_id"), F.count("*"))
     found = lookup_join(nodes, named.toDF("component", "least", "members"), ["component"], scatter_by=["node"])
     return found.selectExpr(
@@ -201,6 +252,7 @@ def jaccard_components(
         "size AS n_shingles",
         "coalesce(least, doc_id) AS component_id",
         "coalesce(members, 1) AS component_size",
+        *(["n_links"] if count_links else []),
     )
 
 

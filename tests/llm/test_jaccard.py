@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from collections import Counter
 
 import pytest
 
@@ -11,7 +12,7 @@ from tests.comparison import assert_same_rows
 from tests.llm.corpus import DOCS, edited, odd_texts, prose, with_clashing_columns, words
 
 
-def plain_components(texts: list[str | None], length: int, percent: int) -> list[tuple]:
+def plain_components(texts: list[str | None], length: int, percent: int, count_links: bool = False) -> list[tuple]:
     sets = []
     for text in texts:
         parts = (text or "").encode().lower().split()
@@ -22,7 +23,9 @@ def plain_components(texts: list[str | None], length: int, percent: int) -> list
         if (shared := len(one & other)) and 100 * shared >= percent * (len(one) + len(other) - shared)
     ]
     groups = plain.connected_groups(range(len(texts)), links)
-    return [(number, len(sets[number]), min(group), len(group)) for group in groups for number in group]
+    rows = [(number, len(sets[number]), min(group), len(group)) for group in groups for number in group]
+    partners = Counter(itertools.chain.from_iterable(links))
+    return [(*row, partners[row[0]]) for row in rows] if count_links else rows
 
 
 def varied_texts() -> list[str | None]:
@@ -63,6 +66,13 @@ def test_a_crowd_loses_no_link_between_its_blocks(frame, as_if_large):
     assert_same_rows(jaccard_components(frame(list(enumerate(texts)), DOCS), 3, 90, block_sets=8), expected)
 
 
+def test_link_counts_equal_brute_force_across_blocks(frame):
+    texts = varied_texts()
+    found = jaccard_components(frame(list(enumerate(texts)), DOCS), 3, 80, count_links=True, block_sets=4)
+    assert_same_rows(found, plain_components(texts, 3, 80, count_links=True))
+    assert jaccard_components(frame([(1, None)], DOCS), count_links=True).collect() == [(1, 0, 1, 1, 0)]
+
+
 def test_the_boundary_follows_the_cost_of_the_lists(frame):
     def boundary(list_length: int) -> int:
         sets = [(size, list(range(size // 10 + 2)), float(list_length * (size // 10 + 2))) for size in (5, 100, 5000)]
