@@ -27,6 +27,7 @@ from staypipe.llm.alignment import common_subsequence
 from staypipe.llm.batches import text_udf, utf8
 from staypipe.llm.html_lines import Role, text_lines
 from staypipe.llm.records import Record, map_records
+from staypipe.llm.rows import with_serial
 from staypipe.llm.url_filter import host_and_path
 from staypipe.session import shuffle_partitions
 
@@ -41,8 +42,8 @@ _COPY_SHARE = 0.9
 
 
 def _place() -> Column:
-    """What pages are ordered by: host, path and id."""
-    return F.concat_ws("\0", *host_and_path(), "page_id").cast("binary").alias("place")
+    """What pages are ordered by: host, path, id and serial."""
+    return F.concat_ws("\0", *host_and_path(), "page_id", "serial").cast("binary").alias("place")
 
 
 def _range_ends(pages: DataFrame, ranges: int) -> tuple[list[bytes], set[bytes]]:
@@ -114,6 +115,7 @@ def extract_main_text(pages: DataFrame, ranges: int | None = None) -> DataFrame:
     Each page is parsed once and its text is shuffled once. There are as many ``ranges`` as shuffle partitions unless
     said otherwise, and a few URLs for each are collected to choose them.
     """
+    pages = with_serial(pages.select("page_id", "url", "html"), "page_id")
     firsts, lasts = _range_ends(pages, ranges or shuffle_partitions(pages.sparkSession))
     placed = pages.select(F.col("page_id").cast("bigint"), "url", _place(), utf8("html").alias("html"))
     outlines = map_records(placed, partial(_outlines, firsts, lasts), _OUTLINES)

@@ -5,7 +5,7 @@ If none can take it, a new one is opened, and the fullest is closed to make way.
 
 Pieces are dealt to lanes by a hash, and each lane has a packer of its own. They arrive in waves of about twice as
 many as there are open sequences, longest first, so that the short pieces of a wave fill the gaps that its long
-ones left. The result depends on the documents alone, not on their order or on the cluster.
+ones left. Where ids are distinct, the result depends on the documents alone, not on their order or on the cluster.
 """
 
 import math
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staypipe.llm.batches import prepare_workers
-from staypipe.llm.rows import packed_row, unpack
+from staypipe.llm.rows import packed_row, unpack, with_serial
 from staypipe.llm.tokens import ID_TYPE, token_ids
 from staypipe.operators.skew import spread
 
@@ -90,21 +90,30 @@ def _place_all(capacity: int, open_bins: int, batches: Iterator[tuple[pa.Array,
 
 
 def pack_pieces(
-    pieces: DataFrame, n_documents: int, capacity: int = 2048, open_bins: int = 1024, lane_documents: int = 16_384
+    pieces: DataFrame,
+    n_documents: int,
+    capacity: int = 2048,
+    open_bins: int = 1024,
+    lane_documents: int = 16_384,
+    *,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with doc_id, piece and a length from 1 to ``capacity``.
 
-    ``n_documents`` decides the number of lanes, and an estimate will do. Repeated rows are each packed.
+    ``n_documents`` decides the number of lanes, and an estimate will do. Repeated rows are each packed. The ids
+    are counted first; ``skewed_like``, such as the documents, saves computing the pieces for that.
     """
     if min(capacity, open_bins, lane_documents) < 1:
         raise ValueError("capacity, open_bins and lane_documents must be positive")
     prepare_workers(pieces.sparkSession)
     lanes = max(1, math.ceil(n_documents / lane_documents))
     waves = max(1, round(n_documents / lanes / (2 * open_bins)))
-    lane, wave = (F.pmod(F.xxhash64("doc_id", "piece", F.lit(n)), F.lit(of)) for n, of in enumerate((lanes, waves)))
-    arriving = pieces.select(packed_row(), lane.alias("lane"), wave.alias("wave"))
+    identity = ["row.doc_id", "row.piece", "serial"]
+    lane, wave = (F.pmod(F.xxhash64(*identity, F.lit(n)), F.lit(of)) for n, of in enumerate((lanes, waves)))
+    told_apart = with_serial(pieces.select(packed_row(), "doc_id"), "doc_id", skewed_like)
+    arriving = told_apart.select("row", "serial", lane.alias("lane"), wave.alias("wave"))
     by_lane = arriving.repartitionById(lanes, F.col("lane").cast("int"))
-    in_order = by_lane.sortWithinPartitions("lane", "wave", F.desc("row.length"), "row.doc_id", "row.piece")
+    in_order = by_lane.sortWithinPartitions("lane", "wave", F.desc("row.length"), *identity)
 
     def place(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         return _place_all(capacity, open_bins, batches)
@@ -116,7 +125,7 @@ def pack_pieces(
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """(doc_id, piece, start, length, ids, sequence_id, offset): every piece of every document, with its place."""
-    return pack_pieces(cut_into_pieces(docs, tokenizer, capacity, end_id), docs.count(), capacity)
+    return pack_pieces(cut_into_pieces(docs, tokenizer, capacity, end_id), docs.count(), capacity, skewed_like=docs)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

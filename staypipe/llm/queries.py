@@ -108,7 +108,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
     docs = corpus_table(spark, data_dir, "documents")
     pieces = cut_into_pieces(docs, tokenizer_file(), capacity=2048).withColumn("ids_crc32", F.crc32("ids"))
-    return pack_pieces(pieces.drop("ids"), docs.count(), capacity=2048)
+    return pack_pieces(pieces.drop("ids"), docs.count(), capacity=2048, skewed_like=docs)
 
 
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staypipe.operators.skew import split_hot_keys
+from staypipe.scratch import materialize
 from staypipe.session import shuffle_partitions
 
 
@@ -21,13 +23,26 @@ def unpack(rows: DataFrame, /, **results: Column) -> DataFrame:
     )
 
 
-def numbered(rows: DataFrame, name: str, by: str, within: Sequence[str] = (), first: Sequence[str] = ()) -> DataFrame:
+def with_serial(rows: DataFrame, key: str, skewed_like: DataFrame | None = None) -> DataFrame:
+    """Add ``serial``, so that rows can be dealt out evenly by ``key`` and ``serial`` however often a key repeats.
+
+    It is null for most rows. Where a key, such as null, is too common for one task, each row gets a number of its
+    own. Those rows are stored at once, so every reader and every repeated task sees the same numbers.
+    """
+    ordinary, hot = split_hot_keys(rows, [key], skewed_like)
+    plain = ordinary.withColumn("serial", F.lit(None).cast("bigint"))
+    return plain if hot is None else plain.union(materialize(hot.withColumn("serial", F.monotonically_increasing_id())))
+
+
+def numbered(
+    rows: DataFrame, name: str, by: Sequence[str], within: Sequence[str] = (), first: Sequence[str] = ()
+) -> DataFrame:
     """Add ``name``: 0, 1, 2 and so on ``within`` each group, in order of ``first`` and then of a hash of ``by``.
 
     A group is cut into hash buckets that are numbered side by side, each starting at the total of those before
     it, so no task sees a whole group. ``rows`` is read twice, and its grouping columns must not be null.
     """
-    scrambled = F.xxhash64(by)
+    scrambled = F.xxhash64(*by)
     bucketed = rows.withColumn("_bucket", F.pmod(scrambled, F.lit(4 * shuffle_partitions(rows.sparkSession))))
     bucket = [*within, *first, "_bucket"]
     so_far = F.sum("count").over(Window.partitionBy(*within).orderBy(*first, "_bucket"))

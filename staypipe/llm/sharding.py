@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staypipe.llm.rows import numbered, packed_row, unpack
+from staypipe.llm.rows import numbered, packed_row, unpack, with_serial
 from staypipe.operators.skew import lookup_join
 from staypipe.scratch import Store, materialize, small_frame, workspace
 
@@ -86,7 +86,7 @@ def _within_quotas(wishes: DataFrame, granted: Routes) -> DataFrame:
     """On each route, as many of the wishes as were granted, highest gain first."""
     routes = [(*route, quota) for route, quota in granted.items()]
     quotas = F.broadcast(small_frame(wishes.sparkSession, routes, "shard int, target int, quota bigint"))
-    queued = numbered(wishes.withColumn("loss", -F.col("gain")), "turn", "node", ["shard", "target"], ["loss"])
+    queued = numbered(wishes.withColumn("loss", -F.col("gain")), "turn", ["node"], ["shard", "target"], ["loss"])
     return queued.join(quotas, ["shard", "target"]).where("turn < quota")
 
 
@@ -97,7 +97,7 @@ def _share(total: int, shards: int, shard: int) -> int:
 
 def _propagate(arcs: DataFrame, total: int, shards: int, max_steps: int, store: Store) -> tuple[DataFrame, list[int]]:
     """(node, shard) for the linked nodes, and the room left in each shard for the rest of ``total`` rows."""
-    turns = numbered(arcs.select("node").distinct(), "turn", "node")
+    turns = numbered(arcs.select("node").distinct(), "turn", ["node"])
     labels = store(turns.selectExpr("node", f"int(turn % {shards}) AS shard"))
     linked, stalled = labels.count(), False
     room = [_share(total, shards, shard) - _share(linked, shards, shard) for shard in range(shards)]
@@ -133,11 +133,11 @@ def assign_shards(docs: DataFrame, links: DataFrame, shards: int, max_steps: int
     """
     if not 1 <= shards <= MAX_SHARDS:
         raise ValueError(f"shards must be from 1 to {MAX_SHARDS}, not {shards}")
-    rows = docs.select(packed_row(), F.col("doc_id").alias("node"))
+    rows, identity = with_serial(docs.select(packed_row(), F.col("doc_id").alias("node")), "node"), ["node", "serial"]
     with workspace(docs.sparkSession) as store:
         labels, room = _propagate(_arcs(rows, links, store), docs.count(), shards, max_steps, store)
-        labelled = store(rows.join(labels, "node", "left"))
-        fillers = numbered(labelled.where("shard IS NULL"), "turn", "node")
-        filled = fillers.select("row", "node", _shard_with_room(F.col("turn"), room).alias("shard"))
+        labelled = store(lookup_join(rows, labels, ["node"], scatter_by=identity))
+        fillers = numbered(labelled.where("shard IS NULL"), "turn", identity)
+        filled = fillers.select("row", *identity, _shard_with_room(F.col("turn"), room).alias("shard"))
         placed = materialize(labelled.where("shard IS NOT NULL").unionByName(filled))
-    return unpack(numbered(placed, "slot", "node", ["shard"]), shard=F.col("shard"), slot=F.col("slot"))
+    return unpack(numbered(placed, "slot", identity, ["shard"]), shard=F.col("shard"), slot=F.col("slot"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from staypipe.llm.batches import bounds_of, cut, prepare_workers, slices, table_size, task_count, utf8
+from staypipe.llm.rows import with_serial
 from staypipe.llm.words import Words
 
 SUBSET_SIZE = 2
@@ -130,8 +131,9 @@ def ranked_sets(docs: DataFrame, length: int, min_percent: int, block_bytes: int
     """
     prepare_workers(docs.sparkSession)
     blocks = task_count(docs.sparkSession, table_size(docs, "text")[1], block_bytes)
-    block = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(blocks)).cast("int").alias("block")
-    dealt = docs.select(block, F.col("doc_id").cast("bigint"), utf8("text").alias("text")).groupBy("block")
+    texts = with_serial(docs.select(F.col("doc_id").cast("bigint"), utf8("text").alias("text")), "doc_id", docs)
+    block = F.pmod(F.xxhash64("doc_id", "serial", F.octet_length("text")), F.lit(blocks)).cast("int").alias("block")
+    dealt = texts.select(block, "doc_id", "text").groupBy("block")
 
     def requests_of(rows: pa.Table) -> pa.Table:
         return _requests(length, blocks, rows)

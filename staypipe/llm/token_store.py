@@ -6,8 +6,8 @@ A store is a folder. All numbers in it are little-endian.
     Nothing but ids, of two bytes each if the vocabulary allows and else four. The shards in order of N hold all
     documents in order of doc_id.
 ``index-N.bin``
-    One part of the index, for the doc_ids whose CRC-32 leaves the remainder N: the number of its keys (8 bytes),
-    the seeds of a minimal perfect hash function, and an ``ENTRY`` in each slot.
+    One part of the index, for the keys where the doc_id's CRC-32 plus ``copy`` leaves the remainder N: the number
+    of its keys (8 bytes), the seeds of a minimal perfect hash function, and an ``ENTRY`` in each slot.
 ``keys/``
     The keys as Parquet, since the index holds only their fingerprints. A key is (doc_id, copy), where ``copy``
     counts from 0 among rows with one doc_id.
@@ -33,6 +33,7 @@ from staypipe.llm import perfect_hash
 from staypipe.llm.batches import MIB, prepare_workers, slices, table_size, task_count, utf8
 from staypipe.llm.files import create_file, new_folder, open_file, read_ranges
 from staypipe.llm.records import Record, map_records
+from staypipe.llm.rows import with_serial
 from staypipe.llm.tokens import ID_TYPE, Encoder, shared_encoder
 from staypipe.scratch import workspace, write_parquet
 from staypipe.session import shuffle_partitions
@@ -79,7 +80,7 @@ class TokenStore:
     def get(self, doc_id: int | None, copy: int = 0) -> np.ndarray | None:
         """A document's ids, by four small reads; ``None`` if it is absent, but for a chance of one in 2 ** 32."""
         key, seed_size = _keys([doc_id], [copy]), perfect_hash.SEED_TYPE.itemsize
-        part = 0 if doc_id is None else zlib.crc32(str(doc_id).encode()) % self.parts
+        part = (copy + (0 if doc_id is None else zlib.crc32(str(doc_id).encode()))) % self.parts
         with open_file(f"{self.folder}/{_index_file(part)}") as index:
             n_keys = int.from_bytes(index.read_at(_COUNT_BYTES, 0), "little")
             if not n_keys:
@@ -94,14 +95,14 @@ class TokenStore:
     def fetch(self, keys: DataFrame) -> DataFrame:
         """(doc_id, start, n_tokens, ids) for each row of ``keys`` (doc_id, and optionally copy) that is stored."""
         tasks, copy = shuffle_partitions(keys.sparkSession), F.col("copy") if "copy" in keys.columns else F.lit(0)
-        asked = keys.select("doc_id", copy.alias("copy"), _part(self.parts)).repartition(tasks, "part")
+        asked = keys.select("doc_id", copy.alias("copy")).select("*", _part(self.parts)).repartition(tasks, "part")
         located = map_records(asked.sortWithinPartitions("part"), self._look_up, _LOCATED)
         in_order = located.repartition(tasks, "file").sortWithinPartitions("file", "offset")
         return map_records(in_order, self._payloads, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
     def scan(self, spark: SparkSession) -> DataFrame:
         """``fetch`` for every key of the store."""
-        return self.fetch(spark.read.schema("doc_id bigint, copy int").parquet(f"{self.folder}/keys"))
+        return self.fetch(spark.read.schema("doc_id bigint, copy bigint").parquet(f"{self.folder}/keys"))
 
     def _range(self, doc_id: int | None, entry: tuple[int, ...]) -> Record:
         _, shard, offset, n_tokens, start = entry
@@ -128,7 +129,7 @@ class TokenStore:
 
 
 def _part(parts: int) -> Column:
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts, F.lit(0)).alias("part")
+    return F.expr(f"pmod(coalesce(crc32(string(doc_id)), 0) + copy, {parts}) AS part")
 
 
 def _write_shard(
@@ -149,6 +150,22 @@ def _write_shard(
                 written += len(ids)
 
 
+def _counted_through(places: DataFrame) -> DataFrame:
+    """Add ``start`` and ``copy``, which go on from where the earlier shards left off.
+
+    Only a shard's first doc_id can also be in earlier ones, so at most one count of copies is carried into each.
+    """
+    sizes = places.groupBy("shard").agg(F.sum("n_tokens").alias("size"))
+    bases = sizes.select("shard", (F.sum("size").over(Window.orderBy("shard")) - F.col("size")).alias("base"))
+    earlier = F.sum("count").over(Window.partitionBy("doc_id").orderBy("shard")) - F.col("count")
+    runs = places.groupBy("shard", "doc_id").count().withColumn("carried", earlier)
+    carried = runs.where("carried > 0").selectExpr("shard", "doc_id AS first_id", "carried")
+    in_shard = F.row_number().over(Window.partitionBy("shard", "doc_id").orderBy("offset")) - 1
+    copy = in_shard + F.expr("if(doc_id <=> first_id, coalesce(carried, 0), 0)")
+    continued = places.join(bases.join(carried, "shard", "left"), "shard")
+    return continued.select(*places.columns, F.expr("base + offset AS start"), copy.alias("copy"))
+
+
 def _write_index_part(folder: str, part: int, documents: pa.Table) -> None:
     keys = _keys(documents["doc_id"].to_pylist(), documents["copy"].to_pylist())
     seeds, entries = perfect_hash.find_seeds(keys), np.zeros(len(keys), ENTRY)
@@ -184,7 +201,7 @@ def write_token_store(
     """Encode every text, follow it by ``end_id``, and write a store into ``folder``, which must not exist yet.
 
     A shard holds about ``shard_bytes`` of text. A null or empty text is ``end_id`` alone. Rows with one doc_id
-    are all stored, in order of their texts, and rows without an id come first.
+    are all stored, in order of their texts unless they are too many for one task. Rows without an id come first.
     """
     spark = docs.sparkSession
     prepare_workers(spark)
@@ -193,8 +210,8 @@ def write_token_store(
     id_type = "<u2" if max(end_id, encoder.value.highest_id) < 2**16 else "<u4"
     store = TokenStore(new_folder(spark, folder), id_type, task_count(spark, count, keys_per_part))
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), utf8("text").alias("text"))
-    shards = texts.repartitionByRange(task_count(spark, size, shard_bytes), "doc_id")
+    texts = with_serial(docs.select(F.col("doc_id").cast("bigint"), utf8("text").alias("text")), "doc_id", docs)
+    shards = texts.repartitionByRange(task_count(spark, size, shard_bytes), "doc_id", "serial")
     with workspace(spark) as keep:
         places = keep(
             shards.sortWithinPartitions("doc_id", "text").mapInArrow(
@@ -202,10 +219,7 @@ def write_token_store(
                 "doc_id bigint, shard bigint, offset bigint, n_tokens bigint",
             )
         )
-        sizes = places.groupBy("shard").agg(F.sum("n_tokens").alias("size"))
-        bases = sizes.select("shard", (F.sum("size").over(Window.orderBy("shard")) - F.col("size")).alias("base"))
-        copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("offset")) - 1
-        documents = keep(places.join(bases, "shard").withColumns({"start": F.expr("base + offset"), "copy": copy}))
+        documents = keep(_counted_through(places))
         _write_index(store, documents)
         write_parquet(documents.select("doc_id", "copy"), f"{store.folder}/keys")
     with create_file(f"{store.folder}/store.json") as manifest:
