@@ -17,7 +17,6 @@ from staypipe.llm.quality import QualityModel, score_quality, train_quality_mode
 from staypipe.llm.sharding import assign_shards, group_links
 from staypipe.llm.token_store import write_token_store
 from staypipe.llm.tokens import tokenizer_file
-from staypipe.llm.url_examples import labelled_urls
 from staypipe.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, train_url_model
 from staypipe.llm.warc import write_warc
 from staypipe.scratch import scratch_folder, workspace
@@ -45,10 +44,10 @@ def corpus_quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     return train_quality_model(corpus_table(spark, data_dir, "documents"), labels)
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether to allow or block each page's URL, by ``URL_RULES`` or else by the model of the starter table."""
+def url_verdicts(spark: SparkSession, data_dir: str, labelled: DataFrame) -> DataFrame:
+    """Allow or block each page's URL, by ``URL_RULES`` or else by a model of ``labelled`` (url, blocked)."""
     pages = corpus_table(spark, data_dir, "pages").select("page_id", "url")
-    return judge_urls(pages, train_url_model(labelled_urls(spark)), URL_RULES).drop("url")
+    return judge_urls(pages, train_url_model(labelled), URL_RULES).drop("url")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

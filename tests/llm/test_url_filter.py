@@ -1,14 +1,30 @@
 """URL rules by hand, and the model on URLs that it has not seen. All URLs are made up."""
 
+import random
+
 import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from staypipe.llm.queries import URL_RULES
-from staypipe.llm.url_examples import labelled_urls
 from staypipe.llm.url_filter import judge_urls, train_url_model
+from staypipe.scratch import small_frame
 from tests.comparison import assert_same_rows, plan_of
-from tests.llm.corpus import CLASHING_NAMES, with_clashing_columns
+from tests.llm.corpus import CLASHING_NAMES, with_clashing_columns, words
 
 LABELLED = "url string, blocked boolean"
+UNWANTED = ("casino", "poker", "jackpot", "viagra", "warez", "phishing")
+WANTED = ("news", "report", "library", "museum", "science", "recipes", "travel", "garden")
+
+
+def labelled_urls(spark: SparkSession, seed: int = 0) -> DataFrame:
+    """Each word, in a host or a path, beside invented ones that differ with the seed."""
+    pick, examples = random.Random(seed), []
+    names = [*(UNWANTED + WANTED) * 30, *words(400, ("name", seed))]
+    for word, other in zip(names, words(len(names), seed)):
+        name = pick.choice([word, f"{word}-{other}", f"{other}-{word}", f"{other}{word}", f"{word}{other}"])
+        site, section = pick.choice([(name, ""), (name, other), (other, name)])
+        examples.append((f"https://{site}.example.{pick.choice(['com', 'net', 'org'])}/{section}", word in UNWANTED))
+    return small_frame(spark, examples, LABELLED).coalesce(1)
 
 
 @pytest.fixture(scope="module")
