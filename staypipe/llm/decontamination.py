@@ -103,8 +103,9 @@ class _WindowSet:
         opens = np.flatnonzero(firsts >= np.maximum.accumulate(np.append(0, ends))[:-1])
         firsts, ends = firsts[opens], np.maximum.reduceat(ends, opens)
         owners = words.owners[firsts]
-        origins = words.text_starts[owners]
-        fields = [words.starts[firsts] - origins, words.ends[ends - 1] - origins, firsts, ends]
+        # Positions count from the document's start, as another pass may see it in a different slice.
+        origins, before = words.text_starts[owners], words.bounds[owners]
+        fields = [words.starts[firsts] - origins, words.ends[ends - 1] - origins, firsts - before, ends - before]
         hits = pa.StructArray.from_arrays(fields, ["start", "end", "first_word", "end_word"])
         results = [words.counts, item_ids, _grouped(hits, owners, len(texts))]
         return pa.StructArray.from_arrays(results, ["n_words", "item_ids", "hits"])

@@ -9,6 +9,7 @@ import pytest
 from staypipe.llm import decontamination
 from staypipe.llm.decontamination import drop_contaminated, find_contamination, remove_contaminated_spans
 from staypipe.llm.words import Words
+from staypipe.scratch import materialize
 from tests.comparison import assert_same_rows, plan_of
 from tests.llm.corpus import DOCS, odd_texts, prose, with_clashing_columns, words
 
@@ -64,6 +65,20 @@ def test_hits_equal_brute_force(frame, broadcast_bytes):
     assert "Exchange" not in plan_of(found)
 
 
+def test_hits_do_not_depend_on_how_each_pass_is_batched(frame, configure, monkeypatch):
+    def reread_in_pairs(rows):
+        stored = materialize(rows)
+        configure("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+        return stored
+
+    monkeypatch.setattr(decontamination, "materialize", reread_in_pairs)
+    rows = [(n, f"{prose(5 + n, n)} {' '.join(QUESTION)} {prose(3, -n)}") for n in range(7)]
+    found = find_contamination(frame(rows, DOCS).coalesce(1), frame(BENCHMARK, ITEMS), 10, 1200)
+    expected = [(n, *plain_findings(text), [5 + n], [35 + n]) for n, text in rows]
+    columns = "doc_id", "n_words", "n_hit", "item_ids", "hits.first_word", "hits.end_word"
+    assert_same_rows(found.select(*columns), expected)
+
+
 def test_equal_hashes_alone_are_no_hit(monkeypatch):
     monkeypatch.setattr(Words, "hashes", property(lambda self: np.ones(len(self.values), np.uint64)))
     windows = decontamination._WindowSet.of(pa.table({"window": ["a b", "c d"], "item_ids": [["1"], ["2"]]}))
