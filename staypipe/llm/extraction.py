@@ -7,32 +7,44 @@ Differencing alone errs in two ways, which the markup corrects where it speaks.
 page to page are not shared, so what it marks as furniture is deleted too. Articles may quote one another, so the
 paragraphs of a declared ``article`` are never deleted.
 
-All pages are put in URL order and cut into ranges of similar size, so a large host spans many tasks. The first
-and last page of a range also visit the range beside it, and the result does not depend on where the cuts fall.
+A copy of a page says nothing about its template. Successive copies make a run, and the neighbour of all its pages
+is sought outwards from the run's ends, as far through the host as it takes.
+
+All pages are put in URL order and cut into ranges of similar size, so a large host spans many tasks. The runs at
+the ends of a range are made known to the other ranges, and the result does not depend on where the cuts fall.
 """
 
+import heapq
 import os
+import pickle
 from bisect import bisect_right
+from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
+from copy import copy
+from dataclasses import dataclass
 from functools import partial
-from itertools import chain, groupby
-from operator import itemgetter
+from itertools import chain, groupby, tee
+from operator import attrgetter, itemgetter
+from tempfile import SpooledTemporaryFile
+from typing import IO
 
-import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staypipe.llm.alignment import common_subsequence
-from staypipe.llm.batches import text_udf, utf8
+from staypipe.llm.batches import MIB, utf8
 from staypipe.llm.html_lines import Role, text_lines
 from staypipe.llm.records import Record, map_records
 from staypipe.llm.rows import with_serial
 from staypipe.llm.url_filter import host_and_path
+from staypipe.scratch import workspace
 from staypipe.session import shuffle_partitions
 
-_OUTLINES = """page_id bigint, url string, place binary, part int, visitor boolean,
-    hashes array<bigint>, roles array<tinyint>, lines array<string>"""
+_OUTLINES = """page_id bigint, url string, place binary, part int, host binary,
+    hashes array<bigint>, roles array<tinyint>, lines array<string>, sizes array<int>"""
+_ENDS = "host binary, part int, opening binary, closing binary"
 _RESULT = "page_id bigint, url string, text string, neighbour_id bigint, n_shared bigint"
 
 _SAMPLES_PER_RANGE = 32
@@ -41,83 +53,221 @@ _SAMPLES_PER_RANGE = 32
 _COPY_SHARE = 0.9
 
 
+@dataclass
+class _Run:
+    """Successive pages, each a copy of the next. Its ``pages`` are those of them that this task has to difference."""
+
+    first: Record
+    last: Record
+    pages: Iterable[Record] = ()
+
+
 def _place() -> Column:
     """What pages are ordered by: host, path, id and serial."""
     return F.concat_ws("\0", *host_and_path(), "page_id", "serial").cast("binary").alias("place")
 
 
-def _range_ends(pages: DataFrame, ranges: int) -> tuple[list[bytes], set[bytes]]:
-    """The first place of each range but the first, chosen from a sample, and the last place of each range."""
-    places = pages.select(_place())
-    sample = places.orderBy(F.xxhash64("place")).limit(ranges * _SAMPLES_PER_RANGE)
-    firsts = sorted(set(sample.toArrow()["place"].to_pylist()))[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]
+def _host(place: bytes) -> bytes:
+    return place.partition(b"\0")[0]
 
-    def range_of(batch: pa.Array) -> pa.Array:
-        return pa.array([bisect_right(firsts, place) for place in batch.to_pylist()], pa.int32())
 
-    ranged = places.withColumn("part", text_udf(pages.sparkSession, range_of, "int")("place"))
-    return firsts, set(ranged.groupBy("part").agg(F.max("place").alias("last")).toArrow()["last"].to_pylist())
+def _range_starts(pages: DataFrame, ranges: int) -> list[bytes]:
+    """The first place of each range but the first, chosen from a sample."""
+    sample = pages.select("place").orderBy(F.xxhash64("place")).limit(ranges * _SAMPLES_PER_RANGE)
+    return sorted(set(sample.toArrow()["place"].to_pylist()))[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]
 
 
-def _outlines(firsts: list[bytes], lasts: set[bytes], pages: Iterable[Record]) -> Iterator[Record]:
-    """Each page's lines, addressed to its range. Of furniture and of visitors, only the hashes travel."""
+def _outlines(firsts: list[bytes], with_text: bool, pages: Iterable[Record]) -> Iterator[Record]:
+    """Each page's lines or just their sizes, addressed to its range. Of furniture, only the hashes travel."""
     for page in pages:
         lines, place = text_lines(page.pop("html").decode(errors="replace")), page["place"]
-        part = bisect_right(firsts, place)
+        # A blank page shows no template, so it is kept apart from its host.
+        page |= {"part": bisect_right(firsts, place), "host": _host(place) if lines else b""}
         page["hashes"] = [xxhash.xxh3_64_intdigest(line) >> 1 for line, _ in lines]
+        page["roles"] = [role for _, role in lines]
         texts = ["" if role is Role.FURNITURE else line for line, role in lines]
-        yield page | {"part": part, "visitor": False, "roles": [role for _, role in lines], "lines": texts}
-        if part and place == firsts[part - 1]:
-            yield page | {"part": part - 1, "visitor": True}
-        if place in lasts:
-            yield page | {"part": part + 1, "visitor": True}
+        yield page | ({"lines": texts} if with_text else {"sizes": list(map(len, texts))})
 
 
-def _nearest_first(page: Record, beside: Iterable[Record | None]) -> list[Record]:
-    """Those of the pages ``beside`` it that have its host; first the one whose path agrees with it longest."""
-    host = page["place"][: page["place"].index(b"\0") + 1]
-    same_host = [other for other in beside if other and len(host) > 1 and other["place"].startswith(host)]
-    return sorted(same_host, key=lambda other: -len(os.path.commonprefix([page["place"], other["place"]])))
+def _in_order(pages: DataFrame, firsts: list[bytes], with_text: bool) -> DataFrame:
+    outlines = map_records(pages, partial(_outlines, firsts, with_text), _OUTLINES)
+    return outlines.repartitionById(len(firsts) + 1, "part").sortWithinPartitions("part", "host", "place", "hashes")
 
 
-def _difference(page: Record, neighbours: Iterable[Record]) -> Record:
-    lines, roles = page["lines"], page["roles"]
-    neighbour_id, shared = None, set()
+def _is_nearly_all(page: Record, places: set[int]) -> bool:
+    """Whether these lines have the page's title and so much of its text that they are a copy of it."""
+    sizes, titles = page["sizes"], (place for place, role in enumerate(page["roles"]) if role == Role.TITLE)
+    return sum(sizes[place] for place in places) > _COPY_SHARE * sum(sizes) and places.issuperset(titles)
+
+
+def _lies_in(page: Record, other: Record) -> bool:
+    ours, theirs = page["hashes"], set(other["hashes"])
+    # Most pages differ whatever the order of their lines, which spares the alignment.
+    unordered = {place for place, line in enumerate(ours) if line in theirs}
+    return _is_nearly_all(page, unordered) and _is_nearly_all(page, common_subsequence(ours, other["hashes"]))
+
+
+def _are_copies(one: Record, other: Record) -> bool:
+    return _lies_in(one, other) and _lies_in(other, one)
+
+
+def _are_distinct(one: Record, other: Record) -> bool:
+    return not _lies_in(one, other) and not _lies_in(other, one)
+
+
+def _read_back(spool: IO[bytes], count: int) -> Iterator[Record]:
+    with spool:
+        spool.seek(0)
+        for _ in range(count):
+            yield pickle.load(spool)
+
+
+def _joined(pieces: Iterator[_Run]) -> Iterator[_Run]:
+    """The longest runs that successive ``pieces`` make. The pages of a large one wait on disk until it has ended."""
+    piece = next(pieces, None)
+    while piece:
+        first, last, spool, count = piece.first, None, SpooledTemporaryFile(4 * MIB), 0
+        while piece and (last is None or _are_copies(last, piece.first)):
+            for page in piece.pages:
+                pickle.dump(page, spool)
+                count += 1
+            last, piece = piece.last, next(pieces, None)
+        yield _Run(first, last, _read_back(spool, count))
+
+
+def _within_reach(runs: Iterable[_Run], facing_end: str) -> Iterator[_Run]:
+    """``runs``, nearest first, until two distinct pages have come up.
+
+    No page is a copy of both, and one that lies in both consists of what they share. So none has to look further.
+    """
+    recent = deque(maxlen=2)
+    for run in runs:
+        yield run
+        page = getattr(run, facing_end)
+        if any(_are_distinct(page, other) for other in recent):
+            return
+        recent.append(page)
+
+
+def _walk(pieces: Iterator[_Run]) -> Iterator[tuple[list[_Run], _Run, Iterator[_Run]]]:
+    """Each run, between the runs before and after it, nearest first. Those after it are read from a ``copy``."""
+    before, (runs,) = [], tee(_joined(pieces), 1)
+    for run in runs:
+        yield before, run, runs
+        before = list(_within_reach([run, *before], "last"))
+
+
+def _ends(outlines: Iterable[Record]) -> Iterator[Record]:
+    """For each host of a range, the runs that a search can reach from before the range and from after it, in order."""
+
+    def packed(runs: Iterable[_Run]) -> bytes:
+        return pickle.dumps([_Run(run.first, run.last) for run in runs])
+
+    for (part, host), pages in groupby(outlines, itemgetter("part", "host")):
+        if host:
+            for before, run, after in _walk(_Run(page, page) for page in pages):
+                if not before:
+                    opening = packed([run, *_within_reach(copy(after), "first")])
+            yield {"host": host, "part": part, "opening": opening, "closing": packed([*reversed(before), run])}
+
+
+def _ends_by_host(pages: DataFrame, firsts: list[bytes]) -> dict[bytes, list[Record]]:
+    """For each host that is cut, its ``_ends`` in order of their ranges."""
+    ends = defaultdict(list)
+    if firsts:
+        host = F.substring_index(F.col("place").cast("string"), "\0", 1).cast("binary")
+        divided = pages.where(host.isin(sorted(set(map(_host, firsts)))))
+        with workspace(pages.sparkSession) as store:
+            found = store(map_records(_in_order(divided, firsts, with_text=False), _ends, _ENDS)).toArrow()
+        for end in found.sort_by("part").to_pylist():
+            ends[end["host"]].append(end)
+    return ends
+
+
+def _nearest_first(before: list[_Run], run: _Run, after: Iterator[_Run]) -> Iterator[Record]:
+    """The page that faces ``run`` in each run around it; first those whose paths agree with it longest."""
+
+    def ranked(end: Record, others: Iterable[Record]) -> Iterator[tuple[int, Record]]:
+        return ((-len(os.path.commonprefix([end["place"], other["place"]])), other) for other in others)
+
+    earlier = ranked(run.first, map(attrgetter("last"), before))
+    later = ranked(run.last, map(attrgetter("first"), _within_reach(copy(after), "first")))
+    return map(itemgetter(1), heapq.merge(earlier, later, key=itemgetter(0)))
+
+
+def _share_an_end(*pages: Record) -> bool:
+    """Whether their texts all begin or all end with the same line, as pages of one template do."""
+    texts = [[line for line, size in zip(page["hashes"], page["sizes"]) if size] for page in pages]
+    return all(texts) and any(len({text[end] for text in texts}) == 1 for end in (0, -1))
+
+
+def _has_own_text(page: Record, other: Record) -> bool:
+    theirs = set(other["hashes"])
+    return any(size and line not in theirs for line, size in zip(page["hashes"], page["sizes"]))
+
+
+def _template(page: Record, neighbours: Iterable[Record]) -> tuple[int | None, set[int]]:
+    """The id of the nearest neighbour that shows the page's template, and the places of the template's lines.
+
+    A page that lies in another is either a copy of its article or a short article in its template. A third tells which.
+    """
+    enclosing, fallback = [], None
     for neighbour in neighbours:
         aligned = common_subsequence(page["hashes"], neighbour["hashes"])
-        has_own_title = any(role == Role.TITLE and place not in aligned for place, role in enumerate(roles))
-        if has_own_title or sum(len(lines[place]) for place in aligned) <= _COPY_SHARE * sum(map(len, lines)):
-            neighbour_id, shared = neighbour["page_id"], aligned
-            break
+        if _is_nearly_all(page, aligned):
+            # A shared title means the same article, unless it heads the whole page, as a site's name does.
+            if Role.TITLE in page["roles"][1:] or not _has_own_text(page, neighbour):
+                continue
+            for nearer, places in enclosing:
+                if _are_distinct(nearer, neighbour) and _share_an_end(page, nearer, neighbour):
+                    return nearer["page_id"], aligned & places
+            if not any(_are_copies(nearer, neighbour) for nearer, _ in enclosing):
+                enclosing.append((neighbour, aligned))
+        elif _lies_in(neighbour, page):
+            if not fallback and _has_own_text(neighbour, page) and _share_an_end(page, neighbour):
+                fallback = neighbour["page_id"], aligned
+        elif not fallback or _share_an_end(page, neighbour):
+            return neighbour["page_id"], aligned
+    return fallback or (None, set())
+
+
+def _difference(page: Record, neighbours: Iterable[Record]) -> Record:
+    lines, roles = page["lines"], page["roles"]
+    neighbour_id, shared = _template(page, neighbours)
     kept = (line for place, line in enumerate(lines) if line and (place not in shared or roles[place] == Role.PROSE))
     found = {"text": "\n\n".join(kept), "neighbour_id": neighbour_id, "n_shared": len(shared)}
     return {"page_id": page["page_id"], "url": page["url"], **found}
 
 
-def _differences(outlines: Iterable[Record]) -> Iterator[Record]:
-    """Walks each range in order, holding three pages at a time."""
-    for _, members in groupby(outlines, itemgetter("part")):
-        before = page = None
-        for after in chain(members, [None]):
-            if page and not page["visitor"]:
-                yield _difference(page, _nearest_first(page, (before, after)))
-            before, page = page, after
+def _differences(ends: Broadcast, outlines: Iterable[Record]) -> Iterator[Record]:
+    """Walks each host of a range in order, between the ends of that host's other ranges."""
+    sized = (page | {"sizes": list(map(len, page["lines"]))} for page in outlines)
+    for (part, host), pages in groupby(sized, itemgetter("part", "host")):
+        if not host:
+            yield from (_difference(page, ()) for page in pages)
+            continue
+        others = ends.value.get(host, ())
+        earlier = (run for end in others if end["part"] < part for run in pickle.loads(end["closing"]))
+        later = (run for end in others if end["part"] > part for run in pickle.loads(end["opening"]))
+        for before, run, after in _walk(chain(earlier, (_Run(page, page, [page]) for page in pages), later)):
+            for page in run.pages:
+                yield _difference(page, _nearest_first(before, run, after))
 
 
 def extract_main_text(pages: DataFrame, ranges: int | None = None) -> DataFrame:
     """(page_id, url, text, neighbour_id, n_shared) for every row of ``pages``.
 
     ``text`` is the remaining lines joined by blank lines, and empty for null or empty html. ``neighbour_id`` is
-    the page that it was compared with and ``n_shared`` the number of lines aligned. If the nearer of the two
-    adjacent pages is a copy, as a repeated row is, the other one is taken. A page without a host, alone on its
-    host or between copies has no neighbour and loses only its furniture.
+    the page that it was compared with and ``n_shared`` the number of lines aligned. Blank pages and copies, such as
+    repeated rows, are passed over. A page that is nearly all template loses what it shares with two distinct pages.
+    One that is blank, has no host or finds only copies on its host has no neighbour and loses only its furniture.
 
-    Each page is parsed once and its text is shuffled once. There are as many ``ranges`` as shuffle partitions unless
-    said otherwise, and a few URLs for each are collected to choose them.
+    Each page's text is shuffled once. Hosts that span several ranges are parsed one more time, to collect the hashes
+    of the pages around the cuts. There are as many ``ranges`` as shuffle partitions unless said otherwise, and a few
+    URLs for each are collected to choose them.
     """
-    pages = with_serial(pages.select("page_id", "url", "html"), "page_id")
-    firsts, lasts = _range_ends(pages, ranges or shuffle_partitions(pages.sparkSession))
+    spark, pages = pages.sparkSession, with_serial(pages.select("page_id", "url", "html"), "page_id")
     placed = pages.select(F.col("page_id").cast("bigint"), "url", _place(), utf8("html").alias("html"))
-    outlines = map_records(placed, partial(_outlines, firsts, lasts), _OUTLINES)
-    in_order = outlines.repartitionById(len(firsts) + 1, "part").sortWithinPartitions("part", "place", "hashes")
-    return map_records(in_order, _differences, _RESULT)
+    firsts = _range_starts(placed, ranges or shuffle_partitions(spark))
+    ends = spark.sparkContext.broadcast(_ends_by_host(placed, firsts))
+    return map_records(_in_order(placed, firsts, with_text=True), partial(_differences, ends), _RESULT)

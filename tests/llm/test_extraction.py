@@ -82,9 +82,48 @@ def test_the_neighbour_is_the_nearest_of_the_host_that_is_no_copy(frame):
         page(5, "http://b.example/shop/20", "alone"),
     ]
     found = {row.page_id: row for row in extract_main_text(frame(rows, PAGES)).collect()}
-    assert {number: row.neighbour_id for number, row in found.items()} == {1: 2, 2: 3, 3: 2, 4: None, 5: None}
-    assert found[3].text == prose(200, "third")
-    assert prose(200, "third") in found[4].text
+    assert {number: row.neighbour_id for number, row in found.items()} == {1: 2, 2: 3, 3: 2, 4: 2, 5: None}
+    assert found[3].text == found[4].text == prose(200, "third")
+
+
+@pytest.mark.parametrize("other", [0, 150, 299])
+def test_a_run_of_copies_is_differenced_across_ranges(frame, other):
+    articles = {n: [prose(200, "copied"), *[f"Visit {n}"] * (n % 3 == 0)] for n in range(300)}
+    articles[other] = [prose(200, "other")]
+    rows = [(n, f"http://a.example/{n:03d}", unmarked_page("a", article)) for n, article in articles.items()]
+    whole, finely = (extract_main_text(frame(rows, PAGES), ranges).collect() for ranges in (1, 9))
+    assert {row.page_id: row.text for row in whole} == {n: "\n\n".join(article) for n, article in articles.items()}
+    assert {row.neighbour_id for row in whole if row.page_id != other} == {other}
+    assert_same_rows(finely, whole)
+
+
+def test_the_search_passes_blank_pages_and_longer_or_shorter_copies(frame):
+    articles = [[prose(200, "copied"), prose(100, "addition") if n % 2 else "More soon"] for n in range(100)]
+    pages = [*(unmarked_page("a", article) for article in articles), None, unmarked_page("a", [prose(200, "other")])]
+    rows = [(n, f"http://a.example/{n:03d}", page) for n, page in enumerate(pages)]
+    found = extract_main_text(frame(rows, PAGES), 3).where("page_id < 100").select("page_id", "text", "neighbour_id")
+    assert_same_rows(found, [(n, "\n\n".join(article), 101) for n, article in enumerate(articles)])
+
+
+def test_short_articles_without_a_title_lose_a_large_template(frame):
+    articles = {n: prose(200 if n in (40, 90) else 8, n) for n in range(130)}
+    rows = [(n, f"http://a.example/{n:03d}", unmarked_page("a", [prose(300, "menu"), articles[n]])) for n in articles]
+    whole, finely = (extract_main_text(frame(rows, PAGES), ranges).collect() for ranges in (1, 4))
+    assert {row.page_id: row.text for row in whole} == articles
+    assert_same_rows(finely, whole)
+
+
+def test_an_article_that_recurs_in_two_templates_is_no_template(frame):
+    article = prose(200, "copied")
+    pages = [f"<div>{article}</div><div>Print</div>", *(unmarked_page(prose(30, n), [article]) for n in range(2))]
+    rows = [(n, f"http://a.example/{n}", page) for n, page in enumerate(pages)]
+    assert extract_main_text(frame(rows, PAGES)).where("page_id = 0").first().text == f"{article}\n\nPrint"
+
+
+def test_an_article_that_recurs_under_its_title_is_no_template(frame):
+    article, additions = prose(200, "copied"), ["More soon", prose(100, 1), prose(100, 2)]
+    rows = [(n, f"http://a.example/{n}", unmarked_page("a", ["<h1>T</h1>", article, additions[n]])) for n in range(3)]
+    assert article in extract_main_text(frame(rows, PAGES)).where("page_id = 0").first().text
 
 
 def test_a_tiny_article_under_its_own_title_is_no_copy(frame):
