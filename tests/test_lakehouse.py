@@ -1,20 +1,23 @@
 """Runs that follow one another on one lakehouse. The hotels, readings and broken input are made up for the tests."""
 
 import dataclasses
+import re
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from staypipe.cli import main
 from staypipe.jobs.intake import load_new_files
 from staypipe.jobs.lakehouse import LakehouseRun
+from staypipe.jobs.pairs import refresh_pairs
 from staypipe.jobs.refresh import Offer, StoredCounts, refresh_lakehouse
-from staypipe.schemas import BOOKINGS, WEATHER
+from staypipe.schemas import BOOKINGS, HOTEL_TABLE, READINGS, WEATHER
 from staypipe.sources.dataset import Dataset
 from staypipe.sources.files import AVRO, Files
-from staypipe.sources.lakehouse import Lakehouse
+from staypipe.sources.lakehouse import Lakehouse, stay_group
 from staypipe.sources.table import Table
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, plan_of
 from tests.datasets import body, booking, reading, write_dataset
 
 HEADER = "Id,Name,Country,City,Address,Latitude,Longitude"
@@ -110,3 +113,39 @@ def test_a_stopped_refresh_adds_new_pairs_once_and_withdraws_old_stays(spark, fr
     assert_same_rows(store.stays.read().select("booking_id", "avg_tmpr_c"), [(3, 3.0), (3, 4.0)])
     quarantines = (store.keyless_bookings, store.rejected_lines, store.malformed_messages)
     assert [table.count() for table in quarantines] == [1, 1, 1]
+
+
+def test_stays_are_withdrawn_by_group_and_read_without_a_shuffle(spark, frame, as_if_large, tmp_path, monkeypatch):
+    store, replace = Lakehouse(spark, str(tmp_path)), Table.replace
+    candidates = spark.range(5000).selectExpr("id AS hotel_id", "'2024-01-10' AS srch_ci").groupBy(stay_group())
+    ids = candidates.agg(F.collect_list("hotel_id").alias("ids")).where("size(ids) = 2").first().ids
+    store.hotels.append(frame([(None, n, "A", "QQ", "Bay", "x", 45.0, 90.0, "y0000") for n in ids], HOTEL_TABLE))
+    store.readings.append(frame([(1, 0, *reading(45.0, 90.0, "2024-01-01", 3.0), "y0000")], READINGS))
+    # Bookings 1 and 2 share a group.
+    dates = {1: (ids[0], "2024-01-10"), 2: (ids[1], "2024-01-10"), 3: (ids[0], "2024-01-20"), 4: (ids[0], "2024-01-30")}
+
+    def refresh(*valid: int) -> None:
+        rows = [booking(n, hotel_id=dates[n][0], srch_ci=dates[n][1]) for n in valid]
+        refresh_pairs(store, frame(rows, BOOKINGS).selectExpr("*", "9 AS idle_days"))
+
+    def stays() -> list[tuple[int, int]]:
+        return sorted(store.stays.read().select("booking_id", "paired_since").collect())
+
+    def replace_but_no_groups(table, rows, label=None):
+        if table.path.endswith("stay_groups"):
+            raise InterruptedError
+        return replace(table, rows, label)
+
+    refresh(1, 2, 3, 4)
+    assert not re.search(r"\b(Exchange|Sort)\b", plan_of(store.stays.read()))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "replace", replace_but_no_groups)
+        refresh(2, 3)
+    assert stays() == [(1, 1), (2, 1), (3, 1), (4, 1)]
+    refresh(2, 3)
+    assert stays() == [(2, 2), (3, 1)]
+
+    monkeypatch.setattr("staypipe.jobs.pairs._COMPACT_EVERY", 4)
+    refresh(1, 2, 3)
+    assert stays() == [(1, 4), (2, 2), (3, 1)]
+    assert store.table("stays").count() == 3
