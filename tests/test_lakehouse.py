@@ -149,3 +149,14 @@ def test_stays_are_withdrawn_by_group_and_read_without_a_shuffle(spark, frame, a
     refresh(1, 2, 3)
     assert stays() == [(1, 4), (2, 2), (3, 1)]
     assert store.table("stays").count() == 3
+
+
+def test_a_full_run_returns_its_stay_rows_without_shuffling_them(spark, configure, tmp_path):
+    hotels, weather = [(1, "A", "QQ", "Bay", "x", "45", "90")], [reading(45.0, 90.0, "2024-01-01", 3.0)] * 2
+    data = Dataset(spark, write_dataset(tmp_path / "data", bookings=GAPPED, hotels=hotels, weather=weather))
+    whole = LakehouseRun(data, f"{tmp_path}/root", NIGHTS[0], keep_pairs=True)
+    whole.run()
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    stays = whole.store.stays.read()
+    assert_same_rows(stays.select("booking_id", "name", "avg_tmpr_c"), [(2, "A", 3.0)] * 2)
+    assert not re.search(r"\bExchange\b", plan_of(stays))
