@@ -99,6 +99,7 @@ def lookup_join(
     skewed_like: DataFrame | None = None,
     weight: str | None = None,
     scatter_by: Sequence[str] = (),
+    bounded: bool = False,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be heavily skewed, to a ``lookup`` that has few rows per key.
 
@@ -113,13 +114,16 @@ def lookup_join(
 
     ``scatter_by`` names columns that tell the rows of one key apart, and makes the salt their hash. Without
     it, exact copies must be expected: the hot rows alone are read once more, and sorted to be dealt out.
+
+    ``bounded`` says that the lookup does not grow with the data, like a row per day. It is then always broadcast,
+    whereas Spark would guess its size from the table that it was derived from.
     """
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"a lookup join cannot be of type {how!r}")
     added = [] if how in ("semi", "anti") else [name for name in lookup.columns if name not in keys]
     measured = rows if skewed_like is None else skewed_like
-    if _is_small(measured) or _is_small(lookup):
-        return rows.join(lookup, list(keys), how).select(*rows.columns, *added)
+    if bounded or _is_small(measured) or _is_small(lookup):
+        return rows.join(F.broadcast(lookup) if bounded else lookup, list(keys), how).select(*rows.columns, *added)
 
     has_key = F.expr(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
     bucket, scatter = _bucket(rows, keys), F.xxhash64(F.spark_partition_id(), *(scatter_by or rows.columns))

@@ -28,9 +28,11 @@ def split_keyed(rows: DataFrame, keys: Sequence[str] = BOOKING_KEY) -> tuple[Dat
     return rows.where(complete), rows.where(~complete)
 
 
-def surviving_rows(target: DataFrame, changes: DataFrame, keys: Sequence[str] = BOOKING_KEY) -> DataFrame:
+def surviving_rows(
+    target: DataFrame, changes: DataFrame, keys: Sequence[str] = BOOKING_KEY, *, few_keys: bool = False
+) -> DataFrame:
     """Target rows whose key no change has. A key holding a null matches nothing, so such rows survive."""
-    return lookup_join(target, changes.select(*keys).distinct(), keys, "anti")
+    return lookup_join(target, changes.select(*keys).distinct(), keys, "anti", bounded=few_keys)
 
 
 def replaced_rows(target: DataFrame, changes: DataFrame, keys: Sequence[str] = BOOKING_KEY) -> DataFrame:
@@ -43,15 +45,16 @@ def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str] = BOOKING_
     return surviving_rows(target, changes, keys).unionByName(changes)
 
 
-def latest_delivery(rows: DataFrame, keys: Sequence[str], delivery: str) -> DataFrame:
+def latest_delivery(rows: DataFrame, keys: Sequence[str], delivery: str, *, few_keys: bool = False) -> DataFrame:
     """For each key, all its rows with the greatest ``delivery``, null being the oldest.
 
     This is what upserting the deliveries one after another would leave. Rows with a null key all stay.
+    ``few_keys`` says that the number of keys has a fixed bound, which spares the rows a shuffle.
     """
     delivered = rows.where(F.col(delivery).isNotNull())
     latest = delivered.groupBy(*keys).agg(F.max(delivery).alias("_latest"))
     current = F.col("_latest").isNull() | (F.col(delivery) == F.col("_latest"))
-    return lookup_join(rows, latest, keys).where(current).drop("_latest")
+    return lookup_join(rows, latest, keys, bounded=few_keys).where(current).drop("_latest")
 
 
 def greatest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -188,11 +188,13 @@ class KeyedTable(Table):
     """A table in which added rows replace all earlier rows with the same ``keys``.
 
     An upsert stores only the changes, which are merged in when the table is read, so a small batch does not
-    rewrite a large table. With ``rewrite``, every upsert stores the merged table instead.
+    rewrite a large table. With ``rewrite``, every upsert stores the merged table instead. ``few_keys`` says
+    that the number of keys has a fixed bound, as with days, so that a read need not shuffle the rows by key.
     """
 
     keys: Sequence[str]
     rewrite: bool = False
+    few_keys: bool = False
     compact_after: int | None = 24
 
     def upsert(self, changes: DataFrame, label: str | None = None) -> None:
@@ -204,9 +206,10 @@ class KeyedTable(Table):
 
     def _merge(self, base: DataFrame | None, additions: Sequence[int]) -> DataFrame:
         versions = self._scan_versions(additions)
-        latest = versions if len(additions) == 1 else latest_delivery(versions, self.keys, VERSION)
+        by_key = {"keys": self.keys, "few_keys": self.few_keys}
+        latest = versions if len(additions) == 1 else latest_delivery(versions, delivery=VERSION, **by_key)
         changes = latest.drop(VERSION)
-        return changes if base is None else surviving_rows(base, versions, self.keys).unionByName(changes)
+        return changes if base is None else surviving_rows(base, versions, **by_key).unionByName(changes)
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)

@@ -12,11 +12,15 @@ from staypipe.sources.table import Table
 
 
 class StreamJob(NamedTuple):
-    """A job that is ready to start, the table that it keeps, and where it sets bad rows aside, if it does."""
+    """A job that is ready to start, the table that it keeps, and where it sets bad rows aside, if it does.
+
+    ``start_bytes`` is the size of the tables that it starts from, if each batch may have to work through them.
+    """
 
     writer: DataStreamWriter
     table: Table
     quarantine: Table | None = None
+    start_bytes: int = 0
 
 
 def each_batch_once(

@@ -50,7 +50,7 @@ class Replay:
     def feed(self, job: StreamJob, batches: Sequence[int]) -> None:
         """Start ``job`` from its checkpoint, deliver these instalments one by one, and stop it."""
         self._deliver(batches[0])
-        with temporary_settings(self.spark, self._settings()):
+        with temporary_settings(self.spark, self._settings(job)):
             query = job.writer.start()
             try:
                 query.processAllAvailable()
@@ -65,12 +65,13 @@ class Replay:
             if self._files.exists(f"{source}/waiting/batch={batch}"):
                 self._files.move(f"{source}/waiting/batch={batch}", f"{source}/arrived/{batch}")
 
-    def _settings(self) -> dict[str, str]:
+    def _settings(self, job: StreamJob) -> dict[str, str]:
         """Spark never merges partitions of stream state, and each writes files in every batch, even if empty.
 
-        So their number follows the size of the input. The checkpoint is short-lived and needs no checksums.
+        So their number follows the size of the input, with the tables that the job starts from. The checkpoint is
+        short-lived and needs no checksums.
         """
-        wanted = sum(self._source_bytes.values()) // _INPUT_BYTES_PER_PARTITION
+        wanted = (sum(self._source_bytes.values()) + job.start_bytes) // _INPUT_BYTES_PER_PARTITION
         partitions = min(max(wanted, self.spark.sparkContext.defaultParallelism), shuffle_partitions(self.spark))
         return {
             "spark.sql.shuffle.partitions": str(partitions),

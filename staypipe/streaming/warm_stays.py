@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from staypipe.concurrency import side_by_side
 from staypipe.operators.bookings import label_stays, with_check_in
 from staypipe.operators.hotel_weather import closest_weather, located_hotels, near_hotels
-from staypipe.operators.skew import lookup_join
+from staypipe.operators.skew import estimated_bytes, lookup_join
 from staypipe.operators.upsert import greatest_row, split_keyed
 from staypipe.operators.weather import daily_readings, decode_weather, last_word, usable_readings, with_geohash
 from staypipe.schemas import BOOKING_KEY
@@ -30,7 +30,7 @@ def report_days_table(spark: SparkSession, folder: str) -> KeyedTable:
         "day date, hotel_id bigint, with_children string, customer_preference string, "
         "booking_count bigint, avg_tmpr_c double"
     )
-    return KeyedTable(spark, f"{folder}/report_days", schema, keys=["day"])
+    return KeyedTable(spark, f"{folder}/report_days", schema, keys=["day"], few_keys=True)
 
 
 def add_up_days(report_days: DataFrame) -> DataFrame:
@@ -147,4 +147,5 @@ def track_warm_stays(
 
     bookings = changes.select(*BOOKING_KEY, *_VERSION_ORDER, F.lit(True).alias("is_booking"))
     both = bookings.unionByName(messages.withColumn("is_booking", F.lit(False)), allowMissingColumns=True)
-    return StreamJob(each_batch_once(both, folder, ledger.report, store, "append"), ledger.report)
+    writer = each_batch_once(both, folder, ledger.report, store, "append")
+    return StreamJob(writer, ledger.report, start_bytes=estimated_bytes(warehouse) + estimated_bytes(archive))

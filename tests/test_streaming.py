@@ -15,7 +15,7 @@ from staypipe.sources.dataset import Dataset
 from staypipe.sources.table import Table
 from staypipe.streaming import bookings, check_ins, warm_stays, weather
 from staypipe.streaming.replay import Replay
-from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows, plan_of
 from tests.datasets import body, booking, reading
 
 DIRECTORY = "hotel_id bigint, located boolean, geohash string"
@@ -152,6 +152,36 @@ def test_warm_stays_follow_both_feeds_in_any_order(data, replay, changes, messag
     assert_matches_sql(report, streams_sql.STREAM_LAKEHOUSE_RUN, data.folder)
 
 
+@pytest.mark.parametrize("compacted", [False, True])
+def test_the_stored_report_is_read_without_gathering_a_day_in_one_task(spark, frame, as_if_large, tmp_path, compacted):
+    table = warm_stays.report_days_table(spark, str(tmp_path))
+
+    def store(*rows: tuple[datetime, int]) -> None:
+        table.upsert(frame([(day.date(), hotel, "No", "Short stay", 1, 3.0) for day, hotel in rows], table.schema))
+
+    store((EARLY, 1), (LATE, 2))
+    if compacted:
+        table.compact()
+    store((LATE, 3))
+    store((LATE, 4), (LATE, 5))
+    assert_same_rows(table.read().select("hotel_id"), [(1,), (4,), (5,)])
+    plan = plan_of(table.read())
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
+def test_a_replay_has_tasks_for_the_tables_that_a_job_starts_from(
+    spark, data, configure, replay, changes, messages, monkeypatch
+):
+    tasks = []
+    configure("spark.sql.shuffle.partitions", "5000")
+    monkeypatch.setattr(
+        warm_stays._Ledger, "apply", lambda *_: tasks.append(spark.conf.get("spark.sql.shuffle.partitions"))
+    )
+    start = {"warehouse": data.booking_warehouse.crossJoin(spark.range(10**10).select()), "archive": data.weather}
+    replay.feed(warm_stays.track_warm_stays(changes, messages, stored_directory(data), replay.folder, **start), [0])
+    assert tasks == ["5000", "5000"]
+
+
 def test_a_small_replay_keeps_few_state_partitions_and_leaves_the_session_alone(spark, configure, replay, messages):
     configure("spark.sql.shuffle.partitions", "5000")
     replay.feed(weather.track_health(messages, replay.folder), [0])
