@@ -3,7 +3,8 @@
 A hotel's bookings are ordered by check-in and then by all their columns. Each gets the days since the one
 before it, so only the first booking of a day can have a gap. A window over the bookings would send all rows
 of a busy hotel to one task. Here they are first reduced to one row per hotel and day, and the window runs
-over those, which the calendar bounds.
+over those, which the calendar bounds. Where every booking is wanted, and so is shuffled anyway, only the busy
+hotels are reduced like that.
 """
 
 from collections.abc import Sequence
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from staypipe.functions.stays import MAX_IDLE_DAYS, is_valid_gap
 from staypipe.operators.bookings import with_check_in
+from staypipe.operators.skew import split_hot_keys
 
 
 def days_since_previous_check_in() -> Column:
@@ -55,8 +57,23 @@ def valid_booking_counts(bookings: DataFrame) -> DataFrame:
     return valid.groupBy("hotel_id").agg(F.count("*").alias("booking_count"))
 
 
-def validate_bookings(bookings: DataFrame) -> DataFrame:
-    """Every valid booking and every distinct invalid one, with idle_days and is_valid.
+def _idle_days_by_hotel(bookings: DataFrame) -> DataFrame:
+    """The distinct pairs of a booking and its idle_days, in one shuffle that gives each hotel to one task."""
+    in_order, row = Window.partitionBy("hotel_id").orderBy("check_in", *bookings.columns), F.struct(*bookings.columns)
+
+    def days_since(rows_back: int) -> Column:
+        return F.coalesce(F.datediff("check_in", F.lag("check_in", rows_back).over(in_order)), F.lit(0))
+
+    # Copies are neighbours here. One has 0 idle days, so it is a repeat unless the row before it ends a gap.
+    is_repeat = row.eqNullSafe(F.lag(row).over(in_order)) & (days_since(2) == 0)
+    # Left to the window, the shuffle would carry every booking a second time, as ``row``.
+    by_hotel = with_check_in(bookings.repartition("hotel_id"))
+    marked = by_hotel.withColumns({"idle_days": days_since(1), "_is_repeat": is_repeat})
+    return marked.where("NOT _is_repeat").select(*bookings.columns, "idle_days")
+
+
+def _idle_days_by_opener(bookings: DataFrame) -> DataFrame:
+    """``_idle_days_by_hotel`` for hotels that may be too busy for one task. Openers are shuffled three more times.
 
     The gaps get back to their rows without a join: each day's opener is grouped together with its own
     copies, in the shuffle that removing repeats needs anyway. That shuffle is on all columns and so has no
@@ -69,7 +86,18 @@ def validate_bookings(bookings: DataFrame) -> DataFrame:
         .agg(F.max("idle_days").alias("gap"), F.count_if(F.col("idle_days").isNull()).alias("copies"))
     )
     idle_days = "CASE WHEN gap IS NULL THEN array(0) WHEN copies = 1 THEN array(gap) ELSE array(gap, 0) END"
-    rows = grouped.withColumn("idle_days", F.explode(F.expr(idle_days))).drop("gap", "copies")
+    return grouped.withColumn("idle_days", F.explode(F.expr(idle_days))).drop("gap", "copies")
+
+
+def validate_bookings(bookings: DataFrame) -> DataFrame:
+    """Every valid booking and every distinct invalid one, with idle_days and is_valid.
+
+    A large input is read several times, first to find its busy hotels.
+    """
+    ordinary, busy = split_hot_keys(bookings, ["hotel_id"])
+    rows = _idle_days_by_hotel(ordinary)
+    if busy is not None:
+        rows = rows.union(_idle_days_by_opener(busy))
     return rows.withColumn("is_valid", is_valid_gap())
 
 

@@ -1,13 +1,18 @@
 """The joins for hot keys give the results of plain joins, and spread the work."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from staypipe.operators.history import version_history
+from staypipe.operators.idle import validate_bookings
 from staypipe.operators.skew import area_join, lookup_join, split_hot_keys
 from staypipe.plans.bookings_sql import BOOKING_VERSION_HISTORY
+from staypipe.schemas import BOOKINGS
 from staypipe.sources.dataset import Dataset
-from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows, plan_of
+from tests.datasets import booking
 
 
 @pytest.fixture
@@ -74,3 +79,37 @@ def test_the_history_of_a_hot_id_is_stitched_from_periods(spark, as_if_large, aw
     data = Dataset(spark, awkward_dir)
     history = version_history(data.bookings.unionByName(data.booking_changes.drop("arrived_at")))
     assert_matches_sql(history, BOOKING_VERSION_HISTORY, awkward_dir)
+
+
+def test_bookings_of_ordinary_hotels_are_validated_in_one_shuffle(spark, as_if_large):
+    bookings = spark.range(3000).selectExpr("id", "id % 1000 AS hotel_id", "concat('2024-01-', id DIV 1000, 5) srch_ci")
+    validated = validate_bookings(bookings)
+    assert len(re.findall(r"^\(\d+\) Exchange", plan_of(validated), re.MULTILINE)) == 1
+    assert_same_rows(validated.groupBy("idle_days", "is_valid").count(), [(0, False, 1000), (10, True, 2000)])
+
+
+def test_the_validation_of_a_busy_hotel_is_shared_among_tasks(fixed_tasks, skewed):
+    validated = validate_bookings(skewed.selectExpr("id", "key AS hotel_id", "'2024-01-05' AS srch_ci"))
+    assert validated.count() == 6000
+    assert largest_task_share(validated) < 0.25
+
+
+def test_busy_and_ordinary_hotels_get_the_same_idle_days(frame, as_if_large):
+    # Made up for the test: copies, two versions of an id, a null id and unreadable check-ins.
+    history = [
+        (1, "2024-01-01", "a", 2, [0]),
+        (2, "2024-01-05", "b", 1, [0]),
+        (2, "2024-01-05", "a", 3, [4, 0]),
+        (3, "2024-01-06", "a", 1, [0]),
+        (None, "2024-01-06", "a", 1, [1]),
+        (4, "2024-02-20", None, 1, [45]),
+        (5, "unknown", "a", 2, [0]),
+        (6, None, "a", 1, [0]),
+    ]
+    rows, expected = [booking(1, hotel_id=7, srch_ci="2024-01-01", guest_note="a")] * 1000, []
+    for hotel in (7, 8, None):
+        for number, day, note, copies, gaps in history:
+            rows += [booking(number, hotel_id=hotel, srch_ci=day, guest_note=note)] * copies
+            expected += [(hotel, number, note, gap, gap == 4) for gap in gaps]
+    validated = validate_bookings(frame(rows, BOOKINGS))
+    assert_same_rows(validated.select("hotel_id", "id", "guest_note", "idle_days", "is_valid"), expected)
