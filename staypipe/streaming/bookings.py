stream_idle_days: keep the state by groups of hotels

Symptom: Keeping idle days current took 5,775 CPU seconds a GB on 1.6 M bookings.
Evidence: Python used 156 of 177 CPU seconds, and the three stateful stages 155 of 180 task seconds; they made one pandas call per hotel and batch, each for a handful of rows.
Fix: Hotels are hashed into 64 state groups per shuffle partition, and that number is noted in the checkpoint for restarts. A batch rewrites the state of each group it touches. The state layout is new, so a running stream needs a fresh checkpoint.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1938 -> 698 s, shuffle 0.44 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.41 GB, longest task 51 -> 12 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 10372 -> 2314 s, shuffle 2.64 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 2.32 -> 2.52 GB, longest task 98 -> 20 s, peak JVM execution memory of a task 537 -> 570 MB; with hot keys, at 1 GB of input CPU 1752 -> 628 s, shuffle 0.38 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.40 GB, longest task 46 -> 11 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -1,6 +1,6 @@
 """Streaming jobs on booking deliveries. A ``*_table`` function opens the table in a job's folder."""
 
-from collections import Counter
+from collections import defaultdict
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +13,7 @@ from staypipe.operators.upsert import latest_delivery, split_keyed
 from staypipe.schemas import BOOKING_CHANGES, BOOKING_KEY
 from staypipe.sources.table import KeyedTable, Table
 from staypipe.streaming.batches import StreamJob, each_batch_once
-from staypipe.streaming.state import summary_changes
+from staypipe.streaming.state import key_group, summary_changes
 
 # Booking ids that agree but for this many low bits share a state key. Ids rise with time, so a batch touches few.
 _ID_BITS_PER_KEY = 8
@@ -95,22 +95,26 @@ def idle_days_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def _days_with_gaps(entries: list[tuple]) -> list[tuple]:
-    """One (day, bookings, idle days) per day."""
-    bookings = Counter()
-    for day, count, _ in entries:
-        bookings[day] += count
-    days = list(bookings)
-    return [(day, bookings[day], day - previous) for previous, day in zip(days[:1] + days, days)]
+    """One (hotel, day, bookings, idle days) per hotel and day."""
+    bookings = defaultdict(int)
+    for hotel, day, count, _ in entries:
+        bookings[hotel, day] += count
+    days, previous = [], {}
+    for (hotel, day), count in bookings.items():
+        days.append((hotel, day, count, day - previous.get(hotel, day)))
+        previous[hotel] = day
+    return days
 
 
 def track_idle_days(bookings: DataFrame, folder: str) -> StreamJob:
     """Keep each hotel's check-in dates with their bookings and the idle days before them.
 
-    The state has a hotel's dates, which the calendar bounds. A batch stores the dates that got bookings, and
-    those whose gap a new date has shortened.
+    The state has each hotel's dates, which the calendar bounds, and is kept by groups of hotels. A batch stores the
+    dates that got bookings, and those whose gap a new date has shortened.
     """
     table, dated = idle_days_table(bookings.sparkSession, folder), with_check_in(bookings)
     singles = dated.selectExpr("hotel_id", "unix_date(check_in) AS day", "1L AS booking_count", "0 AS idle_days")
-    changed = summary_changes(singles.dropna(), ["hotel_id"], _days_with_gaps).where("step > 0")
+    grouped = singles.dropna().select(key_group(bookings.sparkSession, folder, "hotel_id").alias("hotel_group"), "*")
+    changed = summary_changes(grouped, ["hotel_group"], _days_with_gaps).where("step > 0")
     days = changed.withColumns({"check_in": F.date_from_unix_date("day"), "is_valid": is_valid_gap()})
     return StreamJob(each_batch_once(days, folder, table), table)

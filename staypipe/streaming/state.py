@@ -5,16 +5,36 @@ from functools import partial
 from itertools import groupby
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType, StructType
 
+from staypipe.filesystem import FileSystem
+from staypipe.session import shuffle_partitions
 from staypipe.shipping import ship_package
 
 # Takes one key's entries in sorted order and gives fewer, distinct ones that say the same. It is applied to its own
 # results together with further entries, in any grouping.
 Summarise = Callable[[list[tuple]], list[tuple]]
 
+# A group is held in memory whole, so it must stay a small part of its task's state.
+_GROUPS_PER_TASK = 64
+
+
+def key_group(spark: SparkSession, folder: str, key: str) -> Column:
+    """A hash group of ``key``, to keep the state by where keys are too small to be worth a Python call each.
+
+    The number of groups follows the shuffle partitions of the first start. It is noted in the checkpoint of the job
+    in ``folder``, since with another number a key would no longer find its state.
+    """
+    files, note = FileSystem(spark, folder), f"{folder}/checkpoint/key_groups"
+    groups = next(files.glob_descending(note, "*"), None)
+    if groups is None:
+        groups = shuffle_partitions(spark) * _GROUPS_PER_TASK
+        files.touch(f"{note}/{groups}")
+    return F.pmod(F.xxhash64(key), F.lit(int(groups)))
+
 
 def _tuples(rows: pd.DataFrame) -> list[tuple]:
     return list(zip(*(column.tolist() for _, column in rows.items())))

@@ -1,6 +1,6 @@
 """The streaming jobs after a crash between storing a batch and committing it, with input in reverse order."""
 
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from staypipe.plans import streams_sql
 from staypipe.plans.hotels import stored_directory
 from staypipe.plans.weather_sql import DECODED_MESSAGES
-from staypipe.schemas import BOOKING_CHANGES, MESSAGES
+from staypipe.schemas import BOOKING_CHANGES, BOOKINGS, MESSAGES
+from staypipe.session import shuffle_partitions
 from staypipe.sources.dataset import Dataset
 from staypipe.sources.table import Table
 from staypipe.streaming import bookings, check_ins, warm_stays, weather
 from staypipe.streaming.replay import Replay
 from tests.comparison import assert_matches_sql, assert_same_rows, plan_of
-from tests.datasets import body, booking, reading
+from tests.datasets import HIGHEST_ID, LOWEST_ID, body, booking, reading
 
 DIRECTORY = "hotel_id bigint, located boolean, geohash string"
 EARLY, LATE = datetime(2024, 1, 11), datetime(2024, 1, 12)
@@ -109,6 +110,25 @@ def test_late_check_ins_shorten_stored_gaps(data, replay, run_with_crash):
     assert_matches_sql(run_with_crash(job, "idle_days"), streams_sql.STREAM_IDLE_DAYS, data.folder)
 
 
+def test_hotels_share_state_and_find_it_after_a_restart_with_more_partitions(spark, frame, replay, configure):
+    hotels = [LOWEST_ID, HIGHEST_ID, *range(shuffle_partitions(spark) * 256)]
+    first = [booking(1, hotel, srch_ci=day) for hotel in hotels for day in ("2024-01-01", "2024-01-10")]
+    late = [booking(None, hotel, srch_ci="2024-01-09", date_time=LATE) for hotel in hotels[:50]] * 2
+    unusable = [booking(2, None), booking(3, srch_ci=None), booking(4, srch_ci=""), (None,) * len(BOOKINGS)]
+    made = replay.stream("bookings", frame(first + late + unusable, BOOKINGS), "date_time")
+    replay.feed(bookings.track_idle_days(made, replay.folder), [0])
+    assert spark.read.format("statestore").load(f"{replay.folder}/checkpoint").count() <= len(hotels) / 4
+
+    configure("spark.sql.shuffle.partitions", str(3 * shuffle_partitions(spark)))
+    job = bookings.track_idle_days(made, replay.folder)
+    replay.feed(job, [1])
+    opening, ninth, tenth = (date(2024, 1, day) for day in (1, 9, 10))
+    revised = [(hotel, *day) for hotel in hotels[:50] for day in ((ninth, 2, 8, True), (tenth, 1, 1, False))]
+    kept = [(hotel, opening, 1, 0, False) for hotel in hotels] + [(hotel, tenth, 1, 9, True) for hotel in hotels[50:]]
+    assert_same_rows(job.table.added(1, 2), revised)
+    assert_same_rows(job.table.read(), kept + revised)
+
+
 def test_check_ins_meet_their_weather_whichever_comes_first(
     data, replay, changes, messages, run_with_crash, as_if_large
 ):
