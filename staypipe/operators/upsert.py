stream_lakehouse_run: drop repeated passes over stored tables

Symptom: The live warm-stay report read 20.9 M rows in 100 scans and 162 stages for 0.05 GB of input.
Evidence: Every batch summed and joined the stored counts twice, once only to find hot keys, and fetched its days from a cache five times. Reading the report scanned all its versions twice, 4.2 M rows, although three of the four were replaced whole.
Fix: Crowded cells are found from the hotel directory, a batch's days are collected once and pushed into its scans, and a read of the report skips versions that hold no current day.
Effect: at 1 GB of input CPU 1313 -> 1170 s, shuffle 4.20 -> 3.90 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 2.85 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 906 -> 235 MB; at 6 GB of input CPU 5938 -> 4642 s, shuffle 33.95 -> 29.71 GB, spill 0.64 -> 0.00 GB, read 19.13 -> 17.27 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 839 -> 805 MB; with hot keys, at 1 GB of input CPU 1320 -> 1138 s, shuffle 3.90 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 2.81 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 906 -> 235 MB.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from staypipe.functions.dates import timestamp_literal
 from staypipe.operators.skew import lookup_join
 from staypipe.schemas import BOOKING_COLUMNS, BOOKING_KEY
+from staypipe.scratch import small_frame
 
 
 def changed_since(rows: DataFrame, moment: datetime) -> DataFrame:
@@ -49,10 +50,17 @@ def latest_delivery(rows: DataFrame, keys: Sequence[str], delivery: str, *, few_
     """For each key, all its rows with the greatest ``delivery``, null being the oldest.
 
     This is what upserting the deliveries one after another would leave. Rows with a null key all stay.
-    ``few_keys`` says that the number of keys has a fixed bound, which spares the rows a shuffle.
+    ``few_keys`` says that the number of keys has a fixed bound, which spares the rows a shuffle and lets their scan
+    skip the deliveries that were replaced whole.
     """
     delivered = rows.where(F.col(delivery).isNotNull())
     latest = delivered.groupBy(*keys).agg(F.max(delivery).alias("_latest"))
+    if few_keys:
+        found = latest.collect()
+        latest = small_frame(rows.sparkSession, found, latest.schema)
+        # Rows with a null key could be in any delivery.
+        if all(value is not None for row in found for value in row):
+            rows = rows.where(F.col(delivery).isNull() | F.col(delivery).isin({row["_latest"] for row in found}))
     current = F.col("_latest").isNull() | (F.col(delivery) == F.col("_latest"))
     return lookup_join(rows, latest, keys, bounded=few_keys).where(current).drop("_latest")
 

@@ -2,12 +2,12 @@
 
 The job keeps each booking's current version, the bookings counted by hotel and day, and each point's temperature by
 day. The report is stored by check-in day, and a batch works out anew only the days on which it changed a count or a
-temperature. The tables are sorted by id or by day, and a batch's range of those is pushed into their scans.
+temperature. The tables are sorted by id or by day, and a batch's id range and days are pushed into their scans.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from staypipe.concurrency import side_by_side
@@ -17,6 +17,7 @@ from staypipe.operators.skew import estimated_bytes, lookup_join
 from staypipe.operators.upsert import greatest_row, split_keyed
 from staypipe.operators.weather import daily_readings, decode_weather, last_word, usable_readings, with_geohash
 from staypipe.schemas import BOOKING_KEY
+from staypipe.scratch import small_frame
 from staypipe.sources.table import KeyedTable, Table
 from staypipe.streaming.batches import StreamJob, cached, each_batch_once
 
@@ -102,22 +103,27 @@ class _Ledger:
             lambda: self.add_bookings(bookings, label),
             lambda: self.add_readings(readings, label),
         )
-        with cached(booked.union(measured).distinct()) as days:
-            self.report.upsert(self._report_of(days), label)
+        # The calendar bounds the number of days.
+        days = booked.union(measured).distinct().collect()
+        self.report.upsert(self._report_of(days), label)
 
-    def _report_of(self, days: DataFrame) -> DataFrame:
-        in_range = _within_range_of(days)
+    def _report_of(self, days: Sequence[Row]) -> DataFrame:
+        listed = ", ".join(f"DATE '{day}'" for (day,) in days)
 
         def on_these_days(table: Table, column: str) -> DataFrame:
-            # The calendar bounds the number of days.
-            return in_range(table.read(), column).join(F.broadcast(days.toDF(column)), column, "semi")
+            return table.read().where(f"{column} IN ({listed})" if days else "false")
 
         local = closest_weather(self.directory, with_geohash(on_these_days(self.readings, "reading_date")))
-        warm = local.where("round(avg_tmpr_c, 6) > 0").selectExpr("geohash", "reading_date AS day", "avg_tmpr_c")
-        placed = on_these_days(self.counts, "day").join(located_hotels(self.directory), "hotel_id")
-        counted = lookup_join(placed, warm, ["geohash", "day"], "inner", scatter_by=["hotel_id"])
+        warm = local.where("round(avg_tmpr_c, 6) > 0").select("geohash", "reading_date", "avg_tmpr_c")
+        hotels = located_hotels(self.directory)
+        placed = on_these_days(self.counts, "day").join(hotels, "hotel_id")
+        # A hotel has only a few counts a day, however many bookings, so the directory shows which cells are crowded.
+        in_cell = lookup_join(placed, warm, ["geohash"], "inner", skewed_like=hotels, scatter_by=["hotel_id"])
+        # Spark makes this a further key of the join.
+        counted = in_cell.where("day = reading_date")
         # A bare row for each day replaces the old rows also of a day on which nothing counts any more.
-        return counted.unionByName(days, allowMissingColumns=True)
+        bare = small_frame(self.report.spark, days, "day date").coalesce(1)
+        return counted.unionByName(bare, allowMissingColumns=True)
 
 
 def track_warm_stays(

@@ -2,12 +2,15 @@
 
 import io
 import math
-from collections.abc import Iterable
-from contextlib import redirect_stdout
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+
+from staypipe.session import temporary_settings
 
 
 def _connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -67,3 +70,23 @@ def plan_of(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain("formatted")
     return printed.getvalue()
+
+
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """The plans of all that is collected, counted or written inside the block."""
+    kind, plans = type(spark.range(0)), []
+
+    def recording(action: Callable[[DataFrame], object]) -> Callable[[DataFrame], object]:
+        def run(rows: DataFrame) -> object:
+            # Actions run side by side, so their plans cannot be taken from standard output.
+            plans.append(spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted"))
+            return action(rows)
+
+        return run
+
+    with pytest.MonkeyPatch.context() as patch, temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "999"}):
+        patch.setattr(kind, "collect", recording(kind.collect))
+        patch.setattr(kind, "count", recording(kind.count))
+        patch.setattr(kind, "write", property(recording(kind.write.fget)))
+        yield plans

@@ -1,5 +1,6 @@
 """The streaming jobs after a crash between storing a batch and committing it, with input in reverse order."""
 
+import re
 from datetime import date, datetime
 from pathlib import Path
 
@@ -10,13 +11,13 @@ from pyspark.sql import functions as F
 from staypipe.plans import streams_sql
 from staypipe.plans.hotels import stored_directory
 from staypipe.plans.weather_sql import DECODED_MESSAGES
-from staypipe.schemas import BOOKING_CHANGES, BOOKINGS, MESSAGES
+from staypipe.schemas import BOOKING_CHANGES, BOOKINGS, MESSAGES, WEATHER
 from staypipe.session import shuffle_partitions
 from staypipe.sources.dataset import Dataset
 from staypipe.sources.table import Table
 from staypipe.streaming import bookings, check_ins, warm_stays, weather
 from staypipe.streaming.replay import Replay
-from tests.comparison import assert_matches_sql, assert_same_rows, plan_of
+from tests.comparison import assert_matches_sql, assert_same_rows, plan_of, recorded_plans
 from tests.datasets import HIGHEST_ID, LOWEST_ID, body, booking, reading
 
 DIRECTORY = "hotel_id bigint, located boolean, geohash string"
@@ -189,6 +190,48 @@ def test_the_stored_report_is_read_without_gathering_a_day_in_one_task(spark, fr
     assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
 
 
+def test_the_stored_report_skips_the_batches_whose_days_were_all_replaced(spark, frame, tmp_path):
+    table = warm_stays.report_days_table(spark, str(tmp_path))
+
+    def store(*rows: tuple[date | None, int]) -> None:
+        table.upsert(frame([(*row, "No", "Short stay", 1, 3.0) for row in rows], table.schema))
+
+    store((EARLY.date(), 1), (LATE.date(), 2))
+    store((LATE.date(), 3))
+    store((LATE.date(), 4), (LATE.date(), 4))
+    store()
+    assert_same_rows(table.read().select("hotel_id"), [(1,), (4,), (4,)])
+    assert re.search(r"PartitionFilters: .* IN \(1,3\)", plan_of(table.read()))
+
+    store((None, 5))
+    store((None, 6))
+    assert_same_rows(table.read().select("hotel_id"), [(1,), (4,), (4,), (5,), (6,)])
+
+
+def test_a_report_reads_its_counts_once_and_spreads_a_crowded_cell(frame, replay, as_if_large):
+    # 1582-10-10 is a real date here, but not in Java's older calendar.
+    days, hotels = ("1500-03-01", "1582-10-10", "2024-01-10"), range(40)
+    stays = [booking(number, hotel, srch_ci=day, srch_co=None) for hotel in hotels for number, day in enumerate(days)]
+    unusable = [booking(None), booking(7, None), booking(8, srch_ci=None), booking(9, srch_ci="")]
+    start = {
+        "warehouse": frame(stays * 2 + unusable, BOOKINGS),
+        "archive": frame([reading(45.0, 90.0, day, degrees) for day, degrees in zip(days, (-1.0, 2.0, 4.0))], WEATHER),
+    }
+    changes = replay.stream("changes", frame([(*row, EARLY) for row in unusable], BOOKING_CHANGES), "arrived_at")
+    messages = replay.stream("messages", frame([], MESSAGES), "enqueued_time")
+    directory = frame([(hotel, True, "y0000") for hotel in hotels], DIRECTORY)
+
+    with recorded_plans(directory.sparkSession) as plans:
+        job = warm_stays.track_warm_stays(changes, messages, directory, replay.folder, **start)
+    (report,) = [plan for plan in plans if "/counts/" in plan and "Join" in plan]
+    assert re.search(r"Left keys \[3\]: \[(?=.*geohash)(?=.*day)(?=.*_salt)", report)
+    assert "_pieces" in report and "InMemoryTableScan" not in report
+
+    replay.feed(job, [0])
+    counted = warm_stays.add_up_days(job.table.read()).select("hotel_id", "booking_count", "mean_c")
+    assert_same_rows(counted, [(hotel, 2, 3.0) for hotel in hotels])
+
+
 def test_a_replay_has_tasks_for_the_tables_that_a_job_starts_from(
     spark, data, configure, replay, changes, messages, monkeypatch
 ):
