@@ -1,7 +1,7 @@
 """The whole warehouse run: bookings, hotels, weather and reports, in steps that are resumed after a stop."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property, partial, reduce
@@ -64,12 +64,12 @@ class LakehouseRun:
 
     def load(self) -> None:
         """Do the unfinished steps that store bookings, hotels and weather. The flows run side by side."""
-        side_by_side(self.inputs.spark, *(partial(self._do, flow) for flow in self._flows))
+        side_by_side(self.inputs.spark, *(partial(self._do, *flow) for flow in self._flows))
 
     def run(self) -> DataFrame:
         """Do all unfinished steps, the reports last. Returns the run's audit: (stage, row_count)."""
         self.load()
-        self._do([self._report])
+        self._do(self._report)
         steps = [step for flow in self._flows for step in flow] + [self._report]
         audit = reduce(DataFrame.union, (self._audit(step).read() for step in steps))
         return audit.where(F.col("run_start") == timestamp_literal(self.run_start)).drop("run_start")
@@ -110,25 +110,26 @@ class LakehouseRun:
 
     @property
     def _flows(self) -> list[list[Step]]:
+        """Each flow's first step, followed by those that read what it stores."""
         return [
-            [self._stage_bookings, self._upsert_bookings],
+            [self._stage_bookings, self._upsert_bookings, self._validate_bookings],
             [self._load_hotels],
             [self._load_weather],
-            [self._validate_bookings],
         ]
 
     def _audit(self, step: Step) -> Table:
         return self.store.table(f"audit/{step.__name__.lstrip('_')}", _AUDIT)
 
-    def _do(self, steps: Sequence[Step]) -> None:
-        """Do ``steps`` in order. One whose counts are in the audit has finished and is skipped."""
-        for step in steps:
-            audit = self._audit(step)
-            if not audit.has(self._label):
-                counts = step()
-                log.info("%s: %s", self._label, counts)
-                rows = [(as_utc(self.run_start), *count) for count in counts.items()]
-                audit.append(small_frame(self.inputs.spark, rows, _AUDIT).coalesce(1), self._label)
+    def _do(self, step: Step, *following: Step) -> None:
+        """Do ``step``, then the ``following`` side by side. One whose counts are in the audit is done and skipped."""
+        audit = self._audit(step)
+        if not audit.has(self._label):
+            counts = step()
+            log.info("%s: %s", self._label, counts)
+            rows = [(as_utc(self.run_start), *count) for count in counts.items()]
+            audit.append(small_frame(self.inputs.spark, rows, _AUDIT).coalesce(1), self._label)
+        if following:
+            side_by_side(self.inputs.spark, *(partial(self._do, later) for later in following))
 
     @property
     def _booking_load(self) -> IncrementalLoad:
@@ -160,7 +161,9 @@ class LakehouseRun:
         return {"weather_decoded": self.store.readings.count()}
 
     def _validate_bookings(self) -> dict[str, int]:
-        valid, invalid = store_validated(self.inputs.bookings, self.validated, self._label)
+        # Validation makes several passes, which cost far less over staged Parquet than over Avro or a database.
+        bookings = self.inputs.bookings if self.database else self.staging.read()
+        valid, invalid = store_validated(bookings, self.validated, self._label)
         return {"bookings_valid": valid.count(), "bookings_invalid": invalid.count()}
 
     def _report(self) -> dict[str, int]:
@@ -173,16 +176,17 @@ class LakehouseRun:
         def deliver(name: str, rows: DataFrame) -> DataFrame:
             return self.store.table(name).replace(rows, self._label)
 
-        def deliver_preferences() -> int:
-            warm = readings_per_hotel(hotels, readings.where(is_warm()))
+        def deliver_preferences() -> tuple[int, int]:
+            matched = materialize(readings_per_hotel(hotels, readings, warm=is_warm()))
+            warm = matched.where("warm > 0").selectExpr("hotel_id", "warm AS readings")
             pairs = deliver("preference_counts", preference_counts(label_stays(valid), warm))
             deliver("top_preference", top_preference(pairs))
-            return pairs.where("banding = 'intended'").agg(sum_or_zero("pair_count")).first()[0]
+            intended = pairs.where("banding = 'intended'")
+            return matched.agg(sum_or_zero("readings")).first()[0], intended.agg(sum_or_zero("pair_count")).first()[0]
 
-        warm_stays, (matches,), *_ = side_by_side(
+        (matches, warm_stays), *_ = side_by_side(
             self.inputs.spark,
             deliver_preferences,
-            readings_per_hotel(hotels, readings).agg(sum_or_zero("readings")).first,
             lambda: deliver("bookings_by_country", count_by_place(booked, hotels, "country")),
             lambda: deliver("bookings_by_city", count_by_place(booked, hotels, "city")),
         )

@@ -12,12 +12,14 @@ from staypipe.jobs.intake import load_new_files
 from staypipe.jobs.lakehouse import LakehouseRun
 from staypipe.jobs.pairs import refresh_pairs
 from staypipe.jobs.refresh import Offer, StoredCounts, refresh_lakehouse
+from staypipe.plans.lakehouse_sql import LAKEHOUSE_FULL_RUN
+from staypipe.plans.stays_sql import PREFERENCE_COUNTS
 from staypipe.schemas import BOOKINGS, HOTEL_TABLE, READINGS, WEATHER
 from staypipe.sources.dataset import Dataset
 from staypipe.sources.files import AVRO, Files
 from staypipe.sources.lakehouse import Lakehouse, stay_group
 from staypipe.sources.table import Table
-from tests.comparison import assert_same_rows, plan_of
+from tests.comparison import assert_matches_sql, assert_same_rows, plan_of, recorded_plans
 from tests.datasets import body, booking, reading, write_dataset
 
 HEADER = "Id,Name,Country,City,Address,Latitude,Longitude"
@@ -59,6 +61,28 @@ def test_later_runs_over_delivered_files_add_only_new_files(spark, frame, tmp_pa
     assert "Cove4" in capsys.readouterr().out
 
 
+def test_a_full_run_does_not_go_back_to_the_delivered_files(spark, awkward_dir, as_if_large, tmp_path):
+    tables, landing = Dataset(spark, awkward_dir), tmp_path / "landing"
+    tables.bookings.write.format(AVRO).save(f"{landing}/bookings")
+    tables.weather.write.parquet(f"{landing}/weather")
+    files = {"booking_files": Files(f"{landing}/bookings", "avro"), "weather_files": Files(f"{landing}/weather")}
+    whole = LakehouseRun(Dataset(spark, awkward_dir, **files), f"{tmp_path}/root", NIGHTS[0], keep_pairs=True)
+    with recorded_plans(spark) as plans:
+        audit = whole.run()
+
+    def actions_with(text: str) -> int:
+        return sum(text in plan for plan in plans)
+
+    # Bookings are staged, and counted to check that. Readings are counted, paired, and summed up for the reports.
+    assert [actions_with(name) for name in ("landing/bookings", "landing/weather", "/weather_readings/")] == [2, 1, 3]
+    # Tiles are sized for the matches and for the stay rows.
+    assert actions_with("is_left") == 2
+    assert_matches_sql(audit, LAKEHOUSE_FULL_RUN, awkward_dir)
+    assert_matches_sql(whole.store.table("preference_counts").read(), PREFERENCE_COUNTS, awkward_dir)
+    counts = dict(audit.collect())
+    assert (whole.store.matches.count(), whole.store.stays.count()) == (counts["hotel_weather"], counts["warm_stays"])
+
+
 def test_a_stopped_batch_of_files_is_finished_before_the_next(spark, tmp_path):
     store, loads = Lakehouse(spark, f"{tmp_path}/root"), []
 
